@@ -1,0 +1,53 @@
+"""Finding the input of a stage, whether this library or another tool staged it."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from duebook.errors import MissingInputError
+from duebook.functions.csv_text import unless_marker
+from duebook.functions.headers import normalize_column_name, unique_column_names
+from duebook.functions.sql import quoted
+from duebook.operators.numbering import number_rows
+from duebook.sources import storage
+from duebook.sources.inputs import spread
+from duebook.sources.tables import CSV_OPTIONS, Table
+
+
+def read_stage(spark: SparkSession, *paths: str, spread_out: bool = False) -> DataFrame:
+    """Read the first of ``paths`` that is there; fail if none is.
+
+    A path names a stored ``Table``, or Parquet or CSV data with or without its ``.parquet`` or
+    ``.csv`` ending. ``spread_out`` deals a small Parquet input out to all cores.
+    """
+    for path in paths:
+        if not path.endswith((".parquet", ".csv")) and Table(spark, path).exists():
+            return Table(spark, path).read()
+        if storage.exists(spark, parquet := f"{path.removesuffix('.parquet')}.parquet"):
+            rows = spark.read.parquet(parquet)
+            return spread(rows, parquet) if spread_out else rows
+        if storage.exists(spark, csv := f"{path.removesuffix('.csv')}.csv"):
+            return read_text_table(spark, csv)
+    raise MissingInputError(f"no staged input at {' or '.join(paths)}; run the stage before")
+
+
+def read_text_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV data with one header as text, under normalized names.
+
+    Names that collide get the suffixes ``_1``, ``_2``. Unless the data numbers its own rows,
+    ``row_id`` counts them in the order of the files and of their lines.
+    """
+    header = spark.read.options(**{**CSV_OPTIONS, "header": "false"}).csv(path).first()
+    if header is None:
+        raise MissingInputError(f"{path} has no header")
+    names = unique_column_names([normalize_column_name(name or "") for name in header])
+    by_position = ", ".join(f"c{place} string" for place in range(len(names)))
+    lines = spark.read.options(**CSV_OPTIONS).schema(by_position).csv(path)
+
+    cells = {name: unless_marker(f"c{place}") for place, name in enumerate(names)}
+    own_ids = {"row_id", "row_no", "record_id"}.intersection(names)
+    cells |= {name: f"CAST({cells[name]} AS BIGINT)" for name in own_ids}
+    columns = [f"{cell} AS {quoted(name)}" for name, cell in cells.items()]
+    if own_ids - {"row_no"}:
+        return lines.selectExpr(*columns)
+    place = ["_metadata.file_path AS _file", "monotonically_increasing_id() AS _line"]
+    numbered = number_rows(lines.selectExpr(*columns, *place), ["_file", "_line"], "row_id")
+    return numbered.drop("_file", "_line")

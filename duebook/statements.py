@@ -1,0 +1,17 @@
+"""Plain SQL that says what a query returns, with no regard for scale.
+
+Each package keeps these statements in its ``sql`` folder, named after the queries. They are written
+for DuckDB over the tables of a data folder, and the tests hold each query to its statement.
+"""
+
+from pathlib import Path
+
+
+def statement_files() -> list[Path]:
+    """Return the statement files of all packages."""
+    return sorted(Path(__file__).parent.glob("*/sql/*.sql"))
+
+
+def plain_sql() -> dict[str, str]:
+    """Return the statements by the name of their query."""
+    return {path.stem: path.read_text(encoding="utf-8") for path in statement_files()}
