@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import late_days
 from duebook.functions.sql import named
+from duebook.operators.numbering import number_rows
 from duebook.records import installments
 from duebook.runtime import checkpointed, concurrently
 
+_PROFILE = ["payments", "late_share", "avg_late_days"]
+
 COORDINATES = {
     "late_share": "late_share",
     "log_late_days": "log1p(avg_late_days)",
@@ -19,7 +22,10 @@ COORDINATES = {
 }
 
 # K-means finds a local optimum, so the best of several starts is kept.
-_STARTS = 4
+_STARTS = 2
+
+# Training stops once no mean moves by more than this many standard deviations.
+_TOLERANCE = 0.02
 
 
 def payment_profiles(records: DataFrame) -> DataFrame:
@@ -38,26 +44,19 @@ def payment_profiles(records: DataFrame) -> DataFrame:
 def cluster_customers(records: DataFrame, groups: int = 4, seed: int = 42) -> DataFrame:
     """Add a ``cluster`` to the ``payment_profiles`` by k-means on the scaled ``COORDINATES``.
 
-    Customers with the same profile are one weighted point to the training.
+    Customers with the same profile are one weighted point to the training. If there are no more
+    points than groups, each is a group of its own.
     """
     profiles = checkpointed(payment_profiles(records))
-    if profiles.isEmpty():
-        return profiles.withColumn("cluster", F.lit(0))
-    point = _scaled_point(profiles)
-    points = checkpointed(
-        profiles.groupBy("payments", "late_share", "avg_late_days")
-        .agg(*named(weight="count(*)"))
-        .select(point.alias("features"), "weight")
-    )
-    starts = [
-        KMeans(k=groups, seed=seed + start, weightCol="weight", maxIter=50, tol=0.005)
-        for start in range(_STARTS)
-    ]
-    models = concurrently(records.sparkSession, *(partial(each.fit, points) for each in starts))
-    best: KMeansModel = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(profiles.withColumn("features", point)).selectExpr(
-        *profiles.columns, "prediction AS cluster"
-    )
+    distinct = checkpointed(profiles.groupBy(_PROFILE).agg(*named(weight="count(*)")))
+    if distinct.count() <= groups:
+        own_groups = number_rows(distinct, _PROFILE, "prediction", start=0)
+        assigned = profiles.join(F.broadcast(own_groups), _PROFILE)
+    else:
+        point = _scaled_point(profiles)
+        model = _best_model(distinct.withColumn("features", point), groups, seed)
+        assigned = model.transform(profiles.withColumn("features", point))
+    return assigned.selectExpr(*profiles.columns, "CAST(prediction AS INT) AS cluster")
 
 
 def cluster_means(clustered: DataFrame) -> DataFrame:
@@ -68,6 +67,15 @@ def cluster_means(clustered: DataFrame) -> DataFrame:
     )
 
 
+def _best_model(points: DataFrame, groups: int, seed: int) -> KMeansModel:
+    starts = [
+        KMeans(k=groups, seed=seed + start, weightCol="weight", maxIter=50, tol=_TOLERANCE)
+        for start in range(_STARTS)
+    ]
+    models = concurrently(points.sparkSession, *(partial(each.fit, points) for each in starts))
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
 def _scaled_point(profiles: DataFrame) -> Column:
     """Return the coordinates scaled to mean 0 and variance 1; a constant one is 0."""
     moments = profiles.selectExpr(

@@ -1,5 +1,6 @@
 """Many-to-one joins that survive hot keys, and broadcasts behind a check of their size."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -7,10 +8,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.sql import named
-from duebook.runtime import concurrently
+from duebook.runtime import concurrently, shuffle_partitions
 
-# A key with more than this share of the rows is spread over all shuffle partitions.
-HOT_SHARE = 0.002
+# A hot key is cut into slices, of which an average shuffle partition holds about this many.
+_SLICES_PER_PARTITION = 64
+
+# Only so many keys are salted. Any other holds under a thousandth of the rows and is joined as it
+# is, with Spark's adaptive skew handling behind it.
+_MAX_HOT_KEYS = 1000
+
+# The number of slices that each hot key needs, by the hash of the key.
+HotKeys = Mapping[int, int]
 
 # The most that is ever broadcast, measured as JSON text.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -27,13 +35,16 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Return the hashes of at most ``1 / HOT_SHARE`` keys, among them every hot one.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Find the keys that hold too many rows for one task of a join.
 
     This is one pass over the key columns, with a summary of fixed size per task.
     """
-    hashes = rows.select(*named(key_hash=_key_hash(keys)))
-    return hashes.freqItems(["key_hash"], HOT_SHARE).first()[0]
+    leaders = f"approx_top_k({_key_hash(keys)}, {_MAX_HOT_KEYS}, {8 * _MAX_HOT_KEYS})"
+    row_count, frequent = rows.selectExpr("count(*)", leaders).first()
+    all_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    slice_rows = math.ceil(row_count / all_slices)
+    return {key: math.ceil(count / slice_rows) for key, count in frequent if count > slice_rows}
 
 
 def lookup(
@@ -42,7 +53,7 @@ def lookup(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
-    hot: Sequence[int] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join each row to the dimension row with the same ``keys``, salting the hot keys.
 
@@ -52,10 +63,15 @@ def lookup(
     """
     if hot is None:
         hot = hot_keys(rows, keys)
-    salts = _salt_count(rows)
-    is_hot = f"{_key_hash(keys)} IN ({', '.join(f'{each}L' for each in hot) or 'NULL'})"
-    own_salt = f"IF({is_hot}, pmod(hash({', '.join(spread_by)}), {salts}), 0)"
-    all_salts = f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))"
+    if not hot:
+        return rows.join(dimension, list(keys), how)
+
+    key_hash = _key_hash(keys)
+    hashes = ", ".join(f"{key}L" for key in hot)
+    slices_by_hash = ", ".join(f"{key}L, {slices}" for key, slices in hot.items())
+    salts = f"IF({key_hash} IN ({hashes}), map({slices_by_hash})[{key_hash}], 1)"
+    own_salt = f"pmod(hash({', '.join(spread_by)}), {salts})"
+    all_salts = f"explode(sequence(0, {salts} - 1))"
     return (
         rows.selectExpr("*", f"{own_salt} AS _salt")
         .join(dimension.selectExpr("*", f"{all_salts} AS _salt"), [*keys, "_salt"], how)
@@ -93,7 +109,8 @@ def with_group_minimum(rows: DataFrame, key: str, value: str, name: str) -> Data
     hash of its values, and only the minima of those shares meet. ``rows`` are read twice, and
     should hold each pair of key and value once.
     """
-    salted = rows.selectExpr("*", f"pmod(hash({value}), {_salt_count(rows)}) AS _salt")
+    salts = shuffle_partitions(rows.sparkSession)
+    salted = rows.selectExpr("*", f"pmod(hash({value}), {salts}) AS _salt")
     minima = (
         salted.groupBy(key, "_salt")
         .agg(F.min(value).alias(name))
@@ -104,7 +121,3 @@ def with_group_minimum(rows: DataFrame, key: str, value: str, name: str) -> Data
 
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
-
-
-def _salt_count(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -24,6 +24,11 @@ def build_session(app_name: str = "duebook") -> SparkSession:
     )
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the number of partitions that the session starts a shuffle with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that the cluster names for checkpoints and working tables.
 

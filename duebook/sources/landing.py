@@ -28,16 +28,14 @@ _SCAN_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{FEED_SUFFI
 # Relative paths that Spark's file sources take for hidden, or cannot open.
 _IRREGULAR_PATH = r"(^|/)[_.]|\._COPYING_/|:[^/]*$"
 
-_LISTING_SCHEMA = pa.schema(
-    {"source_file": pa.string(), "received_at": pa.timestamp("us", "UTC"), "size": pa.int64()}
-)
+_LISTING_SCHEMA = pa.schema({"source_file": "string", "modified": "int64", "size": "int64"})
 
 
 class LandedFile(NamedTuple):
     """A file's path within the landing folder, its time in epoch microseconds, and its bytes."""
 
     source_file: str
-    received_at: int
+    modified: int
     size: int
 
 
@@ -57,7 +55,7 @@ class LandingFolder:
 
     def read(self) -> DataFrame:
         """Return the pieces of all files."""
-        regular = self._regular_pieces(self._scan())
+        regular = _as_pieces(self._regular(self._scan()))
         return regular.unionByName(self.read_files(self.irregular_files()))
 
     def stream_regular_files(self, max_batch_bytes: int) -> DataFrame:
@@ -71,7 +69,7 @@ class LandingFolder:
             maxFileAge="36500d",
             **_SCAN_OPTIONS,
         )
-        return self._regular_pieces(files)
+        return _as_pieces(self._regular(files))
 
     def irregular_files(self) -> list[LandedFile]:
         """List the empty, hidden and large files, walking the tree one folder at a time."""
@@ -93,12 +91,10 @@ class LandingFolder:
 
     def read_files(self, files: Sequence[LandedFile]) -> DataFrame:
         """Return the pieces of the listed files."""
-        pieces = self.listing([file for file in files if not file.size]).selectExpr(
-            "source_file", "received_at", "0L AS piece", "'' AS content"
-        )
+        pieces = _as_pieces(self.listing([file for file in files if not file.size]), content="''")
         if filled := [file for file in files if file.size]:
             cut = read_in_pieces(self.listing(filled), self.root, self.piece_bytes)
-            pieces = pieces.unionByName(cut.withColumn("content", cut["content"].cast("string")))
+            pieces = pieces.union(_as_pieces(cut, piece="piece"))
         return pieces
 
     def fingerprint(self) -> str:
@@ -120,17 +116,21 @@ class LandingFolder:
             .where(f"length > 0 AND length <= {self.piece_bytes}")
             .selectExpr(
                 f"substr(path, {len(self.root) + 2}) AS source_file",
-                "modificationTime AS received_at",
+                "unix_micros(modificationTime) AS modified",
                 "length AS size",
                 "content",
             )
             .where(f"source_file NOT RLIKE {literal(_IRREGULAR_PATH)}")
         )
 
-    def _regular_pieces(self, files: DataFrame) -> DataFrame:
-        return self._regular(files).selectExpr(
-            "source_file", "received_at", "0L AS piece", "CAST(content AS STRING) AS content"
-        )
+
+def _as_pieces(files: DataFrame, piece: str = "0L", content: str = "content") -> DataFrame:
+    return files.selectExpr(
+        "source_file",
+        "timestamp_micros(modified) AS received_at",
+        f"{piece} AS piece",
+        f"CAST({content} AS STRING) AS content",
+    )
 
 
 def archived_pieces(archive: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from duebook.functions.csv_text import OPENING_QUOTE, QUOTED_TEXT, RECORD
-from duebook.runtime import checkpointed
+from duebook.runtime import checkpointed, shuffle_partitions
 from duebook.sources.storage import arrow_location
 
 _RECORD = re.compile(RECORD.encode())
@@ -25,7 +25,7 @@ _UP_TO_OPEN_QUOTE = re.compile(
 )
 _LOOK_AHEAD_BYTES = 64 * 1024
 
-_FILE = "source_file string, received_at timestamp"
+_FILE = "source_file string, modified long"
 # Both arrays are indexed by whether the block begins inside quotes.
 _SCANNED = f"{_FILE}, size long, block long, first_record array<long>, ends_inside array<boolean>"
 _RANGES = f"{_FILE}, piece long, start long, end long, header binary"
@@ -33,12 +33,12 @@ _PIECES = f"{_FILE}, piece long, content binary"
 
 
 def read_in_pieces(files: DataFrame, root: str, block_bytes: int) -> DataFrame:
-    """Read ``files`` (source_file, received_at, size) under ``root`` as pieces of whole records.
+    """Read ``files`` (source_file, modified, size) under ``root`` as pieces of whole records.
 
     Piece 0 is the start of a file. Each later piece is given the file's header, so it can be
     parsed like a file of its own.
     """
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(files.sparkSession)
     ranges = (
         files.selectExpr("*", f"explode(sequence(0, (size - 1) DIV {block_bytes})) AS block")
         .repartition(tasks, "source_file", "block")
@@ -120,7 +120,7 @@ def _cut_file(scans: pa.Table, root: str) -> pa.Table:
     return pa.table(
         {
             "source_file": pa.repeat(scans["source_file"][0], len(starts)),
-            "received_at": pa.repeat(scans["received_at"][0], len(starts)),
+            "modified": pa.repeat(scans["modified"][0], len(starts)),
             "piece": range(len(starts)),
             "start": starts,
             "end": [*starts[1:], blocks[0]["size"]],
@@ -131,7 +131,7 @@ def _cut_file(scans: pa.Table, root: str) -> pa.Table:
 
 def _read_ranges(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        labels = batch.select(["source_file", "received_at", "piece"])
+        labels = batch.select(["source_file", "modified", "piece"])
         for index, piece in enumerate(batch.to_pylist()):
             with _open(root, piece["source_file"]) as file:
                 text = file.read_at(piece["end"] - piece["start"], piece["start"])

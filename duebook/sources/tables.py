@@ -26,6 +26,9 @@ from duebook.sources import storage
 
 LOAD_COLUMN = "load"
 
+# Spark files empty text and null under one partition, so empty text gets a folder of its own.
+_EMPTY_PARTITION = "__EMPTY_TEXT__"
+
 # With these options a CSV file reads back as it was written.
 CSV_OPTIONS = {
     "header": "true",
@@ -54,6 +57,7 @@ class Version:
 
     number: int = 0
     file_format: str = "parquet"
+    partition_by: str | None = None
     schema: dict = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
@@ -106,6 +110,7 @@ class Table:
             basePath=self.folder,
             **_FORMAT_OPTIONS[version.file_format],
         )
+        rows = _rename_partition(rows, version.partition_by, _EMPTY_PARTITION, "")
         return rows.selectExpr(*map(quoted, schema.names))
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
@@ -147,18 +152,20 @@ class Table:
             self._check_same_layout(rows, base)
         number = base.number + 1
         name = f"{LOAD_COLUMN}={number}-{uuid.uuid4().hex}"
-        rows.write.save(
+        _rename_partition(rows, self.partition_by, "", _EMPTY_PARTITION).write.save(
             f"{self.folder}/{name}",
             self.file_format,
             partitionBy=self.partition_by,
             **_FORMAT_OPTIONS[self.file_format],
         )
         batches = {**base.batches, batch.source: batch.number} if batch else base.batches
-        return Version(number, self.file_format, rows.schema.jsonValue(), [*kept, name], batches)
+        schema = rows.schema.jsonValue()
+        return Version(number, self.file_format, self.partition_by, schema, [*kept, name], batches)
 
     def _check_same_layout(self, rows: DataFrame, base: Version) -> None:
-        stored = f"{base.file_format} {StructType.fromJson(base.schema).simpleString()}"
-        offered = f"{self.file_format} {rows.schema.simpleString()}"
+        columns = StructType.fromJson(base.schema).simpleString()
+        stored = (base.file_format, base.partition_by, columns)
+        offered = (self.file_format, self.partition_by, rows.schema.simpleString())
         if offered != stored:
             raise IntegrityError(f"{self.folder} holds {stored}, not {offered}")
 
@@ -166,12 +173,16 @@ class Table:
         folders = [name for name in version.folders if "/" in name]
         for load in (name for name in version.folders if "/" not in name):
             names = storage.list_names(self.spark, f"{self.folder}/{load}")
-            if any(name.startswith("part-") for name in names):
-                raise IntegrityError(f"{self.folder} is not partitioned by {self.partition_by}")
             folders += [f"{load}/{name}" for name in names if "=" in name]
         return folders
 
 
+def _rename_partition(rows: DataFrame, column: str | None, old: str, new: str) -> DataFrame:
+    if (column, "string") not in rows.dtypes:
+        return rows
+    return rows.replace(old, new, subset=[column])
+
+
 def store(rows: DataFrame, folder: str) -> DataFrame:
     """Replace the table in ``folder`` by ``rows`` and return them as stored."""
     table = Table(rows.sparkSession, folder)

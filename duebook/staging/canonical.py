@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from duebook.functions import codes
 from duebook.functions.amounts import parsed_amount
 from duebook.functions.dates import FEED_DATE_FORMATS, parsed_date
+from duebook.functions.lineage import day_order
 from duebook.functions.sql import first_of, labels_where, quoted
 from duebook.layout import ALIASES, CANONICAL_COLUMNS, CANONICAL_TYPES, HOLDING_KEY, RECORD_TYPES
+from duebook.operators.numbering import number_rows
 from duebook.staging import columns
 from duebook.staging.layouts import ORIGIN_COLUMNS
 
@@ -66,8 +68,12 @@ def as_records(standardized: DataFrame) -> DataFrame:
     """Bring a standardized table into the master's layout, which all later work reads.
 
     ``row_id`` becomes ``record_id`` and ``detected_day`` the number ``feed_day``. Dates and amounts
-    that were staged as text get their types back; text itself is left exactly as it is.
+    that were staged as text get their types back; text itself is left exactly as it is. A master
+    that was loaded file by file has no ids, and is numbered as one load of all files would be.
     """
+    if not {"row_id", "record_id"} & set(standardized.columns):
+        load_order = [*day_order("detected_day"), "source_file", "row_no"]
+        standardized = number_rows(standardized, [*map(F.expr, load_order)], "row_id")
     staged_types = dict(standardized.dtypes)
     staged_names = {"record_id": "row_id", "feed_day": "detected_day"}
 

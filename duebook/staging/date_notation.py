@@ -3,7 +3,8 @@
 Every cell is read in each order of day, month and year that makes a real date of it. ``25/3/2024``
 has one reading, ``3/7/2024`` has two. Cells with one reading are evidence, and a cell with several
 takes the notation with the most evidence: first in its own column of its own file, then anywhere in
-that file, then in all files. If that leaves a tie, the cell is reported and not guessed.
+that file, then in all files. If that leaves a tie, the cell is reported and not guessed. A two-digit
+year goes to the century that puts it nearest to the four-digit years of its column.
 """
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from duebook.operators.joins import lookup_small
 from duebook.runtime import checkpointed
 from duebook.staging.files import explode_rows
 
-# A two-digit year is taken to lie in the hundred years from this one.
+# In a column without any four-digit year, years are taken to lie in the hundred from this one.
 CENTURY_START = 1950
 
 # A column holds dates if more than this share of its values, over all files, can be read as one.
@@ -89,22 +90,22 @@ def _cell_readings(bodies: DataFrame) -> DataFrame:
 
 
 def _evidence(cells: DataFrame) -> DataFrame:
-    """Return, for each file's date columns, a map from notation to its evidence at each level."""
+    """Return each file's date columns with their usual year and the evidence for each notation."""
+    full_year = "IF(contains(get(readings, 0).notation, 'yyyy'), year(readings[0].parsed_date), NULL)"
     tallies = checkpointed(
         cells.groupBy(*_FILE_COLUMN, *named(notations="readings.notation")).agg(
-            *named(cells="count(*)")
+            *named(cells="count(*)", years=f"count({full_year})", year_sum=f"sum({full_year})")
         )
     )
-    date_columns = (
-        tallies.groupBy("column_name")
-        .agg(*named(share="sum(IF(size(notations) > 0, cells, 0)) / sum(cells)"))
-        .where(f"share > {MIN_DATE_SHARE}")
-        .select("column_name")
+    per_name = named(
+        share="sum(IF(size(notations) > 0, cells, 0)) / sum(cells)",
+        usual_year="try_divide(sum(year_sum), sum(years))",
     )
+    date_columns = tallies.groupBy("column_name").agg(*per_name).where(f"share > {MIN_DATE_SHARE}")
     in_column = (
-        lookup_small(tallies, date_columns, ["column_name"], ["source_file"], "left_semi")
+        lookup_small(tallies, date_columns, ["column_name"], ["source_file"], "inner")
         .selectExpr("*", "explode_outer(notations) AS notation")
-        .groupBy(*_FILE_COLUMN, "notation")
+        .groupBy(*_FILE_COLUMN, "usual_year", "notation")
         .agg(*named(in_column="sum(IF(size(notations) = 1, cells, 0))"))
     )
     # Three field orders and five separators allow a few hundred notations at most.
@@ -113,7 +114,7 @@ def _evidence(cells: DataFrame) -> DataFrame:
     return (
         in_column.selectExpr("*", "sum(in_column) OVER (PARTITION BY source_file, notation) AS in_file")
         .join(in_all, "notation", "left")
-        .groupBy(*_FILE_COLUMN)
+        .groupBy(*_FILE_COLUMN, "usual_year")
         .agg(*named(evidence=f"map_from_entries(collect_list({entry}))"))
     )
 
@@ -135,10 +136,22 @@ def infer_dates(bodies: DataFrame) -> DataFrame:
         WHEN ranked[0].votes.in_all > ranked[1].votes.in_all THEN 'all_files'
         WHEN size(array_distinct(ranked.reading.parsed_date)) = 1 THEN 'value'
         ELSE 'ambiguous' END"""
+    centuries_off = """IF(
+        contains(best.notation, 'yyyy') OR usual_year IS NULL,
+        0,
+        CAST(round((usual_year - year(best.parsed_date)) / 100) AS INT))"""
     return (
         lookup_small(cells, checkpointed(_evidence(cells)), _FILE_COLUMN, ["row_no"], "inner")
         .selectExpr("*", f"{ranked} AS ranked")
         .selectExpr("*", f"{decided_by} AS decided_by")
         .selectExpr("*", "IF(decided_by = 'ambiguous', NULL, get(ranked, 0).reading) AS best")
-        .selectExpr("source_file", "row_no", "column_name", "raw_value", "best.*", "decided_by")
+        .selectExpr(
+            "source_file",
+            "row_no",
+            "column_name",
+            "raw_value",
+            "best.notation",
+            f"add_months(best.parsed_date, 1200 * {centuries_off}) AS parsed_date",
+            "decided_by",
+        )
     )

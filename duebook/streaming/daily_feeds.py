@@ -45,8 +45,7 @@ def _load_irregular_files(landing: LandingFolder, master: Table, seen: Table) ->
     listed = landing.listing(landing.irregular_files())
     if seen.exists():
         listed = listed.join(seen.read(), "source_file", "left_anti")
-    new = listed.selectExpr("source_file", "unix_micros(received_at)", "size").collect()
-    files = [LandedFile(*row) for row in new]
+    files = [LandedFile(*row) for row in listed.collect()]
     pieces = landing.read_files(files)
 
     if master.exists() and not any(file.size for file in files):
