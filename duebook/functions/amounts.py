@@ -1,9 +1,8 @@
 """Reading and adding money. Amounts are decimals, so a sum never depends on partitioning."""
 
-from duebook.functions.text import trimmed
 from duebook.layout import AMOUNT_TYPE, TOTAL_TYPE
 
-_NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 # Numbers such as 0e99 and 1e-99999999 are 0.00, but a cast rejects them or works for minutes.
 _VANISHING = r"^(?:[+-]?[0.]++[eE].*|[^eE]++[eE]-0*+[0-9]{4,})"
@@ -14,8 +13,8 @@ def parsed_amount(text: str, kind: str = AMOUNT_TYPE) -> str:
 
     Halves round away from zero.
     """
-    bare = trimmed(f"replace(replace({text}, ','), '$')")
-    number = f"regexp_extract({bare}, r'{_NUMBER}', 0)"
+    bare = f"replace(replace({text}, ','), '$')"
+    number = rf"regexp_extract({bare}, r'(?U)^\s*+({_NUMBER})\s*+\z', 1)"
     return f"try_cast(regexp_replace({number}, r'{_VANISHING}', '0') AS {kind})"
 
 

@@ -14,10 +14,18 @@ WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODE_POINTS))
 # What exporting tools leave in a cell that had no value.
 PLACEHOLDERS = ("", "nan", "None")
 
+# ASCII text that capitalising would leave as it is.
+_CAPITALISED_ALREADY = r"^(?:[A-Z][a-z]*+(?![A-Z])|[ -@])*+\z"
+
 
 def trimmed(text: str) -> str:
-    """Strip outer Unicode white space; Spark's ``trim`` strips only plain spaces."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    """Strip outer Unicode white space; Spark's ``trim`` strips only plain spaces.
+
+    Most values begin and end in visible ASCII, and testing that is far quicker than trimming.
+    """
+    last_byte = f"substr(binary({text}), -1)"
+    is_bare = f"{text} >= '!' AND {text} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
+    return f"IF({is_bare}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
 
 
 def unless_placeholder(text: str) -> str:
@@ -47,7 +55,8 @@ def title_cased(text: str) -> str:
     ``initcap`` only capitalises after a space, so each run borrows one and gives it back.
     """
     spaced = rf"regexp_replace({text}, r'\p{{L}}+', ' $0')"
-    return rf"regexp_replace(initcap({spaced}), r' (?=\p{{L}})', '')"
+    capitalised = rf"regexp_replace(initcap({spaced}), r' (?=\p{{L}})', '')"
+    return f"IF({text} RLIKE r'{_CAPITALISED_ALREADY}', {text}, {capitalised})"
 
 
 def joined(parts: Iterable[str]) -> str:

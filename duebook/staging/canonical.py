@@ -1,6 +1,7 @@
 """Standardizing: any staged feed in, the typed 26 canonical columns out."""
 
 from collections.abc import Collection, Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,15 @@ from duebook.functions.amounts import parsed_amount
 from duebook.functions.dates import FEED_DATE_FORMATS, parsed_date
 from duebook.functions.lineage import day_order
 from duebook.functions.sql import first_of, labels_where, quoted
-from duebook.layout import ALIASES, CANONICAL_COLUMNS, CANONICAL_TYPES, HOLDING_KEY, RECORD_TYPES
+from duebook.layout import (
+    ALIASES,
+    AMOUNT_COLUMNS,
+    CANONICAL_COLUMNS,
+    CANONICAL_TYPES,
+    DATE_COLUMNS,
+    HOLDING_KEY,
+    RECORD_TYPES,
+)
 from duebook.operators.numbering import number_rows
 from duebook.staging import columns
 from duebook.staging.layouts import ORIGIN_COLUMNS
@@ -41,24 +50,31 @@ def standardize(
         name: [twin for alias in (name, *aliases.get(name, ())) for twin in twins.get(alias, ())]
         for name in CANONICAL_COLUMNS
     }
-    is_text = {name: kind == "string" for name, kind in staged.dtypes}
+    text_columns = {name for name, kind in staged.dtypes if kind == "string"}
+
+    # An earlier stage may have typed some of the sources. Their values come before any text.
+    firsts, values = [], []
+    for name, kind in CANONICAL_TYPES.items():
+        texts = [quoted(each) for each in sources[name] if each in text_columns]
+        typed = [quoted(each) for each in sources[name] if each not in text_columns]
+        firsts.append(f"{first_of(texts)} AS {name}")
+        if typed:
+            firsts.append(f"CAST({first_of(typed)} AS {kind}) AS typed_{name}")
+        values.append(f"coalesce(typed_{name}, {name}) AS {name}" if typed else name)
 
-    def value_of(name: str) -> str:
-        kind = CANONICAL_TYPES[name]
-        values = [f"CAST({quoted(each)} AS {kind})" for each in sources[name] if not is_text[each]]
-        texts = [quoted(each) for each in sources[name] if is_text[each]]
-        if texts or not values:
-            values.append(_from_text(first_of(texts), kind, date_formats))
-        return f"{first_of(values)} AS {name}"
-
-    tidy = columns.trim_and_nullify(staged, {each for used in sources.values() for each in used})
     kept = [name for name in keep if name in staged.columns]
-    return tidy.selectExpr(*kept, *map(value_of, CANONICAL_COLUMNS))
+    return (
+        columns.trim_and_nullify(staged, set(chain.from_iterable(sources.values())))
+        .selectExpr(*kept, *firsts)
+        .transform(columns.parse_dates, DATE_COLUMNS, date_formats)
+        .transform(columns.parse_amounts, AMOUNT_COLUMNS)
+        .selectExpr(*kept, *values)
+    )
 
 
-def _from_text(text: str, kind: str, date_formats: Sequence[str] = FEED_DATE_FORMATS) -> str:
+def _from_text(text: str, kind: str) -> str:
     if kind == "date":
-        return parsed_date(text, date_formats)
+        return parsed_date(text)
     if kind.startswith("decimal"):
         return parsed_amount(text, kind)
     return f"try_cast({text} AS {kind})"

@@ -36,9 +36,23 @@ DERIVED_COLUMNS = ("age_at_policy_start", "days_delay", "row_hash")
 def clean(combined: DataFrame, date_formats: Sequence[str] = dates.FEED_DATE_FORMATS) -> DataFrame:
     """Clean a combined feed, working on whichever of the known columns it has.
 
-    ``source_file`` is compared like any other column, so equal rows of different files all stay.
     Dropping the repeats is the only shuffle; the derived columns are added after it.
     """
+    return (
+        tidy_distinct(combined, date_formats)
+        .transform(add_age_at_policy_start)
+        .transform(add_days_delay)
+        .transform(add_row_hash)
+    )
+
+
+def tidy_distinct(
+    combined: DataFrame, date_formats: Sequence[str] = dates.FEED_DATE_FORMATS
+) -> DataFrame:
+    """Type and tidy the values of a combined feed, and drop the rows that then repeat.
+
+    ``source_file`` is compared like any other column, so equal rows of different files all stay.
+    """
     merged = columns.merge_duplicate_columns(columns.normalize_headers(combined))
     recomputed = ["age_at_policy_start", "row_hash"]
     if "next_premium_dt" in merged.columns:
@@ -53,9 +67,6 @@ def clean(combined: DataFrame, date_formats: Sequence[str] = dates.FEED_DATE_FOR
         .transform(columns.title_case, CAPITALISED)
         .transform(columns.nullify, plain_text)
         .transform(drop_repeats)
-        .transform(add_age_at_policy_start)
-        .transform(add_days_delay)
-        .transform(add_row_hash)
     )
 
 

@@ -5,24 +5,38 @@ can be applied to any feed, and applied twice.
 """
 
 from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from duebook.functions import text
 from duebook.functions.amounts import parsed_amount
 from duebook.functions.dates import FEED_DATE_FORMATS, parsed_date
-from duebook.functions.headers import normalize_column_name, unique_column_names
+from duebook.functions.headers import normalize_column_name, twin_of, unique_column_names
 from duebook.functions.sql import first_of, quoted
-from duebook.staging.layouts import twin_of
+
+# No feed's column can have this name, because normalized names hold no spaces.
+_REWRITTEN = quoted("rewritten values")
 
 
 def rewrite_text(
-    rows: DataFrame, columns: Collection[str], rule: Callable[[str], str]
+    rows: DataFrame, columns: Collection[str], *rules: Callable[[str], str]
 ) -> DataFrame:
-    """Apply a rule from ``duebook.functions`` to each of the named text columns."""
+    """Apply rules from ``duebook.functions``, one after the other, to the named text columns.
+
+    The values pass through the rules as one array. Spelled out per column, the rules of a wide
+    feed would generate a Java method so long that the JVM interprets it and never compiles it.
+    """
     chosen = [name for name, kind in rows.dtypes if kind == "string" and name in columns]
-    return rows.withColumns({name: F.expr(rule(quoted(name))) for name in chosen})
+    if not chosen:
+        return rows
+    values = f"array({', '.join(map(quoted, chosen))})"
+    for rule in rules:
+        values = f"transform({values}, value -> {rule('value')})"
+    new = {name: f"{_REWRITTEN}[{place}] AS {quoted(name)}" for place, name in enumerate(chosen)}
+    return rows.selectExpr("*", f"{values} AS {_REWRITTEN}").selectExpr(
+        *(new.get(name, quoted(name)) for name in rows.columns)
+    )
 
 
 def normalize_headers(rows: DataFrame) -> DataFrame:
@@ -57,7 +71,7 @@ def nullify(rows: DataFrame, columns: Collection[str]) -> DataFrame:
 
 def trim_and_nullify(rows: DataFrame, columns: Collection[str]) -> DataFrame:
     """Strip outer white space, then turn '', ``nan`` and ``None`` into null."""
-    return nullify(rewrite_text(rows, columns, text.trimmed), columns)
+    return rewrite_text(rows, columns, text.trimmed, text.unless_placeholder)
 
 
 def title_case(rows: DataFrame, columns: Collection[str]) -> DataFrame:
@@ -69,8 +83,7 @@ def parse_dates(
     rows: DataFrame, columns: Collection[str], formats: Sequence[str] = FEED_DATE_FORMATS
 ) -> DataFrame:
     """Turn text into dates; what fits no format, or is no real date, becomes null."""
-    trimmed = rewrite_text(rows, columns, text.trimmed)
-    return rewrite_text(trimmed, columns, lambda value: parsed_date(value, formats))
+    return rewrite_text(rows, columns, text.trimmed, partial(parsed_date, formats=formats))
 
 
 def parse_amounts(rows: DataFrame, columns: Collection[str]) -> DataFrame:

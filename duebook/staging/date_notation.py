@@ -3,8 +3,8 @@
 Every cell is read in each order of day, month and year that makes a real date of it. ``25/3/2024``
 has one reading, ``3/7/2024`` has two. Cells with one reading are evidence, and a cell with several
 takes the notation with the most evidence: first in its own column of its own file, then anywhere in
-that file, then in all files. If that leaves a tie, the cell is reported and not guessed. A two-digit
-year goes to the century that puts it nearest to the four-digit years of its column.
+that file, then in all files. If that leaves a tie, the cell is reported and not guessed. A
+two-digit year goes to the century that puts it nearest to the four-digit years of its column.
 """
 
 from pyspark.sql import DataFrame
@@ -36,34 +36,34 @@ _FILE_COLUMN = ["source_file", "column_name"]
 
 
 def _reading(order: str) -> str:
-    """Return the notation and the date, or null, that ``parts`` give in one field order."""
+    """Return the notation and the date that ``parts`` give in one field order; null if none."""
     part = {field: f"parts[{order.index(field)}]" for field in order}
-    year = f"try_cast({part['y']} AS INT)"
-    full_year = f"""CASE length({part["y"]})
-        WHEN 4 THEN nullif({year}, 0)
-        WHEN 2 THEN {CENTURY_START} + pmod({year} - {CENTURY_START}, 100) END"""
-    by_name = " ".join(
-        f"WHEN lower({part['M']}) IN ('{name[:3]}', '{name}') THEN '{number}'"
-        for number, name in enumerate(_MONTHS, 1)
-    )
-    month = f"CASE WHEN length({part['M']}) < 3 THEN {part['M']} {by_name} END"
-    day = f"IF({part['d']} RLIKE '^[0-9]', {part['d']}, NULL)"
-    date = f"try_cast(concat(lpad({full_year}, 4, '0'), '-', {month}, '-', {day}) AS DATE)"
+    number = {field: f"numbers[{order.index(field)}]" for field in order}
+    year = f"""CASE length({part["y"]})
+        WHEN 4 THEN {number["y"]}
+        WHEN 2 THEN {CENTURY_START} + pmod({number["y"]} - {CENTURY_START}, 100) END"""
+    spellings = literals(spelling for name in _MONTHS for spelling in (name[:3], name))
+    by_name = f"(array_position(array({spellings}), lower({part['M']})) + 1) DIV 2"
+    month = f"IF(length({part['M']}) < 3, {number['M']}, int({by_name}))"
+    is_real = f"""{month} BETWEEN 1 AND 12 AND {year} > 0 AND length({part["d"]}) < 3
+        AND {number["d"]} BETWEEN 1 AND day(last_day(make_date({year}, {month}, 1)))"""
 
     letters = {
         "y": f"repeat('y', length({part['y']}))",
-        "M": f"CASE sign(length({part['M']}) - 3) WHEN -1 THEN 'M' WHEN 0 THEN 'MMM' ELSE 'MMMM' END",
+        "M": f"repeat('M', IF(length({part['M']}) < 3, 1, least(length({part['M']}), 4)))",
         "d": "'d'",
     }
     first, second, third = (letters[field] for field in order)
     notation = f"concat({first}, separators[0], {second}, separators[1], {third})"
-    return f"struct({notation} AS notation, {date} AS parsed_date)"
+    date = f"make_date({year}, {month}, {number['d']})"
+    return f"IF({is_real}, struct({notation} AS notation, {date} AS parsed_date), NULL)"
 
 
 def _cell_readings(bodies: DataFrame) -> DataFrame:
     """Return each filled cell with its ``readings`` as a date, of which most cells have none."""
     is_shaped = f"value RLIKE r'{_DATE_SHAPE}'"
-    readings = f"array({', '.join(map(_reading, _FIELD_ORDERS))})"
+    in_each_order = ", ".join(map(_reading, _FIELD_ORDERS))
+    readings = f"IF(parts IS NULL, array(), array_compact(array({in_each_order})))"
     return (
         bodies.selectExpr("*", f"{headers.normalized_names('header')} AS names")
         .selectExpr("* EXCEPT (names)", f"{headers.unique_names('names')} AS names")
@@ -79,19 +79,15 @@ def _cell_readings(bodies: DataFrame) -> DataFrame:
             f"split(shaped, '{_SEPARATOR}') AS parts",
             f"regexp_extract_all(shaped, '{_SEPARATOR}', 0) AS separators",
         )
-        .selectExpr(
-            *_FILE_COLUMN,
-            "row_no",
-            "raw_value",
-            f"IF(parts IS NULL, array(), filter({readings}, each -> each.parsed_date IS NOT NULL))"
-            " AS readings",
-        )
+        .selectExpr("*", "transform(parts, part -> IF(part < 'A', int(part), NULL)) AS numbers")
+        .selectExpr(*_FILE_COLUMN, "row_no", "raw_value", f"{readings} AS readings")
     )
 
 
 def _evidence(cells: DataFrame) -> DataFrame:
     """Return each file's date columns with their usual year and the evidence for each notation."""
-    full_year = "IF(contains(get(readings, 0).notation, 'yyyy'), year(readings[0].parsed_date), NULL)"
+    has_century = "contains(get(readings, 0).notation, 'yyyy')"
+    full_year = f"IF({has_century}, year(readings[0].parsed_date), NULL)"
     tallies = checkpointed(
         cells.groupBy(*_FILE_COLUMN, *named(notations="readings.notation")).agg(
             *named(cells="count(*)", years=f"count({full_year})", year_sum=f"sum({full_year})")
@@ -111,8 +107,9 @@ def _evidence(cells: DataFrame) -> DataFrame:
     # Three field orders and five separators allow a few hundred notations at most.
     in_all = F.broadcast(in_column.groupBy("notation").agg(*named(in_all="sum(in_column)")))
     entry = "IF(notation IS NULL, NULL, struct(notation, struct(in_column, in_file, in_all)))"
+    in_file = "sum(in_column) OVER (PARTITION BY source_file, notation)"
     return (
-        in_column.selectExpr("*", "sum(in_column) OVER (PARTITION BY source_file, notation) AS in_file")
+        in_column.selectExpr("*", f"{in_file} AS in_file")
         .join(in_all, "notation", "left")
         .groupBy(*_FILE_COLUMN, "usual_year")
         .agg(*named(evidence=f"map_from_entries(collect_list({entry}))"))
@@ -126,8 +123,7 @@ def infer_dates(bodies: DataFrame) -> DataFrame:
     ``unreadable``, the other two are null.
     """
     cells = _cell_readings(bodies)
-    ranked = """sort_array(
-        transform(readings, reading -> struct(evidence[reading.notation] AS votes, reading)), false)"""
+    voted = "transform(readings, reading -> struct(evidence[reading.notation] AS votes, reading))"
     decided_by = """CASE
         WHEN size(ranked) = 0 THEN 'unreadable'
         WHEN size(ranked) = 1 THEN 'value'
@@ -142,7 +138,7 @@ def infer_dates(bodies: DataFrame) -> DataFrame:
         CAST(round((usual_year - year(best.parsed_date)) / 100) AS INT))"""
     return (
         lookup_small(cells, checkpointed(_evidence(cells)), _FILE_COLUMN, ["row_no"], "inner")
-        .selectExpr("*", f"{ranked} AS ranked")
+        .selectExpr("*", f"sort_array({voted}, false) AS ranked")
         .selectExpr("*", f"{decided_by} AS decided_by")
         .selectExpr("*", "IF(decided_by = 'ambiguous', NULL, get(ranked, 0).reading) AS best")
         .selectExpr(

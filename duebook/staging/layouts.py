@@ -4,8 +4,8 @@ A file's header is data here, not schema. Where each column stands is worked out
 applied to its rows by position, so one plan reads any number of layouts in a single scan.
 """
 
-import re
 from collections.abc import Collection, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 
@@ -116,16 +116,8 @@ def unite_columns(
     )
 
 
-def twin_of(name: str, names: Collection[str]) -> str:
-    """Return ``region`` for ``region_1`` if both are among ``names``; else the name itself."""
-    suffixed = re.fullmatch(r"(.*)_[1-9][0-9]*", name)
-    return twin_of(suffixed[1], names) if suffixed and suffixed[1] in names else name
-
-
 def _column_name(name: str, names: Collection[str]) -> str:
     """Add ``_`` to a feed's name if it is the library's own or looks like a collision suffix."""
-    if name not in _RESERVED_NAMES and twin_of(name, {*names, *_RESERVED_NAMES}) == name:
+    if name not in _RESERVED_NAMES and headers.twin_of(name, {*names, *_RESERVED_NAMES}) == name:
         return name
-    while (name := f"{name}_") in names:
-        pass
-    return name
+    return next(free for free in (name + "_" * extra for extra in count(1)) if free not in names)
