@@ -20,7 +20,7 @@ def _daily_states(records: DataFrame, state: str) -> DataFrame:
     """Return each customer's last ``state`` per feed day, beside that of their previous day."""
     daily_key = ["customer_id", "feed_day"]
     daily = last_per_key(
-        records.dropna(subset=daily_key), daily_key, ["record_id"], [f"{state} AS state"]
+        records.dropna(subset=daily_key), daily_key, "record_id", [f"{state} AS state"]
     )
     return daily.selectExpr(
         "*",

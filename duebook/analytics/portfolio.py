@@ -23,7 +23,7 @@ def premiums_by_segment(records: DataFrame) -> DataFrame:
     segments = last_per_key(
         records.dropna(subset=[*reports_key, "customer_segment"]),
         reports_key,
-        ["record_id"],
+        "record_id",
         ["customer_segment"],
     ).withColumnRenamed("batch_date", "day")
     dues = (

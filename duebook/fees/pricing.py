@@ -1,62 +1,14 @@
 """Pricing late payments by the fee rules or by the monthly formula."""
 
-from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from duebook.fees.rule_book import RuleBook
 from duebook.functions import fees
 from duebook.functions.amounts import in_cents, total
 from duebook.functions.dates import days_delay, month_of_key, months_late
 from duebook.functions.sql import named
-from duebook.operators.joins import fits_broadcast, lookup
-
-# Rules sort by precedence: lowest priority first and none last, then lowest id.
-_RULE = """struct(
-    priority IS NULL AS unranked, priority, rule_id, min_days, max_days, flat_fee, pct_fee)"""
-
-
-def match_rules(
-    payments: DataFrame,
-    rules: DataFrame,
-    spread_by: Sequence[str],
-    region: str = "region",
-    due_month: str = "month(next_premium_dt)",
-) -> DataFrame:
-    """Add ``matching_rules`` and the winning ``rule`` to payments that have ``late_days``.
-
-    A rule matches a late payment by region, due month and band of days; a null rule field matches
-    anything. The rules are first gathered into one list per region and month. Each payment then
-    finds its two short lists, regional and general, by equality joins, so no payment is repeated
-    and none has to be regrouped to find its winner.
-    """
-    by_month = rules.selectExpr(
-        "region AS _region",
-        "explode(IF(due_month IS NULL, sequence(1, 12), array(due_month))) AS _month",
-        f"{_RULE} AS rule",
-    )
-    lists = by_month.groupBy("_region", "_month").agg(*named(rules="collect_list(rule)"))
-    regional = lists.withColumnRenamed("rules", "_regional")
-    general = lists.where("_region IS NULL").selectExpr("_month", "rules AS _general")
-
-    keyed = payments.selectExpr(
-        "*", f"{region} AS _region", f"IF(late_days > 0, {due_month}, NULL) AS _month"
-    )
-    is_small = fits_broadcast(by_month)
-    for candidates, keys in ((regional, ["_region", "_month"]), (general, ["_month"])):
-        if is_small:
-            keyed = keyed.join(F.broadcast(candidates), keys, "left")
-        else:
-            keyed = lookup(keyed, candidates, keys, spread_by)
-
-    matching = """filter(
-        concat(coalesce(_regional, array()), coalesce(_general, array())),
-        each -> coalesce(late_days >= each.min_days, true)
-            AND coalesce(late_days <= each.max_days, true))"""
-    return keyed.selectExpr(
-        "* EXCEPT (_region, _month, _regional, _general)", f"{matching} AS matching_rules"
-    ).selectExpr("*", "array_min(matching_rules) AS rule")
 
 
 def price_facts(facts: DataFrame, rules: DataFrame) -> DataFrame:
@@ -71,8 +23,8 @@ def price_facts(facts: DataFrame, rules: DataFrame) -> DataFrame:
         "late_fee_amount": fees.rule_fee("rule", "premium_amt"),
     }
     unpriced = facts.drop(*priced)
-    matched = match_rules(
-        unpriced, rules, ["record_id"], "billing_region", month_of_key("due_date_key")
+    matched = RuleBook(rules).match(
+        unpriced, ["record_id"], "billing_region", month_of_key("due_date_key")
     )
     return matched.select(*unpriced.columns, *named(**priced))
 
@@ -109,10 +61,12 @@ def rule_usage(records: DataFrame, rules: DataFrame) -> DataFrame:
         .groupBy("region", "late_days", *named(due_month="month(next_premium_dt)"))
         .agg(*named(payments="count(*)"))
     )
+    won = "IF(rule_id <=> rule.rule_id, payments, 0)"
     matches = (
-        match_rules(cases, rules, ["late_days"], due_month="due_month")
+        RuleBook(rules)
+        .match(cases, ["late_days"], due_month="due_month")
         .selectExpr("payments", "rule", "explode_outer(matching_rules.rule_id) AS rule_id")
-        .selectExpr("rule_id", "payments AS matched", "IF(rule_id <=> rule.rule_id, payments, 0) AS won")
+        .selectExpr("rule_id", "payments AS matched", f"{won} AS won")
     )
     no_rule = records.sparkSession.sql("SELECT NULL")
     always_listed = rules.select("rule_id").union(no_rule).selectExpr("rule_id", "0", "0")
@@ -141,7 +95,8 @@ def compare_methods(records: DataFrame, rules: DataFrame) -> DataFrame:
         rule_fees=total(fees.rule_fee("rule", "premium_amt")),
     )
     return (
-        match_rules(late, rules, ["record_id"])
+        RuleBook(rules)
+        .match(late, ["record_id"])
         .groupBy("feed_region", *named(due_year="year(next_premium_dt)"))
         .agg(*totals)
     )

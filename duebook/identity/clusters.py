@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 
 from duebook.functions.sql import named
-from duebook.operators.components import connected_components
-from duebook.operators.joins import lookup, with_group_minimum
+from duebook.operators.components import connected_components, link_to_lowest
+from duebook.operators.joins import hot_among, lookup
+from duebook.runtime import checkpointed
 
 # The name in lower case, with single spaces and without one leading title.
 PLAIN_NAME = r"""regexp_replace(
-    trim(regexp_replace(lower(customer_name), r'(?U)\s+', ' ')), r'^(?:mr|mrs|ms|dr)\.?(?: |\z)', '')"""
+    trim(regexp_replace(lower(customer_name), r'(?U)\s+', ' ')),
+    r'^(?:mr|mrs|ms|dr)\.?(?: |\z)',
+    '')"""
 
 # Offices enter 1 January 1900 for a birth date that they do not know.
 KNOWN_DOB = "nullif(dob, DATE'1900-01-01')"
@@ -20,24 +23,25 @@ def identity_clusters(records: DataFrame) -> DataFrame:
     A name of at least two words together with a known birth date is a mark. An id collects the
     marks of all its records, so a change of name can chain several ids together.
     """
-    known = records.where("customer_id IS NOT NULL")
-    marks = (
-        known.select("customer_id", "customer_name", "dob")
+    mark = "IF(contains(name, ' '), concat(dob, ' ', name), NULL)"
+    marked = checkpointed(
+        records.where("customer_id IS NOT NULL")
+        .select("customer_id", "customer_name", "dob")
         .distinct()
         .selectExpr("customer_id", f"{PLAIN_NAME} AS name", f"{KNOWN_DOB} AS dob")
-        .where("dob IS NOT NULL AND contains(name, ' ')")
-        .selectExpr("customer_id", "concat(dob, ' ', name) AS mark")
+        .selectExpr("customer_id", f"{mark} AS mark")
     )
-    links = with_group_minimum(marks, "mark", "customer_id", "lowest").select("customer_id", "lowest")
+    links = link_to_lowest(marked.dropna(), "mark", "customer_id").select("customer_id", "lowest")
     members = connected_components(links).toDF("customer_id", "cluster_id")
     sizes = members.groupBy("cluster_id").agg(*named(others="count(*)"))
 
     clustered = (
-        known.select("customer_id")
+        marked.select("customer_id")
         .distinct()
         .join(members, "customer_id", "left")
         .selectExpr("customer_id", "coalesce(cluster_id, customer_id) AS cluster_id")
     )
-    return lookup(clustered, sizes, ["cluster_id"], ["customer_id"]).selectExpr(
+    hot = hot_among(sizes, ["cluster_id"], "others")
+    return lookup(clustered, sizes, ["cluster_id"], ["customer_id"], hot=hot).selectExpr(
         "customer_id", "cluster_id", "1 + coalesce(others, 0) AS cluster_size"
     )

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 
 from duebook.functions.sql import literal, named
 from duebook.identity.clusters import KNOWN_DOB, PLAIN_NAME
-from duebook.operators.joins import with_group_minimum
+from duebook.operators.components import link_to_lowest
+from duebook.runtime import checkpointed, shuffle_partitions
 
 
 class Rule(NamedTuple):
@@ -59,7 +60,8 @@ _PLAIN_LETTERS = {
 def _details(records: DataFrame) -> DataFrame:
     """Return each distinct way in which the records describe a customer, tidied for matching."""
     accented, plain = literal("".join(_PLAIN_LETTERS)), literal("".join(_PLAIN_LETTERS.values()))
-    name = rf"trim(regexp_replace(translate({PLAIN_NAME}, {accented}, {plain}), r'[^\p{{L}} ]', ''))"
+    unaccented = f"translate({PLAIN_NAME}, {accented}, {plain})"
+    name = rf"trim(regexp_replace({unaccented}, r'[^\p{{L}} ]', ''))"
     postal_code = "regexp_replace(trim(postal_code), '^0+|-.*', '')"
     return (
         records.where("customer_id IS NOT NULL")
@@ -94,17 +96,13 @@ def suggest_matches(records: DataFrame) -> DataFrame:
     to ``connected_components`` to group the accepted suggestions into people.
     """
     all_keys = ", ".join(_match_keys(name, rule) for name, rule in RULES.items())
-    keys = (
-        _details(records)
-        .selectExpr("customer_id", f"explode(concat({all_keys})) AS match_key")
-        .where("match_key IS NOT NULL")
-        .distinct()
-    )
+    # Each row unfolds into dozens of keys, so the rows get more tasks than their size suggests.
+    details = checkpointed(_details(records).repartition(shuffle_partitions(records.sparkSession)))
+    keys = details.selectExpr("customer_id", f"explode(concat({all_keys})) AS match_key").dropna()
     scores = ", ".join(f"'{name}', {rule.score}D" for name, rule in RULES.items())
     return (
-        with_group_minimum(keys, "match_key", "customer_id", "matched_id")
-        .where("customer_id != matched_id")
-        .selectExpr("customer_id", "matched_id", "substring_index(match_key, '|', 1) AS rule")
+        link_to_lowest(keys, "match_key", "customer_id")
+        .selectExpr("*", "lowest AS matched_id", "substring_index(match_key, '|', 1) AS rule")
         .selectExpr("*", f"map({scores})[rule] AS score")
         .groupBy("customer_id", "matched_id")
         .agg(*named(rule="max_by(rule, score)", score="max(score)"))

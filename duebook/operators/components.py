@@ -8,14 +8,27 @@ chains, and the number of edges never grows.
 from pyspark.sql import DataFrame
 
 from duebook.functions.sql import named
-from duebook.operators.joins import with_group_minimum
+from duebook.operators.joins import hot_among, lookup, with_group_minimum
 from duebook.runtime import checkpointed
 
 
+def link_to_lowest(rows: DataFrame, key: str, node: str) -> DataFrame:
+    """Return the rows whose ``node`` shares a ``key`` with a lower one, and add the ``lowest``.
+
+    That connects the same nodes as all pairs within each key would, with at most one link per row.
+    ``rows`` are read twice.
+    """
+    measures = named(lowest=f"min({node})", highest=f"max({node})", members="count(*)")
+    shared = checkpointed(rows.groupBy(key).agg(*measures).where("lowest != highest"))
+    hot = hot_among(shared, [key], "members")
+    linked = lookup(rows, shared.select(key, "lowest"), [key], [node], "inner", hot)
+    return linked.where(f"{node} != lowest")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Return ``node`` and ``root``, the lowest node that it is connected to, for edges of any order.
+    """Return each ``node`` with its ``root``, the lowest node that it is connected to.
 
-    ``edges`` has two columns. A node that is the lowest of its component gets no row.
+    ``edges`` has two columns, in either order. A root itself gets no row.
     """
     links = checkpointed(
         edges.toDF("one", "other")

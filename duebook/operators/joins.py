@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.sql import named
@@ -13,6 +13,9 @@ from duebook.runtime import concurrently, shuffle_partitions
 # A hot key is cut into slices, of which an average shuffle partition holds about this many.
 _SLICES_PER_PARTITION = 64
 
+# Fewer rows than this are no burden to a task, whatever their share.
+MIN_SLICE_ROWS = 20_000
+
 # Only so many keys are salted. Any other holds under a thousandth of the rows and is joined as it
 # is, with Spark's adaptive skew handling behind it.
 _MAX_HOT_KEYS = 1000
@@ -30,11 +33,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= BROADCAST_LIMIT_BYTES
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark ``rows`` for a broadcast join if they fit; otherwise leave them to a shuffle join."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Find the keys that hold too many rows for one task of a join.
 
@@ -42,8 +40,23 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """
     leaders = f"approx_top_k({_key_hash(keys)}, {_MAX_HOT_KEYS}, {8 * _MAX_HOT_KEYS})"
     row_count, frequent = rows.selectExpr("count(*)", leaders).first()
-    all_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    slice_rows = math.ceil(row_count / all_slices)
+    return _slices(frequent, row_count, rows.sparkSession)
+
+
+def hot_among(counts: DataFrame, keys: Sequence[str], count: str) -> HotKeys:
+    """Like ``hot_keys``, from a table that already holds the ``count`` of each key's rows."""
+    leaders = counts.orderBy(F.desc(count)).selectExpr(_key_hash(keys), count)
+    (row_count,), frequent = concurrently(
+        counts.sparkSession,
+        counts.selectExpr(f"coalesce(sum({count}), 0)").first,
+        partial(leaders.take, _MAX_HOT_KEYS),
+    )
+    return _slices(frequent, row_count, counts.sparkSession)
+
+
+def _slices(frequent: Sequence[Row], row_count: int, spark: SparkSession) -> HotKeys:
+    all_slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
+    slice_rows = max(row_count / all_slices, MIN_SLICE_ROWS)
     return {key: math.ceil(count / slice_rows) for key, count in frequent if count > slice_rows}
 
 
@@ -80,7 +93,10 @@ def lookup(
 
 
 def lookup_all(
-    rows: DataFrame, dimensions: Mapping[str, DataFrame], spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    dimensions: Mapping[str, DataFrame],
+    spread_by: Sequence[str],
+    how: str = "left",
 ) -> DataFrame:
     """Apply ``lookup`` to several dimensions, each given under the name of its key column."""
     searches = [partial(hot_keys, rows, [key]) for key in dimensions]

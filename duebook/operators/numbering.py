@@ -1,34 +1,47 @@
-"""Gap-free row numbers without moving the rows through a single task."""
+"""Gap-free row numbers and running totals, without moving the rows through a single task.
+
+The rows are sorted into ranges, and each range counts its own rows. Only the size of each range is
+collected, to shift those counts into one series. The sorted rows are checkpointed in between, so a
+row keeps its number even if a task has to run again.
+"""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from duebook.functions.sql import named, quoted
 from duebook.runtime import checkpointed
 
+Order = Sequence[Column | str]
+
+_OWN_COLUMNS = "* EXCEPT (_range, _place)"
+
+# Spark's increasing ids hold the place within the partition in their lower 33 bits.
+_PLACE_IN_RANGE = f"monotonically_increasing_id() % {2**33}"
+
+
+def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
+    """Add a bigint column ``name`` that counts from ``start`` in the given order."""
+    ranged, earlier_ranges = _sort_into_ranges(rows, order, weight="1")
+    number = f"{start:d} + {earlier_ranges} + _place"
+    return ranged.selectExpr(_OWN_COLUMNS, f"{number} AS {quoted(name)}")
+
+
+def total_before(rows: DataFrame, order: Order, weight: str, name: str) -> DataFrame:
+    """Add a bigint column ``name`` with the sum of the whole number ``weight`` in earlier rows."""
+    ranged, earlier_ranges = _sort_into_ranges(rows, order, weight)
+    own_range = f"sum({weight}) OVER (PARTITION BY _range ORDER BY _place) - ({weight})"
+    return ranged.selectExpr(_OWN_COLUMNS, f"{earlier_ranges} + {own_range} AS {quoted(name)}")
+
 
-def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
-) -> DataFrame:
-    """Add a bigint column ``name`` that counts from ``start`` in the given order.
-
-    The rows are sorted into ranges, and each range numbers its own rows. Only the size of each
-    range is collected, to shift those numbers into one series. The sorted rows are checkpointed
-    in between, so a row keeps its number even if a task has to run again.
-    """
-    local_numbers = named(_range="spark_partition_id()", _serial="monotonically_increasing_id()")
-    ranged = checkpointed(rows.orderBy(*order).select("*", *local_numbers))
-    ranges = ranged.groupBy("_range").agg(*named(size="count(*)", lowest="min(_serial)")).collect()
-
-    shifts = [0] * (1 + max((each["_range"] for each in ranges), default=0))
-    next_number = start
-    for index, size, lowest in sorted(ranges):
-        shifts[index] = next_number - lowest
-        next_number += size
-
-    shift = f"array({', '.join(f'{each}L' for each in shifts)})[_range]"
-    return ranged.select("*", F.expr(f"_serial + {shift} AS {quoted(name)}")).drop(
-        "_range", "_serial"
-    )
+def _sort_into_ranges(rows: DataFrame, order: Order, weight: str) -> tuple[DataFrame, str]:
+    """Return the rows with ``_range`` and ``_place``, and the weight before each one's range."""
+    places = named(_range="spark_partition_id()", _place=_PLACE_IN_RANGE)
+    ranged = checkpointed(rows.orderBy(*order).select("*", *places))
+    range_count = ranged.rdd.getNumPartitions()
+    if range_count <= 1:
+        return ranged, "0L"
+    weights = dict(ranged.groupBy("_range").agg(*named(weight=f"sum({weight})")).collect())
+    before = accumulate((weights.get(index, 0) for index in range(range_count)), initial=0)
+    return ranged, f"array({', '.join(f'{each}L' for each in before)})[_range]"

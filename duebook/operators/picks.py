@@ -10,26 +10,23 @@ from pyspark.sql import DataFrame
 
 from duebook.functions.sql import named, quoted, struct_of
 
+# One SQL expression that is never null, or several, in which a null sorts lowest.
+RowOrder = str | Sequence[str]
+
 
 def first_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[str] | None = None,
+    rows: DataFrame, keys: Sequence[str], order: RowOrder, columns: Sequence[str] | None = None
 ) -> DataFrame:
     """Return each key with the values of its lowest row by ``order``.
 
-    ``order`` and ``columns`` are SQL expressions; by default all other columns are kept. A null
-    sorts lowest, and a null key is a key like any other.
+    ``columns`` are SQL expressions; by default all other columns are kept. A null key is a key like
+    any other.
     """
     return _pick("min_by", rows, keys, order, columns)
 
 
 def last_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[str] | None = None,
+    rows: DataFrame, keys: Sequence[str], order: RowOrder, columns: Sequence[str] | None = None
 ) -> DataFrame:
     """Return each key with the values of its highest row by ``order``; see ``first_per_key``."""
     return _pick("max_by", rows, keys, order, columns)
@@ -39,10 +36,11 @@ def _pick(
     function: str,
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: RowOrder,
     columns: Sequence[str] | None,
 ) -> DataFrame:
     if columns is None:
         columns = [quoted(name) for name in rows.columns if name not in keys]
-    picked = named(picked=f"{function}({struct_of(columns)}, {struct_of(order)})")
+    rank = order if isinstance(order, str) else struct_of(order)
+    picked = named(picked=f"{function}({struct_of(columns)}, {rank})")
     return rows.groupBy(*keys).agg(*picked).selectExpr(*map(quoted, keys), "picked.*")

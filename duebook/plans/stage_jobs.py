@@ -5,6 +5,8 @@ given, and returns its own table as stored. Staged tables have one folder per ``
 Summaries count stored rows, so a task that ran twice cannot inflate them.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.errors import MissingInputError
@@ -12,12 +14,12 @@ from duebook.functions.sql import named
 from duebook.quality.reconciliation import require_balance, stage_counts
 from duebook.runtime import concurrently
 from duebook.sources.landing import LandingFolder
-from duebook.sources.staged import read_stage
+from duebook.sources.staged import read_stage, regroup_days, write_stage
 from duebook.sources.storage import write_json
-from duebook.sources.tables import Table, store, store_issues
+from duebook.sources.tables import store, store_issues
 from duebook.staging import canonical, cleaning, files
 from duebook.staging.export import deep_clean
-from duebook.staging.ingest import combine_feeds
+from duebook.staging.ingest import combine_in_load_order, inspect_feeds
 
 # The tables of a staging folder.
 COMBINED = "combined"
@@ -26,16 +28,6 @@ STANDARDIZED = "standardized"
 COUNTRY_FIXED = "standardized_fixed"
 EXPORTED = "clean_master"
 
-_DAY = "detected_day"
-
-
-def _stage(rows: DataFrame, folder: str, file_format: str, regroup: bool = False) -> DataFrame:
-    """Replace a staged table. ``regroup`` keeps tasks with mixed days from writing tiny files."""
-    by_day = _DAY in rows.columns
-    table = Table(rows.sparkSession, folder, _DAY if by_day else None, file_format)
-    table.replace(rows.hint("rebalance", _DAY) if by_day and regroup else rows)
-    return table.read()
-
 
 def ingest(
     spark: SparkSession,
@@ -45,19 +37,20 @@ def ingest(
     keep_cells: bool = False,
 ) -> DataFrame:
     """Combine the CSV files under a raw folder into one table; list the unreadable ones."""
-    feeds = combine_feeds(LandingFolder(spark, raw_folder).read(), keep_cells)
-    failed = files.failed_files(files.file_report(feeds.inspected))
-    summary, _ = concurrently(
+    feeds = inspect_feeds(LandingFolder(spark, raw_folder).pieces())
+    failed = files.failed_files(files.file_report(feeds.rows))
+    rows, summary, _ = concurrently(
         spark,
-        files.ingest_summary(feeds.inspected).first,
-        lambda: store(failed, f"{staging_folder}/failed_files"),
+        partial(combine_in_load_order, feeds, keep_cells),
+        files.ingest_summary(feeds.rows).first,
+        partial(store, failed, f"{staging_folder}/failed_files"),
     )
     if summary["total_raw_files_scanned"] == 0:
         raise MissingInputError(f"there is no CSV file under {raw_folder}")
     if summary["total_raw_files_scanned"] == len(summary["failed_files"]):
         raise MissingInputError(f"none of the CSV files under {raw_folder} can be read")
 
-    combined = _stage(feeds.rows, f"{staging_folder}/{COMBINED}", file_format, regroup=True)
+    combined = write_stage(rows, f"{staging_folder}/{COMBINED}", file_format)
     write_json(spark, f"{staging_folder}/ingest_summary.json", summary.asDict())
     return combined
 
@@ -72,7 +65,7 @@ def clean(
     """Type and tidy the combined table, and drop the rows that a file repeats."""
     combined = read_stage(spark, source or f"{staging_folder}/{COMBINED}", spread_out=True)
     target = f"{staging_folder}/{CLEANED}"
-    cleaned = _stage(cleaning.clean(combined), target, file_format, regroup=True)
+    cleaned = write_stage(regroup_days(cleaning.clean(combined)), target, file_format)
 
     input_rows, cleaned_rows = concurrently(spark, combined.count, cleaned.count)
     summary = {
@@ -97,7 +90,7 @@ def standardize(
     """Bring the cleaned table into the canonical layout, and report rows that lack a key."""
     staged = read_stage(spark, source or f"{staging_folder}/{CLEANED}", spread_out=True)
     target, issue_folder = f"{staging_folder}/{STANDARDIZED}", f"{report_folder}/missing_keys"
-    standardized = _stage(canonical.standardize(staged), target, file_format)
+    standardized = write_stage(canonical.standardize(staged), target, file_format)
 
     measured = standardized.select(*named(rows_out="count(*)", **canonical.MISSING_KEY_COUNTS))
     rows_in, counts = concurrently(spark, staged.count, measured.first)
@@ -119,7 +112,7 @@ def fix_country(
     """Write a copy of the standardized table with one country label; the original stays."""
     standardized = read_stage(spark, source or f"{staging_folder}/{STANDARDIZED}")
     fixed = canonical.standardize_country(standardized)
-    return _stage(fixed, f"{staging_folder}/{COUNTRY_FIXED}", file_format)
+    return write_stage(fixed, f"{staging_folder}/{COUNTRY_FIXED}", file_format)
 
 
 def export_master(
@@ -128,7 +121,7 @@ def export_master(
     """Deep-clean the combined table into one master without repeated records, as CSV."""
     combined = read_stage(spark, source or f"{staging_folder}/{COMBINED}", spread_out=True)
     target = f"{staging_folder}/{EXPORTED}"
-    master = _stage(deep_clean(combined), target, "csv")
+    master = write_stage(deep_clean(combined), target, "csv")
 
     rows_in, rows_out = concurrently(spark, combined.count, master.count)
     summary = {

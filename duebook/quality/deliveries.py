@@ -1,7 +1,6 @@
 """Audits of what the offices deliver: their layouts, their timeliness and how much is news."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from duebook.functions.dates import utc_date
 from duebook.functions.sql import named, struct_of
@@ -92,7 +91,7 @@ def feed_changes(records: DataFrame) -> DataFrame:
         repeated_rows="count_if(digest = earlier)",
     )
     return (
-        last_per_key(digests, daily_key, ["record_id"], ["feed_region", "digest"])
+        last_per_key(digests, daily_key, "record_id", ["feed_region", "digest"])
         .selectExpr("*", f"{earlier} AS earlier")
         .groupBy("feed_day", "feed_region")
         .agg(*counts)

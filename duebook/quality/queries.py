@@ -6,8 +6,8 @@ from duebook.layout import CANONICAL_COLUMNS
 from duebook.quality import deliveries, raw_values, record_checks
 from duebook.records import distinct_records
 from duebook.runtime import work_folder
+from duebook.sources.archive import archived_pieces
 from duebook.sources.inputs import combined_feed, feed_files, policy_records, spread_combined_feed
-from duebook.sources.landing import archived_pieces
 from duebook.sources.tables import store, store_issues
 from duebook.staging.canonical import missing_key_issues
 from duebook.staging.files import read_headers

@@ -1,4 +1,4 @@
-"""The things that the master's records describe: installments, holdings and customers.
+"""The things that the master's records describe: installments, holdings, customers and products.
 
 Feeds repeat and correct themselves, so one thing shows in many records. Each function here says
 which record speaks for it. ``columns`` are SQL expressions over that record; naming only those
@@ -32,7 +32,12 @@ def holdings(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 def first_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Return one row per known customer, from the first record loaded for them."""
     known = records.where("customer_id IS NOT NULL")
-    return first_per_key(known, ["customer_id"], ["record_id"], columns)
+    return first_per_key(known, ["customer_id"], "record_id", columns)
+
+
+def products(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Return one row per policy id, null included, from the first record loaded for it."""
+    return first_per_key(records, ["policy_id"], "record_id", columns)
 
 
 def home_regions(records: DataFrame) -> DataFrame:

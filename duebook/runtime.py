@@ -20,10 +20,16 @@ def build_session(app_name: str = "duebook") -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
 
 
+def cores(spark: SparkSession) -> int:
+    """Return how many tasks the cluster runs at a time."""
+    return spark.sparkContext.defaultParallelism
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of partitions that the session starts a shuffle with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,8 +1,10 @@
 """The Parquet tables of a data folder, read under their declared schemas."""
 
+from pyarrow.dataset import dataset
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.layout import FEE_RULE_TYPES, RECORD_TYPES, schema_of
+from duebook.runtime import cores
 from duebook.sources import storage
 
 FEED_FILES_SCHEMA = "source_file string, received_at timestamp, content string"
@@ -10,7 +12,8 @@ RECORD_SCHEMA = schema_of(RECORD_TYPES)
 FEE_RULE_SCHEMA = schema_of(FEE_RULE_TYPES)
 FEE_SHEET_SCHEMA = schema_of({"sheet_row": "bigint", **dict.fromkeys(FEE_RULE_TYPES, "string")})
 
-# Below this many bytes per core, a Parquet table has too few row groups to occupy every core.
+# A table of more bytes per core is split well enough by its scan, and one of fewer bytes per task
+# is not worth a shuffle.
 _SPREAD_BELOW_BYTES_PER_CORE = 16 * 1024 * 1024
 _SPREAD_BYTES_PER_TASK = 128 * 1024
 
@@ -21,16 +24,23 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def spread(rows: DataFrame, path: str) -> DataFrame:
-    """Deal the rows of a small table out to all cores before heavy work on each row.
+    """Deal the rows of a small Parquet table out to all cores before heavy work on each row.
 
-    A large table is already split well enough by its scan, and is returned as it is.
+    A scan cannot split a row group, so a table of very few leaves most cores idle. Any other table
+    is returned as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = storage.size_in_bytes(rows.sparkSession, path)
-    tasks = min(cores, size // _SPREAD_BYTES_PER_TASK)
-    if tasks < 2 or size >= cores * _SPREAD_BELOW_BYTES_PER_CORE:
+    spark = rows.sparkSession
+    size = storage.size_in_bytes(spark, path)
+    tasks = min(cores(spark), size // _SPREAD_BYTES_PER_TASK)
+    if tasks < 2 or size >= cores(spark) * _SPREAD_BELOW_BYTES_PER_CORE:
         return rows
-    return rows.repartition(tasks)
+    return rows.repartition(tasks) if 2 * _row_groups(spark, path) <= tasks else rows
+
+
+def _row_groups(spark: SparkSession, path: str) -> int:
+    system, location = storage.arrow_location(storage.qualified(spark, path))
+    files = dataset(location, format="parquet", filesystem=system).get_fragments()
+    return sum(file.num_row_groups for file in files)
 
 
 def feed_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,164 +1,130 @@
 """The landing folder: a tree of CSV files that the regional offices deliver.
 
-Reading it gives *pieces*, rows of ``source_file``, ``received_at``, ``piece`` and ``content``. A
-file of ordinary size is a single piece; a larger one is cut at record boundaries.
+Files are read in *pieces*. One of ordinary size is a single piece, and a larger one is cut at
+record boundaries. The pieces are rows of a table, and a piece's text is fetched by the task that
+holds its row. Jobs therefore choose, order and label the pieces first and read them last, and no
+text is ever shuffled.
+
+Spark's file sources do not fit here. They keep the whole listing in one process, pass over empty
+and hidden files without a word, and cannot split a file whose quotes may hold line breaks.
 """
 
-import re
-from collections.abc import Iterator, Sequence
-from pathlib import PurePosixPath
-from typing import NamedTuple
+import math
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import accumulate, groupby
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duebook.errors import MissingInputError
-from duebook.functions.sql import literal
+from duebook.runtime import cores
 from duebook.sources import storage
-from duebook.sources.large_files import read_in_pieces
+from duebook.sources.large_files import cut_at_records
+from duebook.sources.listing import list_files
 from duebook.sources.storage import arrow_location
 
 FEED_SUFFIX = ".csv"
 PIECE_BYTES = 16 * 1024 * 1024
 
-_SCAN_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_SCAN_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{FEED_SUFFIX}"}
+# A task reads between these amounts, with opening a file counted as reading a few kilobytes.
+_MIN_TASK_BYTES = 1024 * 1024
+_MAX_TASK_BYTES = 256 * 1024 * 1024
+_OPENING_BYTES = 4 * 1024
 
-# Relative paths that Spark's file sources take for hidden, or cannot open.
-_IRREGULAR_PATH = r"(^|/)[_.]|\._COPYING_/|:[^/]*$"
+# Reading small files from remote storage is mostly waiting, so each task reads several at once.
+_READS_PER_TASK = 4
 
-_LISTING_SCHEMA = pa.schema({"source_file": "string", "modified": "int64", "size": "int64"})
+_WHOLE_FILE = "struct(0L AS start, size AS bytes, X'' AS header)"
 
 
-class LandedFile(NamedTuple):
-    """A file's path within the landing folder, its time in epoch microseconds, and its bytes."""
+@dataclass(frozen=True)
+class Pieces:
+    """Unread pieces of the files under ``root``, and the number of tasks that should read them.
 
-    source_file: str
-    modified: int
-    size: int
+    ``rows`` have ``source_file``, ``received_at``, ``piece``, which counts from 0 in each file, and
+    ``span``, which says where its text lies. Any other columns are carried along.
+    """
 
+    rows: DataFrame
+    root: str
+    tasks: int
 
-class LandingFolder:
-    """Reads every file under ``root`` whose name ends in ``.csv``.
+    def with_rows(self, rows: DataFrame) -> "Pieces":
+        """Return some of these pieces, or the same ones with more columns."""
+        return replace(self, rows=rows)
 
-    Spark's file source reads the regular files. It passes over empty and hidden ones without a
-    word and cannot split large ones, so those *irregular* files are listed and read apart.
-    """
+    def read(self, task: str = "hash(source_file, piece)") -> DataFrame:
+        """Add each piece's ``content``. ``task``, modulo ``tasks``, says which task reads it."""
+        with_content = self.rows.selectExpr("*", "binary(NULL) AS content").schema
+        return (
+            self.rows.repartitionById(self.tasks, F.expr(f"int({task})"))
+            .mapInArrow(partial(_read_spans, root=self.root), with_content)
+            .selectExpr("* EXCEPT (content)", "string(content) AS content")
+        )
+
+
+class LandingFolder:
+    """The files under ``root`` whose names end in ``.csv``."""
 
     def __init__(self, spark: SparkSession, root: str, piece_bytes: int = PIECE_BYTES) -> None:
         if not storage.exists(spark, root):
             raise MissingInputError(f"there is no landing folder at {root}")
         self.spark = spark
         self.root = storage.qualified(spark, root).rstrip("/")
-        self.piece_bytes = min(piece_bytes, PIECE_BYTES)
-
-    def read(self) -> DataFrame:
-        """Return the pieces of all files."""
-        regular = _as_pieces(self._regular(self._scan()))
-        return regular.unionByName(self.read_files(self.irregular_files()))
-
-    def stream_regular_files(self, max_batch_bytes: int) -> DataFrame:
-        """Return the pieces of the regular files as a stream that sees each file once."""
-        files = self.spark.readStream.load(
-            self.root,
-            "binaryFile",
-            _SCAN_SCHEMA,
-            maxBytesPerTrigger=max_batch_bytes,
-            # By default a stream ignores a file that is a week older than the newest it has seen.
-            maxFileAge="36500d",
-            **_SCAN_OPTIONS,
+        self.piece_bytes = piece_bytes
+
+    def files(self) -> DataFrame:
+        """Return ``source_file``, ``received_at`` and ``size`` of the files that are there now."""
+        return list_files(self.spark, self.root, FEED_SUFFIX)
+
+    def pieces(self, files: DataFrame | None = None) -> Pieces:
+        """Cut some of the folder's ``files`` into pieces; by default all of them."""
+        files = self.files() if files is None else files
+        work, largest = files.selectExpr(
+            f"coalesce(sum(size + {_OPENING_BYTES}), 0)", "coalesce(max(size), 0)"
+        ).first()
+
+        is_large = f"size > {self.piece_bytes}"
+        rows = files.where(f"NOT {is_large}").selectExpr(
+            "source_file", "received_at", "0L AS piece", f"{_WHOLE_FILE} AS span"
         )
-        return _as_pieces(self._regular(files))
-
-    def irregular_files(self) -> list[LandedFile]:
-        """List the empty, hidden and large files, walking the tree one folder at a time."""
-        system, top = arrow_location(self.root)
-        found, folders = [], [top]
-        while folders:
-            for entry in system.get_file_info(fs.FileSelector(folders.pop())):
-                path = entry.path[len(top) + 1 :]
-                if entry.type == fs.FileType.Directory:
-                    folders.append(entry.path)
-                elif entry.is_file and self._is_irregular_feed(path, entry.size):
-                    found.append(LandedFile(path, entry.mtime_ns // 1000, entry.size))
-        return sorted(found)
-
-    def listing(self, files: Sequence[LandedFile]) -> DataFrame:
-        """Return listed files as rows."""
-        rows = [file._asdict() for file in files]
-        return self.spark.createDataFrame(pa.Table.from_pylist(rows, _LISTING_SCHEMA))
-
-    def read_files(self, files: Sequence[LandedFile]) -> DataFrame:
-        """Return the pieces of the listed files."""
-        pieces = _as_pieces(self.listing([file for file in files if not file.size]), content="''")
-        if filled := [file for file in files if file.size]:
-            cut = read_in_pieces(self.listing(filled), self.root, self.piece_bytes)
-            pieces = pieces.union(_as_pieces(cut, piece="piece"))
-        return pieces
+        if largest > self.piece_bytes:
+            cut = cut_at_records(files.where(is_large), self.root, self.piece_bytes)
+            rows = rows.unionByName(cut)
+
+        busy_cores = min(cores(self.spark), 1 + work // _MIN_TASK_BYTES)
+        return Pieces(rows, self.root, max(busy_cores, math.ceil(work / _MAX_TASK_BYTES)))
 
     def fingerprint(self) -> str:
         """Return a value that changes when a feed file is added, removed or delivered again."""
-        regular = self._regular(self._scan()).selectExpr(*LandedFile._fields)
-        files = regular.unionByName(self.listing(self.irregular_files()))
-        return files.selectExpr("concat_ws('-', count(*), hex(bit_xor(xxhash64(*))))").first()[0]
-
-    def _is_irregular_feed(self, path: str, size: int) -> bool:
-        is_regular = 0 < size <= self.piece_bytes and not re.search(_IRREGULAR_PATH, path)
-        return path.endswith(FEED_SUFFIX) and not is_regular
-
-    def _scan(self) -> DataFrame:
-        return self.spark.read.load(self.root, "binaryFile", _SCAN_SCHEMA, **_SCAN_OPTIONS)
-
-    def _regular(self, files: DataFrame) -> DataFrame:
-        return (
-            files.where("NOT contains(_metadata.file_name, ':')")
-            .where(f"length > 0 AND length <= {self.piece_bytes}")
-            .selectExpr(
-                f"substr(path, {len(self.root) + 2}) AS source_file",
-                "unix_micros(modificationTime) AS modified",
-                "length AS size",
-                "content",
-            )
-            .where(f"source_file NOT RLIKE {literal(_IRREGULAR_PATH)}")
-        )
+        digest = "concat_ws('-', count(*), hex(bit_xor(xxhash64(*))))"
+        return self.files().selectExpr(digest).first()[0]
 
 
-def _as_pieces(files: DataFrame, piece: str = "0L", content: str = "content") -> DataFrame:
-    return files.selectExpr(
-        "source_file",
-        "timestamp_micros(modified) AS received_at",
-        f"{piece} AS piece",
-        f"CAST({content} AS STRING) AS content",
-    )
+def _read_spans(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    system, top = arrow_location(root)
 
+    def read(source_file: str, span: dict) -> bytes | None:
+        try:
+            with system.open_input_file(f"{top}/{source_file}") as file:
+                return span["header"] + file.read_at(span["bytes"], span["start"])
+        except FileNotFoundError:
+            return None
 
-def archived_pieces(archive: DataFrame) -> DataFrame:
-    """Return the pieces of an archive table, which holds one row per file of a landing folder."""
-    return archive.where(f"endswith(source_file, '{FEED_SUFFIX}')").selectExpr(
-        "source_file", "received_at", "0L AS piece", "content"
-    )
+    with ThreadPoolExecutor(_READS_PER_TASK) as readers:
+        for part in (part for batch in batches for part in _of_bounded_text(batch)):
+            texts = readers.map(read, part["source_file"].to_pylist(), part["span"].to_pylist())
+            yield part.append_column("content", pa.array(texts, pa.binary()))
 
 
-def unpack_archive(archive: DataFrame, folder: str) -> None:
-    """Write the rows of an archive table as files under ``folder``.
-
-    Each task writes its own rows; a task that runs again writes the same bytes.
-    """
-    root = storage.qualified(archive.sparkSession, folder)
-    storage.make_folder(archive.sparkSession, root)
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, top = arrow_location(root)
-        for batch in batches:
-            for name, content in zip(batch["source_file"].to_pylist(), batch["content"]):
-                path = PurePosixPath(name)
-                if path.is_absolute() or ".." in path.parts:
-                    raise ValueError(f"{name!r} points outside the landing folder")
-                system.create_dir(str(top / path.parent))
-                with system.open_output_stream(str(top / path), compression=None) as file:
-                    file.write(content.as_buffer())
-            yield batch.select(["source_file"])
-
-    written = archive.select("source_file", "content").mapInArrow(write_files, "source_file string")
-    written.write.save(format="noop", mode="append")
+def _of_bounded_text(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Split a batch of pieces into runs whose texts add up to about one large piece."""
+    text_so_far, first = accumulate(batch["span"].field("bytes").to_pylist()), 0
+    for _, run in groupby(text_so_far, key=lambda size: size // PIECE_BYTES):
+        length = len(list(run))
+        yield batch.slice(first, length)
+        first += length

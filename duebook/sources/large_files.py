@@ -1,4 +1,4 @@
-"""Reading a CSV file in pieces, so that no task has to hold a large one whole.
+"""Cutting a CSV file into pieces, so that no task has to hold a large one whole.
 
 A line break inside quotes ends no record, so a file cannot be cut at just any line. Each block of
 the file is therefore scanned twice over, as if it began outside quotes and as if it began inside.
@@ -10,12 +10,14 @@ shuffled.
 import codecs
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from duebook.functions.csv_text import OPENING_QUOTE, QUOTED_TEXT, RECORD
-from duebook.runtime import checkpointed, shuffle_partitions
+from duebook.runtime import shuffle_partitions
+from duebook.sources.listing import INSTANT
 from duebook.sources.storage import arrow_location
 
 _RECORD = re.compile(RECORD.encode())
@@ -25,29 +27,26 @@ _UP_TO_OPEN_QUOTE = re.compile(
 )
 _LOOK_AHEAD_BYTES = 64 * 1024
 
-_FILE = "source_file string, modified long"
+_FILE = "source_file string, received_at timestamp"
 # Both arrays are indexed by whether the block begins inside quotes.
 _SCANNED = f"{_FILE}, size long, block long, first_record array<long>, ends_inside array<boolean>"
-_RANGES = f"{_FILE}, piece long, start long, end long, header binary"
-_PIECES = f"{_FILE}, piece long, content binary"
+_PIECES = f"{_FILE}, piece long, span struct<start: long, bytes: long, header: binary>"
+_SPAN = pa.struct({"start": pa.int64(), "bytes": pa.int64(), "header": pa.binary()})
 
 
-def read_in_pieces(files: DataFrame, root: str, block_bytes: int) -> DataFrame:
-    """Read ``files`` (source_file, modified, size) under ``root`` as pieces of whole records.
+def cut_at_records(files: DataFrame, root: str, block_bytes: int) -> DataFrame:
+    """Cut ``files`` (source_file, received_at, size) under ``root`` into spans of whole records.
 
     Piece 0 is the start of a file. Each later piece is given the file's header, so it can be
     parsed like a file of its own.
     """
-    tasks = shuffle_partitions(files.sparkSession)
-    ranges = (
+    return (
         files.selectExpr("*", f"explode(sequence(0, (size - 1) DIV {block_bytes})) AS block")
-        .repartition(tasks, "source_file", "block")
+        .repartition(shuffle_partitions(files.sparkSession), "source_file", "block")
         .mapInArrow(lambda batches: _scan_blocks(batches, root, block_bytes), _SCANNED)
         .groupBy("source_file")
-        .applyInArrow(lambda scans: _cut_file(scans, root), _RANGES)
-        .repartition(tasks, "source_file", "piece")
+        .applyInArrow(lambda scans: _cut_file(scans, root), _PIECES)
     )
-    return checkpointed(ranges).mapInArrow(lambda batches: _read_ranges(batches, root), _PIECES)
 
 
 def _open(root: str, source_file: str) -> pa.NativeFile:
@@ -105,7 +104,7 @@ def _header(file: pa.NativeFile) -> tuple[bytes, int]:
 
 
 def _cut_file(scans: pa.Table, root: str) -> pa.Table:
-    """Turn the scans of one file's blocks into the byte ranges of its pieces."""
+    """Turn the scans of one file's blocks into the spans of its pieces."""
     blocks = scans.sort_by("block").to_pylist()
     with _open(root, blocks[0]["source_file"]) as file:
         header, header_end = _header(file)
@@ -117,23 +116,15 @@ def _cut_file(scans: pa.Table, root: str) -> pa.Table:
             starts.append(first_record)
         inside = block["ends_inside"][inside]
 
+    spans = [
+        {"start": start, "bytes": end - start, "header": header if start else b""}
+        for start, end in pairwise([*starts, blocks[0]["size"]])
+    ]
     return pa.table(
         {
-            "source_file": pa.repeat(scans["source_file"][0], len(starts)),
-            "modified": pa.repeat(scans["modified"][0], len(starts)),
-            "piece": range(len(starts)),
-            "start": starts,
-            "end": [*starts[1:], blocks[0]["size"]],
-            "header": [header if start else b"" for start in starts],
+            "source_file": pa.repeat(scans["source_file"][0], len(spans)),
+            "received_at": pa.repeat(scans["received_at"][0].cast(INSTANT), len(spans)),
+            "piece": range(len(spans)),
+            "span": pa.array(spans, _SPAN),
         }
     )
-
-
-def _read_ranges(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        labels = batch.select(["source_file", "modified", "piece"])
-        for index, piece in enumerate(batch.to_pylist()):
-            with _open(root, piece["source_file"]) as file:
-                text = file.read_at(piece["end"] - piece["start"], piece["start"])
-            content = pa.array([piece["header"] + text], pa.binary())
-            yield labels.slice(index, 1).append_column("content", content)

@@ -1,4 +1,4 @@
-"""Finding the input of a stage, whether this library or another tool staged it."""
+"""Writing the table of a stage, and finding it again, also if another tool staged it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,10 +7,36 @@ from duebook.functions.csv_text import unless_marker
 from duebook.functions.headers import normalize_column_name, unique_column_names
 from duebook.functions.sql import quoted
 from duebook.operators.numbering import number_rows
+from duebook.runtime import shuffle_partitions
 from duebook.sources import storage
 from duebook.sources.inputs import spread
 from duebook.sources.tables import CSV_OPTIONS, Table
 
+DAY_COLUMN = "detected_day"
+
+# Shuffled rows are written as they lie if that gives no more than this many files per day.
+_MAX_FILES_PER_DAY = 32
+
+
+def write_stage(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
+    """Replace a staged table, with one folder per day if it has days, and return it as stored."""
+    table = Table(
+        rows.sparkSession, folder, DAY_COLUMN if DAY_COLUMN in rows.columns else None, file_format
+    )
+    table.replace(rows)
+    return table.read()
+
+
+def regroup_days(shuffled: DataFrame) -> DataFrame:
+    """Bring each day's rows together again after a wide shuffle, to write no tiny files.
+
+    Spark splits a day that is too large for one task.
+    """
+    is_wide = shuffle_partitions(shuffled.sparkSession) > _MAX_FILES_PER_DAY
+    if is_wide and DAY_COLUMN in shuffled.columns:
+        return shuffled.hint("rebalance", DAY_COLUMN)
+    return shuffled
+
 
 def read_stage(spark: SparkSession, *paths: str, spread_out: bool = False) -> DataFrame:
     """Read the first of ``paths`` that is there; fail if none is.

@@ -9,13 +9,15 @@ then adds a small JSON file under ``_versions`` that lists the folders now makin
         load=2-91be.../detected_day=0/part-....parquet
         _versions/00000002.json
 
-Nothing is ever deleted, so a DataFrame that was read earlier stays valid. A table takes one writer
-at a time.
+Nothing is ever deleted, so a DataFrame that was read earlier stays valid; ``unused_folders`` tells
+what may go. A table takes one writer at a time.
 """
 
+import re
 import uuid
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,6 +27,7 @@ from duebook.functions.sql import quoted
 from duebook.sources import storage
 
 LOAD_COLUMN = "load"
+_LOAD_FOLDER = re.compile(f"{LOAD_COLUMN}=(?P<number>[0-9]+)-")
 
 # Spark files empty text and null under one partition, so empty text gets a folder of its own.
 _EMPTY_PARTITION = "__EMPTY_TEXT__"
@@ -84,6 +87,7 @@ class Table:
         self.folder = folder
         self.partition_by = partition_by
         self.file_format = file_format
+        self._last_read: tuple[Version, DataFrame] | None = None
 
     def current(self) -> Version:
         """Return the latest published version; its number is 0 if there is none."""
@@ -97,21 +101,34 @@ class Table:
         """Tell whether any version has been published."""
         return self.current().number > 0
 
+    def exceeds(self, size_in_bytes: int) -> bool:
+        """Tell whether the files of the current version take more than so many bytes."""
+        paths = self._paths(self.current())
+        sizes = (storage.size_in_bytes(self.spark, path) for path in paths)
+        return any(so_far > size_in_bytes for so_far in accumulate(sizes))
+
     def read(self, version: Version | None = None) -> DataFrame:
         """Return the rows of a version, by default the current one."""
         version = version or self.current()
         if version.number == 0:
             raise MissingInputError(f"there is no table at {self.folder}")
-        schema = StructType.fromJson(version.schema)
-        rows = self.spark.read.load(
-            [f"{self.folder}/{name}" for name in version.folders],
-            version.file_format,
-            schema,
-            basePath=self.folder,
-            **_FORMAT_OPTIONS[version.file_format],
-        )
-        rows = _rename_partition(rows, version.partition_by, _EMPTY_PARTITION, "")
-        return rows.selectExpr(*map(quoted, schema.names))
+        if self._last_read is None or self._last_read[0] != version:
+            self._last_read = version, self._open(version)
+        return self._last_read[1]
+
+    def unused_folders(self) -> list[str]:
+        """List the loads that the current version does not need, for a retention job to remove.
+
+        A load that is still being written, or awaits publishing, is not listed.
+        """
+        version = self.current()
+        used = {name.split("/")[0] for name in version.folders}
+        loads = filter(None, map(_LOAD_FOLDER.match, storage.list_names(self.spark, self.folder)))
+        return [
+            f"{self.folder}/{load.string}"
+            for load in loads
+            if int(load["number"]) <= version.number and load.string not in used
+        ]
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -145,6 +162,21 @@ class Table:
         path = f"{self.folder}/_versions/{version.number:08d}.json"
         storage.create_json(self.spark, path, asdict(version))
 
+    def _paths(self, version: Version) -> list[str]:
+        return [f"{self.folder}/{name}" for name in version.folders]
+
+    def _open(self, version: Version) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        rows = self.spark.read.load(
+            self._paths(version),
+            version.file_format,
+            schema,
+            basePath=self.folder,
+            **_FORMAT_OPTIONS[version.file_format],
+        )
+        rows = _rename_partition(rows, version.partition_by, _EMPTY_PARTITION, "")
+        return rows.selectExpr(*map(quoted, schema.names))
+
     def _write(
         self, rows: DataFrame, base: Version, kept: list[str], batch: Batch | None
     ) -> Version:

@@ -1,7 +1,7 @@
 """Splitting feed files into rows, and judging which files can be loaded.
 
-The input is always *pieces*, as ``duebook.sources.landing`` reads them. A file is skipped whole if
-any part of it is faulty.
+The input is always *pieces* with their content, from a landing folder or its archive. A file is
+skipped whole if any part of it is faulty.
 """
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from duebook.layout import LINEAGE_COLUMNS
 READABLE = "readable"
 
 _STATUS = f"""CASE
+    WHEN is_gone THEN 'gone'
     WHEN header IS NULL THEN 'no_header'
     WHEN NOT is_utf8 THEN 'not_utf8'
     WHEN is_unclosed THEN 'unclosed_quote'
@@ -20,6 +21,7 @@ _STATUS = f"""CASE
     ELSE '{READABLE}' END"""
 
 _ERROR = """CASE status
+    WHEN 'gone' THEN 'the file was removed before it could be read'
     WHEN 'no_header' THEN 'the file has no header row'
     WHEN 'not_utf8' THEN 'the file is not UTF-8 text'
     WHEN 'unclosed_quote' THEN 'a quoted field is still open at the end of the file'
@@ -44,6 +46,7 @@ def split_records(pieces: DataFrame) -> DataFrame:
         pieces.selectExpr(
             "* EXCEPT (content)",
             f"{csv_text.records('content')} AS records",
+            "content IS NULL AS is_gone",
             "is_valid_utf8(content) AS is_utf8",
         )
         .selectExpr(
@@ -62,37 +65,39 @@ def split_records(pieces: DataFrame) -> DataFrame:
 
 
 def inspect_pieces(pieces: DataFrame) -> DataFrame:
-    """Return one row per piece, with the verdict on its whole file.
+    """Replace each piece's content by its ``header`` and the verdict on its whole file.
 
-    ``status`` is ``readable``, ``no_header``, ``not_utf8``, ``unclosed_quote`` or
+    ``status`` is ``readable``, ``gone``, ``no_header``, ``not_utf8``, ``unclosed_quote`` or
     ``overlong_row``. A readable file has ``data_rows`` and ``short_rows``, any other an ``error``.
-    ``rows_before`` counts the file's data rows in earlier pieces. Only these measures are
-    shuffled, not the text.
+    ``piece_rows`` counts the piece's own data rows, and ``rows_before`` those of the file's earlier
+    pieces. Only these measures are shuffled, not the text.
     """
+    labels = [name for name in pieces.columns if name != "content"]
     whole_file = "OVER (PARTITION BY source_file)"
+    so_far = "OVER (PARTITION BY source_file ORDER BY piece)"
     return (
         split_records(pieces)
-        .selectExpr("* EXCEPT (body)", "size(body) AS data_rows")
+        .selectExpr("* EXCEPT (body)", "size(body) AS piece_rows")
         .selectExpr(
-            "source_file",
-            "piece",
+            *labels,
             "header",
+            "piece_rows",
+            f"sum(piece_rows) {so_far} - piece_rows AS rows_before",
+            f"sum(piece_rows) {whole_file} AS data_rows",
+            f"sum(short_rows) {whole_file} AS short_rows",
+            f"bool_or(is_gone) {whole_file} AS is_gone",
             f"bool_and(is_utf8) {whole_file} AS is_utf8",
             f"bool_or(is_unclosed) {whole_file} AS is_unclosed",
             f"max(widest) {whole_file} AS widest",
-            f"sum(data_rows) {whole_file} AS file_rows",
-            f"sum(short_rows) {whole_file} AS short_rows",
-            "sum(data_rows) OVER (PARTITION BY source_file ORDER BY piece) - data_rows"
-            " AS rows_before",
         )
         .selectExpr("*", f"{_STATUS} AS status")
         .selectExpr(
-            "source_file",
-            "piece",
-            "rows_before",
+            *labels,
             "header",
+            "piece_rows",
+            "rows_before",
             "status",
-            f"IF(status = '{READABLE}', file_rows, NULL) AS data_rows",
+            f"IF(status = '{READABLE}', data_rows, NULL) AS data_rows",
             f"IF(status = '{READABLE}', short_rows, NULL) AS short_rows",
             f"{_ERROR} AS error",
         )
@@ -173,9 +178,10 @@ def explode_rows(bodies: DataFrame) -> DataFrame:
 
     Cells follow the header: markers for a missing value are null, and short rows are padded.
     """
+    lines = "posexplode(coalesce(body, array()))"
     cell = csv_text.unless_marker("get(fields, place)")
     return (
-        bodies.selectExpr("* EXCEPT (body)", "posexplode(coalesce(body, array())) AS (line_no, line)")
+        bodies.selectExpr("* EXCEPT (body)", f"{lines} AS (line_no, line)")
         .selectExpr(
             "* EXCEPT (line_no, line)",
             "rows_before + line_no + 1 AS row_no",

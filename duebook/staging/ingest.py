@@ -1,15 +1,19 @@
-"""Combining the pieces of many feed files into one table of text."""
+"""Combining the pieces of many feed files into one table of text.
 
-from dataclasses import dataclass
+The files are read twice: first to judge them and learn their columns, then for their rows. That is
+cheaper than storing or shuffling the rows in between.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions import headers, lineage
 from duebook.functions.sql import literals, named
-from duebook.operators.joins import broadcast_if_small
-from duebook.operators.numbering import number_rows
-from duebook.sources.landing import PIECE_BYTES
+from duebook.operators.numbering import total_before
+from duebook.runtime import checkpointed, concurrently
+from duebook.sources.landing import Pieces
 from duebook.staging.files import READABLE, inspect_pieces, split_records, tag_lineage
 from duebook.staging.layouts import KNOWN_NAMES, unite_columns
 
@@ -17,55 +21,68 @@ from duebook.staging.layouts import KNOWN_NAMES, unite_columns
 # share one overflow column, so such files cannot widen the table without end.
 MAX_COLUMNS = 300
 
+_LOAD_ORDER = (*lineage.day_order(lineage.path_day("source_file")), "source_file", "piece")
+
+_UNCHANGED_BODY = """IF(
+    size(body) <=> piece_rows,
+    body,
+    raise_error(concat(source_file, ' changed while it was being loaded')))"""
+
 
-@dataclass(frozen=True)
-class CombinedFeeds:
-    """The ``inspect_pieces`` verdict on all files, and the rows of the readable ones."""
+def inspect_feeds(pieces: Pieces) -> Pieces:
+    """Read the pieces and add the verdict of ``inspect_pieces`` to their rows."""
+    return pieces.with_rows(checkpointed(inspect_pieces(pieces.read())))
 
-    inspected: DataFrame
-    rows: DataFrame
 
+def combine_feeds(inspected: Pieces) -> DataFrame:
+    """Unite the rows of the readable files of ``inspect_feeds`` by normalized column name."""
+    readable = _readable(inspected)
+    return _united_rows(readable.read(), _column_names(inspected.rows), keep=[])
 
-def combine_feeds(
-    pieces: DataFrame, keep_cells: bool = False, max_columns: int = MAX_COLUMNS
-) -> CombinedFeeds:
-    """Unite the rows of all readable files by normalized column name.
 
-    The files are read twice: at once, to judge them and learn their columns, and again when the
-    rows are used. ``row_id`` rises, with gaps, by day number (unknown last), path and row. With
+def combine_in_load_order(inspected: Pieces, keep_cells: bool = False) -> DataFrame:
+    """Like ``combine_feeds``, with a ``row_id`` that counts by day (unknown last), path and row.
+
+    Each task reads an equal stretch of that order. It therefore holds few days, and the table can
+    be written day by day without a shuffle, even if one day has most of the rows. With
     ``keep_cells`` each row also keeps its file's ``header`` and its ``cells`` as they were sent.
     """
-    load_order = [*lineage.day_order(lineage.path_day("source_file")), "source_file", "piece"]
-    inspected = number_rows(inspect_pieces(pieces), [*map(F.expr, load_order)], "piece_rank")
-    readable = inspected.where(f"status = '{READABLE}'")
-    names = _column_names(readable, max_columns + 1)
-
-    # A piece has fewer rows than bytes, so each gets a range of ids that no other piece reaches.
-    offsets = readable.selectExpr(
-        "source_file", "piece", "rows_before", f"piece_rank * {PIECE_BYTES} AS ids_before"
-    )
-    bodies = (
-        pieces.join(broadcast_if_small(offsets), ["source_file", "piece"])
-        .transform(split_records)
-        .transform(tag_lineage)
+    readable = _readable(inspected)
+    order = [F.expr(key) for key in _LOAD_ORDER]
+    ordered, names, (all_rows,) = concurrently(
+        readable.rows.sparkSession,
+        partial(total_before, readable.rows, order, "piece_rows", "ids_before"),
+        partial(_column_names, inspected.rows),
+        readable.rows.selectExpr("coalesce(sum(piece_rows), 0)").first,
     )
+    stretch = f"ids_before DIV {1 + all_rows // readable.tasks}"
     keep = ["ids_before + row_no - rows_before AS row_id"]
     if keep_cells:
         keep += ["header", "cells"]
-    own_columns = list(dict.fromkeys([*names[:max_columns], "region"]))
-    rows = unite_columns(bodies, own_columns, keep, overflow=len(names) > max_columns)
-    return CombinedFeeds(inspected, rows)
+    return _united_rows(readable.with_rows(ordered).read(task=stretch), names, keep)
+
+
+def _readable(inspected: Pieces) -> Pieces:
+    rows = inspected.rows.where(f"status = '{READABLE}'")
+    return inspected.with_rows(rows.drop("header", "status", "data_rows", "short_rows", "error"))
+
+
+def _united_rows(contents: DataFrame, names: list[str], keep: list[str]) -> DataFrame:
+    bodies = split_records(contents).selectExpr("* EXCEPT (body)", f"{_UNCHANGED_BODY} AS body")
+    own_columns = list(dict.fromkeys([*names[:MAX_COLUMNS], "region"]))
+    return unite_columns(tag_lineage(bodies), own_columns, keep, overflow=len(names) > MAX_COLUMNS)
 
 
-def _column_names(files: DataFrame, limit: int) -> list[str]:
-    """Return normalized header names: the known ones in their order, then the most used."""
+def _column_names(inspected: DataFrame) -> list[str]:
+    """Return the normalized names of the readable files: the known ones, then the most used."""
     known_place = f"nullif(array_position(array({literals(KNOWN_NAMES)}), name), 0)"
     ranked = (
-        files.groupBy("header")
+        inspected.where(f"status = '{READABLE}'")
+        .groupBy("header")
         .count()
         .selectExpr(f"explode({headers.normalized_names('header')}) AS name", "count")
         .groupBy("name")
         .agg(*named(uses="sum(count)"))
         .orderBy(F.expr(known_place).asc_nulls_last(), F.desc("uses"), "name")
     )
-    return [row["name"] for row in ranked.take(limit)]
+    return [row["name"] for row in ranked.take(MAX_COLUMNS + 1)]

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.runtime import checkpointed, work_folder
 from duebook.sources import storage
+from duebook.sources.archive import archived_pieces, unpack_archive
 from duebook.sources.inputs import combined_feed, feed_files
-from duebook.sources.landing import LandingFolder, archived_pieces, unpack_archive
+from duebook.sources.landing import LandingFolder
 from duebook.sources.tables import store
 from duebook.staging import files, layouts, names
 from duebook.staging.canonical import standardize
 from duebook.staging.date_notation import infer_dates
+from duebook.staging.ingest import inspect_feeds
 
 
 def unpacked_feeds(spark: SparkSession, data_dir: str) -> str:
@@ -25,8 +27,8 @@ def _pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skip_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed CSV file can be loaded, and why not; the failures are also stored."""
-    pieces = LandingFolder(spark, unpacked_feeds(spark, data_dir)).read()
-    report = checkpointed(files.file_report(files.inspect_pieces(pieces)))
+    pieces = LandingFolder(spark, unpacked_feeds(spark, data_dir)).pieces()
+    report = files.file_report(inspect_feeds(pieces).rows)
     store(files.failed_files(report), work_folder(spark, "failed_files"))
     return report
 

@@ -1,15 +1,27 @@
-"""Loading each feed file into the master as it lands, exactly once."""
+"""Loading each feed file into the master as it lands, exactly once.
+
+New files are first announced, as rows in a folder of arrivals, and it is those rows that stream.
+A stream of the feed files themselves would miss the empty and hidden ones, and would remember every
+path that it has ever seen in the memory of one process.
+"""
+
+import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.sources.landing import LandedFile, LandingFolder
+from duebook.runtime import concurrently
+from duebook.sources import storage
+from duebook.sources.landing import LandingFolder
+from duebook.sources.listing import FILE_SCHEMA
+from duebook.sources.staged import DAY_COLUMN, regroup_days
 from duebook.sources.tables import Batch, Table
 from duebook.staging.canonical import standardize
-from duebook.staging.cleaning import clean
-from duebook.staging.files import file_report, inspect_pieces
-from duebook.staging.ingest import combine_feeds
+from duebook.staging.cleaning import tidy_distinct
+from duebook.staging.files import file_report
+from duebook.staging.ingest import combine_feeds, inspect_feeds
 from duebook.staging.layouts import ORIGIN_COLUMNS
-from duebook.streaming.runner import MAX_BATCH_BYTES, drain
+from duebook.streaming.runner import drain, read_inbox
 
 
 def load_landed_files(spark: SparkSession, raw_folder: str, output_folder: str) -> DataFrame:
@@ -20,44 +32,33 @@ def load_landed_files(spark: SparkSession, raw_folder: str, output_folder: str)
     by a rename, because it is read only once.
     """
     landing = LandingFolder(spark, raw_folder)
-    master = Table(spark, f"{output_folder}/master", partition_by="detected_day")
+    arrivals = f"{output_folder}/arrivals"
+    master = Table(spark, f"{output_folder}/master", partition_by=DAY_COLUMN)
     seen = Table(spark, f"{output_folder}/files")
 
-    def load(pieces: DataFrame, batch: Batch) -> None:
-        feeds = combine_feeds(pieces)
-        master.append(_master_rows(feeds.rows), batch)
-        seen.append(file_report(feeds.inspected), batch)
+    def load(files: DataFrame, batch: Batch) -> None:
+        if master.exists() and files.isEmpty():
+            return
+        feeds = inspect_feeds(landing.pieces(files))
+        concurrently(
+            spark,
+            lambda: master.append(_master_rows(combine_feeds(feeds)), batch),
+            partial(seen.append, file_report(feeds.rows), batch),
+        )
 
-    drain(landing.stream_regular_files(MAX_BATCH_BYTES), output_folder, load)
-    _load_irregular_files(landing, master, seen)
+    _announce_new_files(landing, arrivals)
+    drain(read_inbox(spark, arrivals, FILE_SCHEMA), output_folder, load, cache=False)
     return master.read()
 
 
-def _master_rows(combined: DataFrame) -> DataFrame:
-    return standardize(clean(combined), keep=ORIGIN_COLUMNS).hint("rebalance", "detected_day")
-
+def _announce_new_files(landing: LandingFolder, arrivals: str) -> None:
+    """List the files that no earlier run announced; a run that stops halfway loses none."""
+    spark, files = landing.spark, landing.files()
+    if storage.exists(spark, arrivals):
+        announced = spark.read.load(arrivals, "parquet", FILE_SCHEMA, recursiveFileLookup="true")
+        files = files.join(announced, "source_file", "left_anti")
+    files.write.parquet(f"{arrivals}/{uuid.uuid4().hex}")
 
-def _load_irregular_files(landing: LandingFolder, master: Table, seen: Table) -> None:
-    """Load the empty, hidden and large files, which a file stream does not deliver.
 
-    These have no batch number, so after a failure it is the master that tells which are in it.
-    """
-    listed = landing.listing(landing.irregular_files())
-    if seen.exists():
-        listed = listed.join(seen.read(), "source_file", "left_anti")
-    files = [LandedFile(*row) for row in listed.collect()]
-    pieces = landing.read_files(files)
-
-    if master.exists() and not any(file.size for file in files):
-        if files:
-            seen.append(file_report(inspect_pieces(pieces)))
-        return
-
-    feeds = combine_feeds(pieces)
-    rows = feeds.rows
-    if master.exists():
-        stored = master.read().select("source_file")
-        loaded = stored.where(stored["source_file"].isin([file.source_file for file in files]))
-        rows = rows.where(~rows["source_file"].isin([row[0] for row in loaded.distinct().collect()]))
-    master.append(_master_rows(rows))
-    seen.append(file_report(feeds.inspected))
+def _master_rows(combined: DataFrame) -> DataFrame:
+    return regroup_days(standardize(tidy_distinct(combined), keep=ORIGIN_COLUMNS))

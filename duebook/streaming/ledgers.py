@@ -1,12 +1,16 @@
 """Streams that append to stored tables: distinct records, checked rows, and fees charged."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from duebook.fees.pricing import late_records, match_rules
+from duebook.fees.pricing import late_records
+from duebook.fees.rule_book import RuleBook
 from duebook.functions.fees import rule_fee
 from duebook.functions.sql import named
 from duebook.layout import CANONICAL_COLUMNS, INSTALLMENT_KEY
+from duebook.runtime import concurrently
 from duebook.sources.tables import Batch, Table
 from duebook.staging.canonical import missing_key_issues, standardize
 from duebook.streaming.runner import drain, first_arrivals, read_inbox
@@ -38,8 +42,11 @@ def gate_raw_rows(
     issues = Table(spark, f"{output_folder}/issues")
 
     def append_both(rows: DataFrame, batch: Batch) -> None:
-        standardized.append(rows, batch)
-        issues.append(missing_key_issues(rows), batch)
+        concurrently(
+            spark,
+            partial(standardized.append, rows, batch),
+            partial(issues.append, missing_key_issues(rows), batch),
+        )
 
     drain(standardize(read_inbox(spark, inbox, schema)), output_folder, append_both)
 
@@ -60,17 +67,15 @@ def gate_raw_rows(
 
 
 def charge_late_fees(
-    spark: SparkSession, inbox: str, output_folder: str, rules: DataFrame
+    spark: SparkSession, inbox: str, output_folder: str, rules: RuleBook
 ) -> DataFrame:
     """Append a charge to ``charges`` for each late payment, the first time that it arrives."""
     table = Table(spark, f"{output_folder}/charges")
     late = late_records(read_inbox(spark, inbox).dropna(subset=_PAYMENT))
 
     def charge(payments: DataFrame, batch: Batch) -> None:
-        charges = match_rules(payments, rules, _PAYMENT).selectExpr(
-            *payments.columns, "rule.rule_id", f"{rule_fee('rule', 'premium_amt')} AS late_fee_amount"
-        )
-        table.append(charges, batch)
+        fees = named(rule_id="rule.rule_id", late_fee_amount=rule_fee("rule", "premium_amt"))
+        table.append(rules.match(payments, _PAYMENT).select(*payments.columns, *fees), batch)
 
     drain(first_arrivals(late, [*_PAYMENT, "region", "late_days"]), output_folder, charge)
     return table.read()

@@ -4,6 +4,8 @@ The stored table is the only state. Merging takes a maximum or a minimum, so nei
 the records nor their repeats change the outcome.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.functions.dates import month_key
@@ -11,6 +13,7 @@ from duebook.functions.sql import named
 from duebook.incremental.upsert import upsert
 from duebook.layout import HOLDING_KEY, INSTALLMENT_KEY
 from duebook.records import holdings
+from duebook.runtime import concurrently
 from duebook.sources.tables import Batch, Table
 from duebook.streaming.runner import drain, read_inbox
 
@@ -19,6 +22,8 @@ POSITION_COLUMNS = (
     "policy_end_dt", "total_policy_amt", "premium_amt_paid_tilldate",
 )
 
+_MICROSECONDS_PER_HOUR = 3_600_000_000
+
 
 def track_holdings(spark: SparkSession, inbox: str, output_folder: str) -> DataFrame:
     """Keep each customer's latest position on each policy in ``holdings``."""
@@ -30,7 +35,8 @@ def track_holdings(spark: SparkSession, inbox: str, output_folder: str) -> DataF
     def merge(records: DataFrame, batch: Batch) -> None:
         upsert(table, latest(records), HOLDING_KEY, latest, batch)
 
-    drain(read_inbox(spark, inbox).selectExpr(*HOLDING_KEY, *POSITION_COLUMNS), output_folder, merge)
+    positions = read_inbox(spark, inbox).selectExpr(*HOLDING_KEY, *POSITION_COLUMNS)
+    drain(positions, output_folder, merge, cache=False)
     return table.read()
 
 
@@ -59,16 +65,20 @@ def match_settlements(
         return rows.groupBy(*INSTALLMENT_KEY, "due_month").agg(*firsts)
 
     def merge(rows: DataFrame, batch: Batch) -> None:
-        upsert(matches, earliest(rows.dropna(subset=INSTALLMENT_KEY)), INSTALLMENT_KEY, earliest, batch)
-        times = rows.select("received_at")
+        firsts, times = earliest(rows.dropna(subset=INSTALLMENT_KEY)), rows.select("received_at")
         if clock.exists():
             times = times.union(clock.read())
-        clock.replace(times.selectExpr("max(received_at) AS received_at"), batch)
+        concurrently(
+            spark,
+            partial(upsert, matches, firsts, INSTALLMENT_KEY, earliest, batch),
+            partial(clock.replace, times.selectExpr("max(received_at) AS received_at"), batch),
+        )
 
-    drain(events, output_folder, merge)
+    drain(events, output_folder, merge, cache=False)
 
     def is_past_deadline(instant: str) -> str:
-        return f"unix_micros({instant}) - unix_micros(noticed_at) > {deadline_hours * 3_600_000_000}"
+        waited = f"unix_micros({instant}) - unix_micros(noticed_at)"
+        return f"{waited} > {deadline_hours * _MICROSECONDS_PER_HOUR}"
 
     status = f"""CASE
         WHEN {is_past_deadline("settled_at")} THEN 'settled_late'

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.fees.rule_book import RuleBook
 from duebook.layout import CANONICAL_COLUMNS
 from duebook.records import home_regions
 from duebook.runtime import work_folder
@@ -34,7 +35,8 @@ def stream_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     """One charge by the fee rules for each late payment that arrived."""
-    job = partial(ledgers.charge_late_fees, spark, rules=inputs.late_fee_rules(spark, data_dir))
+    rules = RuleBook(inputs.late_fee_rules(spark, data_dir))
+    job = partial(ledgers.charge_late_fees, spark, rules=rules)
     return replay_rows(inputs.incoming_records(spark, data_dir), job)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from duebook.runtime import work_folder
 from duebook.sources import storage
-from duebook.sources.landing import unpack_archive
+from duebook.sources.archive import unpack_archive
 
 DELIVERIES = 3
 

@@ -12,18 +12,24 @@ from duebook.sources.tables import Batch
 
 MAX_BATCH_BYTES = 256 * 1024**3
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_ON_DISK = {
-    _STATE_STORE_SETTING: _ROCKSDB,
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
-def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str = RECORD_SCHEMA) -> DataFrame:
+def read_inbox(
+    spark: SparkSession, inbox: str, schema: StructType | str = RECORD_SCHEMA
+) -> DataFrame:
     """Return the Parquet files that arrive anywhere under a folder as a stream."""
     return spark.readStream.schema(schema).load(
-        inbox, "parquet", recursiveFileLookup="true", maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge="36500d"
+        inbox,
+        "parquet",
+        recursiveFileLookup="true",
+        maxBytesPerTrigger=MAX_BATCH_BYTES,
+        # By default a stream ignores a file that is a week older than the newest it has seen.
+        maxFileAge="36500d",
     )
 
 
@@ -44,14 +50,22 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], **values: str) -> Dat
     )
 
 
-def drain(stream: DataFrame, output_folder: str, handle: Callable[[DataFrame, Batch], None]) -> None:
-    """Call ``handle`` on each batch of what has arrived, keeping progress in the output folder."""
+def drain(
+    stream: DataFrame,
+    output_folder: str,
+    handle: Callable[[DataFrame, Batch], None],
+    cache: bool = True,
+) -> None:
+    """Call ``handle`` on each batch of what has arrived, keeping progress in the output folder.
+
+    With ``cache`` a batch is first computed in full, once. A stateful stream needs that, because it
+    must save its state even if every table holds the batch already. A plain scan does not.
+    """
 
     def handle_once(rows: DataFrame, number: int) -> None:
-        # A stateful stream saves its state only when the whole batch is computed, even if every
-        # table already holds it.
-        rows.persist().count()
         try:
+            if cache:
+                rows.persist().write.save(format="noop", mode="append")
             handle(rows, Batch("stream", number))
         finally:
             rows.unpersist()

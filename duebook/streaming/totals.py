@@ -1,13 +1,16 @@
 """Streams that keep a small table of totals. A record that is delivered again counts once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.fees.pricing import late_records
-from duebook.functions.amounts import total
+from duebook.functions.amounts import in_cents, total
 from duebook.functions.dates import utc_date
 from duebook.functions.fees import STANDARD_FEE, ProratedFee
 from duebook.functions.sql import named
 from duebook.incremental.upsert import add_to_totals
+from duebook.runtime import concurrently
 from duebook.sources.tables import Batch, Table
 from duebook.streaming.runner import drain, first_arrivals, read_inbox
 
@@ -32,14 +35,9 @@ def total_late_payments(
     }
 
     def add(late: DataFrame, batch: Batch) -> None:
-        per_region = (
-            late.groupBy("customer_id")
-            .agg(*named(**sums))
-            .join(regions, "customer_id", "left")
-            .groupBy("region")
-            .agg(*named(**{name: f"sum({name})" for name in sums}))
-        )
-        add_to_totals(table, per_region, ["region"], batch)
+        per_customer = late.groupBy("customer_id").agg(*named(**sums))
+        located = per_customer.join(regions, "customer_id", "left").select("region", *sums)
+        add_to_totals(table, located, ["region"], batch)
 
     columns = ["record_id", "customer_id", "premium_amt", "late_days"]
     drain(first_arrivals(late_records(read_inbox(spark, inbox)), columns), output_folder, add)
@@ -70,16 +68,20 @@ def total_weekly_premiums(
         "premium_amt",
         f"IF({is_too_late}, struct(*), NULL) AS set_aside",
     )
-    sums = named(
-        accepted_rows="count_if(set_aside IS NULL)",
-        too_late_rows="count(set_aside)",
-        premium=total("IF(set_aside IS NULL, premium_amt, NULL)"),
+    week = ["feed_region", "week_start"]
+    shares = named(
+        accepted_rows="int(set_aside IS NULL)",
+        too_late_rows="int(set_aside IS NOT NULL)",
+        premium=in_cents("IF(set_aside IS NULL, premium_amt, NULL)"),
     )
 
     def add(rows: DataFrame, batch: Batch) -> None:
-        week = ["feed_region", "week_start"]
-        too_late.append(rows.where("set_aside IS NOT NULL").select("set_aside.*"), batch)
-        add_to_totals(totals, rows.groupBy(week).agg(*sums), week, batch)
+        set_aside = rows.where("set_aside IS NOT NULL").select("set_aside.*")
+        concurrently(
+            spark,
+            partial(too_late.append, set_aside, batch),
+            partial(add_to_totals, totals, rows.select(*week, *shares), week, batch),
+        )
 
     drain(first_arrivals(records, records.columns), output_folder, add)
     return totals.read()

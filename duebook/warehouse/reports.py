@@ -24,8 +24,7 @@ from duebook.functions.sql import literal, named
 from duebook.functions.text import is_filled
 from duebook.layout import AMOUNT_COLUMNS
 from duebook.operators.joins import lookup, lookup_all
-from duebook.operators.picks import first_per_key
-from duebook.records import first_records
+from duebook.records import first_records, products
 from duebook.warehouse.star import Warehouse
 
 # The order of each report. A leading minus means descending; nulls sort lowest.
@@ -74,9 +73,7 @@ class Reports:
     def from_records(cls, records: DataFrame) -> "Reports":
         """Report straight on the master, with the same results and no keys to generate."""
         customers = first_records(records, ["customer_name", f"{reportable_region()} AS region"])
-        policies = first_per_key(
-            records, ["policy_id"], ["record_id"], ["policy_name", "policy_type"]
-        )
+        policies = products(records, ["policy_name", "policy_type"])
         payments = records.selectExpr(
             "record_id",
             "customer_id",

@@ -49,7 +49,7 @@ def _keyed(first_seen: DataFrame, key: str) -> DataFrame:
 
 def _first_versions(records: DataFrame, natural_key: str, columns: Sequence[str]) -> DataFrame:
     known = records.where(f"{natural_key} IS NOT NULL")
-    return first_per_key(known, [natural_key], ["record_id"], ["record_id", *columns])
+    return first_per_key(known, [natural_key], "record_id", ["record_id", *columns])
 
 
 def dim_customer(records: DataFrame) -> DataFrame:

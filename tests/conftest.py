@@ -52,12 +52,13 @@ def data_dir(request):
 
 @pytest.fixture
 def as_on_large_data(spark, monkeypatch):
-    """Take the paths that large inputs take: nothing is broadcast and no partitions are merged."""
+    """Take the paths of large inputs: keys are salted, and nothing is broadcast or coalesced."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(joins, "MIN_SLICE_ROWS", 1)
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield

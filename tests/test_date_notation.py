@@ -3,7 +3,7 @@
 import datetime
 
 from duebook.layout import ALIASES, DATE_COLUMNS
-from duebook.sources.landing import archived_pieces
+from duebook.sources.archive import archived_pieces
 from duebook.staging.date_notation import infer_dates
 from duebook.staging.files import readable_bodies
 from duebook.staging.queries import infer_date_formats

@@ -1,72 +1,117 @@
 """Reading a landing folder: every file is seen, and cutting a file changes none of its rows."""
 
 import json
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
 
-from duebook.sources.landing import LandingFolder, unpack_archive
-from duebook.staging import files
+from duebook.sources import listing
+from duebook.sources.archive import unpack_archive
+from duebook.sources.landing import PIECE_BYTES, LandingFolder
+from duebook.staging import files, ingest
 from duebook.staging.cleaning import clean
-from duebook.staging.ingest import combine_feeds
+from duebook.staging.ingest import combine_feeds, combine_in_load_order, inspect_feeds
 from tests.support import plain_rules as plain
 from tests.support.rows import assert_same_rows, dicts, read_rows, tuples, write_files
 
 
+def inspected(spark, folder, piece_bytes=PIECE_BYTES):
+    return inspect_feeds(LandingFolder(spark, folder, piece_bytes).pieces())
+
+
 @pytest.mark.parametrize("piece_bytes", [5, 700])
 def test_files_cut_into_pieces_give_the_same_rows(spark, awkward_dir, tmp_path, piece_bytes):
     archive = read_rows(awkward_dir, "feed_files")
     folder = write_files(tmp_path, {file["source_file"]: file["content"] for file in archive})
 
-    feeds = combine_feeds(LandingFolder(spark, folder, piece_bytes).read(), keep_cells=True)
+    feeds = inspected(spark, folder, piece_bytes)
 
-    assert feeds.inspected.where("piece > 2").count() > 10
-    assert tuples(files.file_report(feeds.inspected), "source_file", "status") == [
+    assert feeds.rows.where("piece > 2").count() > 10
+    assert tuples(files.file_report(feeds.rows), "source_file", "status") == [
         (file["source_file"], file["status"]) for file in plain.csv_files(archive)
     ]
+    rows = combine_in_load_order(feeds, keep_cells=True)
     columns = ["source_file", "row_no", "header", "cells"]
     assert_same_rows(
-        feeds.rows.orderBy("source_file", "row_id").select(columns),
+        rows.orderBy("source_file", "row_id").select(columns),
         [{name: row[name] for name in columns} for row in plain.ingested_rows(archive)],
         ordered=True,
     )
 
 
+@pytest.mark.parametrize("extra_folders", [0, 2, 100])
+def test_every_file_is_listed_however_the_folders_are_shared_out(
+    spark, tmp_path, monkeypatch, extra_folders
+):
+    monkeypatch.setattr(listing, "_EXTRA_FOLDERS_PER_TASK", extra_folders)
+    names = [".a.csv", "_b/c d.csv", "e.csv/f/g/10:30.csv", "e.csv/h/i.csv"]
+    folder = write_files(tmp_path, dict.fromkeys([*names, "notes.txt"], "id") | {"z.csv": ""})
+
+    listed = LandingFolder(spark, folder).files()
+
+    assert tuples(listed, "source_file", "size") == [*((name, 2) for name in names), ("z.csv", 0)]
+
+
 def test_a_very_long_quoted_field_is_read_whole(spark, tmp_path):
     note = 'a "made-up" note,\n' * 50_000
     quoted = note.replace('"', '""')
     folder = write_files(tmp_path, {"a.csv": f'id,note\n1,"{quoted}"\n2,short\n'})
 
     for piece_bytes in (100_000, 10_000_000):
-        rows = combine_feeds(LandingFolder(spark, folder, piece_bytes).read()).rows
+        rows = combine_feeds(inspected(spark, folder, piece_bytes))
         assert tuples(rows, "id", "note") == [("1", note), ("2", "short")]
 
 
-def test_a_file_in_another_encoding_is_skipped(spark, tmp_path):
+def test_a_file_in_another_encoding_or_one_that_vanished_is_skipped(spark, tmp_path):
     folder = write_files(tmp_path, {"good.csv": "name\nA\n", "latin.csv": b"name\nRen\xe9e\n"})
+    landing = LandingFolder(spark, folder)
+    vanished = spark.sql("SELECT 'vanished.csv', now(), 9L")
 
-    report = files.file_report(files.inspect_pieces(LandingFolder(spark, folder).read()))
+    feeds = inspect_feeds(landing.pieces(landing.files().union(vanished)))
 
-    assert tuples(report, "source_file", "status") == [
+    assert tuples(files.file_report(feeds.rows), "source_file", "status") == [
         ("good.csv", "readable"),
         ("latin.csv", "not_utf8"),
+        ("vanished.csv", "gone"),
     ]
 
 
+def test_a_file_that_changes_during_the_load_stops_it(spark, tmp_path):
+    feeds = inspected(spark, write_files(tmp_path, {"a.csv": "id\n1\n2\n"}))
+    write_files(tmp_path, {"a.csv": "id\n123\n"})
+
+    with pytest.raises(Exception, match="a.csv changed while it was being loaded"):
+        combine_feeds(feeds).collect()
+
+
+@pytest.mark.usefixtures("as_on_large_data")
 def test_rows_are_numbered_by_day_then_path(spark, tmp_path):
     names = ["z_day2.csv", "a_day10.csv", "b_day10.csv", "a.csv"]
-    folder = write_files(tmp_path, dict.fromkeys(names, "id\n1\n"))
+    folder = write_files(tmp_path, dict.fromkeys(names, "id\n1\n2\n"))
+
+    rows = combine_in_load_order(inspected(spark, folder))
+
+    in_order = [name for name in names for _ in range(2)]
+    assert tuples(rows, "row_id", "source_file") == list(enumerate(in_order, 1))
+
+
+def test_a_file_with_most_of_the_rows_is_shared_by_the_tasks(spark, tmp_path):
+    small = {f"day{day}.csv": "id\n" + "1\n" * 100 for day in range(1, 21)}
+    folder = write_files(tmp_path, small | {"day0.csv": "id\n" + "1\n" * 6000})
+    feeds = inspect_feeds(replace(LandingFolder(spark, folder, 200).pieces(), tasks=4))
 
-    rows = combine_feeds(LandingFolder(spark, folder).read()).rows
+    rows = combine_in_load_order(feeds).selectExpr("spark_partition_id() AS task")
 
-    assert [name for _, name in tuples(rows, "row_id", "source_file")] == names
+    sizes = [size for (size,) in tuples(rows.groupBy("task").count(), "count")]
+    assert sizes == pytest.approx([2000] * 4, abs=100)
 
 
-def test_rare_columns_overflow_but_still_tell_rows_apart(spark, tmp_path):
-    text = "Customer ID,Note,Other\n1,a,\n1,b,\n1,b,\n"
-    pieces = LandingFolder(spark, write_files(tmp_path, {"a.csv": text})).read()
+def test_rare_columns_overflow_but_still_tell_rows_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "MAX_COLUMNS", 1)
+    folder = write_files(tmp_path, {"a.csv": "Customer ID,Note,Other\n1,a,\n1,b,\n1,b,\n"})
 
-    cleaned = dicts(clean(combine_feeds(pieces, max_columns=1).rows).orderBy("row_no"))
+    cleaned = dicts(clean(combine_feeds(inspected(spark, folder))).orderBy("row_no"))
 
     assert [(row["customer_id"], json.loads(row["other_columns"])) for row in cleaned] == [
         ("1", {"note": "a", "other": None}),

@@ -4,6 +4,7 @@ from functools import partial
 
 import pytest
 
+from duebook.fees.rule_book import RuleBook
 from duebook.layout import CANONICAL_COLUMNS
 from duebook.plans.warehouse_jobs import load_warehouse
 from duebook.records import home_regions
@@ -76,7 +77,7 @@ def test_a_crash_in_every_batch_changes_nothing(
 ):
     raw_rows = inputs.combined_feed(spark, awkward_dir)
     regions = home_regions(inputs.policy_records(spark, awkward_dir))
-    rules = inputs.late_fee_rules(spark, awkward_dir)
+    rules = RuleBook(inputs.late_fee_rules(spark, awkward_dir))
     job = {
         "stream_quality_gate": partial(ledgers.gate_raw_rows, schema=raw_rows.schema),
         "stream_late_fees": partial(ledgers.charge_late_fees, rules=rules),
