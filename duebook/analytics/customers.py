@@ -74,10 +74,15 @@ def type_switches(records: DataFrame) -> DataFrame:
 
     same_day = "OVER (PARTITION BY customer_id, start ORDER BY policy_id)"
     within_days = held.selectExpr(
-        "customer_id", f"lag(policy_type) {same_day} AS from_type", "policy_type AS to_type", "0 AS gap"
+        "customer_id",
+        f"lag(policy_type) {same_day} AS from_type",
+        "policy_type AS to_type",
+        "0 AS gap",
     )
     by_start = "OVER (PARTITION BY customer_id ORDER BY start)"
-    day_ends = named(opens="min_by(policy_type, policy_id)", closes="max_by(policy_type, policy_id)")
+    day_ends = named(
+        opens="min_by(policy_type, policy_id)", closes="max_by(policy_type, policy_id)"
+    )
     between_days = (
         held.groupBy("customer_id", "start")
         .agg(*day_ends)
@@ -102,8 +107,9 @@ def type_switches(records: DataFrame) -> DataFrame:
 def region_moves(records: DataFrame) -> DataFrame:
     """Split each region's reported premium by the region that the records themselves name."""
     homes = home_regions(records).dropna().withColumnRenamed("region", "first_region")
+    own_region = named(record_region=f"IF({is_filled('region')}, region, NULL)")
     return (
-        records.groupBy("customer_id", *named(record_region=f"IF({is_filled('region')}, region, NULL)"))
+        records.groupBy("customer_id", *own_region)
         .agg(*named(records="count(*)", premium="sum(premium_amt)"))
         .join(homes, "customer_id")
         .groupBy("first_region", "record_region")
@@ -131,8 +137,7 @@ def best_payers_by_region(records: DataFrame, limit: int = 10) -> DataFrame:
         .agg(*per_customer)
         .selectExpr("*", "latest.*")
         .where(is_filled("region"))
-        .selectExpr(
-            "region", f"{rank} AS position", "customer_id", "customer_name", "policies", "paid_to_date"
-        )
+        .selectExpr("*", f"{rank} AS position")
         .where(f"position <= {limit}")
+        .select("region", "position", "customer_id", "customer_name", "policies", "paid_to_date")
     )

@@ -1,16 +1,12 @@
-"""How punctually installments are paid, and what is still open."""
-
-import datetime
+"""How punctually installments are paid, and how that is likely to go on."""
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from duebook.functions.amounts import total
 from duebook.functions.codes import gender_label
-from duebook.functions.dates import age_in_years, days_delay, month_start
-from duebook.functions.fees import STANDARD_FEE, ProratedFee
-from duebook.functions.sql import literal, named
-from duebook.records import installments
+from duebook.functions.dates import age_in_years, days_delay
+from duebook.functions.sql import named, stacked
+from duebook.records import BY_DUE_DATE, installments
 from duebook.runtime import checkpointed
 
 DELAY_STATES = ("on_time", "late", "very_late", "unpaid")
@@ -21,15 +17,6 @@ _DELAY_STATE = f"""CASE
     WHEN {days_delay()} <= 30 THEN 'late'
     ELSE 'very_late' END"""
 
-_AGING_BUCKET = """CASE
-    WHEN age <= 30 THEN '1-30'
-    WHEN age <= 60 THEN '31-60'
-    WHEN age <= 90 THEN '61-90'
-    WHEN age <= 180 THEN '91-180'
-    ELSE '181+' END"""
-
-_BY_DUE_DATE = "OVER (PARTITION BY customer_id, policy_id ORDER BY next_premium_dt)"
-
 
 def late_streaks(records: DataFrame, min_length: int = 3) -> DataFrame:
     """Return each holding's runs of at least ``min_length`` late installments in a row.
@@ -45,7 +32,7 @@ def late_streaks(records: DataFrame, min_length: int = 3) -> DataFrame:
     )
     return (
         installments(records, [f"{days_delay()} AS delay"])
-        .selectExpr("*", f"sum(IF(delay > 0, 0, 1)) {_BY_DUE_DATE} AS breaks_so_far")
+        .selectExpr("*", f"sum(IF(delay > 0, 0, 1)) {BY_DUE_DATE} AS breaks_so_far")
         .where("delay > 0")
         .groupBy("customer_id", "policy_id", "breaks_so_far")
         .agg(*measures)
@@ -75,48 +62,6 @@ def punctuality_by_age(records: DataFrame) -> DataFrame:
     return paid.groupBy(*groups).agg(*measures)
 
 
-def collections_by_month(records: DataFrame) -> DataFrame:
-    """Compare premiums due and collected per region and month, carrying the open balance on."""
-    entries = f"""stack(2,
-        {month_start("next_premium_dt")}, premium_amt, NULL,
-        {month_start("actual_premium_paid_dt")}, NULL, premium_amt)"""
-    balance = "sum(amount_due - amount_collected) OVER (PARTITION BY feed_region ORDER BY month_start)"
-    return (
-        installments(records, ["feed_region", "premium_amt", "actual_premium_paid_dt"])
-        .where("premium_amt IS NOT NULL")
-        .selectExpr("feed_region", f"{entries} AS (month_start, due, collected)")
-        .where("month_start IS NOT NULL")
-        .groupBy("feed_region", "month_start")
-        .agg(
-            *named(
-                amount_due=total("coalesce(due, 0)"), amount_collected=total("coalesce(collected, 0)")
-            )
-        )
-        .selectExpr("*", f"{balance} AS open_balance")
-    )
-
-
-def age_overdue(
-    records: DataFrame, as_of: datetime.date, fee: ProratedFee = STANDARD_FEE
-) -> DataFrame:
-    """Bucket the installments that were overdue on ``as_of`` by age, with the fees accrued."""
-    day = literal(as_of)
-    due_before = records.where(f"next_premium_dt < {day}")
-    measures = named(
-        installments="count(*)",
-        customers="count(DISTINCT customer_id)",
-        amount=total("premium_amt"),
-        accrued_fees=fee.estimate("sum(premium_amt * age)"),
-    )
-    return (
-        installments(due_before, ["feed_region", "premium_amt", "actual_premium_paid_dt"])
-        .where(f"actual_premium_paid_dt IS NULL OR actual_premium_paid_dt > {day}")
-        .selectExpr("*", f"datediff({day}, next_premium_dt) AS age")
-        .groupBy("feed_region", *named(bucket=_AGING_BUCKET))
-        .agg(*measures)
-    )
-
-
 def project_delay_states(records: DataFrame, steps: int = 12) -> DataFrame:
     """Project how many of each region's holdings will be in each of the ``DELAY_STATES``.
 
@@ -126,7 +71,7 @@ def project_delay_states(records: DataFrame, steps: int = 12) -> DataFrame:
     """
     moves = checkpointed(
         installments(records, ["feed_region", f"{_DELAY_STATE} AS state"])
-        .selectExpr("feed_region", "state", f"lead(state) {_BY_DUE_DATE} AS next_state")
+        .selectExpr("feed_region", "state", f"lead(state) {BY_DUE_DATE} AS next_state")
         .groupBy("feed_region", "state", "next_state")
         .agg(*named(seen="count(*)"))
     )
@@ -144,10 +89,7 @@ def project_delay_states(records: DataFrame, steps: int = 12) -> DataFrame:
         moves.where("next_state IS NULL")
         .groupBy("feed_region")
         .agg(*named(**holdings_now))
-        .selectExpr(
-            "feed_region",
-            f"stack({len(projections)}, {', '.join(projections)}) AS (step, state, expected_holdings)",
-        )
+        .selectExpr("feed_region", f"{stacked(projections)} AS (step, state, expected_holdings)")
     )
 
 

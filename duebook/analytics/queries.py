@@ -4,10 +4,13 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.analytics import customers, payments, portfolio, sketches
+from duebook.analytics import customers, payments, portfolio, receivables, sketches
 from duebook.runtime import work_folder
 from duebook.sources.inputs import policy_records
 from duebook.sources.tables import store
+from duebook.warehouse.queries import REPORT_DATE
+
+AGING_DATE = datetime.date(2024, 12, 1)
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,14 +51,28 @@ def punctuality_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Premiums due and collected per region and month, with the open balance."""
-    return payments.collections_by_month(policy_records(spark, data_dir))
+    return receivables.collections_by_month(policy_records(spark, data_dir))
 
 
 def overdue_aging(
-    spark: SparkSession, data_dir: str, as_of: datetime.date = datetime.date(2024, 12, 1)
+    spark: SparkSession, data_dir: str, as_of: datetime.date = AGING_DATE
 ) -> DataFrame:
     """The premiums that were overdue on a date, by age, with the fees accrued on them."""
-    return payments.age_overdue(policy_records(spark, data_dir), as_of)
+    return receivables.age_overdue(policy_records(spark, data_dir), as_of)
+
+
+def collection_curve(
+    spark: SparkSession, data_dir: str, as_of: datetime.date = REPORT_DATE
+) -> DataFrame:
+    """The share of each region's monthly dues that came in by 0, 30, 60, 90 and 180 days late."""
+    return receivables.collection_speed(policy_records(spark, data_dir), as_of)
+
+
+def lapsed_holdings(
+    spark: SparkSession, data_dir: str, as_of: datetime.date = REPORT_DATE
+) -> DataFrame:
+    """The holdings that stopped paying more than 60 days before a date, with their arrears."""
+    return receivables.lapses(policy_records(spark, data_dir), as_of)
 
 
 def delay_state_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +91,7 @@ def premium_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def premium_schedule(
-    spark: SparkSession, data_dir: str, as_of: datetime.date = datetime.date(2025, 1, 1)
+    spark: SparkSession, data_dir: str, as_of: datetime.date = REPORT_DATE
 ) -> DataFrame:
     """Every holding's due dates in the year from a date."""
     return portfolio.schedule_premiums(policy_records(spark, data_dir), as_of)

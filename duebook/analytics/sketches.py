@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from duebook.functions.dates import days_delay, month_start, utc_date
-from duebook.functions.sql import literal, named
+from duebook.functions.sql import literal, named, stacked
 
 WATCHED_KEYS = ("policy_id", "customer_id", "postal_code")
 
@@ -29,7 +29,7 @@ def customer_sketches(records: DataFrame) -> DataFrame:
 
 
 def customer_estimates(sketches: DataFrame) -> DataFrame:
-    """Combine ``customer_sketches`` into distinct counts per region, per month, both and overall."""
+    """Combine ``customer_sketches`` into distinct counts by region, month, both and neither."""
     estimate = "hll_sketch_estimate(hll_union_agg(sketch))"
     scope = """CASE
         WHEN grouping(month_start) = 1 THEN 'region'
@@ -59,10 +59,10 @@ def frequent_keys(records: DataFrame, min_share: float = 0.0075) -> DataFrame:
 
     One scan keeps a frequent-items sketch per column. Nulls are neither listed nor counted.
     """
-    per_column = ", ".join(f"{literal(name)}, {name}" for name in WATCHED_KEYS)
+    per_column = stacked([f"{literal(name)}, {name}" for name in WATCHED_KEYS])
     leaders = f"approx_top_k(key_value, {int(1 / min_share) + 1}, {_COUNTERS})"
     return (
-        records.selectExpr(f"stack({len(WATCHED_KEYS)}, {per_column}) AS (column_name, key_value)")
+        records.selectExpr(f"{per_column} AS (column_name, key_value)")
         .where("key_value IS NOT NULL")
         .groupBy("column_name")
         .agg(*named(leaders=leaders, total_rows="count(*)"))

@@ -7,31 +7,35 @@ import logging
 import os
 import sys
 from collections.abc import Callable, Sequence
-from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.catalog import all_queries
 from duebook.errors import DuebookError
-from duebook.plans import fee_jobs, stage_jobs, warehouse_jobs
+from duebook.plans import fee_jobs, stage_jobs, update_jobs, warehouse_jobs
 from duebook.plans.pipeline import run_pipeline
 from duebook.runtime import build_session
 from duebook.sources.database import Database
-from duebook.sources.tables import store
+from duebook.sources.tables import Table, store
+from duebook.streaming import ledgers, positions, totals
 from duebook.streaming.daily_feeds import load_landed_files
 from duebook.warehouse.star import Warehouse
 
 # The environment variables that hold the database login, by JDBC option.
 _LOGIN_VARIABLES = {"user": "DUEBOOK_DB_USER", "password": "DUEBOOK_DB_PASSWORD"}
 
-_OPTIONS = {
-    "source": {"help": "read this table, Parquet or CSV path, not the staging folder's table"},
-    "file_format": {"choices": ["parquet", "csv"], "default": "parquet"},
-    "as_of": {
+# How argparse reads an argument, if it is more than plain text.
+_ARGUMENTS = {
+    "number": {"type": int, "help": "the batch's number; later batches have higher ones"},
+    "schema": {"help": "the columns of the raw rows, such as 'source_file string, id string'"},
+    "--source": {"help": "read this table, Parquet or CSV path, not the staging folder's table"},
+    "--file-format": {"choices": ["parquet", "csv"], "default": "parquet"},
+    "--as-of": {
         "type": datetime.date.fromisoformat,
         "default": datetime.datetime.now(datetime.UTC).date(),
-        "help": "the date from which ending policies are listed (default: today)",
+        "help": "the date that counts as today (default: today in UTC)",
     },
-    "output": {"help": "store the result as a table in this folder and do not print it"},
+    "--output": {"help": "store the result as a table in this folder and do not print it"},
 }
 
 
@@ -47,14 +51,21 @@ def sql(spark: SparkSession, warehouse_folder: str, statement: str, output: str
     _deliver(spark.sql(statement), output)
 
 
-def query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> None:
-    """Run a query, such as analytics.overdue_aging, on the tables of a data folder."""
-    package, _, function = name.partition(".")
-    try:
-        build = getattr(import_module(f"duebook.{package}.queries"), function)
-    except (ModuleNotFoundError, AttributeError) as error:
-        raise DuebookError(f"there is no query {name}") from error
-    _deliver(build(spark, data_dir), output)
+def query(
+    spark: SparkSession, name: str, data_dir: str, as_of: datetime.date, output: str | None
+) -> None:
+    """Run a query, such as overdue_aging, on the tables of a data folder."""
+    queries = all_queries()
+    if name not in queries:
+        raise DuebookError(f"there is no query {name}; choose from {', '.join(sorted(queries))}")
+    dated = {"as_of": as_of} if "as_of" in inspect.signature(queries[name]).parameters else {}
+    _deliver(queries[name](spark, data_dir, **dated), output)
+
+
+def unused(spark: SparkSession, table_folder: str) -> None:
+    """Print the folders of a stored table that its current version no longer needs."""
+    for folder in Table(spark, table_folder).unused_folders():
+        print(folder)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -64,48 +75,56 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(truncate=False)
 
 
-# Each command's job and its arguments. Those named in _OPTIONS are options, the rest positional.
+# Each command's job, and the arguments that it passes to it after the session.
 COMMANDS: dict[str, tuple[Callable, str]] = {
-    "pipeline": (run_pipeline, "raw_folder output_folder as_of"),
-    "ingest": (stage_jobs.ingest, "raw_folder staging_folder file_format"),
-    "clean": (stage_jobs.clean, "staging_folder report_folder source file_format"),
-    "standardize": (stage_jobs.standardize, "staging_folder report_folder source file_format"),
-    "fix-country": (stage_jobs.fix_country, "staging_folder source file_format"),
-    "reconcile": (stage_jobs.reconcile, "staging_folder report_folder source"),
-    "export": (stage_jobs.export_master, "staging_folder report_folder source"),
-    "load-daily": (load_landed_files, "raw_folder output_folder"),
-    "warehouse": (warehouse_jobs.load_warehouse, "staging_folder warehouse_folder source"),
-    "reports": (warehouse_jobs.save_reports, "warehouse_folder report_folder as_of"),
+    "pipeline": (run_pipeline, "raw_folder output_folder --as-of"),
+    "ingest": (stage_jobs.ingest, "raw_folder staging_folder --file-format"),
+    "clean": (stage_jobs.clean, "staging_folder report_folder --source --file-format"),
+    "standardize": (stage_jobs.standardize, "staging_folder report_folder --source --file-format"),
+    "fix-country": (stage_jobs.fix_country, "staging_folder --source --file-format"),
+    "reconcile": (stage_jobs.reconcile, "staging_folder report_folder --source"),
+    "export": (stage_jobs.export_master, "staging_folder report_folder --source"),
+    "warehouse": (warehouse_jobs.load_warehouse, "staging_folder warehouse_folder --source"),
+    "reports": (warehouse_jobs.save_reports, "warehouse_folder report_folder --as-of"),
     "publish": (publish, "warehouse_folder url"),
     "surrogate-star": (
         warehouse_jobs.load_surrogate_warehouse,
-        "staging_folder warehouse_folder source",
+        "staging_folder warehouse_folder --source",
     ),
     "fee-rules": (fee_jobs.load_rules, "sheet_path warehouse_folder"),
     "late-fees": (fee_jobs.apply_late_fees, "warehouse_folder"),
-    "sql": (sql, "warehouse_folder statement output"),
-    "query": (query, "name data_dir output"),
+    "load-daily": (load_landed_files, "raw_folder output_folder"),
+    "apply-batch": (update_jobs.apply_batch, "batch_path book_folder number"),
+    "reload-files": (update_jobs.reload_files, "batch_path book_folder number"),
+    "stream-records": (ledgers.append_distinct_records, "inbox output_folder"),
+    "stream-gate": (ledgers.gate_raw_rows, "inbox output_folder schema"),
+    "stream-charges": (update_jobs.stream_charges, "inbox output_folder warehouse_folder"),
+    "stream-late-totals": (update_jobs.stream_late_totals, "inbox output_folder book_folder"),
+    "stream-weekly-totals": (totals.total_weekly_premiums, "inbox output_folder"),
+    "stream-holdings": (positions.track_holdings, "inbox output_folder"),
+    "stream-settlements": (positions.match_settlements, "inbox output_folder"),
+    "sql": (sql, "warehouse_folder statement --output"),
+    "query": (query, "name data_dir --as-of --output"),
+    "unused": (unused, "table_folder"),
 }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="duebook", description="Premium payment feeds on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="command")
+def parser() -> argparse.ArgumentParser:
+    """Return the parser of the command line; its result holds the ``job`` and its arguments."""
+    top = argparse.ArgumentParser(prog="duebook", description="Premium payment feeds on Spark.")
+    commands = top.add_subparsers(required=True, metavar="command")
     for name, (job, arguments) in COMMANDS.items():
-        purpose = inspect.getdoc(job)
+        purpose = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
         for argument in arguments.split():
-            if argument in _OPTIONS:
-                command.add_argument(f"--{argument.replace('_', '-')}", **_OPTIONS[argument])
-            else:
-                command.add_argument(argument)
-    return parser
+            command.add_argument(argument, **_ARGUMENTS.get(argument, {}))
+    return top
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
-    arguments = vars(_parser().parse_args(argv))
+    arguments = vars(parser().parse_args(argv))
     job = arguments.pop("job")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("duebook").setLevel(logging.INFO)

@@ -1,7 +1,7 @@
 """Quoting and assembling Spark SQL expressions."""
 
 import datetime
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +29,11 @@ def struct_of(expressions: Iterable[str]) -> str:
     return f"struct({', '.join(expressions)})"
 
 
+def stacked(rows: Sequence[str]) -> str:
+    """Return a generator of one output row per entry; each is a comma-separated list of values."""
+    return f"stack({len(rows)}, {', '.join(rows)})"
+
+
 def first_of(expressions: Iterable[str]) -> str:
     """Return the first expression that is not null; null text if none is given."""
     return f"coalesce({', '.join(expressions) or 'CAST(NULL AS STRING)'})"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.identity.clusters import identity_clusters
 from duebook.identity.matching import suggest_matches
+from duebook.identity.profiles import merged_profiles
 from duebook.sources.inputs import policy_records
 
 
@@ -15,3 +16,9 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_customers_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that are likely one person despite misspelt or changed names and wrong dates."""
     return suggest_matches(policy_records(spark, data_dir))
+
+
+def merge_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per person, with the latest known name, attributes and address of all their ids."""
+    records = policy_records(spark, data_dir)
+    return merged_profiles(records, identity_clusters(records))

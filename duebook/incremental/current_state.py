@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from duebook.functions.dates import month_key
-from duebook.functions.sql import literal, struct_of
+from duebook.functions.sql import literal
 from duebook.incremental.upsert import upsert
 from duebook.layout import CUSTOMER_COLUMNS, INSTALLMENT_KEY
 from duebook.operators.picks import last_per_key
@@ -42,9 +42,8 @@ def update_customers(records: DataFrame, folder: str) -> DataFrame:
     Returns the stored table with the ``action`` that this batch took on each row: ``inserted``,
     ``updated``, ``unchanged``, ``stale`` or ``untouched``.
     """
-    latest = last_per_key(
-        records.dropna(subset=_CUSTOMER_KEY), _CUSTOMER_KEY, RECENCY, ["feed_day", *CUSTOMER_COLUMNS]
-    )
+    known = records.dropna(subset=_CUSTOMER_KEY)
+    latest = last_per_key(known, _CUSTOMER_KEY, RECENCY, ["feed_day", *CUSTOMER_COLUMNS])
     table = Table(records.sparkSession, folder)
     return _update(table, latest, _CUSTOMER_KEY, "feed_day", _CUSTOMER_ACTION, "untouched")
 

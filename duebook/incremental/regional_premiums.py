@@ -8,6 +8,8 @@ from duebook.functions.sql import named
 from duebook.runtime import checkpointed
 from duebook.sources.tables import Batch, Table
 
+CUSTOMER_REGIONS = "customer_regions"
+
 
 def refresh_regional_premiums(records: DataFrame, folder: str, batch: Batch) -> DataFrame:
     """Add a batch of distinct records to the report in ``folder`` and return the report.
@@ -18,7 +20,7 @@ def refresh_regional_premiums(records: DataFrame, folder: str, batch: Batch) ->
     tables can simply be repeated.
     """
     report = Table(records.sparkSession, f"{folder}/premium_by_region")
-    customers = Table(records.sparkSession, f"{folder}/customer_regions")
+    customers = Table(records.sparkSession, f"{folder}/{CUSTOMER_REGIONS}")
     if report.current().holds(batch):
         return report.read()
 

@@ -59,13 +59,15 @@ def build_examples(records: DataFrame, cutoff: datetime.date) -> Examples:
         .select("*", *named(**TARGETS))
     )
     learning = rows.where("learns")
-    book = learning.selectExpr("count(*)", *(f"coalesce(avg({name}), 0)" for name in TARGETS)).first()
+    averages = (f"coalesce(avg({name}), 0)" for name in TARGETS)
+    book = learning.selectExpr("count(*)", *averages).first()
     means = dict(zip(TARGETS, book[1:]))
 
     def past_mean(target: str) -> str:
         others = f"coalesce(sum_{target}, 0) - IF(learns, {target}, 0)"
         payments = "coalesce(payments, 0) - IF(learns, 1, 0)"
-        return f"({others} + {_PRIOR_PAYMENTS * means[target]!r}D) / ({payments} + {_PRIOR_PAYMENTS}D)"
+        prior = _PRIOR_PAYMENTS * means[target]
+        return f"({others} + {prior!r}D) / ({payments} + {_PRIOR_PAYMENTS}D)"
 
     histories = learning.groupBy("customer_id").agg(
         *named(payments="count(*)", **{f"sum_{name}": f"sum({name})" for name in TARGETS})

@@ -42,7 +42,9 @@ def predict_late_payments(records: DataFrame, cutoff: datetime.date, folder: str
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="is_late")
     quality["area_under_roc"] = evaluator.evaluate(paid) if quality["paid_rows"] else None
     write_json(records.sparkSession, f"{folder}/quality.json", quality)
-    return scored.selectExpr(*INSTALLMENT_KEY, "late_days > 0 AS was_late", "score AS late_probability")
+    return scored.selectExpr(
+        *INSTALLMENT_KEY, "late_days > 0 AS was_late", "score AS late_probability"
+    )
 
 
 def predict_late_days(records: DataFrame, cutoff: datetime.date, folder: str) -> DataFrame:
@@ -67,8 +69,8 @@ def _score(
     if examples.learning_rows == 0:
         return examples.coming.withColumn("score", F.lit(uninformed))
     steps = [
-        FeatureHasher(inputCols=list(CATEGORIES), outputCol="categories", numFeatures=_CATEGORY_SLOTS),
-        VectorAssembler(inputCols=["categories", *MEASURES], outputCol="features"),
+        FeatureHasher(inputCols=list(CATEGORIES), outputCol="hashed", numFeatures=_CATEGORY_SLOTS),
+        VectorAssembler(inputCols=["hashed", *MEASURES], outputCol="features"),
         estimator,
     ]
     Pipeline(stages=steps).fit(examples.learning).save(f"{folder}/model")

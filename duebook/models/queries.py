@@ -12,16 +12,20 @@ from duebook.sources.tables import store
 CUTOFF = datetime.date(2024, 7, 1)
 
 
-def late_payment_model(spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF) -> DataFrame:
+def late_payment_model(
+    spark: SparkSession, data_dir: str, as_of: datetime.date = CUTOFF
+) -> DataFrame:
     """How likely each installment due from a date on is to be paid late."""
     folder = work_folder(spark, "late_payment_model")
-    return lateness.predict_late_payments(policy_records(spark, data_dir), cutoff, folder)
+    return lateness.predict_late_payments(policy_records(spark, data_dir), as_of, folder)
 
 
-def delay_days_model(spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF) -> DataFrame:
+def delay_days_model(
+    spark: SparkSession, data_dir: str, as_of: datetime.date = CUTOFF
+) -> DataFrame:
     """How many days late each installment due from a date on will be paid."""
     folder = work_folder(spark, "delay_days_model")
-    return lateness.predict_late_days(policy_records(spark, data_dir), cutoff, folder)
+    return lateness.predict_late_days(policy_records(spark, data_dir), as_of, folder)
 
 
 def customer_payment_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

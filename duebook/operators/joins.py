@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.sql import named
 from duebook.runtime import concurrently, shuffle_partitions
 
 # A hot key is cut into slices, of which an average shuffle partition holds about this many.

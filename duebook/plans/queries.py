@@ -8,9 +8,8 @@ from duebook.layout import CANONICAL_COLUMNS
 from duebook.plans import fee_jobs, pipeline, stage_jobs, warehouse_jobs
 from duebook.runtime import concurrently, work_folder
 from duebook.sources.database import Database
-from duebook.sources.inputs import late_fee_rules, policy_records, table_path
+from duebook.sources.inputs import late_fee_rules, policy_records, table_path, unpacked_feeds
 from duebook.sources.tables import store
-from duebook.staging.queries import unpacked_feeds
 from duebook.warehouse import surrogate
 from duebook.warehouse.integrity import measure_tables
 from duebook.warehouse.queries import REPORT_DATE
@@ -71,7 +70,8 @@ def reconcile_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each table of the rebuilt star schema, and its rows without an address key."""
-    folders, source = _folders(spark, "staging", "warehouse"), table_path(data_dir, "policy_records")
+    folders = _folders(spark, "staging", "warehouse")
+    source = table_path(data_dir, "policy_records")
     warehouse = warehouse_jobs.load_warehouse(spark, *folders, source=source)
     keyless = {"rows_without_address": "count_if(address_id IS NULL)"}
     return measure_tables(
@@ -83,7 +83,8 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_surrogate_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts of the star with generated keys, with their natural keys looked up again."""
-    folders, source = _folders(spark, "staging", "warehouse"), table_path(data_dir, "policy_records")
+    folders = _folders(spark, "staging", "warehouse")
+    source = table_path(data_dir, "policy_records")
     tables = warehouse_jobs.load_surrogate_warehouse(spark, *folders, source=source)
     return surrogate.with_natural_keys(tables)
 

@@ -10,16 +10,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.errors import MissingInputError
-from duebook.functions.sql import named
 from duebook.quality.reconciliation import require_balance, stage_counts
 from duebook.runtime import concurrently
 from duebook.sources.landing import LandingFolder
-from duebook.sources.staged import read_stage, regroup_days, write_stage
 from duebook.sources.storage import write_json
 from duebook.sources.tables import store, store_issues
 from duebook.staging import canonical, cleaning, files
 from duebook.staging.export import deep_clean
 from duebook.staging.ingest import combine_in_load_order, inspect_feeds
+from duebook.staging.stage_tables import read_stage, regroup_days, write_stage
+from duebook.staging.summaries import summarize_cleaning, summarize_standardizing
 
 # The tables of a staging folder.
 COMBINED = "combined"
@@ -67,16 +67,8 @@ def clean(
     target = f"{staging_folder}/{CLEANED}"
     cleaned = write_stage(regroup_days(cleaning.clean(combined)), target, file_format)
 
-    input_rows, cleaned_rows = concurrently(spark, combined.count, cleaned.count)
-    summary = {
-        "input_rows": input_rows,
-        "cleaned_rows": cleaned_rows,
-        "duplicates_dropped": input_rows - cleaned_rows,
-        "parsed_date_columns": [name for name in cleaning.CLEANED_DATES if name in cleaned.columns],
-        "hash_columns": cleaning.hash_columns(cleaned.columns),
-        "cleaned_file": target,
-    }
-    write_json(spark, f"{report_folder}/cleaning_summary.json", summary)
+    summary = summarize_cleaning(combined, cleaned).first().asDict()
+    write_json(spark, f"{report_folder}/cleaning_summary.json", summary | {"cleaned_file": target})
     return cleaned
 
 
@@ -92,22 +84,19 @@ def standardize(
     target, issue_folder = f"{staging_folder}/{STANDARDIZED}", f"{report_folder}/missing_keys"
     standardized = write_stage(canonical.standardize(staged), target, file_format)
 
-    measured = standardized.select(*named(rows_out="count(*)", **canonical.MISSING_KEY_COUNTS))
-    rows_in, counts = concurrently(spark, staged.count, measured.first)
-    has_issues = any(counts[name] for name in canonical.MISSING_KEY_COUNTS)
+    summary = summarize_standardizing(staged, standardized).first().asDict()
+    has_issues = any(summary[name] for name in canonical.MISSING_KEY_COUNTS)
     store_issues(canonical.missing_key_issues(standardized), issue_folder, has_issues)
-    summary = {
-        "rows_in": rows_in,
-        **counts.asDict(),
-        "standardized_file": target,
-        "issues_file": issue_folder if has_issues else None,
-    }
-    write_json(spark, f"{report_folder}/standardize_summary.json", summary)
+    paths = {"standardized_file": target, "issues_file": issue_folder if has_issues else None}
+    write_json(spark, f"{report_folder}/standardize_summary.json", summary | paths)
     return standardized
 
 
 def fix_country(
-    spark: SparkSession, staging_folder: str, source: str | None = None, file_format: str = "parquet"
+    spark: SparkSession,
+    staging_folder: str,
+    source: str | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Write a copy of the standardized table with one country label; the original stays."""
     standardized = read_stage(spark, source or f"{staging_folder}/{STANDARDIZED}")

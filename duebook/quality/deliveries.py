@@ -39,11 +39,10 @@ def delivery_calendar(records: DataFrame) -> DataFrame:
     """
     dated = records.where("feed_day IS NOT NULL")
     lag = f"datediff({utc_date('received_at')}, batch_date)"
-    delivered = dated.groupBy("feed_region", "feed_day", "source_file").agg(
-        *named(
-            records="count(*)", known=f"count({lag})", late=f"count_if({lag} > 0)", lag=f"max({lag})"
-        )
+    per_file = named(
+        records="count(*)", known=f"count({lag})", late=f"count_if({lag} > 0)", lag=f"max({lag})"
     )
+    delivered = dated.groupBy("feed_region", "feed_day", "source_file").agg(*per_file)
     days = dated.select("feed_day").distinct().selectExpr("collect_list(feed_day)").scalar()
     expected = (
         dated.select("feed_region")

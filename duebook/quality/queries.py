@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.layout import CANONICAL_COLUMNS
-from duebook.quality import deliveries, raw_values, record_checks
+from duebook.quality import deliveries, ledger_checks, raw_values, record_checks
+from duebook.quality.address_repair import address_repairs
 from duebook.records import distinct_records
 from duebook.runtime import work_folder
 from duebook.sources.archive import archived_pieces
@@ -79,3 +80,23 @@ def audit_report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_sample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """A repeatable sample of 50 late payments per region and year, for checking fees by hand."""
     return record_checks.sample_late_payments(policy_records(spark, data_dir), seed=seed)
+
+
+def missed_installments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gaps in each holding's series of due dates, and the premium that they may hide."""
+    return ledger_checks.installment_gaps(policy_records(spark, data_dir))
+
+
+def running_total_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments whose paid-to-date total does not follow from the one before."""
+    return ledger_checks.broken_running_totals(policy_records(spark, data_dir))
+
+
+def premium_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The installments whose amount a later feed corrected, and by how much."""
+    return ledger_checks.corrected_premiums(policy_records(spark, data_dir))
+
+
+def repair_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing regions, states and cities that can be told from the postal code."""
+    return address_repairs(policy_records(spark, data_dir))

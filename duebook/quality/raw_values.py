@@ -7,17 +7,16 @@ from pyspark.sql import DataFrame
 from duebook.functions import codes
 from duebook.functions.amounts import parsed_amount
 from duebook.functions.dates import parsed_date
-from duebook.functions.sql import literal, literals, named, quoted
+from duebook.functions.sql import literal, literals, named, quoted, stacked
 from duebook.functions.text import PLACEHOLDERS, trimmed, unless_placeholder
 from duebook.layout import ALIASES, AMOUNT_COLUMNS, DATE_COLUMNS
 
 
 def _cells(rows: DataFrame, ids: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Return one row per cell of the given text columns: its name, its raw and trimmed value."""
-    pairs = ", ".join(f"{literal(name)}, {quoted(name)}" for name in columns)
-    return rows.selectExpr(
-        *ids, f"stack({len(columns)}, {pairs}) AS (column_name, raw_value)"
-    ).selectExpr("*", f"{trimmed('raw_value')} AS value")
+    pairs = stacked([f"{literal(name)}, {quoted(name)}" for name in columns])
+    cells = rows.selectExpr(*ids, f"{pairs} AS (column_name, raw_value)")
+    return cells.selectExpr("*", f"{trimmed('raw_value')} AS value")
 
 
 def _text_columns(rows: DataFrame) -> list[str]:

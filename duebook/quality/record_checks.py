@@ -40,7 +40,8 @@ def key_conflicts(records: DataFrame) -> DataFrame:
 
 def _conflicts(records: DataFrame, dimension: str, key: str, columns: Sequence[str]) -> DataFrame:
     varies = {
-        name: f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))" for name in columns
+        name: f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))"
+        for name in columns
     }
     measures = named(
         versions="count(*)", row_count="sum(copies)", differing_columns=labels_where(varies)

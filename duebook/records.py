@@ -17,6 +17,9 @@ from duebook.operators.picks import first_per_key, last_per_key
 # The latest record is that of the highest feed day, however late an older day's record lands.
 RECENCY = ("feed_day", "record_id")
 
+# The window over the installments of one holding.
+BY_DUE_DATE = "OVER (PARTITION BY customer_id, policy_id ORDER BY next_premium_dt)"
+
 
 def installments(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Return one row per installment, from its last payment or, if unpaid, its last notice."""

@@ -4,8 +4,9 @@ from pyarrow.dataset import dataset
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.layout import FEE_RULE_TYPES, RECORD_TYPES, schema_of
-from duebook.runtime import cores
+from duebook.runtime import cores, work_folder
 from duebook.sources import storage
+from duebook.sources.archive import unpack_archive
 
 FEED_FILES_SCHEMA = "source_file string, received_at timestamp, content string"
 RECORD_SCHEMA = schema_of(RECORD_TYPES)
@@ -49,6 +50,13 @@ def feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(spark.read.schema(FEED_FILES_SCHEMA).parquet(path), path)
 
 
+def unpacked_feeds(spark: SparkSession, data_dir: str) -> str:
+    """Lay the archived feed files out as a new landing folder and return its path."""
+    folder = work_folder(spark, "landing")
+    unpack_archive(feed_files(spark, data_dir), folder)
+    return folder
+
+
 def combined_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the ingested rows before cleaning. The feeds' headers decide its columns."""
     return spark.read.parquet(table_path(data_dir, "combined_feed"))

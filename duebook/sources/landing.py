@@ -105,6 +105,18 @@ class LandingFolder:
         return self.files().selectExpr(digest).first()[0]
 
 
+def pieces_at(spark: SparkSession, path: str) -> Pieces:
+    """Return the pieces of one CSV file, or of all those in a folder."""
+    if storage.is_folder(spark, path):
+        return LandingFolder(spark, path).pieces()
+    folder, name = storage.qualified(spark, path).rsplit("/", 1)
+    file = spark.sql(
+        "SELECT :name AS source_file, timestamp(NULL) AS received_at, bigint(:size) AS size",
+        {"name": name, "size": storage.size_in_bytes(spark, path)},
+    )
+    return LandingFolder(spark, f"{folder}/").pieces(file)
+
+
 def _read_spans(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
     system, top = arrow_location(root)
 

@@ -21,7 +21,11 @@ INSTANT = pa.timestamp("us", "UTC")
 
 # A folder that is still to be listed is an entry without a size, and its path ends in a slash.
 _ENTRIES = pa.schema({"source_file": pa.string(), "received_at": INSTANT, "size": pa.int64()})
-_EXTRA_FOLDERS_PER_TASK = 100
+
+# A task takes on no further folders once it has seen this many entries. Opening a folder takes
+# about as long as reading a hundred of them.
+_ENTRIES_PER_TASK = 50_000
+_FOLDER_COST = 100
 
 
 def list_files(spark: SparkSession, root: str, suffix: str) -> DataFrame:
@@ -30,7 +34,7 @@ def list_files(spark: SparkSession, root: str, suffix: str) -> DataFrame:
     ``root`` is a qualified path. The listing is checkpointed, so it stays as it is when more files
     land or an executor is lost.
     """
-    list_folders = partial(_list_folders, root=root, suffix=suffix, extra=_EXTRA_FOLDERS_PER_TASK)
+    list_folders = partial(_list_folders, root=root, suffix=suffix, allowance=_ENTRIES_PER_TASK)
     folders, files = spark.sql("SELECT '' AS source_file"), []
     while True:
         entries = checkpointed(folders.mapInArrow(list_folders, FILE_SCHEMA))
@@ -42,15 +46,16 @@ def list_files(spark: SparkSession, root: str, suffix: str) -> DataFrame:
 
 
 def _list_folders(
-    batches: Iterator[pa.RecordBatch], root: str, suffix: str, extra: int
+    batches: Iterator[pa.RecordBatch], root: str, suffix: str, allowance: int
 ) -> Iterator[pa.RecordBatch]:
     system, top = arrow_location(root)
     waiting = deque(path for batch in batches for path in batch["source_file"].to_pylist())
-    allowance = len(waiting) + extra
-    while waiting and allowance:
+    assigned = set(waiting)
+    while waiting and (allowance > 0 or waiting[0] in assigned):
         folder, files = waiting.popleft(), []
-        allowance -= 1
-        for entry in system.get_file_info(fs.FileSelector(f"{top}/{folder}")):
+        entries = system.get_file_info(fs.FileSelector(f"{top}/{folder}"))
+        allowance -= _FOLDER_COST + len(entries)
+        for entry in entries:
             path = folder + entry.base_name
             if entry.type == fs.FileType.Directory:
                 waiting.append(f"{path}/")

@@ -21,6 +21,8 @@ from duebook.staging.layouts import KNOWN_NAMES, unite_columns
 # share one overflow column, so such files cannot widen the table without end.
 MAX_COLUMNS = 300
 
+ROW_ID = "ids_before + row_no - rows_before AS row_id"
+
 _LOAD_ORDER = (*lineage.day_order(lineage.path_day("source_file")), "source_file", "piece")
 
 _UNCHANGED_BODY = """IF(
@@ -36,30 +38,38 @@ def inspect_feeds(pieces: Pieces) -> Pieces:
 
 def combine_feeds(inspected: Pieces) -> DataFrame:
     """Unite the rows of the readable files of ``inspect_feeds`` by normalized column name."""
-    readable = _readable(inspected)
-    return _united_rows(readable.read(), _column_names(inspected.rows), keep=[])
+    bodies = _bodies(_readable(inspected).read())
+    return _united_rows(bodies, _column_names(inspected.rows), keep=[])
 
 
 def combine_in_load_order(inspected: Pieces, keep_cells: bool = False) -> DataFrame:
-    """Like ``combine_feeds``, with a ``row_id`` that counts by day (unknown last), path and row.
+    """Like ``combine_feeds``, with a ``row_id`` that counts the rows in load order.
 
-    Each task reads an equal stretch of that order. It therefore holds few days, and the table can
-    be written day by day without a shuffle, even if one day has most of the rows. With
-    ``keep_cells`` each row also keeps its file's ``header`` and its ``cells`` as they were sent.
+    With ``keep_cells`` each row also keeps its file's ``header`` and its ``cells`` as sent.
+    """
+    bodies, names = concurrently(
+        inspected.rows.sparkSession,
+        partial(bodies_in_load_order, inspected),
+        partial(_column_names, inspected.rows),
+    )
+    return _united_rows(bodies, names, [ROW_ID, "header", "cells"] if keep_cells else [ROW_ID])
+
+
+def bodies_in_load_order(inspected: Pieces) -> DataFrame:
+    """Read the readable pieces by day (unknown last) and path, ready to give rows a ``ROW_ID``.
+
+    Each task reads an equal stretch of that order. It therefore holds few days, and the rows can be
+    written day by day without a shuffle, even if one day has most of them.
     """
     readable = _readable(inspected)
     order = [F.expr(key) for key in _LOAD_ORDER]
-    ordered, names, (all_rows,) = concurrently(
+    ordered, (all_rows,) = concurrently(
         readable.rows.sparkSession,
         partial(total_before, readable.rows, order, "piece_rows", "ids_before"),
-        partial(_column_names, inspected.rows),
         readable.rows.selectExpr("coalesce(sum(piece_rows), 0)").first,
     )
     stretch = f"ids_before DIV {1 + all_rows // readable.tasks}"
-    keep = ["ids_before + row_no - rows_before AS row_id"]
-    if keep_cells:
-        keep += ["header", "cells"]
-    return _united_rows(readable.with_rows(ordered).read(task=stretch), names, keep)
+    return _bodies(readable.with_rows(ordered).read(task=stretch))
 
 
 def _readable(inspected: Pieces) -> Pieces:
@@ -67,8 +77,11 @@ def _readable(inspected: Pieces) -> Pieces:
     return inspected.with_rows(rows.drop("header", "status", "data_rows", "short_rows", "error"))
 
 
-def _united_rows(contents: DataFrame, names: list[str], keep: list[str]) -> DataFrame:
-    bodies = split_records(contents).selectExpr("* EXCEPT (body)", f"{_UNCHANGED_BODY} AS body")
+def _bodies(contents: DataFrame) -> DataFrame:
+    return split_records(contents).selectExpr("* EXCEPT (body)", f"{_UNCHANGED_BODY} AS body")
+
+
+def _united_rows(bodies: DataFrame, names: list[str], keep: list[str]) -> DataFrame:
     own_columns = list(dict.fromkeys([*names[:MAX_COLUMNS], "region"]))
     return unite_columns(tag_lineage(bodies), own_columns, keep, overflow=len(names) > MAX_COLUMNS)
 

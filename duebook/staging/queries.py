@@ -4,23 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.runtime import checkpointed, work_folder
 from duebook.sources import storage
-from duebook.sources.archive import archived_pieces, unpack_archive
-from duebook.sources.inputs import combined_feed, feed_files
+from duebook.sources.archive import archived_pieces
+from duebook.sources.inputs import combined_feed, feed_files, spread_combined_feed, unpacked_feeds
 from duebook.sources.landing import LandingFolder
 from duebook.sources.tables import store
-from duebook.staging import files, layouts, names
+from duebook.staging import files, layouts, names, summaries
 from duebook.staging.canonical import standardize
+from duebook.staging.cleaning import clean
 from duebook.staging.date_notation import infer_dates
 from duebook.staging.ingest import inspect_feeds
 
 
-def unpacked_feeds(spark: SparkSession, data_dir: str) -> str:
-    """Lay the archived feed files out as a new landing folder and return its path."""
-    folder = work_folder(spark, "landing")
-    unpack_archive(feed_files(spark, data_dir), folder)
-    return folder
-
-
 def _pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return archived_pieces(feed_files(spark, data_dir))
 
@@ -41,6 +35,11 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary
 
 
+def tag_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The region, day and business date that each feed file's path gives its rows."""
+    return files.tag_lineage(_pieces(spark, data_dir).select("source_file"))
+
+
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normalized name of every header field, and a unique one where names collide."""
     return layouts.header_fields(files.read_headers(_pieces(spark, data_dir)))
@@ -67,3 +66,15 @@ def compose_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole customer names, also for the feeds that split them."""
     with_names = names.add_full_name(names.add_composed_name(combined_feed(spark, data_dir)))
     return with_names.select("row_id", "composed_name", "full_name")
+
+
+def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What cleaning would do to the combined feed, without writing anything."""
+    combined = spread_combined_feed(spark, data_dir)
+    return summaries.summarize_cleaning(combined, clean(combined))
+
+
+def standardize_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and missing keys that standardizing would give, without writing anything."""
+    combined = spread_combined_feed(spark, data_dir)
+    return summaries.summarize_standardizing(combined, standardize(combined))

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.errors import MissingInputError
-from duebook.functions.csv_text import unless_marker
 from duebook.functions.headers import normalize_column_name, unique_column_names
 from duebook.functions.sql import quoted
-from duebook.operators.numbering import number_rows
 from duebook.runtime import shuffle_partitions
 from duebook.sources import storage
 from duebook.sources.inputs import spread
-from duebook.sources.tables import CSV_OPTIONS, Table
+from duebook.sources.landing import pieces_at
+from duebook.sources.tables import Table
+from duebook.staging.files import explode_rows
+from duebook.staging.ingest import ROW_ID, bodies_in_load_order, inspect_feeds
 
 DAY_COLUMN = "detected_day"
 
@@ -56,24 +57,22 @@ def read_stage(spark: SparkSession, *paths: str, spread_out: bool = False) -> Da
 
 
 def read_text_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV data with one header as text, under normalized names.
+    """Read CSV data with one header as text, under normalized names; a large file in pieces.
 
     Names that collide get the suffixes ``_1``, ``_2``. Unless the data numbers its own rows,
     ``row_id`` counts them in the order of the files and of their lines.
     """
-    header = spark.read.options(**{**CSV_OPTIONS, "header": "false"}).csv(path).first()
-    if header is None:
-        raise MissingInputError(f"{path} has no header")
-    names = unique_column_names([normalize_column_name(name or "") for name in header])
-    by_position = ", ".join(f"c{place} string" for place in range(len(names)))
-    lines = spark.read.options(**CSV_OPTIONS).schema(by_position).csv(path)
-
-    cells = {name: unless_marker(f"c{place}") for place, name in enumerate(names)}
+    inspected = inspect_feeds(pieces_at(spark, path))
+    layouts = inspected.rows.select("header", "error").distinct().take(2)
+    if len(layouts) != 1 or layouts[0]["error"]:
+        faults = [each["error"] for each in layouts if each["error"]] or ["it needs one header"]
+        raise MissingInputError(f"{path} is no table: {faults[0]}")
+    names = unique_column_names([normalize_column_name(name) for name in layouts[0]["header"]])
+
+    cells = {name: f"cells[{place}]" for place, name in enumerate(names)}
     own_ids = {"row_id", "row_no", "record_id"}.intersection(names)
-    cells |= {name: f"CAST({cells[name]} AS BIGINT)" for name in own_ids}
+    cells |= {name: f"bigint({cells[name]})" for name in own_ids}
     columns = [f"{cell} AS {quoted(name)}" for name, cell in cells.items()]
-    if own_ids - {"row_no"}:
-        return lines.selectExpr(*columns)
-    place = ["_metadata.file_path AS _file", "monotonically_increasing_id() AS _line"]
-    numbered = number_rows(lines.selectExpr(*columns, *place), ["_file", "_line"], "row_id")
-    return numbered.drop("_file", "_line")
+    if own_ids <= {"row_no"}:
+        columns.append(ROW_ID)
+    return explode_rows(bodies_in_load_order(inspected)).selectExpr(*columns)

@@ -14,13 +14,13 @@ from duebook.runtime import concurrently
 from duebook.sources import storage
 from duebook.sources.landing import LandingFolder
 from duebook.sources.listing import FILE_SCHEMA
-from duebook.sources.staged import DAY_COLUMN, regroup_days
 from duebook.sources.tables import Batch, Table
 from duebook.staging.canonical import standardize
 from duebook.staging.cleaning import tidy_distinct
 from duebook.staging.files import file_report
 from duebook.staging.ingest import combine_feeds, inspect_feeds
 from duebook.staging.layouts import ORIGIN_COLUMNS
+from duebook.staging.stage_tables import DAY_COLUMN, regroup_days
 from duebook.streaming.runner import drain, read_inbox
 
 

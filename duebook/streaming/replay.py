@@ -42,6 +42,7 @@ def replay_files(archive: DataFrame, job: Job, deliveries: int = DELIVERIES) ->
     shares = ", ".join(str(index / deliveries) for index in range(1, deliveries))
     cuts = archive.selectExpr(f"percentile_approx({landed}, array({shares}))").first()[0] or []
     for after, until in pairwise([-(2**62), *cuts, 2**62]):
-        unpack_archive(archive.where(f"{landed} > {after} AND {landed} <= {until}"), f"{folder}/raw")
+        delivery = archive.where(f"{landed} > {after} AND {landed} <= {until}")
+        unpack_archive(delivery, f"{folder}/raw")
         result = job(f"{folder}/raw", f"{folder}/output")
     return result

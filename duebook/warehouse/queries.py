@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.sources.inputs import policy_records
 from duebook.warehouse import star
-from duebook.warehouse.reports import Reports
+from duebook.warehouse.reports import MasterReports
 
 REPORT_DATE = datetime.date(2025, 1, 1)
 
@@ -38,8 +38,8 @@ def fact_policy_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.fact_policy_payments(records, star.dim_address(records))
 
 
-def _reports(spark: SparkSession, data_dir: str) -> Reports:
-    return Reports.from_records(policy_records(spark, data_dir))
+def _reports(spark: SparkSession, data_dir: str) -> MasterReports:
+    return MasterReports(policy_records(spark, data_dir))
 
 
 def customers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,16 @@
-"""The seven standard reports.
+"""The seven standard reports, on a stored star schema or straight on the master.
 
 Regional reports credit a payment to the region of its customer's first record, never to the
 payment's own address. They leave out customers whose first address is incomplete or has a blank
 region. Records that feeds repeat count each time.
 
-Payments are summed per customer or product before they meet a dimension, so those joins have one
-row per key on either side and a dominant key cannot skew them.
+Payments are summed per customer or product before anything else, so a dominant key cannot skew a
+report.
 """
 
 import datetime
+from abc import ABC, abstractmethod
 from collections.abc import Callable
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -22,9 +22,7 @@ from duebook.functions.dates import date_of_key, days_delay, within_months
 from duebook.functions.fees import STANDARD_FEE, ProratedFee
 from duebook.functions.sql import literal, named
 from duebook.functions.text import is_filled
-from duebook.layout import AMOUNT_COLUMNS
 from duebook.operators.joins import lookup, lookup_all
-from duebook.records import first_records, products
 from duebook.warehouse.star import Warehouse
 
 # The order of each report. A leading minus means descending; nulls sort lowest.
@@ -46,43 +44,19 @@ def order_of(report: str) -> list[Column]:
     return [F.desc(key[1:]) if key.startswith("-") else F.asc(key) for key in _ORDERS[report]]
 
 
-@dataclass(frozen=True)
-class Reports:
+class Reports(ABC):
     """The reports over one book of business. Each method returns its rows in report order."""
 
-    customers: DataFrame
-    policies: DataFrame
-    payments: DataFrame
+    def __init__(self, payments: DataFrame) -> None:
+        self._payments = payments
 
-    @classmethod
-    def from_warehouse(cls, warehouse: Warehouse) -> "Reports":
-        """Report on a stored star schema."""
-        regions = warehouse.dim_address.where(is_filled("region")).select("address_id", "region")
-        customers = warehouse.dim_customer.where("customer_key IS NOT NULL").selectExpr(
-            "customer_key AS customer_id", "customer_name", "address_id"
-        )
-        payments = warehouse.fact_policy_payments.selectExpr(
-            "*",
-            "customer_key AS customer_id",
-            f"{date_of_key('policy_end_date_id')} AS policy_end_date",
-        )
-        located = lookup(customers, regions, ["address_id"], ["customer_id"]).drop("address_id")
-        return cls(located, warehouse.dim_policy, payments)
-
-    @classmethod
-    def from_records(cls, records: DataFrame) -> "Reports":
-        """Report straight on the master, with the same results and no keys to generate."""
-        customers = first_records(records, ["customer_name", f"{reportable_region()} AS region"])
-        policies = products(records, ["policy_name", "policy_type"])
-        payments = records.selectExpr(
-            "record_id",
-            "customer_id",
-            "policy_id",
-            *AMOUNT_COLUMNS,
-            f"{days_delay()} AS days_delay",
-            "policy_end_dt AS policy_end_date",
-        )
-        return cls(customers, policies, payments)
+    @abstractmethod
+    def _customers(self, only: str = "true", **sums: str) -> DataFrame:
+        """Return known customers with name, region and ``sums`` over ``only`` some payments."""
+
+    @abstractmethod
+    def _products(self, **sums: str) -> DataFrame:
+        """Return products with their name, type and ``sums`` over their payments."""
 
     def by_name(self, as_of: datetime.date) -> dict[str, Callable[[], DataFrame]]:
         """Return, for each of the ``REPORT_NAMES``, a function that builds that report."""
@@ -92,7 +66,8 @@ class Reports:
     def customers_by_region(self) -> DataFrame:
         """Count the customers of each region."""
         return (
-            self._regional_customers()
+            self._customers()
+            .where("region IS NOT NULL")
             .groupBy("region")
             .agg(*named(customers="count(*)"))
             .orderBy(order_of("customers_by_region"))
@@ -101,7 +76,8 @@ class Reports:
     def policies_by_type(self) -> DataFrame:
         """Count the products, not the holdings, of each real policy type."""
         return (
-            self._typed_policies()
+            self._products()
+            .where(is_real_policy_type())
             .groupBy("policy_type")
             .agg(*named(policy_count="count(*)"))
             .orderBy(order_of("policies_by_type"))
@@ -110,9 +86,8 @@ class Reports:
     def premium_by_region(self) -> DataFrame:
         """Sum the premiums and policy amounts of each region, paid or not."""
         return (
-            self.payments.groupBy("customer_id")
-            .agg(*named(premium="sum(premium_amt)", cover="sum(total_policy_amt)"))
-            .join(self._regional_customers(), "customer_id")
+            self._customers(premium="sum(premium_amt)", cover="sum(total_policy_amt)")
+            .where("region IS NOT NULL")
             .groupBy("region")
             .agg(*named(total_premium=total("premium"), total_policy_amount=total("cover")))
             .orderBy(order_of("premium_by_region"))
@@ -120,18 +95,18 @@ class Reports:
 
     def late_payments_by_region(self, fee: ProratedFee = STANDARD_FEE) -> DataFrame:
         """Give the mean delay and the estimated fees of each region's late payments."""
-        per_customer = named(
-            late="count(*)", days="sum(days_delay)", premium_days="sum(premium_amt * days_delay)"
+        customers = self._customers(
+            only="days_delay > 0",
+            late="count(*)",
+            days="sum(days_delay)",
+            premium_days="sum(premium_amt * days_delay)",
         )
         per_region = named(
             avg_delay_days="sum(days) / sum(late)",
             estimated_late_fees=fee.estimate("sum(premium_days)"),
         )
         return (
-            self.payments.where("days_delay > 0")
-            .groupBy("customer_id")
-            .agg(*per_customer)
-            .join(self._regional_customers(), "customer_id")
+            customers.where("region IS NOT NULL AND late > 0")
             .groupBy("region")
             .agg(*per_region)
             .orderBy(order_of("late_payments_by_region"))
@@ -145,13 +120,16 @@ class Reports:
         ``record_id`` breaks ties, which lets the sort split a product that ends on a single date.
         """
         as_of = as_of or datetime.datetime.now(datetime.UTC).date()
-        ending = self.payments.where(within_months("policy_end_date", literal(as_of), months))
-        dimensions = {"customer_id": self._regional_customers(), "policy_id": self.policies}
+        ending = self._payments.where(within_months("policy_end_date", literal(as_of), months))
+        keys = ending.select("record_id", "customer_id", "policy_id", "policy_end_date")
+        dimensions = {
+            "customer_id": self._customers().where("region IS NOT NULL"),
+            "policy_id": self._products(),
+        }
+        listed = ["policy_id", "policy_name", "policy_end_date", "customer_name", "region"]
         return (
-            lookup_all(ending, dimensions, ["record_id"], how="inner")
-            .selectExpr(
-                "policy_id", "policy_name", "policy_end_date", "customer_name", "region", "record_id"
-            )
+            lookup_all(keys, dimensions, ["record_id"], how="inner")
+            .select(*listed, "record_id")
             .orderBy(order_of("policies_ending_soon"))
         )
 
@@ -162,10 +140,8 @@ class Reports:
         these two habits, see ``duebook.analytics.customers.best_payers_by_region``.
         """
         return (
-            self.payments.where("premium_amt_paid_tilldate IS NOT NULL")
-            .groupBy("customer_id")
-            .agg(*named(paid="sum(premium_amt_paid_tilldate)"))
-            .join(self.customers, "customer_id")
+            self._customers(paid="sum(premium_amt_paid_tilldate)")
+            .where("paid IS NOT NULL")
             .groupBy("customer_name")
             .agg(*named(paid_to_date=total("paid")))
             .orderBy(order_of("top_customers"))
@@ -174,7 +150,7 @@ class Reports:
 
     def punctuality_by_type(self) -> DataFrame:
         """Give each real policy type's mean signed delay and how many payments were punctual."""
-        per_policy = named(
+        products = self._products(
             days="sum(days_delay)",
             dated="count(days_delay)",
             punctual="count_if(days_delay <= 0)",
@@ -186,16 +162,62 @@ class Reports:
             total_payments="sum(payments)",
         )
         return (
-            self.payments.groupBy("policy_id")
-            .agg(*per_policy)
-            .join(self._typed_policies(), "policy_id")
+            products.where(f"policy_id IS NOT NULL AND {is_real_policy_type()}")
             .groupBy("policy_type")
             .agg(*per_type)
             .orderBy(order_of("punctuality_by_type"))
         )
 
-    def _regional_customers(self) -> DataFrame:
-        return self.customers.where("region IS NOT NULL")
 
-    def _typed_policies(self) -> DataFrame:
-        return self.policies.where(is_real_policy_type())
+class WarehouseReports(Reports):
+    """Reports on a star schema. Sums of facts meet a dimension, one row per key on each side."""
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        columns = named(
+            customer_id="customer_key", policy_end_date=date_of_key("policy_end_date_id")
+        )
+        super().__init__(warehouse.fact_policy_payments.select("*", *columns))
+        addresses = warehouse.dim_address.where(is_filled("region"))
+        known = warehouse.dim_customer.where("customer_key IS NOT NULL")
+        self._dim_policy = warehouse.dim_policy
+        self._dim_customer = lookup(known, addresses, ["address_id"], ["customer_key"]).selectExpr(
+            "customer_key AS customer_id", "customer_name", "region"
+        )
+
+    def _customers(self, only: str = "true", **sums: str) -> DataFrame:
+        return self._with_sums(self._dim_customer, "customer_id", only, sums)
+
+    def _products(self, **sums: str) -> DataFrame:
+        return self._with_sums(self._dim_policy, "policy_id", "true", sums)
+
+    def _with_sums(self, dimension: DataFrame, key: str, only: str, sums: dict) -> DataFrame:
+        if not sums:
+            return dimension
+        return self._payments.where(only).groupBy(key).agg(*named(**sums)).join(dimension, key)
+
+
+class MasterReports(Reports):
+    """The same reports straight on the master, with no keys to generate.
+
+    One aggregation finds a customer's or product's first values and its sums, so all reports but
+    the list of ending policies scan the master once and join nothing.
+    """
+
+    def __init__(self, records: DataFrame) -> None:
+        columns = named(
+            region=reportable_region(), days_delay=days_delay(), policy_end_date="policy_end_dt"
+        )
+        super().__init__(records.select(F.expr("* EXCEPT (region)"), *columns))
+
+    def _customers(self, only: str = "true", **sums: str) -> DataFrame:
+        filtered = {name: f"{value} FILTER (WHERE {only})" for name, value in sums.items()}
+        known = self._payments.where("customer_id IS NOT NULL").groupBy("customer_id")
+        return known.agg(*_first_values("customer_name", "region"), *named(**filtered))
+
+    def _products(self, **sums: str) -> DataFrame:
+        by_product = self._payments.groupBy("policy_id")
+        return by_product.agg(*_first_values("policy_name", "policy_type"), *named(**sums))
+
+
+def _first_values(*columns: str) -> list[Column]:
+    return named(**{name: f"min_by({name}, record_id)" for name in columns})

@@ -31,22 +31,25 @@ RAW_DATES = [
 RAW_AMOUNTS = [
     "1200", "1,200.50", "$ 1200", f"{WIDE_SPACE}$1,200.00", "12.345", "-12.345", "0.005", "-0.004",
     "1.20E+03", "1e-3", "+.5", "5.", "0e99", "9999999999999999.99", "9999999999999999.995", "1e16",
-    "(120)", "USD 120", "-", "1 200", "1e", "Infinity", "1_000", "12d", "\N{ARABIC-INDIC DIGIT ONE}",
+    "(120)", "USD 120", "-", "1 200", "1e", "Infinity", "1_000", "12d",
+    "\N{ARABIC-INDIC DIGIT ONE}",
 ]
 RAW_TEXTS = [
-    "east", " EAST ", f"{NBSP}West\t", "mary-jo o'NEIL", "two  spaces", "3rd st.paul", "m", "FEMALE",
-    "U.S.A.", "United Kingdom", "\N{LATIN SMALL LETTER E WITH ACUTE}lan", "007", ASTRAL, "a,b",
-    'say "hi"', '"', "line\nbreak", "line\r\nbreak", "lone\rreturn", "back\\slash\\", "#1", "a||b",
+    "east", " EAST ", f"{NBSP}West\t", "mary-jo o'NEIL", "two  spaces", "3rd st.paul", "m",
+    "FEMALE", "U.S.A.", "United Kingdom", "\N{LATIN SMALL LETTER E WITH ACUTE}lan", "007", ASTRAL,
+    "a,b", 'say "hi"', '"', "line\nbreak", "line\r\nbreak", "lone\rreturn", "back\\slash\\", "#1",
+    "a||b",
 ]
 
 _HEADERS = [
     ["Customer ID", "Customer Name", "Policy_Id", "Policy_Type", "Premium_Amt", "Policy_End_Dt",
      "Next_Premium_Dt", "Actual_Premium_Paid_Dt", "Region", "State or Province", "City",
      "Postal Code", "Premium_Amt_Paid_TillDate"],
-    [" Policy-Id ", "Cust ID", "ID", "Premium  Amount", "Date of Birth", "DOB", "State", "City", "ZIP",
-     "Policy Type Desc", "Policy End", "Sex"],
-    ["Customer First Name", "Customer Last Name", "Customer Last name", "Region", "REGION ", "region_1",
-     "Postal Code", "Postal_Code", "Amt ($)", "", "?", 'a "b", c', "Policy ID", "Policy ID 1"],
+    [" Policy-Id ", "Cust ID", "ID", "Premium  Amount", "Date of Birth", "DOB", "State", "City",
+     "ZIP", "Policy Type Desc", "Policy End", "Sex"],
+    ["Customer First Name", "Customer Last Name", "Customer Last name", "Region", "REGION ",
+     "region_1", "Postal Code", "Postal_Code", "Amt ($)", "", "?", 'a "b", c', "Policy ID",
+     "Policy ID 1"],
     ["Customer ID", "Row ID", "Batch Date", "source_file", "Load", "Header", "Payment Date", "NA"],
     ["Customer"],
 ]
@@ -55,8 +58,9 @@ _FOLDERS = [
     "day 12/Insurance_details_US_South_day", "raw/_uploads", "raw/a=b/[x]%41",
 ]
 _FILE_NAMES = [
-    "{}_day1.csv", "{}_DAY-007.csv", "{} Day 0+x.csv", "{}_day10_2024_13_45.csv", "{}.csv", ".{}.csv",
-    "{}_day2 10:30.csv", "{}_day99999999999999999999.csv", "{}_day2.CSV", "{}_day2.csv.bak",
+    "{}_day1.csv", "{}_DAY-007.csv", "{} Day 0+x.csv", "{}_day10_2024_13_45.csv", "{}.csv",
+    ".{}.csv", "{}_day2 10:30.csv", "{}_day99999999999999999999.csv", "{}_day2.CSV",
+    "{}_day2.csv.bak",
 ]
 _SMALL_FILES = [
     "ID,Next Premium,Actual Premium Date,State,City,ZIP\n5,1/1/2024,2/1/2024,State,City,01234",
@@ -121,7 +125,8 @@ def _content(draw, newcomers):
     )
     paid = due + datetime.timedelta(days=draw.choice([-40, 0, 1, 1, 29, 30, 31, 61, 4000]))
     choices = {
-        "customer_id": ["7"] * 12 + ["", " ", "07", HIGH, ASTRAL, *map(str, range(10, 28)), *newcomers],
+        "customer_id": ["7"] * 12 + ["", " ", "07", HIGH, ASTRAL, *map(str, range(10, 28)),
+                                     *newcomers],
         "customer_name": ["Ann Lee", f"MRS.{NBSP}ann  LEE ", "Dr Bo Ray", "Bo", "", HIGH, ASTRAL,
                           *(f"Cy Number{number}" for number in range(60))],
         "customer_segment": ["Household", "household", ""],
@@ -150,7 +155,13 @@ def _content(draw, newcomers):
         "total_policy_amt": ["100", "50000", "9999999999999999.99"],
         "premium_amt_paid_tilldate": ["0", "100", "-100"],
     }
-    return {name: None if draw.random() < 0.05 else draw.choice(pool) for name, pool in choices.items()}
+    content = {
+        name: None if draw.random() < 0.05 else draw.choice(pool) for name, pool in choices.items()
+    }
+    # The other postal codes are used in every region; this one belongs to a single place.
+    if content["postal_code"] == "1234" and content["region"] in ("West", " ", None):
+        content["postal_code"] = "55555"
+    return content
 
 
 def _records(draw, count, earlier):
@@ -168,7 +179,9 @@ def _records(draw, count, earlier):
             "source_file": f"file{draw.choice(files)}.csv",
             "feed_region": draw.choice(["East", "East", "East", "east", "West", ""]),
             "feed_day": draw.choice([None, -1, 0, 1, 2, 10, draw.randrange(40)]),
-            "batch_date": draw.choice([None, "2024-07-01", "2024-11-30", "2024-12-01", "2025-01-05"]),
+            "batch_date": draw.choice(
+                [None, "2024-07-01", "2024-11-30", "2024-12-01", "2025-01-05"]
+            ),
             "received_at": _instant(draw),
         }
         rows.append(arrival | content)
@@ -189,7 +202,8 @@ def _raw_value(draw, column):
 def _retyped(draw, value):
     if value is None or draw.random() < 0.9:
         return value
-    return draw.choice([value.upper(), f" {value}", draw.choice(BLANKS) if value in BLANKS else value])
+    equivalent = draw.choice(BLANKS) if value in BLANKS else value
+    return draw.choice([value.upper(), f" {value}", equivalent])
 
 
 def _combined_feed(draw):

@@ -98,20 +98,23 @@ def cells_by_name(row):
     """Group an ingested row's cells, and then its lineage, by normalized name."""
     lineage_names = ["source_file", "region", "detected_day", "batch_date"]
     grouped = {}
-    for name, cell in zip(row["header"] + lineage_names, row["cells"] + [*map(row.get, lineage_names)]):
+    cells = row["cells"] + [row[name] for name in lineage_names]
+    for name, cell in zip(row["header"] + lineage_names, cells):
         grouped.setdefault(normalized(name), []).append(cell)
     return grouped
 
 
 def usable(cells):
     """Return the trimmed cells that can stand for colliding columns."""
-    return [cell.strip() for cell in cells if cell and cell.strip().lower() not in ("", "nan", "none")]
+    trimmed = (cell.strip() for cell in cells if cell)
+    return [cell for cell in trimmed if cell.lower() not in ("", "nan", "none")]
 
 
 def merged(grouped):
     """Reduce cells grouped by name to one value per name."""
     return {
-        name: next(iter(usable(cells) if cells[1:] else cells), None) for name, cells in grouped.items()
+        name: next(iter(usable(cells) if cells[1:] else cells), None)
+        for name, cells in grouped.items()
     }
 
 
@@ -176,7 +179,8 @@ def cleaned(row):
         return (row[end] - row[start]).days if row.get(start) and row.get(end) else None
 
     lived = days("dob", "policy_start_dt")
-    hashed = "||".join("" if row[name] is None else str(row[name]) for name in HASHED if name in row)
+    parts = (row[name] for name in HASHED if name in row)
+    hashed = "||".join("" if part is None else str(part) for part in parts)
     return row | {
         "age_at_policy_start": None if lived is None else lived // 365,
         "days_delay": days("next_premium_dt", "actual_premium_paid_dt"),
@@ -202,7 +206,8 @@ def standardized(row, suffixes=("",)):
     """Return the canonical columns of one row."""
 
     def value(name):
-        sources = [alias + suffix for alias in (name, *ALIASES.get(name, ())) for suffix in suffixes]
+        aliases = (name, *ALIASES.get(name, ()))
+        sources = [alias + suffix for alias in aliases for suffix in suffixes]
         found = [present(row.get(source)) for source in sources]
         first = next((each for each in found if each is not None), None)
         if name in DATE_COLUMNS:
@@ -215,7 +220,8 @@ def standardized(row, suffixes=("",)):
 def standardized_feed(staged):
     """Standardize a staged feed, in which a colliding column has the suffix ``_1``."""
     return [
-        {"row_id": row["row_id"], "detected_day": row["detected_day"], **standardized(row, ("", "_1"))}
+        {"row_id": row["row_id"], "detected_day": row["detected_day"]}
+        | standardized(row, ("", "_1"))
         for row in staged
     ]
 

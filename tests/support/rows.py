@@ -112,9 +112,10 @@ def assert_same_rows(actual, expected, ordered=False):
         def by_exact_columns(row):
             return [(row[name] is not None, row[name]) for name in exact]
 
-        found, expected = sorted(found, key=by_exact_columns), sorted(expected, key=by_exact_columns)
+        found, expected = (sorted(rows, key=by_exact_columns) for rows in (found, expected))
     for got, wanted in zip(found, expected):
-        wrong = {name: (got[name], value) for name, value in wanted.items() if _differ(got[name], value)}
+        pairs = {name: (got[name], value) for name, value in wanted.items()}
+        wrong = {name: pair for name, pair in pairs.items() if _differ(*pair)}
         assert not wrong, f"found and expected {wrong} in {wanted}"
 
 

@@ -102,7 +102,8 @@ def test_audit_sample_takes_fifty_fair_rows_per_stratum(spark, data_dir):
     in_lower_half = []
     for record_id, region, year, *values in sample:
         stratum = strata[region, year]
-        assert values == [stratum[record_id]["delay"], stratum[record_id]["premium_amt"], len(stratum)]
+        drawn = stratum[record_id]
+        assert values == [drawn["delay"], drawn["premium_amt"], len(stratum)]
         if len(stratum) > 50:
             in_lower_half.append(sorted(stratum).index(record_id) < len(stratum) / 2)
     assert abs(sum(in_lower_half) / len(in_lower_half) - 0.5) <= 2 / math.sqrt(len(in_lower_half))

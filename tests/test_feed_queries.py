@@ -4,17 +4,18 @@ import datetime
 from collections import Counter
 from decimal import Decimal
 
+from duebook.catalog import plain_sql
 from duebook.functions.headers import unique_column_names
-from duebook.layout import LINEAGE_COLUMNS
+from duebook.layout import DATE_COLUMNS, HOLDING_KEY, LINEAGE_COLUMNS
 from duebook.plans import queries as jobs
 from duebook.quality.queries import header_drift
 from duebook.staging import queries as staging
-from duebook.statements import plain_sql
+from duebook.staging.cleaning import HASHED
 from duebook.streaming.queries import load_daily_feeds
 from duebook.warehouse.reports import REPORT_NAMES
 from tests.support import plain_rules as plain
 from tests.support.awkward import write_tables
-from tests.support.rows import assert_same_rows, database, read_rows, sql_rows
+from tests.support.rows import assert_same_rows, database, dicts, read_rows, sql_rows
 
 
 def archive(data_dir):
@@ -63,6 +64,14 @@ def test_ingest_summary(spark, data_dir):
     assert_same_rows(staging.ingest_summary(spark, data_dir), [expected])
 
 
+def test_tag_file_lineage(spark, data_dir):
+    paths = [file["source_file"] for file in plain.csv_files(archive(data_dir))]
+
+    tagged = staging.tag_file_lineage(spark, data_dir).withColumnRenamed("feed_region", "region")
+
+    assert_same_rows(tagged, [{"source_file": path, **plain.lineage(path)} for path in paths])
+
+
 def test_normalize_headers(spark, data_dir):
     columns = ("source_file", "position", "raw_name", "normalized_name", "unique_name")
     expected = []
@@ -138,6 +147,25 @@ def test_standardize_feed(spark, data_dir):
     assert_same_rows(jobs.standardize_feed(spark, data_dir), expected)
 
 
+def test_cleaning_summary(spark, data_dir):
+    rows_in, rows_out = len(combined(data_dir)), len(plain.cleaned_feed(combined(data_dir)))
+
+    [summary] = dicts(staging.cleaning_summary(spark, data_dir))
+
+    assert list(summary.values())[:3] == [rows_in, rows_out, rows_in - rows_out]
+    assert sorted(summary["parsed_date_columns"]) == sorted(DATE_COLUMNS)
+    assert summary["hash_columns"] == [name for name in HASHED if name != "payment_date"]
+
+
+def test_standardize_summary(spark, data_dir):
+    rows = plain.standardized_feed(combined(data_dir))
+    missing = {f"missing_{key}": sum(row[key] is None for row in rows) for key in HOLDING_KEY}
+
+    summary = staging.standardize_summary(spark, data_dir)
+
+    assert_same_rows(summary, [{"rows_in": len(rows), "rows_out": len(rows), **missing}])
+
+
 def test_reconcile_stages(spark, data_dir):
     rows = combined(data_dir)
     standardized = plain.standardized_feed(plain.cleaned_feed(rows))
@@ -205,7 +233,8 @@ def test_feeds_to_reports(spark, data_dir, tmp_path):
             label, value, *_ = row.values()
             if report == "policies_ending_soon":
                 value = int(row["policy_end_date"].strftime("%Y%m%d"))
-            expected.append({"report": report, "position": position, "label": label, "value": value})
+            place = {"report": report, "position": position}
+            expected.append({**place, "label": label, "value": value})
 
     assert {row["report"] for row in expected} == set(REPORT_NAMES)
     assert_same_rows(jobs.feeds_to_reports(spark, data_dir), expected)

@@ -5,12 +5,12 @@ from decimal import Decimal
 
 import pytest
 
+from duebook.catalog import plain_sql
 from duebook.fees import pricing, queries
 from duebook.layout import FEE_RULE_TYPES
 from duebook.plans import fee_jobs, warehouse_jobs
 from duebook.plans.queries import load_fee_rules
 from duebook.sources.tables import Table, store
-from duebook.statements import plain_sql
 from tests.support import plain_rules as plain
 from tests.support.rows import (
     assert_same_rows,

@@ -60,7 +60,9 @@ def test_known_answers(spark, rule):
 def test_dates_can_be_read_in_other_formats(spark):
     expected = {"07.03.2001": MARCH_7, "07x03x2001": None, "3/7/2001": None}
 
-    assert apply(spark, lambda value: dates.parsed_date(value, ["dd.MM.yyyy"]), expected) == expected
+    parsed = apply(spark, lambda value: dates.parsed_date(value, ["dd.MM.yyyy"]), expected)
+
+    assert parsed == expected
 
 
 def test_a_date_format_with_unknown_fields_is_refused():
@@ -78,7 +80,8 @@ def test_utc_date_ignores_the_session_time_zone(spark):
 
 
 def test_only_the_chosen_country_spellings_are_relabelled(spark):
-    expected = {"u. s. a.": "Home", "United Kingdom": "United Kingdom", "Canada": "Canada", None: None}
+    unchanged = {country: country for country in ("United Kingdom", "Canada", None)}
+    expected = {"u. s. a.": "Home", **unchanged}
 
     found = apply(spark, lambda value: codes.relabelled_country(value, "Home", ["known"]), expected)
 
@@ -93,7 +96,9 @@ def test_literals_read_back_unchanged(spark, value):
 def test_column_names_are_normalized():
     names = [" Policy-Id ", "Amt ($)", "State  or\tProvince", "?"]
 
-    assert [*map(headers.normalize_column_name, names)] == ["policyid", "amt_", "state_or_province", ""]
+    normalized = [headers.normalize_column_name(name) for name in names]
+
+    assert normalized == ["policyid", "amt_", "state_or_province", ""]
 
 
 def test_suffixes_avoid_names_that_are_taken():

@@ -5,9 +5,14 @@ import re
 from collections import Counter, defaultdict
 
 from duebook.identity.matching import suggest_matches
-from duebook.identity.queries import customer_identity_clusters, match_customers_fuzzy
+from duebook.identity.queries import (
+    customer_identity_clusters,
+    match_customers_fuzzy,
+    merge_customer_profiles,
+)
+from duebook.layout import ADDRESS_COLUMNS, CUSTOMER_COLUMNS, PERSON_COLUMNS
 from tests.support.graphs import lowest_connected
-from tests.support.rows import read_rows, records, tuples
+from tests.support.rows import assert_same_rows, read_rows, records, tuples
 
 
 def plain_clusters(master):
@@ -18,7 +23,8 @@ def plain_clusters(master):
         if words and re.fullmatch(r"(mr|mrs|ms|dr)\.?", words[0]):
             del words[0]
         has_mark = len(words) > 1 and row["dob"] not in (None, datetime.date(1900, 1, 1))
-        ids_by_mark[(row["dob"], *words) if has_mark else row["customer_id"]].add(row["customer_id"])
+        mark = (row["dob"], *words) if has_mark else row["customer_id"]
+        ids_by_mark[mark].add(row["customer_id"])
     return lowest_connected(ids_by_mark.values())
 
 
@@ -31,6 +37,29 @@ def test_clusters_agree_with_merging_sets(spark, data_dir):
     )
 
 
+def test_profiles_keep_the_latest_known_values_of_all_ids(spark, data_dir):
+    def is_known(value):
+        return value not in (None, datetime.date(1900, 1, 1)) and str(value).strip(" ") != ""
+
+    def recency(row):
+        return row["feed_day"] is not None, row["feed_day"], row["record_id"]
+
+    all_rows = read_rows(data_dir, "policy_records")
+    master = [row for row in all_rows if row["customer_id"] is not None]
+    roots, profiles = plain_clusters(master), {}
+    for root, size in Counter(roots.values()).items():
+        profiles[root] = {"cluster_id": root, "customer_ids": size, "records": 0}
+        profiles[root] |= dict.fromkeys(CUSTOMER_COLUMNS)
+    for row in sorted(master, key=recency):
+        profile = profiles[roots[row["customer_id"]]]
+        profile["records"] += 1
+        for part in [*([name] for name in PERSON_COLUMNS), ADDRESS_COLUMNS]:
+            if all(is_known(row[name]) for name in part):
+                profile |= {name: row[name] for name in part}
+
+    assert_same_rows(merge_customer_profiles(spark, data_dir), list(profiles.values()))
+
+
 def test_each_kind_of_fault_is_forgiven_and_strangers_are_not_matched(spark):
     people = {
         "0 original": ("Ms. Renee Example", "1980-03-07", "01234"),

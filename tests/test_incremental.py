@@ -2,13 +2,13 @@
 
 import pytest
 
+from duebook.catalog import plain_sql
 from duebook.incremental import queries
 from duebook.incremental.addresses import extend_addresses
 from duebook.incremental.current_state import update_customers, update_installments
 from duebook.incremental.master import Master
 from duebook.incremental.regional_premiums import refresh_regional_premiums
 from duebook.sources.tables import Batch, Table
-from duebook.statements import plain_sql
 from tests.support.rows import assert_same_rows, database, records, sql_rows, tuples
 
 JANUARY = {"source_file": "january.csv"}

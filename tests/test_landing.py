@@ -40,11 +40,11 @@ def test_files_cut_into_pieces_give_the_same_rows(spark, awkward_dir, tmp_path,
     )
 
 
-@pytest.mark.parametrize("extra_folders", [0, 2, 100])
+@pytest.mark.parametrize("entries_per_task", [0, 250, 50_000])
 def test_every_file_is_listed_however_the_folders_are_shared_out(
-    spark, tmp_path, monkeypatch, extra_folders
+    spark, tmp_path, monkeypatch, entries_per_task
 ):
-    monkeypatch.setattr(listing, "_EXTRA_FOLDERS_PER_TASK", extra_folders)
+    monkeypatch.setattr(listing, "_ENTRIES_PER_TASK", entries_per_task)
     names = [".a.csv", "_b/c d.csv", "e.csv/f/g/10:30.csv", "e.csv/h/i.csv"]
     folder = write_files(tmp_path, dict.fromkeys([*names, "notes.txt"], "id") | {"z.csv": ""})
 

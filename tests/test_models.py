@@ -21,7 +21,9 @@ def coming_installments(data_dir):
 
 
 def test_late_payments_are_ranked_well(spark, sample_dir, tmp_path):
-    predicted = lateness.predict_late_payments(policy_records(spark, sample_dir), CUTOFF, str(tmp_path))
+    master = policy_records(spark, sample_dir)
+
+    predicted = lateness.predict_late_payments(master, CUTOFF, str(tmp_path))
 
     paid = predicted.dropna().toArrow().to_pandas()
     late, punctual = paid["was_late"].sum(), (~paid["was_late"]).sum()
@@ -80,9 +82,8 @@ def test_predictions_need_no_varied_history(spark, tmp_path, predict, history):
 def test_payment_clusters_are_tight(spark, sample_dir):
     customers = customer_payment_clusters(spark, sample_dir).toArrow().to_pandas()
 
-    points = np.column_stack(
-        [customers["late_share"], np.log1p(customers["avg_late_days"]), np.log(customers["payments"])]
-    )
+    log_days, log_payments = np.log1p(customers["avg_late_days"]), np.log(customers["payments"])
+    points = np.column_stack([customers["late_share"], log_days, log_payments])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     clusters = customers["cluster"].to_numpy()
     means = np.array([points[clusters == cluster].mean(axis=0) for cluster in range(4)])

@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from duebook.operators import joins
-from duebook.operators.components import connected_components
+from duebook.operators.components import connected_components, link_to_lowest
 from duebook.operators.medians import lower_medians
-from duebook.operators.numbering import number_rows
+from duebook.operators.numbering import number_rows, total_before
 from duebook.operators.picks import first_per_key, last_per_key
 from tests.support.graphs import lowest_connected
 from tests.support.rows import records, tuples
@@ -45,6 +45,15 @@ def test_row_numbers_have_no_gaps_across_ranges(spark):
     assert tuples(numbered, "number", "id") == list(enumerate(range(4995, -1, -5), 11))
 
 
+@pytest.mark.usefixtures("as_on_large_data")
+def test_running_totals_carry_on_across_ranges(spark):
+    rows = spark.range(500).repartition(7)
+
+    totals = total_before(rows, ["id"], "id % 4", "before")
+
+    assert tuples(totals) == [(last, sum(each % 4 for each in range(last))) for last in range(500)]
+
+
 def test_no_rows_can_be_numbered(spark):
     assert tuples(number_rows(spark.range(0), ["id"], "number")) == []
 
@@ -84,6 +93,16 @@ def test_group_minimum_reaches_every_row(spark):
     assert tuples(found, "id", "lowest") == [(each, 6 - each % 2) for each in range(5, 500)]
 
 
+@pytest.mark.usefixtures("as_on_large_data")
+def test_a_crowded_key_is_linked_by_all_tasks(skewed):
+    links = link_to_lowest(skewed, "key", "id")
+
+    sizes = tuples(links.groupBy(F.spark_partition_id()).count(), "count")
+
+    assert tuples(links, "id", "lowest") == [(each, 0) for each in range(3, 9000, 3)]
+    assert max(sizes)[0] < 1.5 * 3000 / 8
+
+
 @pytest.mark.usefixtures("as_on_large_data")
 def test_components_follow_long_chains_and_large_stars(spark):
     draw = random.Random(3)

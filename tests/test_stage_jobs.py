@@ -10,6 +10,7 @@ from duebook.errors import IntegrityError, MissingInputError
 from duebook.plans import stage_jobs
 from duebook.plans.pipeline import run_pipeline
 from duebook.sources.tables import Table
+from duebook.staging import stage_tables
 from tests.support.feeds import RAW_FILES
 from tests.support.rows import tuples, write_files
 
@@ -26,7 +27,8 @@ def test_pipeline_writes_every_output_and_resumes_after_a_crash(
     raw, output = write_files(tmp_path / "raw", RAW_FILES), tmp_path / "out"
 
     def versions():
-        tables = ["staging/combined", "staging/cleaned", "warehouse/dim_date", "reports/top_customers"]
+        staged = ["staging/combined", "staging/cleaned"]
+        tables = [*staged, "warehouse/dim_date", "reports/top_customers"]
         return [Table(spark, f"{output}/{name}").current().number for name in tables]
 
     with crash_before_publishing("standardized"):
@@ -35,7 +37,10 @@ def test_pipeline_writes_every_output_and_resumes_after_a_crash(
 
     reports = run_pipeline(spark, raw, str(output), NEW_YEAR)
     assert versions() == [1, 1, 1, 1]
-    assert tuples(reports["premium_by_region"]) == [("East", 2400, 200_000, 1), ("West", 50, 7000, 2)]
+    assert tuples(reports["premium_by_region"]) == [
+        ("East", 2400, 200_000, 1),
+        ("West", 50, 7000, 2),
+    ]
     assert tuples(reports["policies_ending_soon"], "customer_name") == [("Ann O'Neil",)] * 2
 
     for table in ("combined", "cleaned", "standardized", "standardized_fixed"):
@@ -81,14 +86,19 @@ def test_pipeline_writes_every_output_and_resumes_after_a_crash(
 
 @pytest.mark.parametrize(
     ("files", "message"),
-    [({"notes.txt": "a\n1\n"}, "no CSV file"), ({"a.csv": "", "b.csv": "a\n1,2"}, "none of the CSV")],
+    [
+        ({"notes.txt": "a\n1\n"}, "no CSV file"),
+        ({"a.csv": "", "b.csv": "a\n1,2"}, "none of the CSV"),
+    ],
 )
 def test_ingest_fails_without_a_readable_file(spark, tmp_path, files, message):
     with pytest.raises(MissingInputError, match=message):
         stage_jobs.ingest(spark, write_files(tmp_path / "raw", files), f"{tmp_path}/staging")
 
 
-@pytest.mark.parametrize("job", [stage_jobs.clean, stage_jobs.standardize, stage_jobs.export_master])
+@pytest.mark.parametrize(
+    "job", [stage_jobs.clean, stage_jobs.standardize, stage_jobs.export_master]
+)
 def test_a_stage_fails_without_its_input(spark, tmp_path, job):
     with pytest.raises(MissingInputError, match="no staged input"):
         job(spark, f"{tmp_path}/staging", f"{tmp_path}/reports")
@@ -113,7 +123,8 @@ def test_stages_can_work_on_csv_from_other_tools(spark, tmp_path):
         ("007", Decimal(1200), "United States"),
         ("8", Decimal(5), "United States"),
     ]
-    assert json.loads((tmp_path / "reports/standardize_summary.json").read_text())["issues_file"] is None
+    summary = json.loads((tmp_path / "reports/standardize_summary.json").read_text())
+    assert summary["issues_file"] is None
     assert not (tmp_path / "reports/missing_keys").exists()
 
 
@@ -135,3 +146,25 @@ def test_reconciling_fails_if_a_stage_lost_rows(spark, tmp_path):
 
     with pytest.raises(IntegrityError, match="unaccounted for"):
         stage_jobs.reconcile(spark, staging, staging)
+
+
+@pytest.mark.parametrize(
+    ("files", "message"),
+    [
+        ({"combined.csv": ""}, "no header row"),
+        ({"combined.csv": "id\n1,2\n"}, "a row has 2 fields"),
+        ({"combined.csv/a.csv": "id\n1\n", "combined.csv/b.csv": "key\n2\n"}, "needs one header"),
+    ],
+)
+def test_staged_csv_must_be_one_readable_table(spark, tmp_path, files, message):
+    with pytest.raises(MissingInputError, match=message):
+        stage_tables.read_stage(spark, f"{write_files(tmp_path, files)}/combined")
+
+
+def test_days_are_brought_together_after_a_wide_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stage_tables, "_MAX_FILES_PER_DAY", 2)
+    shuffled = spark.range(100).selectExpr("id", "string(id % 3) AS detected_day").repartition(8)
+
+    stored = stage_tables.write_stage(stage_tables.regroup_days(shuffled), str(tmp_path))
+
+    assert (stored.count(), len(stored.inputFiles())) == (100, 3)

@@ -4,13 +4,13 @@ from functools import partial
 
 import pytest
 
+from duebook.catalog import plain_sql
 from duebook.fees.rule_book import RuleBook
 from duebook.layout import CANONICAL_COLUMNS
 from duebook.plans.warehouse_jobs import load_warehouse
 from duebook.records import home_regions
 from duebook.sources import inputs
 from duebook.sources.tables import Table
-from duebook.statements import plain_sql
 from duebook.streaming import ledgers, positions, totals
 from duebook.streaming.daily_feeds import load_landed_files
 from duebook.streaming.queries import stream_dedup_records
@@ -86,7 +86,8 @@ def test_a_crash_in_every_batch_changes_nothing(
         "stream_latest_holdings": positions.track_holdings,
         "stream_settlement_matching": positions.match_settlements,
     }[name]
-    rows = raw_rows if name == "stream_quality_gate" else inputs.incoming_records(spark, awkward_dir)
+    incoming = inputs.incoming_records(spark, awkward_dir)
+    rows = raw_rows if name == "stream_quality_gate" else incoming
 
     def crash_and_resume(inbox, output):
         with crash_before_publishing(last_table):

@@ -78,6 +78,16 @@ def test_replacing_partitions_leaves_the_files_of_the_others(spark, tmp_path):
     assert untouched < set(table.read().inputFiles())
 
 
+def test_only_loads_that_no_reader_or_writer_needs_are_called_unused(spark, table):
+    table.replace(spark.range(1))
+    [replaced] = table.current().folders
+    table.replace(spark.range(2))
+    table.append(spark.range(3))
+    table.draft(spark.range(4))
+
+    assert table.unused_folders() == [f"{table.folder}/{replaced}"]
+
+
 def test_an_issue_table_is_only_created_for_issues_and_is_emptied_later(spark, table):
     store_issues(spark.range(0), table.folder)
     assert not table.exists()

@@ -6,16 +6,16 @@ from decimal import Decimal
 
 import pytest
 
+from duebook.catalog import plain_sql
 from duebook.errors import IntegrityError, MissingInputError
 from duebook.layout import ADDRESS_COLUMNS, AMOUNT_COLUMNS
 from duebook.plans import warehouse_jobs
 from duebook.plans.queries import load_surrogate_star
 from duebook.sources.database import Database
 from duebook.sources.tables import store
-from duebook.statements import plain_sql
 from duebook.warehouse import star
 from duebook.warehouse.integrity import Key, key_violations
-from duebook.warehouse.reports import Reports
+from duebook.warehouse.reports import MasterReports
 from duebook.warehouse.star import Warehouse
 from tests.support.rows import (
     assert_same_rows,
@@ -80,7 +80,7 @@ def test_a_load_with_broken_keys_leaves_the_previous_warehouse(spark, tmp_path,
 
 def test_key_violations_are_named(spark):
     tables = {
-        "dim": spark.sql("SELECT * FROM VALUES (1, 'a', NULL), (2, NULL, 'a'), (2, NULL, 'a') t(id, x, y)"),
+        "dim": spark.sql("VALUES (1, 'a', NULL), (2, NULL, 'a'), (2, NULL, 'a') t(id, x, y)"),
         "fact": spark.sql("SELECT * FROM VALUES (1), (3), (3), (NULL) t(dim_id)"),
     }
     keys = [Key("dim", ["id"], {"fact": ["dim_id"]}), Key("dim", ["x", "y"])]
@@ -102,9 +102,10 @@ def test_an_incomplete_address_gets_a_key_only_on_request(spark):
 
 def test_ending_policies_come_in_order_within_a_half_open_year(spark):
     ends = ["2026-01-01", "2025-12-31", "2025-01-01", "2024-12-31"]
-    rows = records(spark, *({"policy_end_dt": end, "policy_id": name} for end in ends for name in "BA"))
+    policies = ({"policy_end_dt": end, "policy_id": name} for end in ends for name in "BA")
+    rows = records(spark, *policies)
 
-    listed = Reports.from_records(rows).policies_ending_soon(datetime.date(2025, 1, 1))
+    listed = MasterReports(rows).policies_ending_soon(datetime.date(2025, 1, 1))
 
     assert [row["record_id"] for row in dicts(listed)] == [6, 5, 4, 3]
 
@@ -115,7 +116,8 @@ def test_generated_keys_stand_for_the_natural_keys(spark, data_dir):
 
     assert len(facts) == len(master)
     for record in master:
-        fact, due, paid = facts[record["record_id"]], record["next_premium_dt"], record["actual_premium_paid_dt"]
+        fact = facts[record["record_id"]]
+        due, paid = record["next_premium_dt"], record["actual_premium_paid_dt"]
         for name in ("customer_id", "policy_id", *ADDRESS_COLUMNS, *AMOUNT_COLUMNS):
             assert fact[name] == record[name]
         assert fact["payment_date_key"] == (paid and int(paid.strftime("%Y%m%d")))
@@ -124,7 +126,9 @@ def test_generated_keys_stand_for_the_natural_keys(spark, data_dir):
         assert (fact["policy_key"] is None) == (record["policy_id"] is None)
         assert fact["location_key"] is not None
     natural_keys = {
-        "customer_key": ["customer_id"], "policy_key": ["policy_id"], "location_key": ADDRESS_COLUMNS,
+        "customer_key": ["customer_id"],
+        "policy_key": ["policy_id"],
+        "location_key": ADDRESS_COLUMNS,
     }
     for key, names in natural_keys.items():
         pairs = {(fact[key], tuple(fact[name] for name in names)) for fact in facts.values()}
@@ -164,7 +168,9 @@ def test_publishing_fails_if_rows_were_inserted_twice(
     spark, small_warehouse, in_memory_database, monkeypatch
 ):
     replace = Database.replace
-    monkeypatch.setattr(Database, "replace", lambda db, name, rows: replace(db, name, rows.union(rows)))
+    monkeypatch.setattr(
+        Database, "replace", lambda target, name, rows: replace(target, name, rows.union(rows))
+    )
 
     with pytest.raises(IntegrityError, match="the database holds"):
         warehouse_jobs.publish(spark, small_warehouse, in_memory_database)
