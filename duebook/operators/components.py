@@ -19,7 +19,8 @@ def link_to_lowest(rows: DataFrame, key: str, node: str) -> DataFrame:
     ``rows`` are read twice.
     """
     measures = named(lowest=f"min({node})", highest=f"max({node})", members="count(*)")
-    shared = checkpointed(rows.groupBy(key).agg(*measures).where("lowest != highest"))
+    by_key = rows.groupBy(*named(sort_prefix=f"xxhash64({key})"), key)
+    shared = checkpointed(by_key.agg(*measures).where("lowest != highest"))
     hot = hot_among(shared, [key], "members")
     linked = lookup(rows, shared.select(key, "lowest"), [key], [node], "inner", hot)
     return linked.where(f"{node} != lowest")

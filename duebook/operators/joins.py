@@ -75,20 +75,20 @@ def lookup(
     """
     if hot is None:
         hot = hot_keys(rows, keys)
-    if not hot:
-        return rows.join(dimension, list(keys), how)
-
-    key_hash = _key_hash(keys)
-    hashes = ", ".join(f"{key}L" for key in hot)
-    slices_by_hash = ", ".join(f"{key}L, {slices}" for key, slices in hot.items())
-    salts = f"IF({key_hash} IN ({hashes}), map({slices_by_hash})[{key_hash}], 1)"
-    own_salt = f"pmod(hash({', '.join(spread_by)}), {salts})"
-    all_salts = f"explode(sequence(0, {salts} - 1))"
-    return (
-        rows.selectExpr("*", f"{own_salt} AS _salt")
-        .join(dimension.selectExpr("*", f"{all_salts} AS _salt"), [*keys, "_salt"], how)
-        .drop("_salt")
-    )
+    key_hash, slices = _key_hash(keys), "1"
+    if hot:
+        hashes = ", ".join(f"{key}L" for key in hot)
+        slices_by_hash = ", ".join(f"{key}L, {count}" for key, count in hot.items())
+        slices = f"IF({key_hash} IN ({hashes}), map({slices_by_hash})[{key_hash}], 1)"
+
+    # The salted hash leads the join keys: Spark sorts fast only if their first eight bytes differ.
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        with_salt = side.selectExpr("*", f"{salt} AS _salt")
+        return with_salt.selectExpr("* EXCEPT (_salt)", f"{key_hash} ^ _salt AS _slice")
+
+    dealt = salted(rows, f"pmod(hash({', '.join(spread_by)}), {slices})")
+    repeated = salted(dimension, f"explode(sequence(0, {slices} - 1))")
+    return dealt.join(repeated, ["_slice", *keys], how).drop("_slice")
 
 
 def lookup_all(

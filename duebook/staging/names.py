@@ -1,30 +1,36 @@
 """Whole customer names from feeds that send them in parts.
 
 Standardizing treats the first name as an alias of the name, so it keeps only that part. Apply
-these steps before it to keep the rest.
+these steps before it to keep the rest. They also trim the name columns that they read.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.sql import first_of, quoted
-from duebook.functions.text import joined, present
-from duebook.staging.columns import twin_groups
+from duebook.functions.text import joined
+from duebook.staging.columns import trim_and_nullify, twin_groups
 
-
-def _values(rows: DataFrame, *names: str) -> list[str]:
-    twins = twin_groups(rows.columns)
-    return [first_of(present(quoted(twin)) for twin in twins.get(name, ())) for name in names]
+_FIRST, _MIDDLE, _LAST = "customer_first_name", "customer_middle_name", "customer_last_name"
 
 
 def add_composed_name(rows: DataFrame, output: str = "composed_name") -> DataFrame:
     """Add the name as sent or, where that is missing, the first and last name joined."""
-    whole, *parts = _values(rows, "customer_name", "customer_first_name", "customer_last_name")
-    return rows.withColumn(output, F.expr(first_of([whole, joined(parts)])))
+    rows, (whole, first, last) = _tidy_values(rows, "customer_name", _FIRST, _LAST)
+    return rows.withColumn(output, F.expr(first_of([whole, joined([first, last])])))
 
 
 def add_full_name(rows: DataFrame, output: str = "full_name") -> DataFrame:
     """Add the first, middle and last name joined or, where all are missing, the name as sent."""
-    parts = _values(rows, "customer_first_name", "customer_middle_name", "customer_last_name")
-    as_sent = _values(rows, "customer_name", "customer_full_name", "customer")
-    return rows.withColumn(output, F.expr(first_of([joined(parts), *as_sent])))
+    rows, (first, middle, last, *as_sent) = _tidy_values(
+        rows, _FIRST, _MIDDLE, _LAST, "customer_name", "customer_full_name", "customer"
+    )
+    return rows.withColumn(output, F.expr(first_of([joined([first, middle, last]), *as_sent])))
+
+
+def _tidy_values(rows: DataFrame, *names: str) -> tuple[DataFrame, list[str]]:
+    """Tidy the named columns and their twins, and return the first value under each name."""
+    groups = twin_groups(rows.columns)
+    twins = [groups.get(name, []) for name in names]
+    tidy = trim_and_nullify(rows, [column for group in twins for column in group])
+    return tidy, [first_of(map(quoted, group)) for group in twins]
