@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.catalog import all_queries
 from duebook.errors import DuebookError
-from duebook.plans import fee_jobs, stage_jobs, update_jobs, warehouse_jobs
+from duebook.plans import fee_jobs, publishing, stage_jobs, update_jobs, warehouse_jobs
 from duebook.plans.pipeline import run_pipeline
 from duebook.runtime import build_session
 from duebook.sources.database import Database
@@ -42,7 +42,7 @@ _ARGUMENTS = {
 def publish(spark: SparkSession, warehouse_folder: str, url: str) -> None:
     """Publish the warehouse to the database at a JDBC address, and print what it then holds."""
     login = {key: os.environ[name] for key, name in _LOGIN_VARIABLES.items() if name in os.environ}
-    warehouse_jobs.publish(spark, warehouse_folder, Database(url, login)).show()
+    publishing.publish(spark, warehouse_folder, Database(url, login)).show()
 
 
 def sql(spark: SparkSession, warehouse_folder: str, statement: str, output: str | None) -> None:

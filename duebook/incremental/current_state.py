@@ -1,16 +1,15 @@
 """Stored tables that hold the current state of each customer and of each installment."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from duebook.functions.dates import month_key
 from duebook.functions.sql import literal
-from duebook.incremental.upsert import upsert
+from duebook.incremental.upsert import KeyedTable
 from duebook.layout import CUSTOMER_COLUMNS, INSTALLMENT_KEY
 from duebook.operators.picks import last_per_key
 from duebook.records import RECENCY, installments
-from duebook.sources.tables import Table
 
 _CUSTOMER_KEY = ("customer_id",)
 _PAYMENT_COLUMNS = ("premium_amt", "actual_premium_paid_dt")
@@ -36,46 +35,57 @@ _INSTALLMENT_ACTION = f"""CASE
     ELSE 'unchanged' END"""
 
 
+def customer_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """Open a table of customers, in which a record never replaces one of a later feed day."""
+    return _ranked_table(spark, folder, _CUSTOMER_KEY, "feed_day")
+
+
+def installment_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """Open a table of installments, in which a notice never replaces a payment."""
+    return _ranked_table(spark, folder, INSTALLMENT_KEY, "actual_premium_paid_dt IS NOT NULL")
+
+
 def update_customers(records: DataFrame, folder: str) -> DataFrame:
-    """Upsert each customer's latest record, unless the stored one is of a later feed day.
+    """Upsert each customer's latest record into a ``customer_table``.
 
     Returns the stored table with the ``action`` that this batch took on each row: ``inserted``,
     ``updated``, ``unchanged``, ``stale`` or ``untouched``.
     """
     known = records.dropna(subset=_CUSTOMER_KEY)
     latest = last_per_key(known, _CUSTOMER_KEY, RECENCY, ["feed_day", *CUSTOMER_COLUMNS])
-    table = Table(records.sparkSession, folder)
-    return _update(table, latest, _CUSTOMER_KEY, "feed_day", _CUSTOMER_ACTION, "untouched")
+    table = customer_table(records.sparkSession, folder)
+    return _upsert_and_report(table, latest, _CUSTOMER_ACTION, "untouched")
 
 
 def update_installments(records: DataFrame, folder: str) -> DataFrame:
-    """Upsert notices, payments and corrections; a notice never undoes a payment.
+    """Upsert notices, payments and corrections into an ``installment_table``.
 
-    The table is partitioned by due month, so old months are left alone. Returns it with the
-    ``action`` that this batch took on each row: ``inserted``, ``settled``, ``corrected`` or
-    ``unchanged``.
+    Returns the stored table with the ``action`` that this batch took on each row: ``inserted``,
+    ``settled``, ``corrected`` or ``unchanged``.
     """
-    offered = installments(records, _PAYMENT_COLUMNS).selectExpr(
-        "*", f"{month_key('next_premium_dt')} AS due_month"
-    )
-    table = Table(records.sparkSession, folder, partition_by="due_month")
-    is_paid = "actual_premium_paid_dt IS NOT NULL"
-    return _update(table, offered, INSTALLMENT_KEY, is_paid, _INSTALLMENT_ACTION, "unchanged")
+    offered = installments(records, _PAYMENT_COLUMNS)
+    table = installment_table(records.sparkSession, folder)
+    return _upsert_and_report(table, offered, _INSTALLMENT_ACTION, "unchanged")
+
+
+def _ranked_table(spark: SparkSession, folder: str, keys: Sequence[str], rank: str) -> KeyedTable:
+    """Open a table that keeps the row of higher ``rank`` per key, the incoming one on a tie."""
+    resolve = partial(last_per_key, keys=keys, order=[rank, "is_incoming"])
+    return KeyedTable(spark, folder, keys, resolve)
 
 
-def _update(
-    table: Table, offered: DataFrame, keys: Sequence[str], rank: str, action: str, no_action: str
+def _upsert_and_report(
+    table: KeyedTable, offered: DataFrame, action: str, no_action: str
 ) -> DataFrame:
-    """Keep the row with the higher ``rank`` per key, the offered one on a tie, and report on it."""
     before = table.read() if table.exists() else offered.limit(0)
-    upsert(table, offered, keys, lambda rivals: last_per_key(rivals, keys, [rank, "is_incoming"]))
+    table.upsert(offered)
     actions = (
-        offered.selectExpr(*keys, "struct(*) AS offered")
-        .join(before.selectExpr(*keys, "struct(*) AS old"), list(keys), "left")
-        .selectExpr(*keys, f"{action} AS action")
+        offered.selectExpr(*table.keys, "struct(*) AS offered")
+        .join(before.selectExpr(*table.keys, "struct(*) AS old"), table.keys, "left")
+        .selectExpr(*table.keys, f"{action} AS action")
     )
     return (
         table.read()
-        .join(actions, list(keys), "left")
+        .join(actions, table.keys, "left")
         .selectExpr("* EXCEPT (action)", f"coalesce(action, {literal(no_action)}) AS action")
     )

@@ -41,7 +41,7 @@ def upsert_installments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each installment's current amount and payment, and what the incoming batch did to it."""
     folder = work_folder(spark, "installments")
     update_installments(policy_records(spark, data_dir), folder)
-    return update_installments(incoming_records(spark, data_dir), folder).drop("due_month")
+    return update_installments(incoming_records(spark, data_dir), folder)
 
 
 def extend_address_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

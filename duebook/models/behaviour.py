@@ -68,10 +68,11 @@ def cluster_means(clustered: DataFrame) -> DataFrame:
 
 
 def _best_model(points: DataFrame, groups: int, seed: int) -> KMeansModel:
-    starts = [
-        KMeans(k=groups, seed=seed + start, weightCol="weight", maxIter=50, tol=_TOLERANCE)
-        for start in range(_STARTS)
-    ]
+    # One seeding step per further mean, so that a few far-off points cannot leave a group unseeded.
+    kmeans = partial(
+        KMeans, k=groups, initSteps=groups - 1, weightCol="weight", maxIter=50, tol=_TOLERANCE
+    )
+    starts = [kmeans(seed=seed + start) for start in range(_STARTS)]
     models = concurrently(points.sparkSession, *(partial(each.fit, points) for each in starts))
     return min(models, key=lambda model: model.summary.trainingCost)
 

@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.layout import CANONICAL_COLUMNS
-from duebook.plans import fee_jobs, pipeline, stage_jobs, warehouse_jobs
+from duebook.plans import fee_jobs, pipeline, publishing, stage_jobs, warehouse_jobs
 from duebook.runtime import concurrently, work_folder
 from duebook.sources.database import Database
 from duebook.sources.inputs import late_fee_rules, policy_records, table_path, unpacked_feeds
@@ -98,7 +98,7 @@ def publish_warehouse(spark: SparkSession, data_dir: str, url: str | None = None
     staging, warehouse = _folders(spark, "staging", "warehouse")
     warehouse_jobs.load_warehouse(spark, staging, warehouse, table_path(data_dir, "policy_records"))
     database = Database(url or f"jdbc:derby:memory:warehouse_{uuid.uuid4().hex};create=true")
-    return warehouse_jobs.publish(spark, warehouse, database)
+    return publishing.publish(spark, warehouse, database)
 
 
 def feeds_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:

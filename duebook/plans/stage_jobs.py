@@ -99,7 +99,7 @@ def fix_country(
     file_format: str = "parquet",
 ) -> DataFrame:
     """Write a copy of the standardized table with one country label; the original stays."""
-    standardized = read_stage(spark, source or f"{staging_folder}/{STANDARDIZED}")
+    standardized = read_stage(spark, source or f"{staging_folder}/{STANDARDIZED}", spread_out=True)
     fixed = canonical.standardize_country(standardized)
     return write_stage(fixed, f"{staging_folder}/{COUNTRY_FIXED}", file_format)
 

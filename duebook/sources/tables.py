@@ -17,7 +17,6 @@ import re
 import uuid
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -56,7 +55,10 @@ class Batch:
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its folders, and the last batch it holds from each source."""
+    """One state of a table: its folders, and the last batch it holds from each source.
+
+    ``goes_with`` names the versions of other tables that this one's keys point into.
+    """
 
     number: int = 0
     file_format: str = "parquet"
@@ -64,6 +66,7 @@ class Version:
     schema: dict = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
+    goes_with: dict[str, int] = field(default_factory=dict)
 
     def holds(self, batch: Batch | None) -> bool:
         """Tell whether the batch went into this version or an earlier one."""
@@ -92,20 +95,20 @@ class Table:
     def current(self) -> Version:
         """Return the latest published version; its number is 0 if there is none."""
         names = storage.list_names(self.spark, f"{self.folder}/_versions")
-        published = [name for name in names if name.endswith(".json")]
-        if not published:
-            return Version()
-        return Version(**storage.read_json(self.spark, f"{self.folder}/_versions/{published[-1]}"))
+        published = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        return self.version(max(published)) if published else Version()
+
+    def version(self, number: int) -> Version:
+        """Return a published version by its number."""
+        return Version(**storage.read_json(self.spark, self._version_path(number)))
 
     def exists(self) -> bool:
         """Tell whether any version has been published."""
         return self.current().number > 0
 
-    def exceeds(self, size_in_bytes: int) -> bool:
-        """Tell whether the files of the current version take more than so many bytes."""
-        paths = self._paths(self.current())
-        sizes = (storage.size_in_bytes(self.spark, path) for path in paths)
-        return any(so_far > size_in_bytes for so_far in accumulate(sizes))
+    def size_in_bytes(self) -> int:
+        """Return the size of the files of the current version."""
+        return sum(storage.size_in_bytes(self.spark, path) for path in self._paths(self.current()))
 
     def read(self, version: Version | None = None) -> DataFrame:
         """Return the rows of a version, by default the current one."""
@@ -159,8 +162,10 @@ class Table:
 
     def publish(self, version: Version) -> None:
         """Make a draft the current version; fail if another writer has published since."""
-        path = f"{self.folder}/_versions/{version.number:08d}.json"
-        storage.create_json(self.spark, path, asdict(version))
+        storage.create_json(self.spark, self._version_path(version.number), asdict(version))
+
+    def _version_path(self, number: int) -> str:
+        return f"{self.folder}/_versions/{number:08d}.json"
 
     def _paths(self, version: Version) -> list[str]:
         return [f"{self.folder}/{name}" for name in version.folders]

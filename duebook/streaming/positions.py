@@ -1,16 +1,15 @@
 """Streams that upsert one stored row per holding or installment.
 
 The stored table is the only state. Merging takes a maximum or a minimum, so neither the order of
-the records nor their repeats change the outcome.
+the records, nor their repeats, nor a replayed batch changes the outcome.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.functions.dates import month_key
 from duebook.functions.sql import named
-from duebook.incremental.upsert import upsert
+from duebook.incremental.upsert import KeyedTable
 from duebook.layout import HOLDING_KEY, INSTALLMENT_KEY
 from duebook.records import holdings
 from duebook.runtime import concurrently
@@ -25,56 +24,74 @@ POSITION_COLUMNS = (
 _MICROSECONDS_PER_HOUR = 3_600_000_000
 
 
+def _latest_positions(rows: DataFrame) -> DataFrame:
+    return holdings(rows, POSITION_COLUMNS)
+
+
+def _earliest_events(rows: DataFrame) -> DataFrame:
+    firsts = named(noticed_at="min(noticed_at)", settled_at="min(settled_at)")
+    return rows.dropna(subset=INSTALLMENT_KEY).groupBy(*INSTALLMENT_KEY).agg(*firsts)
+
+
+def holding_table(spark: SparkSession, output_folder: str) -> KeyedTable:
+    """Open the table that ``track_holdings`` keeps in an output folder."""
+    return KeyedTable(spark, f"{output_folder}/holdings", HOLDING_KEY, _latest_positions)
+
+
 def track_holdings(spark: SparkSession, inbox: str, output_folder: str) -> DataFrame:
     """Keep each customer's latest position on each policy in ``holdings``."""
-    table = Table(spark, f"{output_folder}/holdings")
+    table = holding_table(spark, output_folder)
 
-    def latest(rows: DataFrame) -> DataFrame:
-        return holdings(rows, POSITION_COLUMNS)
-
-    def merge(records: DataFrame, batch: Batch) -> None:
-        upsert(table, latest(records), HOLDING_KEY, latest, batch)
+    def merge(records: DataFrame, _: Batch) -> None:
+        table.upsert(_latest_positions(records))
 
     positions = read_inbox(spark, inbox).selectExpr(*HOLDING_KEY, *POSITION_COLUMNS)
     drain(positions, output_folder, merge, cache=False)
     return table.read()
 
 
-def match_settlements(
-    spark: SparkSession, inbox: str, output_folder: str, deadline_hours: int = 720
-) -> DataFrame:
+def _settlement_tables(spark: SparkSession, output_folder: str) -> tuple[KeyedTable, Table]:
+    matches = KeyedTable(spark, f"{output_folder}/matches", INSTALLMENT_KEY, _earliest_events)
+    return matches, Table(spark, f"{output_folder}/clock")
+
+
+def match_settlements(spark: SparkSession, inbox: str, output_folder: str) -> DataFrame:
     """Match each installment's first notice with its first payment, in whichever order they come.
 
-    ``matches`` keeps both times, and ``clock`` the latest arrival of any record. An installment is
-    ``settled`` or ``settled_late`` by its deadline; unpaid, it is ``open`` until the clock passes
-    the deadline and then ``overdue``. The status is derived on reading, so the passing of time
-    rewrites no rows.
+    ``matches`` keeps both times, and ``clock`` the latest arrival of any record.
     """
-    matches = Table(spark, f"{output_folder}/matches", partition_by="due_month")
-    clock = Table(spark, f"{output_folder}/clock")
+    matches, clock = _settlement_tables(spark, output_folder)
     events = read_inbox(spark, inbox).selectExpr(
         *INSTALLMENT_KEY,
-        f"{month_key('next_premium_dt')} AS due_month",
         "IF(actual_premium_paid_dt IS NULL, received_at, NULL) AS noticed_at",
         "IF(actual_premium_paid_dt IS NULL, NULL, received_at) AS settled_at",
         "received_at",
     )
 
-    def earliest(rows: DataFrame) -> DataFrame:
-        firsts = named(noticed_at="min(noticed_at)", settled_at="min(settled_at)")
-        return rows.groupBy(*INSTALLMENT_KEY, "due_month").agg(*firsts)
-
-    def merge(rows: DataFrame, batch: Batch) -> None:
-        firsts, times = earliest(rows.dropna(subset=INSTALLMENT_KEY)), rows.select("received_at")
+    def merge(rows: DataFrame, _: Batch) -> None:
+        times = rows.select("received_at")
         if clock.exists():
             times = times.union(clock.read())
         concurrently(
             spark,
-            partial(upsert, matches, firsts, INSTALLMENT_KEY, earliest, batch),
-            partial(clock.replace, times.selectExpr("max(received_at) AS received_at"), batch),
+            partial(matches.upsert, _earliest_events(rows)),
+            partial(clock.replace, times.selectExpr("max(received_at) AS received_at")),
         )
 
     drain(events, output_folder, merge, cache=False)
+    return settlement_statuses(spark, output_folder)
+
+
+def settlement_statuses(
+    spark: SparkSession, output_folder: str, deadline_hours: int = 720
+) -> DataFrame:
+    """Return the noticed installments that ``match_settlements`` stored, each with its status.
+
+    An installment is ``settled`` or ``settled_late`` by its deadline. Unpaid, it is ``open`` until
+    the clock passes the deadline and then ``overdue``. The status is derived on reading, so the
+    passing of time rewrites no rows.
+    """
+    matches, clock = _settlement_tables(spark, output_folder)
 
     def is_past_deadline(instant: str) -> str:
         waited = f"unix_micros({instant}) - unix_micros(noticed_at)"

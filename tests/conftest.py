@@ -6,6 +6,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
+from duebook.incremental import upsert
 from duebook.operators import joins
 from duebook.sources.tables import Table
 from tests.support.awkward import write_awkward_tables
@@ -59,6 +60,7 @@ def as_on_large_data(spark, monkeypatch):
     }
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
     monkeypatch.setattr(joins, "MIN_SLICE_ROWS", 1)
+    monkeypatch.setattr(upsert, "SMALL_TABLE_BYTES", 0)
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield
@@ -75,7 +77,7 @@ def crash_before_publishing(monkeypatch):
         publish = Table.publish
 
         def publish_or_die(table, version):
-            if table.folder.endswith(f"/{table_name}"):
+            if table.folder.removesuffix("/main").endswith(f"/{table_name}"):
                 raise RuntimeError("simulated crash")
             publish(table, version)
 

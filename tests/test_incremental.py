@@ -1,13 +1,22 @@
 """Every incremental update can be repeated, survives a crash, and does without broadcasts."""
 
+from functools import partial
+
 import pytest
 
 from duebook.catalog import plain_sql
-from duebook.incremental import queries
+from duebook.incremental import queries, upsert
 from duebook.incremental.addresses import extend_addresses
-from duebook.incremental.current_state import update_customers, update_installments
+from duebook.incremental.current_state import (
+    customer_table,
+    installment_table,
+    update_customers,
+    update_installments,
+)
 from duebook.incremental.master import Master
 from duebook.incremental.regional_premiums import refresh_regional_premiums
+from duebook.incremental.upsert import KeyedTable
+from duebook.operators.picks import last_per_key
 from duebook.sources.tables import Batch, Table
 from tests.support.rows import assert_same_rows, database, records, sql_rows, tuples
 
@@ -36,28 +45,35 @@ def replace_in_master(rows, folder):
 
 
 @pytest.mark.parametrize(
-    "update",
-    [merge_into_master, replace_in_master, update_customers, update_installments, extend_addresses],
+    ("update", "open_table"),
+    [
+        (merge_into_master, Table),
+        (replace_in_master, Table),
+        (update_customers, customer_table),
+        (update_installments, installment_table),
+        (extend_addresses, Table),
+    ],
 )
 def test_an_update_survives_a_crash_and_can_be_repeated(
-    spark, tmp_path, crash_before_publishing, update
+    spark, tmp_path, crash_before_publishing, update, open_table
 ):
-    table = Table(spark, f"{tmp_path}/stored")
+    folder = f"{tmp_path}/stored"
+    table = open_table(spark, folder)
     batch = records(spark, RESENT_MARCH, RESENT_MARCH | {"customer_id": "2"})
-    update(records(spark, JANUARY, MARCH), table.folder)
+    update(records(spark, JANUARY, MARCH), folder)
     before = tuples(table.read())
 
     with crash_before_publishing("stored"):
-        update(batch, table.folder)
+        update(batch, folder)
     assert tuples(table.read()) == before
 
-    update(batch, table.folder)
+    update(batch, folder)
     after = tuples(table.read())
-    update(batch.union(batch), table.folder)
+    update(batch.union(batch), folder)
     assert tuples(table.read()) == after != before
 
 
-@pytest.mark.parametrize("update", [merge_into_master, replace_in_master, update_installments])
+@pytest.mark.parametrize("update", [merge_into_master, replace_in_master])
 def test_months_that_a_batch_does_not_touch_are_not_rewritten(spark, tmp_path, update):
     table = Table(spark, str(tmp_path))
     update(records(spark, JANUARY, MARCH), table.folder)
@@ -68,6 +84,32 @@ def test_months_that_a_batch_does_not_touch_are_not_rewritten(spark, tmp_path, u
     assert january and january < set(table.read().inputFiles())
 
 
+def test_a_large_table_is_rewritten_only_when_its_changes_add_up(
+    spark, tmp_path, monkeypatch, crash_before_publishing
+):
+    def rows(count, edition):
+        return spark.range(count, numPartitions=1).selectExpr("id", f"{edition} AS edition")
+
+    def editions():
+        return dict(tuples(table.read().groupBy("edition").count()))
+
+    monkeypatch.setattr(upsert, "SMALL_TABLE_BYTES", 0)
+    newest = partial(last_per_key, keys=["id"], order="is_incoming")
+    table = KeyedTable(spark, f"{tmp_path}/keyed", ["id"], newest)
+    table.upsert(rows(100_000, edition=1))
+
+    table.upsert(rows(20, edition=2))
+    table.upsert(rows(5, edition=3))
+    assert table.main.current().number == 1
+    assert editions() == {1: 99_980, 2: 15, 3: 5}
+
+    with crash_before_publishing("keyed"):
+        table.upsert(rows(30_000, edition=4))
+    table.upsert(rows(1, edition=5))
+    assert table.recent.read().isEmpty()
+    assert editions() == {1: 70_000, 4: 29_999, 5: 1}
+
+
 def test_a_replayed_batch_is_not_counted_twice(spark, tmp_path, crash_before_publishing):
     folder = str(tmp_path)
     batch = records(spark, {"region": "West"}, {"customer_id": "2", "region": "West"})
@@ -86,7 +128,13 @@ def test_a_replayed_batch_is_not_counted_twice(spark, tmp_path, crash_before_pub
 
 @pytest.mark.usefixtures("as_on_large_data")
 @pytest.mark.parametrize(
-    "query", [queries.merge_daily_batch, queries.replace_resent_files, queries.upsert_installments]
+    "query",
+    [
+        queries.merge_daily_batch,
+        queries.replace_resent_files,
+        queries.upsert_customers,
+        queries.upsert_installments,
+    ],
 )
 def test_a_batch_too_large_to_broadcast_gives_the_same_table(spark, awkward_dir, query):
     expected = sql_rows(database(awkward_dir), plain_sql()[query.__name__])

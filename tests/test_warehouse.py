@@ -10,6 +10,7 @@ from duebook.catalog import plain_sql
 from duebook.errors import IntegrityError, MissingInputError
 from duebook.layout import ADDRESS_COLUMNS, AMOUNT_COLUMNS
 from duebook.plans import warehouse_jobs
+from duebook.plans.publishing import publish
 from duebook.plans.queries import load_surrogate_star
 from duebook.sources.database import Database
 from duebook.sources.tables import store
@@ -78,6 +79,18 @@ def test_a_load_with_broken_keys_leaves_the_previous_warehouse(spark, tmp_path,
     assert Warehouse.read(spark, folder).fact_policy_payments.count() == 1
 
 
+def test_a_load_that_stops_between_its_tables_is_not_seen(spark, tmp_path, crash_before_publishing):
+    folder = str(tmp_path)
+    store(records(spark, {}), f"{folder}/standardized")
+    warehouse_jobs.load_warehouse(spark, folder, folder)
+
+    store(records(spark, {"city": "Elsewhere"}, {}), f"{folder}/standardized")
+    with crash_before_publishing("fact_policy_payments"):
+        warehouse_jobs.load_warehouse(spark, folder, folder)
+
+    assert tuples(Warehouse.read(spark, folder).dim_address, "address_id", "city") == [(1, "City")]
+
+
 def test_key_violations_are_named(spark):
     tables = {
         "dim": spark.sql("VALUES (1, 'a', NULL), (2, NULL, 'a'), (2, NULL, 'a') t(id, x, y)"),
@@ -154,8 +167,8 @@ def in_memory_database():
 
 
 def test_publishing_twice_leaves_exactly_the_warehouse(spark, small_warehouse, in_memory_database):
-    first = warehouse_jobs.publish(spark, small_warehouse, in_memory_database)
-    second = warehouse_jobs.publish(spark, small_warehouse, in_memory_database)
+    first = publish(spark, small_warehouse, in_memory_database)
+    second = publish(spark, small_warehouse, in_memory_database)
 
     assert tuples(first) == tuples(second)
     for name, rows in Warehouse.read(spark, small_warehouse).tables().items():
@@ -164,6 +177,24 @@ def test_publishing_twice_leaves_exactly_the_warehouse(spark, small_warehouse, i
         assert_same_rows(published, dicts(rows))
 
 
+def test_a_table_that_a_retried_task_doubled_is_sent_again(
+    spark, small_warehouse, in_memory_database, monkeypatch
+):
+    replace, sent = Database.replace, []
+
+    def double_the_policies_once(target, name, rows):
+        is_doubled = name == "dim_policy" and name not in sent
+        replace(target, name, rows.union(rows) if is_doubled else rows)
+        sent.append(name)
+
+    monkeypatch.setattr(Database, "replace", double_the_policies_once)
+
+    receipt = publish(spark, small_warehouse, in_memory_database)
+
+    assert sent[5:] == ["dim_policy"]
+    assert ("dim_policy", 2) in tuples(receipt, "table_name", "row_count")
+
+
 def test_publishing_fails_if_rows_were_inserted_twice(
     spark, small_warehouse, in_memory_database, monkeypatch
 ):
@@ -173,4 +204,4 @@ def test_publishing_fails_if_rows_were_inserted_twice(
     )
 
     with pytest.raises(IntegrityError, match="the database holds"):
-        warehouse_jobs.publish(spark, small_warehouse, in_memory_database)
+        publish(spark, small_warehouse, in_memory_database)
