@@ -35,6 +35,7 @@ _ARGUMENTS = {
         "default": datetime.datetime.now(datetime.UTC).date(),
         "help": "the date that counts as today (default: today in UTC)",
     },
+    "--rows": {"type": int, "default": 20},
     "--output": {"help": "store the result as a table in this folder and do not print it"},
 }
 
@@ -62,6 +63,13 @@ def query(
     _deliver(queries[name](spark, data_dir, **dated), output)
 
 
+def show(spark: SparkSession, table_folder: str, rows: int) -> None:
+    """Print the first rows of a stored table, such as a saved report."""
+    table = Table(spark, table_folder).read()
+    ordered = table.orderBy("position") if "position" in table.columns else table
+    ordered.show(rows, truncate=False)
+
+
 def unused(spark: SparkSession, table_folder: str) -> None:
     """Print the folders of a stored table that its current version no longer needs."""
     for folder in Table(spark, table_folder).unused_folders():
@@ -105,6 +113,7 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "stream-settlements": (positions.match_settlements, "inbox output_folder"),
     "sql": (sql, "warehouse_folder statement --output"),
     "query": (query, "name data_dir --as-of --output"),
+    "show": (show, "table_folder --rows"),
     "unused": (unused, "table_folder"),
 }
 

@@ -8,14 +8,15 @@ of its own history, so that it looks to the model as a coming one will.
 import datetime
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from duebook.functions.dates import age_in_years, late_days
 from duebook.functions.sql import literal, named
 from duebook.layout import INSTALLMENT_KEY
 from duebook.operators.joins import lookup
 from duebook.records import installments
-from duebook.runtime import checkpointed
+from duebook.sources import storage
+from duebook.sources.tables import Table, store
 
 # The book's average counts as this many payments in each customer's history.
 _PRIOR_PAYMENTS = 1.5
@@ -34,48 +35,62 @@ MEASURES = ("past_late_odds", "past_log_days", "log_premium")
 TARGETS = {"is_late": "CAST(late_days > 0 AS DOUBLE)", "log_days": "log1p(late_days)"}
 
 
-@dataclass(frozen=True)
-class Examples:
-    """Installments with their features, split at a date, and the learning mean of each target."""
-
-    learning: DataFrame
-    coming: DataFrame
-    learning_rows: int
-    means: dict[str, float]
-
+def examples(records: DataFrame, cutoff: datetime.date) -> DataFrame:
+    """Return installments with their own attributes and ``TARGETS``, split at a date.
 
-def build_examples(records: DataFrame, cutoff: datetime.date) -> Examples:
-    """Learn from installments both due and paid before ``cutoff``; those due later are coming."""
+    Those both due and paid before ``cutoff`` have ``learns`` set; the others are due from then on.
+    """
     day = literal(cutoff)
     attributes = [
-        *(f"coalesce(lower(trim({value})), '') AS {name}" for name, value in CATEGORIES.items()),
+        *(f"{value} AS {name}" for name, value in CATEGORIES.items()),
         "log1p(greatest(premium_amt, 0)) AS log_premium",
         f"{late_days()} AS late_days",
         f"coalesce(next_premium_dt < {day} AND actual_premium_paid_dt < {day}, false) AS learns",
     ]
-    rows = checkpointed(
+    codes = {name: f"coalesce(lower(trim({name})), '')" for name in CATEGORIES}
+    return (
         installments(records, attributes)
         .where(f"learns OR next_premium_dt >= {day}")
-        .select("*", *named(**TARGETS))
+        .select(*INSTALLMENT_KEY, "learns", "late_days", "log_premium", *named(**codes, **TARGETS))
     )
-    learning = rows.where("learns")
-    averages = (f"coalesce(avg({name}), 0)" for name in TARGETS)
-    book = learning.selectExpr("count(*)", *averages).first()
-    means = dict(zip(TARGETS, book[1:]))
 
-    def past_mean(target: str) -> str:
+
+@dataclass(frozen=True)
+class History:
+    """Each customer's sums of the ``TARGETS``, and the number and means of all ``payments``."""
+
+    customers: DataFrame
+    payments: int
+    means: dict[str, float]
+
+    @classmethod
+    def save(cls, learning: DataFrame, folder: str) -> "History":
+        """Sum up the learning ``examples`` and store the result in a model's folder."""
+        sums = named(payments="count(*)", **{f"sum_{name}": f"sum({name})" for name in TARGETS})
+        customers = store(learning.groupBy("customer_id").agg(*sums), f"{folder}/history")
+        means = (f"coalesce(sum(sum_{name}) / sum(payments), 0)" for name in TARGETS)
+        payments, *values = customers.selectExpr("coalesce(sum(payments), 0)", *means).first()
+        book = {"payments": payments, "means": dict(zip(TARGETS, values))}
+        storage.write_json(learning.sparkSession, f"{folder}/book.json", book)
+        return cls(customers, **book)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "History":
+        """Read what ``save`` stored."""
+        customers = Table(spark, f"{folder}/history").read()
+        return cls(customers, **storage.read_json(spark, f"{folder}/book.json"))
+
+    def add_features(self, rows: DataFrame) -> DataFrame:
+        """Complete the ``MEASURES`` of some ``examples``; a new customer gets the book's means."""
+        past = named(past_late=self._mean("is_late"), past_log_days=self._mean("log_days"))
+        return (
+            lookup(rows, self.customers, ["customer_id"], INSTALLMENT_KEY)
+            .select(*rows.columns, *past)
+            .selectExpr("*", "ln((past_late + 0.01) / (1.01 - past_late)) AS past_late_odds")
+        )
+
+    def _mean(self, target: str) -> str:
         others = f"coalesce(sum_{target}, 0) - IF(learns, {target}, 0)"
         payments = "coalesce(payments, 0) - IF(learns, 1, 0)"
-        prior = _PRIOR_PAYMENTS * means[target]
+        prior = _PRIOR_PAYMENTS * self.means[target]
         return f"({others} + {prior!r}D) / ({payments} + {_PRIOR_PAYMENTS}D)"
-
-    histories = learning.groupBy("customer_id").agg(
-        *named(payments="count(*)", **{f"sum_{name}": f"sum({name})" for name in TARGETS})
-    )
-    featured = checkpointed(
-        lookup(rows, histories, ["customer_id"], INSTALLMENT_KEY)
-        .select("*", *named(past_late=past_mean("is_late"), past_log_days=past_mean("log_days")))
-        .selectExpr("*", "ln((past_late + 0.01) / (1.01 - past_late)) AS past_late_odds")
-        .selectExpr(*INSTALLMENT_KEY, "learns", "late_days", *TARGETS, *CATEGORIES, *MEASURES)
-    )
-    return Examples(featured.where("learns"), featured.where("NOT learns"), book[0], means)

@@ -1,10 +1,12 @@
 """Predicting whether, and by how many days, coming installments will be paid late.
 
-Each job saves its model to ``model`` in a new folder, scores with the saved copy, and writes
-``quality.json``, which compares the predictions with those coming installments that are paid.
+A model lives in a folder of its own, together with the customer histories that it needs to score
+later installments. ``quality.json`` compares its predictions with the held-out payments.
 """
 
 import datetime
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -17,72 +19,94 @@ from pyspark.sql import functions as F
 
 from duebook.functions.sql import named
 from duebook.layout import INSTALLMENT_KEY
-from duebook.models.features import CATEGORIES, MEASURES, Examples, build_examples
+from duebook.models.features import CATEGORIES, MEASURES, History, examples
 from duebook.runtime import checkpointed
 from duebook.sources.storage import write_json
 
 # Categories are hashed, so no list of their values is collected and new values are no problem.
-_CATEGORY_SLOTS = 512
+_SLOTS = 512
 _RIDGE = 0.002
 
 # Ten years; keeps the way back from the logarithm finite whatever the features are.
 _MAX_PREDICTED_DAYS = 3650
 
 
+@dataclass(frozen=True)
+class Predictor:
+    """How to learn one target, how to read the result, and what to say with nothing learned."""
+
+    target: str
+    estimator: Callable[[], Estimator]
+    result: Callable[[], Column]
+    uninformed: float
+
+    def train(self, learning: DataFrame, folder: str) -> History:
+        """Fit a model to the learning ``examples`` and save it in a new folder."""
+        history = History.save(learning, folder)
+        if history.payments:
+            steps = [
+                FeatureHasher(inputCols=[*CATEGORIES], outputCol="hashed", numFeatures=_SLOTS),
+                VectorAssembler(inputCols=["hashed", *MEASURES], outputCol="features"),
+                self.estimator().setLabelCol(self.target),
+            ]
+            Pipeline(stages=steps).fit(history.add_features(learning)).save(f"{folder}/model")
+        return history
+
+    def score(self, coming: DataFrame, folder: str) -> DataFrame:
+        """Add ``score`` to coming ``examples``, using nothing but what ``train`` saved."""
+        history = History.load(coming.sparkSession, folder)
+        if not history.payments:
+            return coming.withColumn("score", F.lit(self.uninformed))
+        predicted = PipelineModel.load(f"{folder}/model").transform(history.add_features(coming))
+        return predicted.select(*coming.columns, self.result().alias("score"))
+
+
+LATE_PROBABILITY = Predictor(
+    target="is_late",
+    estimator=lambda: LogisticRegression(family="binomial", regParam=_RIDGE, maxIter=50, tol=1e-4),
+    result=lambda: vector_to_array("probability")[1],
+    uninformed=0.5,
+)
+
+# This works on ln(1 + days), so a few very late payments do not dominate it.
+LOG_LATE_DAYS = Predictor(
+    target="log_days",
+    estimator=lambda: LinearRegression(regParam=_RIDGE, solver="normal"),
+    result=lambda: F.expr(f"least(greatest(prediction, 0), log1p({_MAX_PREDICTED_DAYS}))"),
+    uninformed=0.0,
+)
+
+
 def predict_late_payments(records: DataFrame, cutoff: datetime.date, folder: str) -> DataFrame:
     """Give each installment due from ``cutoff`` on its ``late_probability``."""
-    examples = build_examples(records, cutoff)
-    regression = LogisticRegression(
-        labelCol="is_late", family="binomial", regParam=_RIDGE, maxIter=50, tol=1e-4
-    )
-    scored = _score(examples, regression, vector_to_array("probability")[1], 0.5, folder)
-
-    paid = scored.where("is_late IS NOT NULL")
-    quality = _errors(examples, paid, "is_late")
+    scored, quality = _train_and_test(LATE_PROBABILITY, records, cutoff, folder)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="is_late")
-    quality["area_under_roc"] = evaluator.evaluate(paid) if quality["paid_rows"] else None
-    write_json(records.sparkSession, f"{folder}/quality.json", quality)
+    area = evaluator.evaluate(scored.dropna()) if quality["paid_rows"] else None
+    write_json(records.sparkSession, f"{folder}/quality.json", quality | {"area_under_roc": area})
     return scored.selectExpr(
         *INSTALLMENT_KEY, "late_days > 0 AS was_late", "score AS late_probability"
     )
 
 
 def predict_late_days(records: DataFrame, cutoff: datetime.date, folder: str) -> DataFrame:
-    """Give each installment due from ``cutoff`` on its ``predicted_late_days``.
-
-    The model works on ln(1 + days), so a few very late payments do not dominate it.
-    """
-    examples = build_examples(records, cutoff)
-    regression = LinearRegression(labelCol="log_days", regParam=_RIDGE, solver="normal")
-    in_range = F.expr(f"least(greatest(prediction, 0), log1p({_MAX_PREDICTED_DAYS}))")
-    scored = _score(examples, regression, in_range, 0.0, folder)
-
-    quality = _errors(examples, scored.where("log_days IS NOT NULL"), "log_days")
+    """Give each installment due from ``cutoff`` on its ``predicted_late_days``."""
+    scored, quality = _train_and_test(LOG_LATE_DAYS, records, cutoff, folder)
     write_json(records.sparkSession, f"{folder}/quality.json", quality)
     return scored.selectExpr(*INSTALLMENT_KEY, "late_days", "expm1(score) AS predicted_late_days")
 
 
-def _score(
-    examples: Examples, estimator: Estimator, score: Column, uninformed: float, folder: str
-) -> DataFrame:
-    """Add ``score`` to the coming installments; it is ``uninformed`` with nothing to learn from."""
-    if examples.learning_rows == 0:
-        return examples.coming.withColumn("score", F.lit(uninformed))
-    steps = [
-        FeatureHasher(inputCols=list(CATEGORIES), outputCol="hashed", numFeatures=_CATEGORY_SLOTS),
-        VectorAssembler(inputCols=["hashed", *MEASURES], outputCol="features"),
-        estimator,
-    ]
-    Pipeline(stages=steps).fit(examples.learning).save(f"{folder}/model")
-    predicted = PipelineModel.load(f"{folder}/model").transform(examples.coming)
-    return checkpointed(predicted.select(*examples.coming.columns, score.alias("score")))
-
-
-def _errors(examples: Examples, paid: DataFrame, target: str) -> dict:
-    """Measure the model's error, and that of always predicting the learning mean."""
-    measures = named(
-        paid_rows="count(*)",
+def _train_and_test(
+    predictor: Predictor, records: DataFrame, cutoff: datetime.date, folder: str
+) -> tuple[DataFrame, dict]:
+    """Return the scored coming installments, and the error beside that of the learning mean."""
+    rows, target = checkpointed(examples(records, cutoff)), predictor.target
+    history = predictor.train(rows.where("learns"), folder)
+    coming = predictor.score(rows.where("NOT learns"), folder)
+    scored = checkpointed(coming.select(*INSTALLMENT_KEY, "late_days", target, "score"))
+
+    errors = named(
+        paid_rows=f"count({target})",
         root_mean_squared_error=f"sqrt(avg(pow(score - {target}, 2)))",
-        baseline_error=f"sqrt(avg(pow({examples.means[target]!r}D - {target}, 2)))",
+        baseline_error=f"sqrt(avg(pow({history.means[target]!r}D - {target}, 2)))",
     )
-    return {"learning_rows": examples.learning_rows, **paid.select(*measures).first().asDict()}
+    return scored, {"learning_rows": history.payments, **scored.select(*errors).first().asDict()}

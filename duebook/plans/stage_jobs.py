@@ -14,7 +14,7 @@ from duebook.quality.reconciliation import require_balance, stage_counts
 from duebook.runtime import concurrently
 from duebook.sources.landing import LandingFolder
 from duebook.sources.storage import write_json
-from duebook.sources.tables import store, store_issues
+from duebook.sources.tables import Table, store, store_issues
 from duebook.staging import canonical, cleaning, files
 from duebook.staging.export import deep_clean
 from duebook.staging.ingest import combine_in_load_order, inspect_feeds
@@ -107,7 +107,10 @@ def fix_country(
 def export_master(
     spark: SparkSession, staging_folder: str, report_folder: str, source: str | None = None
 ) -> DataFrame:
-    """Deep-clean the combined table into one master without repeated records, as CSV."""
+    """Deep-clean the combined table into one master without repeated records, as CSV.
+
+    The summary names the folder with the CSV files, for the systems that fetch them.
+    """
     combined = read_stage(spark, source or f"{staging_folder}/{COMBINED}", spread_out=True)
     target = f"{staging_folder}/{EXPORTED}"
     master = write_stage(deep_clean(combined), target, "csv")
@@ -117,7 +120,7 @@ def export_master(
         "rows_in": rows_in,
         "rows_out": rows_out,
         "duplicates_dropped": rows_in - rows_out,
-        "master_file": target,
+        "master_file": Table(spark, target).paths()[0],
     }
     write_json(spark, f"{report_folder}/export_summary.json", summary)
     return master

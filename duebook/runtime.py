@@ -1,5 +1,6 @@
 """The Spark session, the shared working folder, and running independent actions side by side."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -16,6 +17,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def build_session(app_name: str = "duebook") -> SparkSession:
     """Return a session for the command line; master and sizes come from ``spark-submit``."""
+    # A local run has all tasks in one JVM, for which Spark's 1 GB is too little. Any setting wins.
+    os.environ.setdefault("SPARK_DRIVER_MEMORY", f"{1 + (os.cpu_count() or 1) // 2}g")
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")

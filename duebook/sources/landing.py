@@ -28,7 +28,9 @@ from duebook.sources.listing import list_files
 from duebook.sources.storage import arrow_location
 
 FEED_SUFFIX = ".csv"
-PIECE_BYTES = 16 * 1024 * 1024
+
+# While it parses a piece, a task holds about ten times this much.
+PIECE_BYTES = 4 * 1024 * 1024
 
 # A task reads between these amounts, with opening a file counted as reading a few kilobytes.
 _MIN_TASK_BYTES = 1024 * 1024

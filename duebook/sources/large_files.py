@@ -103,23 +103,27 @@ def _header(file: pa.NativeFile) -> tuple[bytes, int]:
     return b"", len(text)
 
 
-def _cut_file(scans: pa.Table, root: str) -> pa.Table:
-    """Turn the scans of one file's blocks into the spans of its pieces."""
-    blocks = scans.sort_by("block").to_pylist()
-    with _open(root, blocks[0]["source_file"]) as file:
-        header, header_end = _header(file)
-
-    starts, inside = [0], False
+def _spans(blocks: list[dict], root: str) -> list[dict]:
+    """Chain the scans of one file's blocks, in their order, into spans of whole records."""
+    record_starts, inside = [], False
     for block in blocks:
-        first_record = block["first_record"][inside]
-        if first_record is not None and first_record > header_end:
-            starts.append(first_record)
+        record_starts.append(block["first_record"][inside])
         inside = block["ends_inside"][inside]
+    if inside:
+        # The open field may be most of the file. A lone quote gets the same verdict unread.
+        return [{"start": 0, "bytes": 0, "header": b'"'}]
 
-    spans = [
+    with _open(root, blocks[0]["source_file"]) as file:
+        header, header_end = _header(file)
+    cuts = [start for start in record_starts if start is not None and start > header_end]
+    return [
         {"start": start, "bytes": end - start, "header": header if start else b""}
-        for start, end in pairwise([*starts, blocks[0]["size"]])
+        for start, end in pairwise([0, *cuts, blocks[0]["size"]])
     ]
+
+
+def _cut_file(scans: pa.Table, root: str) -> pa.Table:
+    spans = _spans(scans.sort_by("block").to_pylist(), root)
     return pa.table(
         {
             "source_file": pa.repeat(scans["source_file"][0], len(spans)),

@@ -106,9 +106,13 @@ class Table:
         """Tell whether any version has been published."""
         return self.current().number > 0
 
+    def paths(self, version: Version | None = None) -> list[str]:
+        """Return the folders that hold the files of a version, by default the current one."""
+        return [f"{self.folder}/{name}" for name in (version or self.current()).folders]
+
     def size_in_bytes(self) -> int:
         """Return the size of the files of the current version."""
-        return sum(storage.size_in_bytes(self.spark, path) for path in self._paths(self.current()))
+        return sum(storage.size_in_bytes(self.spark, path) for path in self.paths())
 
     def read(self, version: Version | None = None) -> DataFrame:
         """Return the rows of a version, by default the current one."""
@@ -167,13 +171,10 @@ class Table:
     def _version_path(self, number: int) -> str:
         return f"{self.folder}/_versions/{number:08d}.json"
 
-    def _paths(self, version: Version) -> list[str]:
-        return [f"{self.folder}/{name}" for name in version.folders]
-
     def _open(self, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         rows = self.spark.read.load(
-            self._paths(version),
+            self.paths(version),
             version.file_format,
             schema,
             basePath=self.folder,

@@ -5,6 +5,7 @@ has one reading, ``3/7/2024`` has two. Cells with one reading are evidence, and
 takes the notation with the most evidence: first in its own column of its own file, then anywhere in
 that file, then in all files. If that leaves a tie, the cell is reported and not guessed. A
 two-digit year goes to the century that puts it nearest to the four-digit years of its column.
+A time of day is ignored.
 """
 
 from pyspark.sql import DataFrame
@@ -30,7 +31,8 @@ _MONTHS = (
 _FIELD_ORDERS = ("Mdy", "dMy", "yMd")
 _PART = "(?:[0-9]{1,4}|[A-Za-z]{3,9})"
 _SEPARATOR = "(?:[-/. ]|, )"
-_DATE_SHAPE = rf"^{_PART}{_SEPARATOR}{_PART}{_SEPARATOR}[0-9]{{1,4}}\z"
+_TIME_OF_DAY = "(?:[ T][0-9]{1,2}:[0-9]{2}[0-9:.]*(?: ?[AP]M|Z)?)"
+_DATE_SHAPE = rf"^({_PART}{_SEPARATOR}{_PART}{_SEPARATOR}[0-9]{{1,4}}){_TIME_OF_DAY}?\z"
 
 _FILE_COLUMN = ["source_file", "column_name"]
 
@@ -61,7 +63,6 @@ def _reading(order: str) -> str:
 
 def _cell_readings(bodies: DataFrame) -> DataFrame:
     """Return each filled cell with its ``readings`` as a date, of which most cells have none."""
-    is_shaped = f"value RLIKE r'{_DATE_SHAPE}'"
     in_each_order = ", ".join(map(_reading, _FIELD_ORDERS))
     readings = f"IF(parts IS NULL, array(), array_compact(array({in_each_order})))"
     return (
@@ -73,7 +74,7 @@ def _cell_readings(bodies: DataFrame) -> DataFrame:
         )
         .selectExpr("*", f"{trimmed('raw_value')} AS value")
         .where(f"value NOT IN ({literals(PLACEHOLDERS)})")
-        .selectExpr("*", f"IF({is_shaped}, value, NULL) AS shaped")
+        .selectExpr("*", f"nullif(regexp_extract(value, r'{_DATE_SHAPE}', 1), '') AS shaped")
         .selectExpr(
             "*",
             f"split(shaped, '{_SEPARATOR}') AS parts",

@@ -43,6 +43,7 @@ def test_notations_are_named_and_nothing_is_guessed(spark):
         "07.03.24": (None, None, "ambiguous"),
         "2/30/2024": (None, None, "unreadable"),
         "2024-03-07": ("yyyy-M-d", MARCH_7, "value"),
+        "2024-03-07 10:30:00": ("yyyy-M-d", MARCH_7, "value"),
         "25-12-58": ("d-M-yy", datetime.date(2058, 12, 25), "value"),
         "7 March 2024": ("d MMMM yyyy", MARCH_7, "value"),
         "Mar 7, 2024": ("MMM d, yyyy", MARCH_7, "value"),

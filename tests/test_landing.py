@@ -63,6 +63,14 @@ def test_a_very_long_quoted_field_is_read_whole(spark, tmp_path):
         assert tuples(rows, "id", "note") == [("1", note), ("2", "short")]
 
 
+def test_a_large_file_with_an_open_quote_is_rejected_without_being_held_whole(spark, tmp_path):
+    folder = write_files(tmp_path, {"torn.csv": 'id\n"1\n' + "2\n" * 10_000})
+
+    feeds = inspected(spark, folder, piece_bytes=1000)
+
+    assert tuples(feeds.rows, "status", "span.bytes <= 1000") == [("unclosed_quote", True)]
+
+
 def test_a_file_in_another_encoding_or_one_that_vanished_is_skipped(spark, tmp_path):
     folder = write_files(tmp_path, {"good.csv": "name\nA\n", "latin.csv": b"name\nRen\xe9e\n"})
     landing = LandingFolder(spark, folder)
