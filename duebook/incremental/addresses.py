@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from duebook.incremental.upsert import narrowed
 from duebook.layout import ADDRESS_COLUMNS
 from duebook.sources.tables import Table
 from duebook.warehouse.star import first_seen_addresses, number_addresses
@@ -15,8 +16,8 @@ def extend_addresses(records: DataFrame, folder: str) -> DataFrame:
     table = Table(records.sparkSession, folder)
     addresses, last_key = first_seen_addresses(records), 0
     if table.exists():
-        stored = table.read()
-        addresses = addresses.join(stored, list(ADDRESS_COLUMNS), "left_anti")
-        last_key = stored.selectExpr("coalesce(max(address_id), 0)").first()[0]
+        known = narrowed(table, addresses.select(*ADDRESS_COLUMNS))
+        addresses = addresses.join(known, list(ADDRESS_COLUMNS), "left_anti")
+        last_key = table.read().selectExpr("coalesce(max(address_id), 0)").first()[0]
     table.append(number_addresses(addresses, start=last_key + 1))
     return table.read().selectExpr("*", f"address_id > {last_key} AS is_new")

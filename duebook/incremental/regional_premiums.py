@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from duebook.functions.amounts import total
 from duebook.functions.codes import reportable_region
 from duebook.functions.sql import named
+from duebook.incremental.upsert import narrowed
 from duebook.runtime import checkpointed
 from duebook.sources.tables import Batch, Table
 
@@ -24,26 +25,34 @@ def refresh_regional_premiums(records: DataFrame, folder: str, batch: Batch) ->
     if report.current().holds(batch):
         return report.read()
 
-    measures = named(
-        region=f"min_by({reportable_region()}, record_id)",
-        total_premium=total("premium_amt"),
-        total_policy_amount=total("total_policy_amt"),
-    )
-    known = records.where("customer_id IS NOT NULL")
-    per_customer = checkpointed(known.groupBy("customer_id").agg(*measures))
-
-    newcomers = per_customer.select("customer_id", "region")
-    if customers.exists():
-        newcomers = newcomers.join(customers.read(), "customer_id", "left_anti")
-    customers.append(newcomers)
-
-    amounts = (
-        per_customer.drop("region")
-        .join(customers.read().where("region IS NOT NULL"), "customer_id")
-        .selectExpr("* EXCEPT (customer_id)", "total_premium AS added_premium")
+    per_customer = checkpointed(_located(_per_customer(records), customers))
+    customers.append(per_customer.where("is_new").select("customer_id", "region"))
+
+    amounts = per_customer.where("region IS NOT NULL").selectExpr(
+        "region", "total_premium", "total_policy_amount", "total_premium AS added_premium"
     )
     if report.exists():
         amounts = amounts.unionByName(report.read().drop("added_premium"), allowMissingColumns=True)
     sums = {name: total(name) for name in ("total_premium", "total_policy_amount", "added_premium")}
     report.replace(amounts.groupBy("region").agg(*named(**sums)), batch)
     return report.read()
+
+
+def _per_customer(records: DataFrame) -> DataFrame:
+    measures = named(
+        first_region=f"min_by({reportable_region()}, record_id)",
+        total_premium=total("premium_amt"),
+        total_policy_amount=total("total_policy_amt"),
+    )
+    return records.where("customer_id IS NOT NULL").groupBy("customer_id").agg(*measures)
+
+
+def _located(per_customer: DataFrame, customers: Table) -> DataFrame:
+    """Add each customer's ``region``: the stored one, even if null, unless the customer is new."""
+    if not customers.exists():
+        return per_customer.selectExpr("*", "true AS is_new", "first_region AS region")
+    stored = narrowed(customers, per_customer.select("customer_id"))
+    homes = stored.selectExpr("customer_id", "struct(region) AS home")
+    return per_customer.join(homes, "customer_id", "left").selectExpr(
+        "*", "home IS NULL AS is_new", "IF(home IS NULL, first_region, home.region) AS region"
+    )

@@ -57,5 +57,5 @@ def stream_late_totals(
     spark: SparkSession, inbox: str, output_folder: str, book_folder: str
 ) -> DataFrame:
     """Total the late payments in an inbox by the region that a book knows for each customer."""
-    regions = Table(spark, f"{book_folder}/{CUSTOMER_REGIONS}").read()
+    regions = Table(spark, f"{book_folder}/{CUSTOMER_REGIONS}")
     return totals.total_late_payments(spark, inbox, output_folder, regions)

@@ -10,7 +10,7 @@ from duebook.functions import codes
 from duebook.functions.amounts import parsed_amount
 from duebook.functions.dates import FEED_DATE_FORMATS, parsed_date
 from duebook.functions.lineage import day_order
-from duebook.functions.sql import first_of, labels_where, quoted
+from duebook.functions.sql import first_of, labels_where, named, quoted
 from duebook.layout import (
     ALIASES,
     AMOUNT_COLUMNS,
@@ -20,7 +20,8 @@ from duebook.layout import (
     HOLDING_KEY,
     RECORD_TYPES,
 )
-from duebook.operators.numbering import number_rows
+from duebook.operators.joins import lookup_small
+from duebook.operators.numbering import total_before
 from duebook.staging import columns
 from duebook.staging.layouts import ORIGIN_COLUMNS
 
@@ -85,11 +86,10 @@ def as_records(standardized: DataFrame) -> DataFrame:
 
     ``row_id`` becomes ``record_id`` and ``detected_day`` the number ``feed_day``. Dates and amounts
     that were staged as text get their types back; text itself is left exactly as it is. A master
-    that was loaded file by file has no ids, and is numbered as one load of all files would be.
+    that was loaded file by file has no ids, and gets them in the order of one load of all files.
     """
     if not {"row_id", "record_id"} & set(standardized.columns):
-        load_order = [*day_order("detected_day"), "source_file", "row_no"]
-        standardized = number_rows(standardized, [*map(F.expr, load_order)], "row_id")
+        standardized = _with_row_ids(standardized)
     staged_types = dict(standardized.dtypes)
     staged_names = {"record_id": "row_id", "feed_day": "detected_day"}
 
@@ -104,6 +104,16 @@ def as_records(standardized: DataFrame) -> DataFrame:
     )
 
 
+def _with_row_ids(rows: DataFrame) -> DataFrame:
+    """Give each file a range of ids by its day and path; only the files are sorted."""
+    file_key = ["source_file", "detected_day"]
+    files = rows.groupBy(*file_key).agg(*named(last_row="max(row_no)"))
+    load_order = [F.expr(key) for key in (*day_order("detected_day"), "source_file")]
+    ranges = total_before(files, load_order, "last_row", "ids_before")
+    placed = lookup_small(rows, ranges, file_key, ["row_no"])
+    return placed.selectExpr(*rows.columns, "ids_before + row_no AS row_id")
+
+
 def standardize_country(
     rows: DataFrame, label: str = HOME_COUNTRY, rules: Collection[str] = codes.COUNTRY_RULES
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from duebook.layout import CANONICAL_COLUMNS
 from duebook.records import home_regions
 from duebook.runtime import work_folder
 from duebook.sources import inputs
-from duebook.sources.tables import store
+from duebook.sources.tables import Table
 from duebook.streaming import ledgers, positions, totals
 from duebook.streaming.daily_feeds import load_landed_files
 from duebook.streaming.replay import replay_files, replay_rows
@@ -42,8 +42,8 @@ def stream_late_fees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arriving late payments by the region that the master knows for their customer."""
-    customers = home_regions(inputs.policy_records(spark, data_dir))
-    regions = store(customers, work_folder(spark, "customer_regions"))
+    regions = Table(spark, work_folder(spark, "customer_regions"))
+    regions.replace(home_regions(inputs.policy_records(spark, data_dir)))
     job = partial(totals.total_late_payments, spark, regions=regions)
     return replay_rows(inputs.incoming_records(spark, data_dir), job)
 

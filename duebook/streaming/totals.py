@@ -9,7 +9,7 @@ from duebook.functions.amounts import in_cents, total
 from duebook.functions.dates import utc_date
 from duebook.functions.fees import STANDARD_FEE, ProratedFee
 from duebook.functions.sql import named
-from duebook.incremental.upsert import add_to_totals
+from duebook.incremental.upsert import add_to_totals, narrowed
 from duebook.runtime import concurrently
 from duebook.sources.tables import Batch, Table
 from duebook.streaming.runner import drain, first_arrivals, read_inbox
@@ -19,7 +19,7 @@ def total_late_payments(
     spark: SparkSession,
     inbox: str,
     output_folder: str,
-    regions: DataFrame,
+    regions: Table,
     fee: ProratedFee = STANDARD_FEE,
 ) -> DataFrame:
     """Keep the late payments of each region in ``totals``, and return their mean delay and fees.
@@ -36,7 +36,8 @@ def total_late_payments(
 
     def add(late: DataFrame, batch: Batch) -> None:
         per_customer = late.groupBy("customer_id").agg(*named(**sums))
-        located = per_customer.join(regions, "customer_id", "left").select("region", *sums)
+        homes = narrowed(regions, per_customer.select("customer_id"))
+        located = per_customer.join(homes, "customer_id", "left").select("region", *sums)
         add_to_totals(table, located, ["region"], batch)
 
     columns = ["record_id", "customer_id", "premium_amt", "late_days"]

@@ -140,3 +140,14 @@ def test_a_batch_too_large_to_broadcast_gives_the_same_table(spark, awkward_dir,
     expected = sql_rows(database(awkward_dir), plain_sql()[query.__name__])
 
     assert_same_rows(query(spark, awkward_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [queries.extend_address_dimension, queries.refresh_premium_by_region, queries.upsert_customers],
+)
+def test_a_small_batch_gives_a_large_table_the_same_rows(spark, awkward_dir, monkeypatch, query):
+    monkeypatch.setattr(upsert, "SMALL_TABLE_BYTES", 0)
+    expected = sql_rows(database(awkward_dir), plain_sql()[query.__name__])
+
+    assert_same_rows(query(spark, awkward_dir), expected)

@@ -73,10 +73,11 @@ def test_a_batch_that_was_stored_but_not_confirmed_is_not_appended_again(
     ],
 )
 def test_a_crash_in_every_batch_changes_nothing(
-    spark, awkward_dir, crash_before_publishing, name, last_table
+    spark, awkward_dir, tmp_path, crash_before_publishing, name, last_table
 ):
     raw_rows = inputs.combined_feed(spark, awkward_dir)
-    regions = home_regions(inputs.policy_records(spark, awkward_dir))
+    regions = Table(spark, str(tmp_path))
+    regions.replace(home_regions(inputs.policy_records(spark, awkward_dir)))
     rules = RuleBook(inputs.late_fee_rules(spark, awkward_dir))
     job = {
         "stream_quality_gate": partial(ledgers.gate_raw_rows, schema=raw_rows.schema),
