@@ -73,6 +73,7 @@ def lookup(
     is repeated to meet them. Which keys count as hot never changes the result. Pass ``hot`` from
     ``hot_keys`` when ``rows`` are costly to compute a second time.
     """
+    _require_same_types(rows, dimension, keys)
     if hot is None:
         hot = hot_keys(rows, keys)
     key_hash, slices = _key_hash(keys), "1"
@@ -134,5 +135,12 @@ def with_group_minimum(rows: DataFrame, key: str, value: str, name: str) -> Data
     return salted.join(minima, [key, "_salt"]).drop("_salt")
 
 
+def _require_same_types(rows: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> None:
+    """Equal values of different types have different hashes, and so would never meet."""
+    ours, theirs = ([dict(side.dtypes)[key] for key in keys] for side in (rows, dimension))
+    if ours != theirs:
+        raise TypeError(f"{list(keys)} are {ours} in the rows, but {theirs} in the dimension")
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"

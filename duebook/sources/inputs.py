@@ -16,7 +16,7 @@ FEE_SHEET_SCHEMA = schema_of({"sheet_row": "bigint", **dict.fromkeys(FEE_RULE_TY
 # A table of more bytes per core is split well enough by its scan, and one of fewer bytes per task
 # is not worth a shuffle.
 _SPREAD_BELOW_BYTES_PER_CORE = 16 * 1024 * 1024
-_SPREAD_BYTES_PER_TASK = 128 * 1024
+_SPREAD_BYTES_PER_TASK = 320 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions import dates
 from duebook.functions.sql import named, quoted
+from duebook.functions.text import title_cased, trimmed, unless_placeholder
 from duebook.layout import AMOUNT_COLUMNS
 from duebook.staging import columns
 
@@ -63,8 +64,7 @@ def tidy_distinct(
         merged.drop(*recomputed, *as_sent)
         .transform(columns.parse_dates, CLEANED_DATES, date_formats)
         .transform(columns.parse_amounts, CLEANED_NUMBERS)
-        .transform(columns.trim_and_nullify, CAPITALISED)
-        .transform(columns.title_case, CAPITALISED)
+        .transform(columns.rewrite_text, CAPITALISED, trimmed, unless_placeholder, title_cased)
         .transform(columns.nullify, plain_text)
         .transform(drop_repeats)
     )

@@ -1,6 +1,6 @@
 """Combining the pieces of many feed files into one table of text.
 
-The files are read twice: first to judge them and learn their columns, then for their rows. That is
+The files are read twice: first to check them and learn their columns, then for their rows. That is
 cheaper than storing or shuffling the rows in between.
 """
 

@@ -77,6 +77,11 @@ def test_lookup_gives_every_task_a_fair_share(spark, skewed):
     assert max(sizes)[0] < 1.2 * 9000 / 8
 
 
+def test_lookup_refuses_keys_of_different_types(spark, skewed):
+    with pytest.raises(TypeError, match="bigint"):
+        joins.lookup(skewed, spark.range(9).selectExpr("int(id) AS key"), ["key"], ["id"])
+
+
 def test_only_what_is_measured_small_is_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 1000)
 
