@@ -14,12 +14,26 @@ from pyspark.sql import DataFrame
 
 _LIBRARY = Path(__file__).parent
 
+# The packages whose queries read the tables of premium payments.
+PACKAGES = (
+    "analytics",
+    "fees",
+    "identity",
+    "incremental",
+    "models",
+    "plans",
+    "quality",
+    "staging",
+    "streaming",
+    "warehouse",
+)
+
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """Return the queries of all packages by name."""
     queries = {}
-    for path in sorted(_LIBRARY.glob("*/queries.py")):
-        module = import_module(f"{__package__}.{path.parent.name}.queries")
+    for package in PACKAGES:
+        module = import_module(f"{__package__}.{package}.queries")
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if function.__module__ == module.__name__ and not name.startswith("_"):
                 queries[name] = function
@@ -28,5 +42,5 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def plain_sql() -> dict[str, str]:
     """Return the statements by the name of their query."""
-    paths = sorted(_LIBRARY.glob("*/sql/*.sql"))
+    paths = sorted(path for package in PACKAGES for path in _LIBRARY.glob(f"{package}/sql/*.sql"))
     return {path.stem: path.read_text(encoding="utf-8") for path in paths}
