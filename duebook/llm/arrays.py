@@ -100,3 +100,14 @@ class StretchHasher:
         shift = self._powers[len(self._powers) - 1 - starts] * self._rescale
         polynomial = (self._sums[ends] - self._sums[starts]) * shift
         return scramble(polynomial + (ends - starts).astype(np.uint64))
+
+
+def merge_classes(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Given the lowest member of each item's class, return it after linking some pairs."""
+    roots = roots.copy()
+    while (apart := roots[one] != roots[other]).any():
+        one, other = roots[one[apart]], roots[other[apart]]
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots

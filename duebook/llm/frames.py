@@ -16,6 +16,11 @@ def text_of(column: str = "text") -> Column:
     return F.coalesce(F.col(quoted(column)), F.lit(""))
 
 
+def row_key() -> Column:
+    """Return the 64-bit ``row_key`` of a document, which also serves if ids are null or repeat."""
+    return F.xxhash64("doc_id", text_of()).alias("row_key")
+
+
 def whole_row(rows: DataFrame, replaced: Sequence[str] = ()) -> Column:
     """Return the caller's columns as one struct ``row``, where no working name can meet theirs.
 

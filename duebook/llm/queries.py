@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.llm import language, mixing, packing, recipe, sharding, warc
+from duebook.llm import (
+    jaccard_join,
+    language,
+    mixing,
+    packing,
+    permutation_index,
+    recipe,
+    repeats,
+    sharding,
+    warc,
+)
 from duebook.llm.frames import settled, text_of
 from duebook.runtime import work_folder
 from duebook.sources.inputs import table_path
@@ -27,6 +37,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", "score")
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and how many documents are similar to it."""
+    return jaccard_join.similarity_classes(_table(spark, data_dir, "documents"))
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, with the size and checksum by which to verify it there.
 
@@ -41,6 +56,17 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is repeated in the corpus, and a digest of what remains."""
+    return repeats.cut_repeats(_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "CAST(coalesce(octet_length(text), 0) AS BIGINT) AS n_bytes",
+        "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "CAST(size(spans) AS BIGINT) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages in the shared folder, and return what the archives hold of each."""
     folder = work_folder(spark, "archives")
@@ -63,5 +89,12 @@ def mixed_words(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty embeddings with the largest inner product for every twentieth embedding."""
+    embeddings = _table(spark, data_dir, "embeddings")
+    index = permutation_index.build_index(embeddings)
+    return permutation_index.search(index, embeddings.where("vec_id % 20 = 0"), k=20)
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
