@@ -12,6 +12,7 @@ from duebook.llm import (
     recipe,
     repeats,
     sharding,
+    spotsigs,
     warc,
 )
 from duebook.llm.frames import settled, text_of
@@ -67,6 +68,11 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates by its SpotSigs fingerprint."""
+    return spotsigs.near_duplicate_classes(_table(spark, data_dir, "documents"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages in the shared folder, and return what the archives hold of each."""
     folder = work_folder(spark, "archives")
