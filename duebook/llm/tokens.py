@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from duebook.llm.arrays import portions, slices
+from duebook.llm.arrays import lists, portions, slices
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -20,6 +20,10 @@ _SHARED_WORDS_BYTES = 48 * 1024 * 1024
 # The tokenizer's results take about a hundred times the memory of their text.
 _ENCODED_AT_ONCE_BYTES = 64 * 1024
 
+# Words are encoded in lines of this length, with a rare word between them to tell them apart.
+_LINE_BYTES = 1024
+_DIVIDER = "\x01"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -47,6 +51,8 @@ class Encoder:
     """A vocabulary loaded inside a task."""
 
     def __init__(self, vocabulary: Vocabulary, definition: str):
+        # A task has one core, and each further thread would keep a heap of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -57,27 +63,40 @@ class Encoder:
         """Yield each row's ``doc_id`` with the ids of its whole ``text`` and the end id."""
         for batch in slices(batches, "text", _SHARED_WORDS_BYTES):
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), self._encode(batch["text"])):
-                yield doc_id, np.concatenate([ids.to_numpy(), self._end])
+                yield doc_id, np.concatenate([ids, self._end])
 
-    def _encode_whole(self, texts: pa.Array) -> Iterator[pa.Array]:
-        for encoded in self._encode_portions(texts):
-            yield from (ids.values for ids in encoded)
+    def _encode_whole(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        for portion in _portions(texts, _ENCODED_AT_ONCE_BYTES):
+            yield from self._ids(portion)
 
-    def _encode_by_word(self, texts: pa.Array) -> Iterator[pa.Array]:
+    def _encode_by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
         distinct, numbered = _number_words(texts)
-        ids_of_word = pa.concat_arrays(list(self._encode_portions(distinct)))
+        pa.default_memory_pool().release_unused()
+        lines = [self._encode_words(words) for words in _portions(distinct, _LINE_BYTES)]
+        ids_of_word = pa.concat_arrays(lines)
         for numbers in numbered:
-            yield ids_of_word.take(numbers.values).flatten()
+            yield ids_of_word.take(numbers.values).flatten().to_numpy()
+
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """Encode words in one call, or one by one if the divider's id also occurs within them."""
+        divider, ids = self._ids([_DIVIDER, f" {_DIVIDER} ".join([*words, ""])])
+        ends = np.flatnonzero(np.isin(ids, divider))
+        if len(divider) == 1 and len(ends) == len(words):
+            return lists(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+        return pa.array(self._ids(words), pa.list_(pa.uint32()))
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(each.ids, np.uint32) for each in encoded]
+
 
-    def _encode_portions(self, texts: pa.Array) -> Iterator[pa.ListArray]:
-        for first, end in portions(pc.binary_length(texts).to_numpy(), _ENCODED_AT_ONCE_BYTES):
-            portion = texts[first:end].to_pylist()
-            encoded = self._tokenizer.encode_batch_fast(portion, add_special_tokens=False)
-            yield pa.array([each.ids for each in encoded], pa.list_(pa.uint32()))
+def _portions(texts: pa.Array, limit: int) -> Iterator[list[str]]:
+    for first, end in portions(pc.binary_length(texts).to_numpy(), limit):
+        yield texts[first:end].to_pylist()
 
 
 def _number_words(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
     """Return the distinct words, and each text as a list of positions among them."""
-    words = pc.ascii_split_whitespace(texts)
-    numbered = words.flatten().dictionary_encode()
+    words = pc.ascii_split_whitespace(texts, memory_pool=pa.system_memory_pool())
+    numbered = pc.dictionary_encode(words.flatten(), memory_pool=pa.system_memory_pool())
     return numbered.dictionary, pa.ListArray.from_arrays(words.offsets, numbered.indices)
