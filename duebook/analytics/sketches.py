@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from duebook.functions.dates import days_delay, month_start, utc_date
 from duebook.functions.sql import literal, named, stacked
+from duebook.operators.joins import frequent_values
 
 WATCHED_KEYS = ("policy_id", "customer_id", "postal_code")
 
@@ -60,12 +61,11 @@ def frequent_keys(records: DataFrame, min_share: float = 0.0075) -> DataFrame:
     One scan keeps a frequent-items sketch per column. Nulls are neither listed nor counted.
     """
     per_column = stacked([f"{literal(name)}, {name}" for name in WATCHED_KEYS])
-    leaders = f"approx_top_k(key_value, {int(1 / min_share) + 1}, {_COUNTERS})"
+    cells = records.selectExpr(f"{per_column} AS (column_name, key_value)").dropna()
     return (
-        records.selectExpr(f"{per_column} AS (column_name, key_value)")
-        .where("key_value IS NOT NULL")
-        .groupBy("column_name")
-        .agg(*named(leaders=leaders, total_rows="count(*)"))
-        .selectExpr("column_name", "inline(leaders) AS (key_value, estimated_rows)", "total_rows")
-        .where(f"estimated_rows >= {min_share} * total_rows")
+        frequent_values(cells, ["column_name"], "key_value", int(4 / min_share), _COUNTERS)
+        .where(f"estimate >= {min_share} * total")
+        .selectExpr(
+            "column_name", "value AS key_value", "estimate AS estimated_rows", "total AS total_rows"
+        )
     )

@@ -45,6 +45,16 @@ def labels_where(conditions: dict[str, str]) -> str:
     return f"array_compact(array({', '.join(labels)}))"
 
 
+def with_steps(result: str, **steps: str) -> str:
+    """Return an expression that names its steps, each of which is computed once.
+
+    Inside a function over an array, Spark would otherwise repeat a step wherever it is mentioned.
+    """
+    for name, step in reversed(steps.items()):
+        result = f"transform(array({step}), {name} -> {result})[0]"
+    return result
+
+
 def named(**expressions: str) -> list[Column]:
     """Return one column per keyword, for ``select`` and ``agg``."""
     return [F.expr(f"{expression} AS {quoted(name)}") for name, expression in expressions.items()]

@@ -4,9 +4,10 @@ import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from duebook.functions.sql import named
 from duebook.runtime import concurrently, shuffle_partitions
 
 # A hot key is cut into slices, of which an average shuffle partition holds about this many.
@@ -19,6 +20,12 @@ MIN_SLICE_ROWS = 20_000
 # is, with Spark's adaptive skew handling behind it.
 _MAX_HOT_KEYS = 1000
 
+# The tasks' summaries are merged in groups of this many before they meet.
+_SUMMARIES_PER_MERGE = 512
+
+# The column in which a dimension counts the rows that point to each of its keys.
+USES = "fact_rows"
+
 # The number of slices that each hot key needs, by the hash of the key.
 HotKeys = Mapping[int, int]
 
@@ -37,9 +44,32 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 
     This is one pass over the key columns, with a summary of fixed size per task.
     """
-    leaders = f"approx_top_k({_key_hash(keys)}, {_MAX_HOT_KEYS}, {8 * _MAX_HOT_KEYS})"
-    row_count, frequent = rows.selectExpr("count(*)", leaders).first()
-    return _slices(frequent, row_count, rows.sparkSession)
+    leaders = frequent_values(rows, [], _key_hash(keys), _MAX_HOT_KEYS, 8 * _MAX_HOT_KEYS)
+    frequent = leaders.orderBy(F.desc("estimate")).take(_MAX_HOT_KEYS)
+    row_count = frequent[0]["total"] if frequent else 0
+    return _slices([row[:2] for row in frequent], row_count, rows.sparkSession)
+
+
+def frequent_values(
+    rows: DataFrame, groups: Sequence[str], value: str, count: int, counters: int
+) -> DataFrame:
+    """Return each group's candidates for its ``count`` most frequent values, none of them null.
+
+    Rows are ``value``, its ``estimate``, the group's ``total`` and the groups. The summaries are
+    merged in two levels, so no task reads one from every task of a large scan.
+    """
+    lane = f"spark_partition_id() DIV {_SUMMARIES_PER_MERGE}"
+    return (
+        rows.selectExpr(*groups, f"{value} AS value", f"{lane} AS lane")
+        .groupBy(*groups, "lane")
+        .agg(*named(leaders=f"approx_top_k(value, {count}, {counters})", size="count(*)"))
+        .groupBy(*groups)
+        .agg(*named(leaders="flatten(collect_list(leaders))", total="sum(size)"))
+        .selectExpr("*", "inline(leaders) AS (value, seen)")
+        .groupBy("value", "total", *groups)
+        .agg(*named(estimate="sum(seen)"))
+        .select("value", "estimate", "total", *groups)
+    )
 
 
 def hot_among(counts: DataFrame, keys: Sequence[str], count: str) -> HotKeys:
@@ -53,7 +83,7 @@ def hot_among(counts: DataFrame, keys: Sequence[str], count: str) -> HotKeys:
     return _slices(frequent, row_count, counts.sparkSession)
 
 
-def _slices(frequent: Sequence[Row], row_count: int, spark: SparkSession) -> HotKeys:
+def _slices(frequent: Sequence[tuple], row_count: int, spark: SparkSession) -> HotKeys:
     all_slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
     slice_rows = max(row_count / all_slices, MIN_SLICE_ROWS)
     return {key: math.ceil(count / slice_rows) for key, count in frequent if count > slice_rows}
@@ -70,8 +100,9 @@ def lookup(
     """Join each row to the dimension row with the same ``keys``, salting the hot keys.
 
     Rows of a hot key are dealt out by the hash of ``spread_by``, and only that key's dimension row
-    is repeated to meet them. Which keys count as hot never changes the result. Pass ``hot`` from
-    ``hot_keys`` when ``rows`` are costly to compute a second time.
+    is repeated to meet them. Rows with a null in their key match nothing, and are always dealt out.
+    Which keys count as hot never changes the result. Pass ``hot`` from ``hot_keys`` or
+    ``hot_among`` when ``rows`` are costly to compute a second time.
     """
     _require_same_types(rows, dimension, keys)
     if hot is None:
@@ -87,7 +118,9 @@ def lookup(
         with_salt = side.selectExpr("*", f"{salt} AS _salt")
         return with_salt.selectExpr("* EXCEPT (_salt)", f"{key_hash} ^ _salt AS _slice")
 
-    dealt = salted(rows, f"pmod(hash({', '.join(spread_by)}), {slices})")
+    draw = f"hash({', '.join(spread_by)})"
+    is_partial = " OR ".join(f"{key} IS NULL" for key in keys)
+    dealt = salted(rows, f"IF({is_partial}, {draw}, pmod({draw}, {slices}))")
     repeated = salted(dimension, f"explode(sequence(0, {slices} - 1))")
     return dealt.join(repeated, ["_slice", *keys], how).drop("_slice")
 
@@ -98,10 +131,13 @@ def lookup_all(
     spread_by: Sequence[str],
     how: str = "left",
 ) -> DataFrame:
-    """Apply ``lookup`` to several dimensions, each given under the name of its key column."""
-    searches = [partial(hot_keys, rows, [key]) for key in dimensions]
+    """Apply ``lookup`` to several dimensions, each given under the name of its key column.
+
+    The dimensions are stored, and count the ``USES`` of their keys, so ``rows`` are read only once.
+    """
+    searches = [partial(hot_among, counts, [key], USES) for key, counts in dimensions.items()]
     for key, hot in zip(dimensions, concurrently(rows.sparkSession, *searches)):
-        rows = lookup(rows, dimensions[key], [key], spread_by, how, hot)
+        rows = lookup(rows, dimensions[key].drop(USES), [key], spread_by, how, hot)
     return rows
 
 
@@ -111,11 +147,12 @@ def lookup_small(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Broadcast a dimension that is measured to fit, and fall back on ``lookup`` if it does not."""
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(keys), how)
-    return lookup(rows, dimension, keys, spread_by, how)
+    return lookup(rows, dimension, keys, spread_by, how, hot)
 
 
 def with_group_minimum(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:

@@ -15,14 +15,18 @@ RowOrder = str | Sequence[str]
 
 
 def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: RowOrder, columns: Sequence[str] | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: RowOrder,
+    columns: Sequence[str] | None = None,
+    **measures: str,
 ) -> DataFrame:
     """Return each key with the values of its lowest row by ``order``.
 
     ``columns`` are SQL expressions; by default all other columns are kept. A null key is a key like
-    any other.
+    any other. ``measures`` are further aggregates over all rows of the key.
     """
-    return _pick("min_by", rows, keys, order, columns)
+    return _pick("min_by", rows, keys, order, columns, **measures)
 
 
 def last_per_key(
@@ -38,9 +42,10 @@ def _pick(
     keys: Sequence[str],
     order: RowOrder,
     columns: Sequence[str] | None,
+    **measures: str,
 ) -> DataFrame:
     if columns is None:
         columns = [quoted(name) for name in rows.columns if name not in keys]
     rank = order if isinstance(order, str) else struct_of(order)
-    picked = named(picked=f"{function}({struct_of(columns)}, {rank})")
-    return rows.groupBy(*keys).agg(*picked).selectExpr(*map(quoted, keys), "picked.*")
+    picked = named(picked=f"{function}({struct_of(columns)}, {rank})", **measures)
+    return rows.groupBy(*keys).agg(*picked).selectExpr(*map(quoted, keys), "picked.*", *measures)

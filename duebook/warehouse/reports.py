@@ -22,7 +22,8 @@ from duebook.functions.dates import date_of_key, days_delay, within_months
 from duebook.functions.fees import STANDARD_FEE, ProratedFee
 from duebook.functions.sql import literal, named
 from duebook.functions.text import is_filled
-from duebook.operators.joins import lookup, lookup_all
+from duebook.operators.joins import USES, lookup, lookup_all
+from duebook.runtime import checkpointed, concurrently
 from duebook.warehouse.star import Warehouse
 
 # The order of each report. A leading minus means descending; nulls sort lowest.
@@ -55,8 +56,8 @@ class Reports(ABC):
         """Return known customers with name, region and ``sums`` over ``only`` some payments."""
 
     @abstractmethod
-    def _products(self, **sums: str) -> DataFrame:
-        """Return products with their name, type and ``sums`` over their payments."""
+    def _products(self, only: str = "true", **sums: str) -> DataFrame:
+        """Return products with their name, type and ``sums`` over ``only`` some payments."""
 
     def by_name(self, as_of: datetime.date) -> dict[str, Callable[[], DataFrame]]:
         """Return, for each of the ``REPORT_NAMES``, a function that builds that report."""
@@ -120,12 +121,18 @@ class Reports(ABC):
         ``record_id`` breaks ties, which lets the sort split a product that ends on a single date.
         """
         as_of = as_of or datetime.datetime.now(datetime.UTC).date()
-        ending = self._payments.where(within_months("policy_end_date", literal(as_of), months))
+        is_ending = within_months("policy_end_date", literal(as_of), months)
+        ending = self._payments.where(is_ending)
         keys = ending.select("record_id", "customer_id", "policy_id", "policy_end_date")
-        dimensions = {
-            "customer_id": self._customers().where("region IS NOT NULL"),
-            "policy_id": self._products(),
-        }
+        uses, is_used = {USES: "count(*)"}, f"{USES} > 0"
+        customers = self._customers(is_ending, **uses).where(f"region IS NOT NULL AND {is_used}")
+        products = self._products(is_ending, **uses).where(is_used)
+        stored = concurrently(
+            keys.sparkSession,
+            partial(checkpointed, customers),
+            partial(checkpointed, products.select("policy_id", "policy_name", USES)),
+        )
+        dimensions = dict(zip(["customer_id", "policy_id"], stored))
         listed = ["policy_id", "policy_name", "policy_end_date", "customer_name", "region"]
         return (
             lookup_all(keys, dimensions, ["record_id"], how="inner")
@@ -187,8 +194,8 @@ class WarehouseReports(Reports):
     def _customers(self, only: str = "true", **sums: str) -> DataFrame:
         return self._with_sums(self._dim_customer, "customer_id", only, sums)
 
-    def _products(self, **sums: str) -> DataFrame:
-        return self._with_sums(self._dim_policy, "policy_id", "true", sums)
+    def _products(self, only: str = "true", **sums: str) -> DataFrame:
+        return self._with_sums(self._dim_policy, "policy_id", only, sums)
 
     def _with_sums(self, dimension: DataFrame, key: str, only: str, sums: dict) -> DataFrame:
         if not sums:
@@ -210,13 +217,16 @@ class MasterReports(Reports):
         super().__init__(records.select(F.expr("* EXCEPT (region)"), *columns))
 
     def _customers(self, only: str = "true", **sums: str) -> DataFrame:
-        filtered = {name: f"{value} FILTER (WHERE {only})" for name, value in sums.items()}
         known = self._payments.where("customer_id IS NOT NULL").groupBy("customer_id")
-        return known.agg(*_first_values("customer_name", "region"), *named(**filtered))
+        return known.agg(*_first_values("customer_name", "region"), *_filtered(sums, only))
 
-    def _products(self, **sums: str) -> DataFrame:
+    def _products(self, only: str = "true", **sums: str) -> DataFrame:
         by_product = self._payments.groupBy("policy_id")
-        return by_product.agg(*_first_values("policy_name", "policy_type"), *named(**sums))
+        return by_product.agg(*_first_values("policy_name", "policy_type"), *_filtered(sums, only))
+
+
+def _filtered(sums: dict[str, str], only: str) -> list[Column]:
+    return named(**{name: f"{value} FILTER (WHERE {only})" for name, value in sums.items()})
 
 
 def _first_values(*columns: str) -> list[Column]:

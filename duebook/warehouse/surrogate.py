@@ -1,7 +1,8 @@
 """The variant star schema, whose facts point to every dimension by a generated key.
 
 Keys count from 1 in the order of first appearance. A null id gets no dimension row and a null key.
-Locations keep their nulls, so every payment has one.
+Locations keep their nulls, so every payment has one. ``fact_rows`` counts the facts of each key,
+which tells a join its hot keys without a look at the facts.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from duebook.functions.dates import date_key, late_days
 from duebook.functions.sql import named, struct_of
 from duebook.layout import ADDRESS_COLUMNS, AMOUNT_COLUMNS, PERSON_COLUMNS, POLICY_COLUMNS
-from duebook.operators.joins import lookup_all
+from duebook.operators.joins import USES, lookup_all
 from duebook.operators.numbering import number_rows
 from duebook.operators.picks import first_per_key
 from duebook.warehouse import star
@@ -41,6 +42,8 @@ _PAYMENT_MEASURES = (
 # Structs are equal when their nulls match, which plain join keys are not.
 _LOCATION = f"{struct_of(ADDRESS_COLUMNS)} AS location"
 
+_COUNT = {USES: "count(*)"}
+
 
 def _keyed(first_seen: DataFrame, key: str) -> DataFrame:
     numbered = number_rows(first_seen, ["record_id"], key)
@@ -49,7 +52,7 @@ def _keyed(first_seen: DataFrame, key: str) -> DataFrame:
 
 def _first_versions(records: DataFrame, natural_key: str, columns: Sequence[str]) -> DataFrame:
     known = records.where(f"{natural_key} IS NOT NULL")
-    return first_per_key(known, [natural_key], "record_id", ["record_id", *columns])
+    return first_per_key(known, [natural_key], "record_id", ["record_id", *columns], **_COUNT)
 
 
 def dim_customer(records: DataFrame) -> DataFrame:
@@ -64,7 +67,7 @@ def dim_policy(records: DataFrame) -> DataFrame:
 
 def dim_location(records: DataFrame) -> DataFrame:
     """Return one row per combination of the address columns; null and '' are different."""
-    first_seen = records.groupBy(*ADDRESS_COLUMNS).agg(*named(record_id="min(record_id)"))
+    first_seen = records.groupBy(*ADDRESS_COLUMNS).agg(*named(record_id="min(record_id)", **_COUNT))
     return _keyed(first_seen, "location_key")
 
 
@@ -79,11 +82,11 @@ def payment_measures(records: DataFrame) -> DataFrame:
 
 
 def _key_maps(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
-    """Return each dimension as two columns: its generated key and its natural key."""
+    """Return each dimension as its generated key, its natural key and the uses of those."""
     return [
-        tables["dim_customer"].selectExpr("customer_key", "customer_id"),
-        tables["dim_policy"].selectExpr("policy_key", "policy_id"),
-        tables["dim_location"].selectExpr("location_key", _LOCATION),
+        tables["dim_customer"].selectExpr("customer_key", "customer_id", USES),
+        tables["dim_policy"].selectExpr("policy_key", "policy_id", USES),
+        tables["dim_location"].selectExpr("location_key", _LOCATION, USES),
     ]
 
 
