@@ -74,10 +74,10 @@ def collection_speed(
     )
 
 
-def _due_before(records: DataFrame, as_of: datetime.date) -> DataFrame:
-    """Return the installments due before a date, with ``age`` and ``is_open`` on that date."""
+def _standing_on(records: DataFrame, as_of: datetime.date) -> DataFrame:
+    """Return the installments with their ``age`` on a date, and whether each then ``is_open``."""
     day = literal(as_of)
-    return installments(records.where(f"next_premium_dt < {day}"), _PAYMENT_COLUMNS).selectExpr(
+    return installments(records, _PAYMENT_COLUMNS).selectExpr(
         "*",
         f"datediff({day}, next_premium_dt) AS age",
         f"coalesce(actual_premium_paid_dt > {day}, true) AS is_open",
@@ -94,7 +94,8 @@ def age_overdue(
         amount=total("premium_amt"),
         accrued_fees=fee.estimate("sum(premium_amt * age)"),
     )
-    overdue = _due_before(records, as_of).where("is_open")
+    due = records.where(f"next_premium_dt < {literal(as_of)}")
+    overdue = _standing_on(due, as_of).where("is_open")
     return overdue.groupBy("feed_region", *named(bucket=_AGING_BUCKET)).agg(*measures)
 
 
@@ -102,7 +103,8 @@ def lapses(records: DataFrame, as_of: datetime.date, grace_days: int = 60) -> Da
     """List the holdings that had stopped paying by ``as_of``, with their arrears.
 
     A holding has lapsed if an installment has been open for more than ``grace_days`` and no later
-    one was paid. An older open installment that payments followed is overdue, but no lapse.
+    one was paid, not even ahead of its due date. An older open installment that payments followed
+    is overdue, but no lapse.
     """
     last_paid = "max(IF(is_open, NULL, next_premium_dt)) OVER (PARTITION BY customer_id, policy_id)"
     measures = named(
@@ -112,9 +114,9 @@ def lapses(records: DataFrame, as_of: datetime.date, grace_days: int = 60) -> Da
         arrears=total("premium_amt"),
     )
     return (
-        _due_before(records, as_of)
+        _standing_on(records, as_of)
         .selectExpr("*", f"{last_paid} AS last_paid_due")
-        .where("last_paid_due IS NULL OR next_premium_dt > last_paid_due")
+        .where("age > 0 AND (last_paid_due IS NULL OR next_premium_dt > last_paid_due)")
         .groupBy(*HOLDING_KEY, "last_paid_due")
         .agg(*measures)
         .where(f"days_overdue > {grace_days:d}")

@@ -9,7 +9,7 @@ WITH installments AS (
     SELECT * FROM installments WHERE next_premium_dt < DATE '2025-01-01'
 ), paid AS (
     SELECT customer_id, policy_id, max(next_premium_dt) AS last_paid_due
-    FROM due
+    FROM installments
     WHERE actual_premium_paid_dt <= DATE '2025-01-01'
     GROUP BY ALL
 )

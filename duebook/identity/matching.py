@@ -17,17 +17,23 @@ from duebook.runtime import checkpointed, shuffle_partitions
 
 
 class Rule(NamedTuple):
-    """A match key for each of ``variants`` together with all of ``exact``, and how sure it is."""
+    """A match key for each ``item`` of ``variants`` together with all of ``exact``.
+
+    ``spelled`` turns an item into its part of the key. Two customers with one key match if at least
+    one of them ``vouches`` for it.
+    """
 
     score: float
     variants: str
     exact: tuple[str, ...]
+    spelled: str = "item"
+    vouches: str = "true"
 
 
 # Two texts that are one slip apart, be it a wrong, missing, extra or swapped letter, become equal
 # when at most one letter is left out of each.
-_NAME_SLIPS = """transform(
-    sequence(1, length(full_name) + 1), place -> overlay(full_name PLACING '' FROM place FOR 1))"""
+_NAME_PLACES = "sequence(1, length(full_name) + 1)"
+_NAME_SLIP = "overlay(full_name PLACING '' FROM item FOR 1)"
 
 # A date with one of its three parts left out, or with day and month in either order.
 _DOB_SLIPS = """array(
@@ -37,15 +43,20 @@ _DOB_SLIPS = """array(
 # The scores rank the rules for whoever checks the suggestions; they are not probabilities.
 RULES = {
     "same_details": Rule(0.99, "array(full_name)", ("dob", "postal_code")),
-    "misspelt_name": Rule(0.95, _NAME_SLIPS, ("dob", "postal_code")),
+    "misspelt_name": Rule(0.95, _NAME_PLACES, ("dob", "postal_code"), _NAME_SLIP),
     "moved": Rule(0.9, "array(full_name)", ("dob",)),
     "mistyped_birth_date": Rule(0.85, _DOB_SLIPS, ("full_name", "postal_code")),
     "other_or_no_last_name": Rule(0.8, "array(first_name)", ("dob", "postal_code")),
+    # One first name must be the whole start of the other, or twins would match by their initial.
     "shortened_first_name": Rule(
-        0.75, "array(left(first_name, 1))", ("last_name", "dob", "postal_code")
+        0.75,
+        "sequence(1, length(first_name))",
+        ("last_name", "dob", "postal_code"),
+        spelled="left(first_name, item)",
+        vouches="item = length(first_name)",
     ),
-    "misspelt_and_moved": Rule(0.7, _NAME_SLIPS, ("dob",)),
-    "other_or_no_birth_date": Rule(0.6, "array(full_name)", ("postal_code",)),
+    "misspelt_and_moved": Rule(0.7, _NAME_PLACES, ("dob",), _NAME_SLIP),
+    "no_birth_date": Rule(0.6, "array(full_name)", ("postal_code",), vouches="dob IS NULL"),
 }
 
 # The accented Latin letters in lower case, and the plain letter under each.
@@ -83,10 +94,10 @@ def _details(records: DataFrame) -> DataFrame:
 
 
 def _match_keys(name: str, rule: Rule) -> str:
-    """Return a rule's keys; one that lacks any of its parts is null."""
-    exact = ", '|', ".join(rule.exact)
-    key = f"concat('{name}|', variant, '|', {exact})"
-    return f"coalesce(transform({rule.variants}, variant -> {key}), array())"
+    """Return a rule's keys, 16 bytes each however long the name; one that lacks a part is null."""
+    parts = ", '|', ".join([literal(name), rule.spelled, *rule.exact])
+    key = f"unhex(md5(concat({parts}))) AS match_key, '{name}' AS rule, {rule.vouches} AS vouches"
+    return f"coalesce(transform({rule.variants}, item -> struct({key})), array())"
 
 
 def suggest_matches(records: DataFrame) -> DataFrame:
@@ -98,12 +109,11 @@ def suggest_matches(records: DataFrame) -> DataFrame:
     all_keys = ", ".join(_match_keys(name, rule) for name, rule in RULES.items())
     # Each row unfolds into dozens of keys, so the rows get more tasks than their size suggests.
     details = checkpointed(_details(records).repartition(shuffle_partitions(records.sparkSession)))
-    keys = details.selectExpr("customer_id", f"explode(concat({all_keys})) AS match_key").dropna()
+    keys = details.selectExpr("customer_id", f"inline(concat({all_keys}))").dropna()
     scores = ", ".join(f"'{name}', {rule.score}D" for name, rule in RULES.items())
     return (
-        link_to_lowest(keys, "match_key", "customer_id")
-        .selectExpr("*", "lowest AS matched_id", "substring_index(match_key, '|', 1) AS rule")
-        .selectExpr("*", f"map({scores})[rule] AS score")
+        link_to_lowest(keys, "match_key", "customer_id", "vouches")
+        .selectExpr("*", "lowest AS matched_id", f"map({scores})[rule] AS score")
         .groupBy("customer_id", "matched_id")
         .agg(*named(rule="max_by(rule, score)", score="max(score)"))
     )

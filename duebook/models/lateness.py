@@ -27,8 +27,8 @@ from duebook.sources.storage import write_json
 _SLOTS = 512
 _RIDGE = 0.002
 
-# Ten years; keeps the way back from the logarithm finite whatever the features are.
-_MAX_PREDICTED_DAYS = 3650
+# Beyond this, the way back from the logarithm would overflow a double.
+_MAX_LOGARITHM = 709
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,7 @@ LATE_PROBABILITY = Predictor(
 LOG_LATE_DAYS = Predictor(
     target="log_days",
     estimator=lambda: LinearRegression(regParam=_RIDGE, solver="normal"),
-    result=lambda: F.expr(f"least(greatest(prediction, 0), log1p({_MAX_PREDICTED_DAYS}))"),
+    result=lambda: F.expr(f"least(greatest(prediction, 0), {_MAX_LOGARITHM})"),
     uninformed=0.0,
 )
 

@@ -12,18 +12,23 @@ from duebook.operators.joins import hot_among, lookup, with_group_minimum
 from duebook.runtime import checkpointed
 
 
-def link_to_lowest(rows: DataFrame, key: str, node: str) -> DataFrame:
+def link_to_lowest(rows: DataFrame, key: str, node: str, vouches: str = "true") -> DataFrame:
     """Return the rows whose ``node`` shares a ``key`` with a lower one, and add the ``lowest``.
 
     That connects the same nodes as all pairs within each key would, with at most one link per row.
-    ``rows`` are read twice.
+    A link needs one end that meets the condition ``vouches``. ``rows`` are read twice.
     """
-    measures = named(lowest=f"min({node})", highest=f"max({node})", members="count(*)")
+    measures = named(
+        lowest=f"min({node})",
+        highest=f"max({node})",
+        voucher=f"min({node}) FILTER (WHERE {vouches})",
+        members="count(*)",
+    )
     by_key = rows.groupBy(*named(sort_prefix=f"xxhash64({key})"), key)
-    shared = checkpointed(by_key.agg(*measures).where("lowest != highest"))
+    shared = checkpointed(by_key.agg(*measures).where("lowest != highest AND voucher IS NOT NULL"))
     hot = hot_among(shared, [key], "members")
-    linked = lookup(rows, shared.select(key, "lowest"), [key], [node], "inner", hot)
-    return linked.where(f"{node} != lowest")
+    linked = lookup(rows, shared.select(key, "lowest", "voucher"), [key], [node], "inner", hot)
+    return linked.where(f"{node} != lowest AND ({vouches} OR lowest = voucher)").drop("voucher")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Checks that the installments of each holding tell one consistent story.
 
-Records are reduced to one per due date before any window, so the calendar bounds its partitions.
+Records are reduced to one per due date or feed day before any window, so the calendar bounds its
+partitions.
 """
 
 from pyspark.sql import DataFrame
@@ -8,8 +9,8 @@ from pyspark.sql import DataFrame
 from duebook.functions.amounts import in_cents
 from duebook.functions.codes import term_months
 from duebook.functions.dates import months_apart
-from duebook.functions.sql import named
 from duebook.layout import HOLDING_KEY, INSTALLMENT_KEY
+from duebook.operators.picks import last_per_key
 from duebook.records import BY_DUE_DATE, installments
 
 
@@ -62,17 +63,18 @@ def broken_running_totals(records: DataFrame) -> DataFrame:
 
 
 def corrected_premiums(records: DataFrame) -> DataFrame:
-    """List the installments that were reported with different amounts, and the net correction."""
-    measures = named(
-        reports="count(*)",
-        first_amount="min_by(premium_amt, record_id)",
-        last_amount="max_by(premium_amt, record_id)",
-        varies="min(premium_amt) != max(premium_amt)",
-    )
+    """Return one row for each time that a later feed changed the amount of an installment.
+
+    Feeds count in the order of their days, however late they landed, and an unknown day is the
+    earliest. Within one day the last record speaks.
+    """
+    known = records.dropna(subset=[*INSTALLMENT_KEY, "premium_amt"])
+    by_day = f"OVER (PARTITION BY {', '.join(INSTALLMENT_KEY)} ORDER BY feed_day NULLS FIRST)"
+    old_amount = f"lag(new_amount) {by_day} AS old_amount"
+    reported = ["record_id", "premium_amt AS new_amount"]
     return (
-        records.dropna(subset=[*INSTALLMENT_KEY, "premium_amt"])
-        .groupBy(*INSTALLMENT_KEY)
-        .agg(*measures)
-        .where("varies")
-        .selectExpr("* EXCEPT (varies)", f"{in_cents('last_amount - first_amount')} AS correction")
+        last_per_key(known, [*INSTALLMENT_KEY, "feed_day"], "record_id", reported)
+        .selectExpr("* EXCEPT (new_amount)", old_amount, "new_amount")
+        .where("old_amount != new_amount")
+        .selectExpr("*", f"{in_cents('new_amount - old_amount')} AS correction")
     )

@@ -55,8 +55,12 @@ def arrow_table(rows, types):
 
 def records(spark, *changes):
     """Build one master record per dict of changes to an ordinary one, numbered in order."""
-    rows = [{**_ORDINARY_RECORD, "record_id": n, **change} for n, change in enumerate(changes, 1)]
-    return spark.createDataFrame(arrow_table(rows, RECORD_TYPES))
+    return spark.createDataFrame(arrow_table(record_dicts(changes), RECORD_TYPES))
+
+
+def record_dicts(changes):
+    """Return the rows of ``records`` as dicts."""
+    return [{**_ORDINARY_RECORD, "record_id": n, **change} for n, change in enumerate(changes, 1)]
 
 
 def read_rows(data_dir, table):

@@ -1,6 +1,7 @@
 """Finding the ids of one person. The people in these tests are made up."""
 
 import datetime
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -70,8 +71,11 @@ def test_each_kind_of_fault_is_forgiven_and_strangers_are_not_matched(spark):
         "other_or_no_last_name": ("Renee", "1980-03-07", "01234"),
         "shortened_first_name": ("R. Example", "1980-03-07", "01234"),
         "misspelt_and_moved": ("Rene Example", "1980-03-07", None),
-        "other_or_no_birth_date": ("Renee Example", "1900-01-01", "01234"),
+        "no_birth_date": ("Renee Example", "1900-01-01", "01234"),
         "twin": ("Tom Example", "1980-03-07", "01234"),
+        "twin with one initial": ("Rita Example", "1975-05-05", "01234"),
+        "that one's twin": ("Rudi Example", "1975-05-05", "01234"),
+        "parent": ("Renee Example", "1950-11-30", "01234"),
         "namesake": ("Renee Example", "1955-11-30", "99999"),
         "nameless": (None, "1980-03-07", "01234"),
         "blank": (" ", "1980-03-07", "01234"),
@@ -84,6 +88,43 @@ def test_each_kind_of_fault_is_forgiven_and_strangers_are_not_matched(spark):
     assert matches == sorted((rule, "0 original", rule) for rule in list(people)[1:9])
 
 
+def test_planted_duplicates_are_found_and_planted_relatives_are_not(spark):
+    draw = random.Random(1)
+
+    def name():
+        return "".join(draw.choices("bdgklmnprst", k=1) + draw.choices("aeioulnrst", k=5))
+
+    def birthday():
+        return datetime.date(1940, 1, 1) + datetime.timedelta(draw.randrange(22_000))
+
+    rows, same_person = [], set()
+    for number in range(600):
+        first, last, born, place = name(), name(), birthday(), str(draw.randrange(1, 60))
+        duplicate = draw.choice([
+            (f"{first} {last[:2]}{last[3:]}", born, place),
+            (f"{first[:3]} {last}", born, place),
+            (f"{first} {name()}", born, place),
+            (f"Dr. {first} {last}", born, "999"),
+            (f"{first} {last}", born.replace(day=1), place),
+            (f"{first} {last}", None, place),
+        ])
+        relative = draw.choice([
+            (f"{first[0]}{name()} {last}", born, place),
+            (f"{name()} {last}", birthday(), place),
+            (f"{first} {last}", birthday(), place),
+            (f"{first} {last}", birthday(), "998"),
+        ])
+        for role, details in zip("abc", [(f"{first} {last}", born, place), duplicate, relative]):
+            columns = ("customer_id", "customer_name", "dob", "postal_code")
+            rows.append(dict(zip(columns, (f"{number}{role}", *details))))
+        same_person.add((f"{number}b", f"{number}a"))
+
+    suggested = set(tuples(suggest_matches(records(spark, *rows)), "customer_id", "matched_id"))
+
+    right = len(suggested & same_person)
+    assert right / len(suggested) >= 0.99 and right / len(same_person) >= 0.99
+
+
 def test_a_crowd_with_equal_details_gives_one_suggestion_each(spark):
     same = {"customer_name": "Group Account", "dob": "1980-01-02"}
     rows = records(spark, *(same | {"customer_id": f"{number:04}"} for number in range(2000)))
