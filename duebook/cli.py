@@ -12,24 +12,55 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.catalog import all_queries
 from duebook.errors import DuebookError
-from duebook.plans import fee_jobs, publishing, stage_jobs, update_jobs, warehouse_jobs
+from duebook.functions.dates import FEED_DATE_FORMATS, parsed_date
+from duebook.plans import (
+    fee_jobs,
+    publishing,
+    refresh_jobs,
+    stage_jobs,
+    update_jobs,
+    warehouse_jobs,
+)
 from duebook.plans.pipeline import run_pipeline
 from duebook.runtime import build_session
 from duebook.sources.database import Database
 from duebook.sources.tables import Table, store
+from duebook.staging.date_notation import DateReader
 from duebook.streaming import ledgers, positions, totals
 from duebook.streaming.daily_feeds import load_landed_files
-from duebook.warehouse.star import Warehouse
 
 # The environment variables that hold the database login, by JDBC option.
 _LOGIN_VARIABLES = {"user": "DUEBOOK_DB_USER", "password": "DUEBOOK_DB_PASSWORD"}
 
+
+def date_formats(text: str) -> tuple[str, ...]:
+    """Split formats at semicolons; raise ``ValueError`` for one that cannot be used."""
+    formats = tuple(text.split(";"))
+    parsed_date("value", formats)
+    return formats
+
+
+def date_reader(text: str) -> DateReader:
+    """Return the reader that ``infer`` or some ``date_formats`` ask for."""
+    return DateReader() if text == "infer" else DateReader(date_formats(text))
+
+
 # How argparse reads an argument, if it is more than plain text.
 _ARGUMENTS = {
     "number": {"type": int, "help": "the batch's number; later batches have higher ones"},
     "schema": {"help": "the columns of the raw rows, such as 'source_file string, id string'"},
     "--source": {"help": "read this table, Parquet or CSV path, not the staging folder's table"},
     "--file-format": {"choices": ["parquet", "csv"], "default": "parquet"},
+    "--dates": {
+        "type": date_reader,
+        "help": "'infer' each file's date notation, or give formats such as 'd/M/yyyy;d MMM yy'",
+    },
+    "--date-formats": {
+        "type": date_formats,
+        "default": FEED_DATE_FORMATS,
+        "help": f"the formats to try in turn (default: '{';'.join(FEED_DATE_FORMATS)}')",
+    },
+    "--origin": {"default": "incoming", "help": "the name under which the delivery is stored"},
     "--as-of": {
         "type": datetime.date.fromisoformat,
         "default": datetime.datetime.now(datetime.UTC).date(),
@@ -47,8 +78,8 @@ def publish(spark: SparkSession, warehouse_folder: str, url: str) -> None:
 
 
 def sql(spark: SparkSession, warehouse_folder: str, statement: str, output: str | None) -> None:
-    """Run a Spark SQL statement on the five tables of a stored warehouse."""
-    Warehouse.read(spark, warehouse_folder).register_views()
+    """Run a Spark SQL statement on the tables of a stored warehouse, priced or not."""
+    warehouse_jobs.open_to_sql(spark, warehouse_folder)
     _deliver(spark.sql(statement), output)
 
 
@@ -83,15 +114,21 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(truncate=False)
 
 
+_STAGE = "staging_folder report_folder --source"
+
 # Each command's job, and the arguments that it passes to it after the session.
 COMMANDS: dict[str, tuple[Callable, str]] = {
-    "pipeline": (run_pipeline, "raw_folder output_folder --as-of"),
-    "ingest": (stage_jobs.ingest, "raw_folder staging_folder --file-format"),
-    "clean": (stage_jobs.clean, "staging_folder report_folder --source --file-format"),
-    "standardize": (stage_jobs.standardize, "staging_folder report_folder --source --file-format"),
+    "pipeline": (run_pipeline, "raw_folder output_folder --as-of --file-format --dates"),
+    "stages": (
+        stage_jobs.run_stages,
+        "raw_folder staging_folder report_folder --file-format --dates",
+    ),
+    "ingest": (stage_jobs.ingest, "raw_folder staging_folder --file-format --dates"),
+    "clean": (stage_jobs.clean, f"{_STAGE} --file-format --date-formats"),
+    "standardize": (stage_jobs.standardize, f"{_STAGE} --file-format --date-formats"),
     "fix-country": (stage_jobs.fix_country, "staging_folder --source --file-format"),
-    "reconcile": (stage_jobs.reconcile, "staging_folder report_folder --source"),
-    "export": (stage_jobs.export_master, "staging_folder report_folder --source"),
+    "reconcile": (stage_jobs.reconcile, f"{_STAGE} --date-formats"),
+    "export": (stage_jobs.export_master, _STAGE),
     "warehouse": (warehouse_jobs.load_warehouse, "staging_folder warehouse_folder --source"),
     "reports": (warehouse_jobs.save_reports, "warehouse_folder report_folder --as-of"),
     "publish": (publish, "warehouse_folder url"),
@@ -101,6 +138,12 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     ),
     "fee-rules": (fee_jobs.load_rules, "sheet_path warehouse_folder"),
     "late-fees": (fee_jobs.apply_late_fees, "warehouse_folder"),
+    "priced-star": (fee_jobs.load_priced_warehouse, "master_path sheet_path warehouse_folder"),
+    "start-warehouse": (refresh_jobs.start_warehouse, "master_path warehouse_folder --as-of"),
+    "refresh-warehouse": (
+        refresh_jobs.refresh_warehouse,
+        "batch_path warehouse_folder --as-of --origin",
+    ),
     "load-daily": (load_landed_files, "raw_folder output_folder"),
     "apply-batch": (update_jobs.apply_batch, "batch_path book_folder number"),
     "reload-files": (update_jobs.reload_files, "batch_path book_folder number"),

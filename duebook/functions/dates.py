@@ -9,18 +9,22 @@ FEED_DATE_FORMATS = ("M/d/yyyy", "yyyy-MM-dd")
 
 _MICROSECONDS_PER_DAY = 86_400_000_000
 
-# The digits that each field of a date format allows. There is no year 0000.
+# Two-digit years stand for the hundred years from this one on.
+CENTURY_START = 1969
+
+# The characters that each field of a date format allows. There is no year 0000.
 _FIELD_SHAPES = {
     "yyyy": "(?!0000)[0-9]{4}",
-    "MM": "[0-9]{2}",
-    "dd": "[0-9]{2}",
-    "M": "[0-9]{1,2}",
-    "d": "[0-9]{1,2}",
+    "MMMM": "[A-Za-z]{3,9}",
+    "MMM": "[A-Za-z]{3}",
+    **dict.fromkeys(["yy", "MM", "dd", "HH", "mm", "ss"], "[0-9]{2}"),
+    **dict.fromkeys(["M", "d", "H"], "[0-9]{1,2}"),
+    "'T'": "T",
 }
 
 
 def _shape_of(date_format: str) -> str:
-    parts = re.findall("[A-Za-z]+|.", date_format)
+    parts = [part[0] for part in re.finditer(r"'T'|([A-Za-z])\1*|.", date_format)]
     if any(part.isalpha() and part not in _FIELD_SHAPES for part in parts):
         raise ValueError(f"{date_format!r} may only hold {', '.join(_FIELD_SHAPES)}, separated")
     return "^" + "".join(_FIELD_SHAPES.get(part) or re.escape(part) for part in parts) + r"\z"
@@ -31,11 +35,14 @@ def parsed_date(text: str, formats: Sequence[str] = FEED_DATE_FORMATS) -> str:
 
     The shape is tested first because Spark's parser also accepts signs and longer numbers.
     """
-    attempts = (
-        f"WHEN {text} RLIKE {literal(_shape_of(fmt))} THEN try_to_date({text}, {literal(fmt)})"
-        for fmt in formats
-    )
-    return f"CASE {' '.join(attempts)} END"
+
+    def attempt(date_format: str) -> str:
+        date = f"try_to_date({text}, {literal(date_format)})"
+        if "yyyy" not in date_format:
+            date = f"add_months({date}, IF(year({date}) < {CENTURY_START + 100}, 0, -1200))"
+        return f"WHEN {text} RLIKE {literal(_shape_of(date_format))} THEN {date}"
+
+    return f"CASE {' '.join(map(attempt, formats))} END"
 
 
 def date_key(date: str) -> str:

@@ -52,6 +52,30 @@ def unique_column_names(names: Sequence[str]) -> list[str]:
 
 
 def twin_of(name: str, names: Collection[str]) -> str:
-    """Return ``region`` for ``region_1`` if both are among ``names``; else the name itself."""
-    suffixed = re.fullmatch(r"(.*)_[1-9][0-9]*", name)
-    return twin_of(suffixed[1], names) if suffixed and suffixed[1] in names else name
+    """Return ``region`` for ``region_1`` if both are among ``names``; else the name itself.
+
+    Suffixes are given out in turn, so ``phone_2`` is no twin of ``phone`` without a ``phone_1``.
+    """
+    suffixed = re.fullmatch(r"(.*)_([1-9][0-9]*)", name)
+    if not suffixed or suffixed[1] not in names:
+        return name
+    in_turn = all(f"{suffixed[1]}_{earlier}" in names for earlier in range(1, int(suffixed[2])))
+    return twin_of(suffixed[1], names) if in_turn else name
+
+
+def staged_names(sent: Sequence[str], twins: Collection[str]) -> list[str]:
+    """Normalize names, and keep those that then collide apart as ``_1``, ``_2``.
+
+    A name that only looks like such a twin, as ``Phone 1`` does beside ``Phone``, gets a closing
+    ``_``, so that it is not merged. Names sent as one of ``twins`` are taken to be twins already.
+    """
+    names = [normalize_column_name(name) for name in sent]
+    all_names = unique_column_names(names)
+
+    def own(raw: str, name: str) -> str:
+        if (raw == name and raw in twins) or twin_of(name, all_names) == name:
+            return name
+        closed = (name + "_" * extra for extra in count(1))
+        return next(free for free in closed if free not in names)
+
+    return unique_column_names(list(map(own, sent, names)))

@@ -51,10 +51,8 @@ def update_customers(records: DataFrame, folder: str) -> DataFrame:
     Returns the stored table with the ``action`` that this batch took on each row: ``inserted``,
     ``updated``, ``unchanged``, ``stale`` or ``untouched``.
     """
-    known = records.dropna(subset=_CUSTOMER_KEY)
-    latest = last_per_key(known, _CUSTOMER_KEY, RECENCY, ["feed_day", *CUSTOMER_COLUMNS])
     table = customer_table(records.sparkSession, folder)
-    return _upsert_and_report(table, latest, _CUSTOMER_ACTION, "untouched")
+    return _upsert_and_report(table, _latest_customers(records), _CUSTOMER_ACTION, "untouched")
 
 
 def update_installments(records: DataFrame, folder: str) -> DataFrame:
@@ -68,6 +66,21 @@ def update_installments(records: DataFrame, folder: str) -> DataFrame:
     return _upsert_and_report(table, offered, _INSTALLMENT_ACTION, "unchanged")
 
 
+def rebuild_customers(records: DataFrame, folder: str) -> None:
+    """Replace a ``customer_table`` by what ``records`` alone say."""
+    customer_table(records.sparkSession, folder).replace(_latest_customers(records))
+
+
+def rebuild_installments(records: DataFrame, folder: str) -> None:
+    """Replace an ``installment_table`` by what ``records`` alone say."""
+    installment_table(records.sparkSession, folder).replace(installments(records, _PAYMENT_COLUMNS))
+
+
+def _latest_customers(records: DataFrame) -> DataFrame:
+    known = records.dropna(subset=_CUSTOMER_KEY)
+    return last_per_key(known, _CUSTOMER_KEY, RECENCY, ["feed_day", *CUSTOMER_COLUMNS])
+
+
 def _ranked_table(spark: SparkSession, folder: str, keys: Sequence[str], rank: str) -> KeyedTable:
     """Open a table that keeps the row of higher ``rank`` per key, the incoming one on a tie."""
     resolve = partial(last_per_key, keys=keys, order=[rank, "is_incoming"])

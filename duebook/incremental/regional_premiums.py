@@ -10,28 +10,33 @@ from duebook.runtime import checkpointed
 from duebook.sources.tables import Batch, Table
 
 CUSTOMER_REGIONS = "customer_regions"
+REPORT = "premium_by_region"
 
 
-def refresh_regional_premiums(records: DataFrame, folder: str, batch: Batch) -> DataFrame:
+def refresh_regional_premiums(
+    records: DataFrame, folder: str, batch: Batch, anew: bool = False
+) -> DataFrame:
     """Add a batch of distinct records to the report in ``folder`` and return the report.
 
     Beside the report the folder keeps each customer's region, which their first batch settles for
     good. ``added_premium`` is the share of the latest batch. A batch that the report already holds
     is not counted again. The customers are stored first, so a run that stops between the two
-    tables can simply be repeated.
+    tables can simply be repeated. With ``anew``, the batch takes the place of all earlier ones.
     """
-    report = Table(records.sparkSession, f"{folder}/premium_by_region")
+    report = Table(records.sparkSession, f"{folder}/{REPORT}")
     customers = Table(records.sparkSession, f"{folder}/{CUSTOMER_REGIONS}")
     if report.current().holds(batch):
         return report.read()
 
-    per_customer = checkpointed(_located(_per_customer(records), customers))
-    customers.append(per_customer.where("is_new").select("customer_id", "region"))
+    known = customers if customers.exists() and not anew else None
+    per_customer = checkpointed(_located(_per_customer(records), known))
+    write = customers.append if known else customers.replace
+    write(per_customer.where("is_new").select("customer_id", "region"))
 
     amounts = per_customer.where("region IS NOT NULL").selectExpr(
         "region", "total_premium", "total_policy_amount", "total_premium AS added_premium"
     )
-    if report.exists():
+    if report.exists() and not anew:
         amounts = amounts.unionByName(report.read().drop("added_premium"), allowMissingColumns=True)
     sums = {name: total(name) for name in ("total_premium", "total_policy_amount", "added_premium")}
     report.replace(amounts.groupBy("region").agg(*named(**sums)), batch)
@@ -47,9 +52,9 @@ def _per_customer(records: DataFrame) -> DataFrame:
     return records.where("customer_id IS NOT NULL").groupBy("customer_id").agg(*measures)
 
 
-def _located(per_customer: DataFrame, customers: Table) -> DataFrame:
+def _located(per_customer: DataFrame, customers: Table | None) -> DataFrame:
     """Add each customer's ``region``: the stored one, even if null, unless the customer is new."""
-    if not customers.exists():
+    if customers is None:
         return per_customer.selectExpr("*", "true AS is_new", "first_region AS region")
     stored = narrowed(customers, per_customer.select("customer_id"))
     homes = stored.selectExpr("customer_id", "struct(region) AS home")

@@ -1,15 +1,24 @@
 """The jobs that load the fee rules into the warehouse and price its payments by them."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.fees.charges import fees_charged
 from duebook.fees.pricing import price_facts
 from duebook.fees.sheet import read_sheet, review_sheet
+from duebook.plans.warehouse_jobs import draft_surrogate_dimensions, open_to_sql
 from duebook.runtime import checkpointed, concurrently
 from duebook.sources.tables import Table, store
-from duebook.warehouse.surrogate import FACT_TABLE
+from duebook.staging.canonical import as_records
+from duebook.staging.stage_tables import read_stage
+from duebook.warehouse.loads import Load
+from duebook.warehouse.surrogate import FACT_TABLE, KEYS
 
 RULE_TABLE = "late_fee_rules"
 QUARANTINE_TABLE = "late_fee_rules_quarantine"
+REPORT_TABLE = "fees_charged"
 
 
 def load_rules(spark: SparkSession, sheet_path: str, warehouse_folder: str) -> DataFrame:
@@ -18,19 +27,49 @@ def load_rules(spark: SparkSession, sheet_path: str, warehouse_folder: str) -> D
     Returns every filled sheet row with its status and typed rule.
     """
     reviewed = checkpointed(review_sheet(read_sheet(spark, sheet_path)))
-    loaded = reviewed.where("status = 'loaded'").select("rule.*")
-    invalid = reviewed.where("status = 'invalid'").select("sheet_row", "cells.*", "reason")
-    concurrently(
-        spark,
-        lambda: store(loaded, f"{warehouse_folder}/{RULE_TABLE}"),
-        lambda: store(invalid, f"{warehouse_folder}/{QUARANTINE_TABLE}"),
-    )
+    tables = _rule_tables(reviewed).items()
+    writes = (partial(store, rows, f"{warehouse_folder}/{name}") for name, rows in tables)
+    concurrently(spark, *writes)
     return reviewed.select("sheet_row", "status", "rule.*")
 
 
 def apply_late_fees(spark: SparkSession, warehouse_folder: str) -> DataFrame:
-    """Write the fees of the stored rules into ``fact_premium_payments``, replacing earlier ones."""
+    """Write the fees of the stored rules into ``fact_premium_payments``, replacing earlier ones.
+
+    The facts keep their dimensions, and from now on go with these rules and no earlier report.
+    """
     facts = Table(spark, f"{warehouse_folder}/{FACT_TABLE}")
     rules = Table(spark, f"{warehouse_folder}/{RULE_TABLE}")
-    facts.replace(price_facts(facts.read(), rules.read()))
+    unpriced, edition = facts.current(), rules.current()
+    priced = facts.draft(price_facts(facts.read(unpriced), rules.read(edition)))
+    dimensions = {name: at for name, at in unpriced.goes_with.items() if name.startswith("dim_")}
+    facts.publish(replace(priced, goes_with=dimensions | {RULE_TABLE: edition.number}))
     return facts.read()
+
+
+def load_priced_warehouse(
+    spark: SparkSession, master_path: str, sheet_path: str, warehouse_folder: str
+) -> dict[str, DataFrame]:
+    """Load the star with generated keys and the fee sheet, price the facts and report the fees.
+
+    All of it is one load, which SQL then knows by table name. A failed run leaves the last one.
+    """
+    load = Load(spark, warehouse_folder, FACT_TABLE)
+    reviewed = checkpointed(review_sheet(read_sheet(spark, sheet_path)))
+    facts, *_ = concurrently(
+        spark,
+        partial(draft_surrogate_dimensions, load, as_records(read_stage(spark, master_path))),
+        *(partial(load.write, name, rows) for name, rows in _rule_tables(reviewed).items()),
+    )
+    load.write(FACT_TABLE, price_facts(facts, load.tables[RULE_TABLE]))
+    load.write(REPORT_TABLE, fees_charged(load.tables))
+    load.publish(KEYS)
+    return open_to_sql(spark, warehouse_folder)
+
+
+def _rule_tables(reviewed: DataFrame) -> dict[str, DataFrame]:
+    invalid = reviewed.where("status = 'invalid'")
+    return {
+        RULE_TABLE: reviewed.where("status = 'loaded'").select("rule.*"),
+        QUARANTINE_TABLE: invalid.select("sheet_row", "cells.*", "reason"),
+    }

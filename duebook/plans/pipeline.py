@@ -14,32 +14,39 @@ from duebook.functions.sql import literal
 from duebook.plans import stage_jobs, warehouse_jobs
 from duebook.sources import storage
 from duebook.sources.landing import LandingFolder
+from duebook.staging.date_notation import DateReader
 
 log = logging.getLogger(__name__)
 
 
 def run_pipeline(
-    spark: SparkSession, raw_folder: str, output_folder: str, as_of: datetime.date
+    spark: SparkSession,
+    raw_folder: str,
+    output_folder: str,
+    as_of: datetime.date,
+    file_format: str = "parquet",
+    dates: DateReader | None = None,
 ) -> dict[str, DataFrame]:
     """Ingest, clean, standardize, fix the country, load the warehouse and save the reports.
 
     The output folder gets ``staging``, ``warehouse``, ``reports`` and ``progress``. A stage is
     skipped if it has finished on the same input before. So a stopped run resumes where it was, new
-    raw files redo everything, and a new date redoes only the reports.
+    raw files or options redo everything, and a new date redoes only the reports. The stages hand
+    over in ``file_format``. ``dates`` reads feeds whose dates are neither month first nor ISO.
     """
     staging, warehouse, reports = (
         f"{output_folder}/{name}" for name in ("staging", "warehouse", "reports")
     )
     stages = {
-        "ingest": partial(stage_jobs.ingest, spark, raw_folder, staging),
-        "clean": partial(stage_jobs.clean, spark, staging, reports),
-        "standardize": partial(stage_jobs.standardize, spark, staging, reports),
-        "fix_country": partial(stage_jobs.fix_country, spark, staging),
+        "ingest": partial(stage_jobs.ingest, spark, raw_folder, staging, file_format, dates),
+        "clean": partial(stage_jobs.clean, spark, staging, reports, None, file_format),
+        "standardize": partial(stage_jobs.standardize, spark, staging, reports, None, file_format),
+        "fix_country": partial(stage_jobs.fix_country, spark, staging, None, file_format),
         "warehouse": partial(warehouse_jobs.load_warehouse, spark, staging, warehouse),
     }
     run_once = partial(_run_once, spark, f"{output_folder}/progress")
 
-    latest_output = LandingFolder(spark, raw_folder).fingerprint()
+    latest_output = f"{LandingFolder(spark, raw_folder).fingerprint()} {file_format} {dates}"
     for name, job in stages.items():
         latest_output = run_once(name, latest_output, job)
     save_reports = partial(warehouse_jobs.save_reports, spark, warehouse, reports, as_of)

@@ -1,16 +1,21 @@
 """Each query runs one job on the tables of a data folder, writing to a new working folder."""
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.layout import CANONICAL_COLUMNS
-from duebook.plans import fee_jobs, pipeline, publishing, stage_jobs, warehouse_jobs
+from duebook.layout import AMOUNT_COLUMNS, CANONICAL_COLUMNS
+from duebook.operators.joins import hot_keys, lookup
+from duebook.plans import fee_jobs, pipeline, publishing, refresh_jobs, stage_jobs, warehouse_jobs
 from duebook.runtime import concurrently, work_folder
 from duebook.sources.database import Database
 from duebook.sources.inputs import late_fee_rules, policy_records, table_path, unpacked_feeds
-from duebook.sources.tables import store
-from duebook.warehouse import surrogate
+from duebook.sources.tables import Table, store
+from duebook.staging.date_notation import DateReader
+from duebook.staging.ingest import rows_as_sent
+from duebook.staging.summaries import measure_output
+from duebook.warehouse import star, surrogate
 from duebook.warehouse.integrity import measure_tables
 from duebook.warehouse.queries import REPORT_DATE
 
@@ -23,7 +28,7 @@ def _folders(spark: SparkSession, *names: str) -> list[str]:
 def ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all readable feed files, each with its own header and where it came from."""
     raw_folder, staging_folder = unpacked_feeds(spark, data_dir), work_folder(spark, "staging")
-    return stage_jobs.ingest(spark, raw_folder, staging_folder, keep_cells=True).selectExpr(
+    return rows_as_sent(stage_jobs.ingest(spark, raw_folder, staging_folder)).selectExpr(
         "source_file",
         "row_no",
         "feed_region AS region",
@@ -68,6 +73,30 @@ def reconcile_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_jobs.reconcile(spark, *folders, source=source)
 
 
+def write_csv_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each output holds after the stages have handed the feeds on to each other as CSV."""
+    staging, reports = _folders(spark, "staging", "reports")
+    stage_jobs.run_stages(spark, unpacked_feeds(spark, data_dir), staging, reports, "csv")
+    outputs = {
+        "combined": Table(spark, f"{staging}/{stage_jobs.COMBINED}"),
+        "cleaned": Table(spark, f"{staging}/{stage_jobs.CLEANED}"),
+        "standardized": Table(spark, f"{staging}/{stage_jobs.STANDARDIZED}"),
+        "fixed": Table(spark, f"{staging}/{stage_jobs.COUNTRY_FIXED}"),
+        "issues": Table(spark, f"{reports}/{stage_jobs.MISSING_KEYS}"),
+    }
+    measured = (
+        measure_output(
+            stage,
+            table.read(),
+            by_day=stage not in ("fixed", "issues"),
+            canonical=stage not in ("combined", "cleaned"),
+        )
+        for stage, table in outputs.items()
+        if table.exists()
+    )
+    return reduce(DataFrame.union, measured)
+
+
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each table of the rebuilt star schema, and its rows without an address key."""
     folders = _folders(spark, "staging", "warehouse")
@@ -108,6 +137,62 @@ def feeds_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.report_digest(reports)
 
 
+def load_mixed_date_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment facts of the brokers' feeds, whose dates each sender writes in their own way."""
+    raw_folder = unpacked_feeds(spark, data_dir, "broker_files")
+    output = work_folder(spark, "pipeline")
+    pipeline.run_pipeline(spark, raw_folder, output, REPORT_DATE, dates=DateReader())
+    warehouse = star.Warehouse.read(spark, f"{output}/warehouse")
+    master = Table(spark, f"{output}/staging/{stage_jobs.COUNTRY_FIXED}").read()
+    births = warehouse.dim_customer.select("customer_key", "dob_id")
+    return (
+        lookup(warehouse.fact_policy_payments, births, ["customer_key"], ["record_id"])
+        .join(master.selectExpr("row_id AS record_id", "source_file", "row_no"), "record_id")
+        .select(
+            "source_file",
+            "row_no",
+            "customer_key",
+            "policy_id",
+            "dob_id",
+            *star.FACT_DATE_KEYS,
+            *AMOUNT_COLUMNS,
+            "days_delay",
+            "late_fee_est",
+            "address_id",
+        )
+    )
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored facts with their customer and product, after new and re-sent files came in."""
+    folder = work_folder(spark, "warehouse")
+    master, batch = (table_path(data_dir, name) for name in ("policy_records", "incoming_records"))
+    refresh_jobs.start_warehouse(spark, master, folder, REPORT_DATE)
+    tables = refresh_jobs.refresh_warehouse(spark, batch, folder, REPORT_DATE)
+    facts = tables[star.FACT_TABLE]
+    customers = tables["dim_customer"].selectExpr(
+        "customer_key", "customer_name", "address_id AS customer_address_id"
+    )
+    products = tables["dim_policy"].select("policy_id", "policy_type")
+    hot_products = hot_keys(facts, ["policy_id"])
+    named = lookup(facts, customers, ["customer_key"], ["record_id"])
+    return lookup(named, products, ["policy_id"], ["record_id"], hot=hot_products).selectExpr(
+        "origin",
+        "sent_id AS record_id",
+        "customer_key",
+        "policy_id",
+        "next_premium_date_id",
+        "actual_premium_paid_date_id",
+        "premium_amt",
+        "days_delay",
+        "late_fee_est",
+        "address_id",
+        "customer_name",
+        "customer_address_id",
+        "policy_type",
+    )
+
+
 def load_fee_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row of the fee rule sheet, typed, and whether it was loaded, superseded or invalid."""
     sheet = table_path(data_dir, "fee_rule_sheet")
@@ -126,3 +211,10 @@ def compute_late_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     return fee_jobs.apply_late_fees(spark, folder).selectExpr(
         "record_id", "late_days", "rule_id", "flat_fee", "percentage_fee", "late_fee_amount"
     )
+
+
+def fee_sheet_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fees that the sheet's rules charge, by region, segment, policy type and year paid."""
+    master, sheet = (table_path(data_dir, name) for name in ("policy_records", "fee_rule_sheet"))
+    tables = fee_jobs.load_priced_warehouse(spark, master, sheet, work_folder(spark, "warehouse"))
+    return tables[fee_jobs.REPORT_TABLE]

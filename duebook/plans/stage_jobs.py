@@ -1,24 +1,28 @@
 """The staging jobs: ingest, clean, standardize, fix the country, export and reconcile.
 
-Each reads the table of the job before it from the staging folder, or from ``source`` if that is
-given, and returns its own table as stored. Staged tables have one folder per ``detected_day``.
-Summaries count stored rows, so a task that ran twice cannot inflate them.
+After ingest, each reads the table of the job before it from the staging folder, or from ``source``
+if that is given, and returns its own table as stored. Staged tables have one folder per
+``detected_day``. Summaries count stored rows, so a task that ran twice cannot inflate them.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.errors import MissingInputError
-from duebook.quality.reconciliation import require_balance, stage_counts
+from duebook.functions.dates import FEED_DATE_FORMATS
+from duebook.quality.reconciliation import require_balance, require_survivors, stage_counts
 from duebook.runtime import concurrently
-from duebook.sources.landing import LandingFolder
+from duebook.sources.landing import LandingFolder, Pieces
 from duebook.sources.storage import write_json
 from duebook.sources.tables import Table, store, store_issues
 from duebook.staging import canonical, cleaning, files
+from duebook.staging.date_notation import DateReader
+from duebook.staging.days import DAY_COLUMN, DayTasks
 from duebook.staging.export import deep_clean
 from duebook.staging.ingest import combine_in_load_order, inspect_feeds
-from duebook.staging.stage_tables import read_stage, regroup_days, write_stage
+from duebook.staging.stage_tables import read_stage, write_stage
 from duebook.staging.summaries import summarize_cleaning, summarize_standardizing
 
 # The tables of a staging folder.
@@ -27,6 +31,10 @@ CLEANED = "cleaned"
 STANDARDIZED = "standardized"
 COUNTRY_FIXED = "standardized_fixed"
 EXPORTED = "clean_master"
+UNREADABLE_DATES = "unreadable_dates"
+
+# The issue table of a report folder.
+MISSING_KEYS = "missing_keys"
 
 
 def ingest(
@@ -34,14 +42,20 @@ def ingest(
     raw_folder: str,
     staging_folder: str,
     file_format: str = "parquet",
-    keep_cells: bool = False,
-) -> DataFrame:
-    """Combine the CSV files under a raw folder into one table; list the unreadable ones."""
+    dates: DateReader | None = None,
+) -> Pieces:
+    """Combine the CSV files under a raw folder into one table; list the unreadable ones.
+
+    With ``dates``, dates are rewritten as ISO dates, and those that cannot be read are listed too.
+    Returns the inspected files, from which ``rows_as_sent`` can show any row as it was delivered.
+    """
     feeds = inspect_feeds(LandingFolder(spark, raw_folder).pieces())
+    if dates:
+        feeds = dates.study(feeds)
     failed = files.failed_files(files.file_report(feeds.rows))
     rows, summary, _ = concurrently(
         spark,
-        partial(combine_in_load_order, feeds, keep_cells),
+        partial(combine_in_load_order, feeds, dates.iso_cells() if dates else "cells"),
         files.ingest_summary(feeds.rows).first,
         partial(store, failed, f"{staging_folder}/failed_files"),
     )
@@ -50,9 +64,11 @@ def ingest(
     if summary["total_raw_files_scanned"] == len(summary["failed_files"]):
         raise MissingInputError(f"none of the CSV files under {raw_folder} can be read")
 
-    combined = write_stage(rows, f"{staging_folder}/{COMBINED}", file_format)
+    if dates:
+        store(dates.unreadable_cells(feeds), f"{staging_folder}/{UNREADABLE_DATES}")
+    write_stage(rows, f"{staging_folder}/{COMBINED}", file_format)
     write_json(spark, f"{staging_folder}/ingest_summary.json", summary.asDict())
-    return combined
+    return feeds
 
 
 def clean(
@@ -61,11 +77,13 @@ def clean(
     report_folder: str,
     source: str | None = None,
     file_format: str = "parquet",
+    date_formats: Sequence[str] = FEED_DATE_FORMATS,
 ) -> DataFrame:
     """Type and tidy the combined table, and drop the rows that a file repeats."""
     combined = read_stage(spark, source or f"{staging_folder}/{COMBINED}", spread_out=True)
     target = f"{staging_folder}/{CLEANED}"
-    cleaned = write_stage(regroup_days(cleaning.clean(combined)), target, file_format)
+    tasks = DayTasks(combined) if DAY_COLUMN in combined.columns else None
+    cleaned = write_stage(cleaning.clean(combined, date_formats, tasks), target, file_format)
 
     summary = summarize_cleaning(combined, cleaned).first().asDict()
     write_json(spark, f"{report_folder}/cleaning_summary.json", summary | {"cleaned_file": target})
@@ -78,15 +96,17 @@ def standardize(
     report_folder: str,
     source: str | None = None,
     file_format: str = "parquet",
+    date_formats: Sequence[str] = FEED_DATE_FORMATS,
 ) -> DataFrame:
     """Bring the cleaned table into the canonical layout, and report rows that lack a key."""
     staged = read_stage(spark, source or f"{staging_folder}/{CLEANED}", spread_out=True)
-    target, issue_folder = f"{staging_folder}/{STANDARDIZED}", f"{report_folder}/missing_keys"
-    standardized = write_stage(canonical.standardize(staged), target, file_format)
+    target, issue_folder = f"{staging_folder}/{STANDARDIZED}", f"{report_folder}/{MISSING_KEYS}"
+    rows = canonical.standardize(staged, date_formats=date_formats)
+    standardized = write_stage(rows, target, file_format)
 
     summary = summarize_standardizing(staged, standardized).first().asDict()
     has_issues = any(summary[name] for name in canonical.MISSING_KEY_COUNTS)
-    store_issues(canonical.missing_key_issues(standardized), issue_folder, has_issues)
+    store_issues(canonical.missing_key_issues(standardized), issue_folder, has_issues, file_format)
     paths = {"standardized_file": target, "issues_file": issue_folder if has_issues else None}
     write_json(spark, f"{report_folder}/standardize_summary.json", summary | paths)
     return standardized
@@ -104,6 +124,21 @@ def fix_country(
     return write_stage(fixed, f"{staging_folder}/{COUNTRY_FIXED}", file_format)
 
 
+def run_stages(
+    spark: SparkSession,
+    raw_folder: str,
+    staging_folder: str,
+    report_folder: str,
+    file_format: str = "parquet",
+    dates: DateReader | None = None,
+) -> None:
+    """Ingest, clean, standardize and fix the country, each stage from the files of the last."""
+    ingest(spark, raw_folder, staging_folder, file_format, dates)
+    clean(spark, staging_folder, report_folder, file_format=file_format)
+    standardize(spark, staging_folder, report_folder, file_format=file_format)
+    fix_country(spark, staging_folder, file_format=file_format)
+
+
 def export_master(
     spark: SparkSession, staging_folder: str, report_folder: str, source: str | None = None
 ) -> DataFrame:
@@ -127,14 +162,20 @@ def export_master(
 
 
 def reconcile(
-    spark: SparkSession, staging_folder: str, report_folder: str, source: str | None = None
+    spark: SparkSession,
+    staging_folder: str,
+    report_folder: str,
+    source: str | None = None,
+    date_formats: Sequence[str] = FEED_DATE_FORMATS,
 ) -> DataFrame:
-    """Count the stored combined, cleaned and standardized rows per day; fail if they disagree."""
-    counts = stage_counts(
-        read_stage(spark, source or f"{staging_folder}/{COMBINED}"),
-        read_stage(spark, f"{staging_folder}/{CLEANED}"),
-        read_stage(spark, f"{staging_folder}/{STANDARDIZED}"),
-    )
+    """Count the stored combined, cleaned and standardized rows per day; fail if they disagree.
+
+    It also fails if cleaning dropped any row but a repeat of one that it kept.
+    """
+    combined = read_stage(spark, source or f"{staging_folder}/{COMBINED}", spread_out=True)
+    cleaned = read_stage(spark, f"{staging_folder}/{CLEANED}")
+    counts = stage_counts(combined, cleaned, read_stage(spark, f"{staging_folder}/{STANDARDIZED}"))
     stored = store(counts, f"{report_folder}/reconciliation")
     require_balance(stored)
+    require_survivors(combined, cleaned, date_formats)
     return stored

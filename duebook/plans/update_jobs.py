@@ -4,13 +4,24 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.errors import IntegrityError
 from duebook.fees.rule_book import RuleBook
 from duebook.incremental.addresses import extend_addresses
-from duebook.incremental.current_state import update_customers, update_installments
+from duebook.incremental.current_state import (
+    rebuild_customers,
+    rebuild_installments,
+    update_customers,
+    update_installments,
+)
 from duebook.incremental.master import Master
-from duebook.incremental.regional_premiums import CUSTOMER_REGIONS, refresh_regional_premiums
+from duebook.incremental.regional_premiums import (
+    CUSTOMER_REGIONS,
+    REPORT,
+    refresh_regional_premiums,
+)
 from duebook.plans.fee_jobs import RULE_TABLE
 from duebook.runtime import concurrently
+from duebook.sources import storage
 from duebook.sources.tables import Batch, Table
 from duebook.staging.canonical import as_records
 from duebook.staging.stage_tables import read_stage
@@ -18,6 +29,9 @@ from duebook.streaming import ledgers, totals
 
 MASTER = "master"
 
+# Names the last batch of re-sent files that was begun.
+_RELOAD_NOTE = "reload.json"
+
 
 def apply_batch(spark: SparkSession, batch_path: str, book_folder: str, number: int) -> None:
     """Apply a batch of standardized records to every stored table of a book.
@@ -26,6 +40,7 @@ def apply_batch(spark: SparkSession, batch_path: str, book_folder: str, number:
     ``premium_by_region``; the first batch creates them. Batches must be numbered in rising order.
     After a failure, run the same batch again.
     """
+    _require_finished_reload(spark, book_folder)
     records = as_records(read_stage(spark, batch_path))
     master = Master(spark, f"{book_folder}/{MASTER}")
     delivered_once = records.dropDuplicates(["record_id"])
@@ -40,9 +55,36 @@ def apply_batch(spark: SparkSession, batch_path: str, book_folder: str, number:
 
 
 def reload_files(spark: SparkSession, batch_path: str, book_folder: str, number: int) -> None:
-    """Put a batch's records in place of what a book's master holds from the same source files."""
+    """Put a batch's records in place of what a book's master holds from the same source files.
+
+    A removed record cannot be taken back out of a current state or a sum, so the customers, the
+    installments and the regional report are then built anew from the master. Until that has
+    finished, the book takes no other batch; after a failure, run the same batch again.
+    """
+    batch, report = Batch("reloads", number), Table(spark, f"{book_folder}/{REPORT}")
+    if report.current().holds(batch):
+        return
     records = as_records(read_stage(spark, batch_path))
-    Master(spark, f"{book_folder}/{MASTER}").replace_files(records, f"batch {number}")
+    master = Master(spark, f"{book_folder}/{MASTER}")
+    storage.write_json(spark, f"{book_folder}/{_RELOAD_NOTE}", {"batch": number})
+    master.replace_files(records, f"batch {number}")
+
+    place_in_book = "struct(int(substring_index(origin, ' ', -1)) AS batch, record_id) AS record_id"
+    whole = master.read().selectExpr("* EXCEPT (record_id)", place_in_book)
+    concurrently(
+        spark,
+        partial(rebuild_customers, whole, f"{book_folder}/customers"),
+        partial(rebuild_installments, whole, f"{book_folder}/installments"),
+        partial(extend_addresses, records, f"{book_folder}/dim_address"),
+    )
+    refresh_regional_premiums(whole, book_folder, batch, anew=True)
+
+
+def _require_finished_reload(spark: SparkSession, book_folder: str) -> None:
+    if storage.exists(spark, note := f"{book_folder}/{_RELOAD_NOTE}"):
+        number = storage.read_json(spark, note)["batch"]
+        if not Table(spark, f"{book_folder}/{REPORT}").current().holds(Batch("reloads", number)):
+            raise IntegrityError(f"the book is stale until reloading batch {number} has finished")
 
 
 def stream_charges(

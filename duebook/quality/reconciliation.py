@@ -1,14 +1,16 @@
 """Accounting for every row between the combined, cleaned and standardized tables."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from duebook.errors import IntegrityError
 from duebook.functions.amounts import total
-from duebook.functions.sql import named
+from duebook.functions.sql import named, quoted, struct_of
 from duebook.functions.text import unless_placeholder
 from duebook.staging.canonical import MISSING_KEY_COUNTS
+from duebook.staging.cleaning import POSITION_COLUMNS, add_days_delay, tidy
 
 
 def stage_counts(combined: DataFrame, cleaned: DataFrame, standardized: DataFrame) -> DataFrame:
@@ -47,3 +49,24 @@ def require_balance(counts: DataFrame) -> None:
     ).first()
     if unbalanced:
         raise IntegrityError(f"rows are unaccounted for: {unbalanced.asDict()}")
+
+
+def require_survivors(combined: DataFrame, cleaned: DataFrame, date_formats: Sequence[str]) -> None:
+    """Fail unless each combined row has an equal cleaned one from its file, and none is made up.
+
+    Only a digest of each row's tidied values is shuffled.
+    """
+    tidied = add_days_delay(tidy(combined, date_formats))
+    content = struct_of(quoted(name) for name in tidied.columns if name not in POSITION_COLUMNS)
+    position = next((name for name in POSITION_COLUMNS if name in tidied.columns), "0")
+    sent, kept = (
+        rows.selectExpr(f"unhex(md5(to_json({content}))) AS digest", f"{position} AS at", is_kept)
+        for rows, is_kept in [(tidied, "false AS is_kept"), (cleaned, "true")]
+    )
+    counts = named(sent="count_if(NOT is_kept)", kept="count_if(is_kept)", first="min(at)")
+    wrong = sent.union(kept).groupBy("digest").agg(*counts).where("kept NOT BETWEEN 1 AND sent")
+    if example := wrong.first():
+        raise IntegrityError(
+            f"rows are unaccounted for: row {example.first} came {example.sent} times,"
+            f" and cleaning kept {example.kept}"
+        )

@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from duebook.sources import storage
+from duebook.sources.access import TaskFolder, task_folder
 from duebook.sources.landing import FEED_SUFFIX
-from duebook.sources.storage import arrow_location
 
 
 def archived_pieces(archive: DataFrame) -> DataFrame:
@@ -24,15 +24,15 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
 
     Each task writes its own rows; a task that runs again writes the same bytes.
     """
-    root = storage.qualified(archive.sparkSession, folder)
-    storage.make_folder(archive.sparkSession, root)
+    root = task_folder(archive.sparkSession, folder)
+    storage.make_folder(archive.sparkSession, folder)
     files = archive.select("source_file", "content")
     written = files.mapInArrow(partial(_write_files, root=root), "source_file string")
     written.write.save(format="noop", mode="append")
 
 
-def _write_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    system, top = arrow_location(root)
+def _write_files(batches: Iterator[pa.RecordBatch], root: TaskFolder) -> Iterator[pa.RecordBatch]:
+    system, top = root.open()
     make_folder_once = cache(system.create_dir)
     for batch in batches:
         for name, content in zip(batch["source_file"].to_pylist(), batch["content"]):

@@ -1,6 +1,5 @@
 """The Parquet tables of a data folder, read under their declared schemas."""
 
-from pyarrow.dataset import dataset
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.layout import FEE_RULE_TYPES, RECORD_TYPES, schema_of
@@ -27,33 +26,27 @@ def table_path(data_dir: str, name: str) -> str:
 def spread(rows: DataFrame, path: str) -> DataFrame:
     """Deal the rows of a small Parquet table out to all cores before heavy work on each row.
 
-    A scan cannot split a row group, so a table of very few leaves most cores idle. Any other table
-    is returned as it is.
+    A scan cannot split a row group, and a small file is usually just one, so a table of very few
+    such files leaves most cores idle. Any other table is returned as it is.
     """
     spark = rows.sparkSession
     size = storage.size_in_bytes(spark, path)
     tasks = min(cores(spark), size // _SPREAD_BYTES_PER_TASK)
     if tasks < 2 or size >= cores(spark) * _SPREAD_BELOW_BYTES_PER_CORE:
         return rows
-    return rows.repartition(tasks) if 2 * _row_groups(spark, path) <= tasks else rows
+    return rows.repartition(tasks) if 2 * len(rows.inputFiles()) <= tasks else rows
 
 
-def _row_groups(spark: SparkSession, path: str) -> int:
-    system, location = storage.arrow_location(storage.qualified(spark, path))
-    files = dataset(location, format="parquet", filesystem=system).get_fragments()
-    return sum(file.num_row_groups for file in files)
-
-
-def feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_files(spark: SparkSession, data_dir: str, archive: str = "feed_files") -> DataFrame:
     """Return the archive of a landing folder: one row per file, with its whole text."""
-    path = table_path(data_dir, "feed_files")
+    path = table_path(data_dir, archive)
     return spread(spark.read.schema(FEED_FILES_SCHEMA).parquet(path), path)
 
 
-def unpacked_feeds(spark: SparkSession, data_dir: str) -> str:
+def unpacked_feeds(spark: SparkSession, data_dir: str, archive: str = "feed_files") -> str:
     """Lay the archived feed files out as a new landing folder and return its path."""
     folder = work_folder(spark, "landing")
-    unpack_archive(feed_files(spark, data_dir), folder)
+    unpack_archive(feed_files(spark, data_dir, archive), folder)
     return folder
 
 

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from duebook.errors import MissingInputError
 from duebook.runtime import cores
 from duebook.sources import storage
+from duebook.sources.access import TaskFolder, task_folder
 from duebook.sources.large_files import cut_at_records
 from duebook.sources.listing import list_files
-from duebook.sources.storage import arrow_location
 
 FEED_SUFFIX = ".csv"
 
@@ -52,7 +52,7 @@ class Pieces:
     """
 
     rows: DataFrame
-    root: str
+    root: TaskFolder
     tasks: int
 
     def with_rows(self, rows: DataFrame) -> "Pieces":
@@ -76,7 +76,7 @@ class LandingFolder:
         if not storage.exists(spark, root):
             raise MissingInputError(f"there is no landing folder at {root}")
         self.spark = spark
-        self.root = storage.qualified(spark, root).rstrip("/")
+        self.root = task_folder(spark, root)
         self.piece_bytes = piece_bytes
 
     def files(self) -> DataFrame:
@@ -119,8 +119,8 @@ def pieces_at(spark: SparkSession, path: str) -> Pieces:
     return LandingFolder(spark, f"{folder}/").pieces(file)
 
 
-def _read_spans(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    system, top = arrow_location(root)
+def _read_spans(batches: Iterator[pa.RecordBatch], root: TaskFolder) -> Iterator[pa.RecordBatch]:
+    system, top = root.open()
 
     def read(source_file: str, span: dict) -> bytes | None:
         try:

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 
 from duebook.functions.csv_text import OPENING_QUOTE, QUOTED_TEXT, RECORD
 from duebook.runtime import shuffle_partitions
+from duebook.sources.access import TaskFolder
 from duebook.sources.listing import INSTANT
-from duebook.sources.storage import arrow_location
 
 _RECORD = re.compile(RECORD.encode())
 _RECORD_LINE = re.compile(rf"{RECORD}\r?\n".encode())
@@ -34,7 +34,7 @@ _PIECES = f"{_FILE}, piece long, span struct<start: long, bytes: long, header: b
 _SPAN = pa.struct({"start": pa.int64(), "bytes": pa.int64(), "header": pa.binary()})
 
 
-def cut_at_records(files: DataFrame, root: str, block_bytes: int) -> DataFrame:
+def cut_at_records(files: DataFrame, root: TaskFolder, block_bytes: int) -> DataFrame:
     """Cut ``files`` (source_file, received_at, size) under ``root`` into spans of whole records.
 
     Piece 0 is the start of a file. Each later piece is given the file's header, so it can be
@@ -49,8 +49,8 @@ def cut_at_records(files: DataFrame, root: str, block_bytes: int) -> DataFrame:
     )
 
 
-def _open(root: str, source_file: str) -> pa.NativeFile:
-    system, folder = arrow_location(root)
+def _open(root: TaskFolder, source_file: str) -> pa.NativeFile:
+    system, folder = root.open()
     return system.open_input_file(f"{folder}/{source_file}")
 
 
@@ -73,7 +73,7 @@ def _ends_inside_quotes(text: bytes) -> bool:
 
 
 def _scan_blocks(
-    batches: Iterator[pa.RecordBatch], root: str, block_bytes: int
+    batches: Iterator[pa.RecordBatch], root: TaskFolder, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         first_records, endings = [], []
@@ -103,7 +103,7 @@ def _header(file: pa.NativeFile) -> tuple[bytes, int]:
     return b"", len(text)
 
 
-def _spans(blocks: list[dict], root: str) -> list[dict]:
+def _spans(blocks: list[dict], root: TaskFolder) -> list[dict]:
     """Chain the scans of one file's blocks, in their order, into spans of whole records."""
     record_starts, inside = [], False
     for block in blocks:
@@ -122,7 +122,7 @@ def _spans(blocks: list[dict], root: str) -> list[dict]:
     ]
 
 
-def _cut_file(scans: pa.Table, root: str) -> pa.Table:
+def _cut_file(scans: pa.Table, root: TaskFolder) -> pa.Table:
     spans = _spans(scans.sort_by("block").to_pylist(), root)
     return pa.table(
         {

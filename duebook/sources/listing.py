@@ -14,7 +14,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.runtime import checkpointed, cores
-from duebook.sources.storage import arrow_location
+from duebook.sources.access import TaskFolder
 
 FILE_SCHEMA = "source_file string, received_at timestamp, size long"
 INSTANT = pa.timestamp("us", "UTC")
@@ -28,11 +28,10 @@ _ENTRIES_PER_TASK = 50_000
 _FOLDER_COST = 100
 
 
-def list_files(spark: SparkSession, root: str, suffix: str) -> DataFrame:
+def list_files(spark: SparkSession, root: TaskFolder, suffix: str) -> DataFrame:
     """Return the relative path, time and size of every file under ``root`` with that ending.
 
-    ``root`` is a qualified path. The listing is checkpointed, so it stays as it is when more files
-    land or an executor is lost.
+    The listing is checkpointed, so it stays as it is when more files land or an executor is lost.
     """
     list_folders = partial(_list_folders, root=root, suffix=suffix, allowance=_ENTRIES_PER_TASK)
     folders, files = spark.sql("SELECT '' AS source_file"), []
@@ -46,9 +45,9 @@ def list_files(spark: SparkSession, root: str, suffix: str) -> DataFrame:
 
 
 def _list_folders(
-    batches: Iterator[pa.RecordBatch], root: str, suffix: str, allowance: int
+    batches: Iterator[pa.RecordBatch], root: TaskFolder, suffix: str, allowance: int
 ) -> Iterator[pa.RecordBatch]:
-    system, top = arrow_location(root)
+    system, top = root.open()
     waiting = deque(path for batch in batches for path in batch["source_file"].to_pylist())
     assigned = set(waiting)
     while waiting and (allowance > 0 or waiting[0] in assigned):

@@ -2,19 +2,19 @@
 
 import json
 import uuid
+from collections.abc import Mapping
 from typing import Any
-from urllib.parse import quote
 
-from pyarrow import fs
 from pyspark.sql import SparkSession
 
-# Arrow's names for the URI schemes that Hadoop spells differently.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+def _hadoop_conf(spark: SparkSession) -> Any:
+    return spark._jsparkSession.sessionState().newHadoopConf()
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(_hadoop_conf(spark)), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -92,9 +92,6 @@ def create_json(spark: SparkSession, path: str, document: Any) -> None:
     move(spark, unfinished, path)
 
 
-def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
-    """Open a ``qualified`` path through Arrow, which also works inside tasks."""
-    scheme, rest = path.split(":", 1)
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+def hadoop_settings(spark: SparkSession, prefix: str) -> Mapping[str, str]:
+    """Return the session's storage settings that start with ``prefix``, by the rest of the name."""
+    return _hadoop_conf(spark).getPropsWithPrefix(prefix)

@@ -15,15 +15,15 @@ what may go. A table takes one writer at a time.
 
 import re
 import uuid
-from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from duebook.errors import IntegrityError, MissingInputError
 from duebook.functions.sql import quoted
-from duebook.sources import storage
+from duebook.sources import buckets, storage
 
 LOAD_COLUMN = "load"
 _LOAD_FOLDER = re.compile(f"{LOAD_COLUMN}=(?P<number>[0-9]+)-")
@@ -31,6 +31,12 @@ _LOAD_FOLDER = re.compile(f"{LOAD_COLUMN}=(?P<number>[0-9]+)-")
 # Spark files empty text and null under one partition, so empty text gets a folder of its own.
 _EMPTY_PARTITION = "__EMPTY_TEXT__"
 
+# A CSV file is of use on its own only with all its columns, so its folder is named by a copy.
+_CSV_PARTITION_SUFFIX = "-folder"
+
+# An append that finds this many loads also takes the smallest of them into its own.
+MAX_LOADS = 16
+
 # With these options a CSV file reads back as it was written.
 CSV_OPTIONS = {
     "header": "true",
@@ -57,7 +63,8 @@ class Batch:
 class Version:
     """One state of a table: its folders, and the last batch it holds from each source.
 
-    ``goes_with`` names the versions of other tables that this one's keys point into.
+    ``goes_with`` names the versions of other tables that this one's keys point into. If it has
+    ``buckets``, its files are that many, split by the hash of the columns ``bucket_by``.
     """
 
     number: int = 0
@@ -67,6 +74,8 @@ class Version:
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
     goes_with: dict[str, int] = field(default_factory=dict)
+    bucket_by: list[str] = field(default_factory=list)
+    buckets: int = 0
 
     def holds(self, batch: Batch | None) -> bool:
         """Tell whether the batch went into this version or an earlier one."""
@@ -93,10 +102,17 @@ class Table:
         self._last_read: tuple[Version, DataFrame] | None = None
 
     def current(self) -> Version:
-        """Return the latest published version; its number is 0 if there is none."""
-        names = storage.list_names(self.spark, f"{self.folder}/_versions")
-        published = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        return self.version(max(published)) if published else Version()
+        """Return the latest published version; its number is 0 if there is none.
+
+        Versions are numbered without gaps, so the last is found by bisection and none is listed.
+        """
+        latest, step = 0, 1
+        while step:
+            if storage.exists(self.spark, self._version_path(latest + step)):
+                latest, step = latest + step, 2 * step
+            else:
+                step //= 2
+        return self.version(latest) if latest else Version()
 
     def version(self, number: int) -> Version:
         """Return a published version by its number."""
@@ -110,9 +126,9 @@ class Table:
         """Return the folders that hold the files of a version, by default the current one."""
         return [f"{self.folder}/{name}" for name in (version or self.current()).folders]
 
-    def size_in_bytes(self) -> int:
-        """Return the size of the files of the current version."""
-        return sum(storage.size_in_bytes(self.spark, path) for path in self.paths())
+    def size_in_bytes(self, version: Version | None = None) -> int:
+        """Return the size of the files of a version, by default the current one."""
+        return sum(storage.size_in_bytes(self.spark, path) for path in self.paths(version))
 
     def read(self, version: Version | None = None) -> DataFrame:
         """Return the rows of a version, by default the current one."""
@@ -144,25 +160,44 @@ class Table:
             self.publish(self._write(rows, base, [], batch))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add ``rows`` without touching the stored ones."""
+        """Add ``rows``. Now and then the smallest loads are rewritten too, to keep loads few."""
         base = self.current()
-        if not base.holds(batch):
-            self.publish(self._write(rows, base, base.folders, batch))
+        if base.holds(batch):
+            return
+        if folded := self._smallest_loads(base):
+            self._check_same_layout(rows, base)
+            rows = rows.unionByName(self._open(replace(base, folders=folded)))
+        kept = [name for name in base.folders if name not in folded]
+        self.publish(self._write(rows, base, kept, batch))
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[int], batch: Batch | None = None
     ) -> None:
         """Drop the listed partitions and add ``rows``; the other partitions are not rewritten."""
         base = self.current()
-        if base.holds(batch):
-            return
+        if not base.holds(batch):
+            self.publish(self._write(rows, base, self.folders_without(base, partitions), batch))
+
+    def folders_without(self, version: Version, partitions: Collection[int]) -> list[str]:
+        """Return the folders of all other partitions of a version."""
         dropped = {f"{self.partition_by}={partition:d}" for partition in partitions}
-        kept = [name for name in self._partition_folders(base) if name.split("/")[1] not in dropped]
-        self.publish(self._write(rows, base, kept, batch))
+        folders = self._partition_folders(version)
+        return [name for name in folders if name.split("/")[1] not in dropped]
+
+    def draft(self, rows: DataFrame, kept: Sequence[str] = ()) -> Version:
+        """Write a replacement that can be read and checked before anybody else sees it.
+
+        It consists of ``rows`` and of the ``kept`` folders of an earlier version.
+        """
+        return self._write(rows, self.current(), kept, None)
 
-    def draft(self, rows: DataFrame) -> Version:
-        """Write a replacement that can be read and checked before anybody else sees it."""
-        return self._write(rows, self.current(), [], None)
+    def draft_in_buckets(self, rows: DataFrame, keys: Sequence[str], count: int) -> Version:
+        """Like ``draft``, as Parquet that a join on ``keys`` can read without a shuffle."""
+        base = self.current()
+        name = _new_load(base)
+        buckets.write(rows, f"{self.folder}/{name}", keys, count)
+        layout = {"schema": rows.schema.jsonValue(), "bucket_by": list(keys), "buckets": count}
+        return Version(base.number + 1, folders=[name], batches=base.batches, **layout)
 
     def publish(self, version: Version) -> None:
         """Make a draft the current version; fail if another writer has published since."""
@@ -173,6 +208,9 @@ class Table:
 
     def _open(self, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)
+        if version.buckets:
+            [path] = self.paths(version)
+            return buckets.read(self.spark, path, schema, version.bucket_by, version.buckets)
         rows = self.spark.read.load(
             self.paths(version),
             version.file_format,
@@ -184,22 +222,41 @@ class Table:
         return rows.selectExpr(*map(quoted, schema.names))
 
     def _write(
-        self, rows: DataFrame, base: Version, kept: list[str], batch: Batch | None
+        self, rows: DataFrame, base: Version, kept: Sequence[str], batch: Batch | None
     ) -> Version:
         if kept:
             self._check_same_layout(rows, base)
-        number = base.number + 1
-        name = f"{LOAD_COLUMN}={number}-{uuid.uuid4().hex}"
-        _rename_partition(rows, self.partition_by, "", _EMPTY_PARTITION).write.save(
+        number, name, split_by = base.number + 1, _new_load(base), self.partition_by
+        written = _rename_partition(rows, split_by, "", _EMPTY_PARTITION)
+        if split_by and self.file_format == "csv":
+            split_by = f"{self.partition_by}{_CSV_PARTITION_SUFFIX}"
+            written = written.withColumn(split_by, written[self.partition_by])
+        written.write.save(
             f"{self.folder}/{name}",
             self.file_format,
-            partitionBy=self.partition_by,
+            partitionBy=split_by,
             **_FORMAT_OPTIONS[self.file_format],
         )
         batches = {**base.batches, batch.source: batch.number} if batch else base.batches
         schema = rows.schema.jsonValue()
         return Version(number, self.file_format, self.partition_by, schema, [*kept, name], batches)
 
+    def _smallest_loads(self, version: Version) -> list[str]:
+        """Return the folders to fold into one load, if the version has ``MAX_LOADS``.
+
+        Beyond the smallest two, a load is taken only if the smaller ones together match its size.
+        Loads thus grow by doubling, and a row is rewritten only a few times.
+        """
+        loads = {name.split("/")[0] for name in version.folders}
+        if len(loads) < MAX_LOADS:
+            return []
+        sizes = {load: storage.size_in_bytes(self.spark, f"{self.folder}/{load}") for load in loads}
+        taken: list[str] = []
+        for load in sorted(loads, key=sizes.get):
+            if len(taken) < 2 or sizes[load] <= sum(map(sizes.get, taken)):
+                taken.append(load)
+        return [name for name in version.folders if name.split("/")[0] in taken]
+
     def _check_same_layout(self, rows: DataFrame, base: Version) -> None:
         columns = StructType.fromJson(base.schema).simpleString()
         stored = (base.file_format, base.partition_by, columns)
@@ -215,20 +272,37 @@ class Table:
         return folders
 
 
+def _new_load(base: Version) -> str:
+    return f"{LOAD_COLUMN}={base.number + 1}-{uuid.uuid4().hex}"
+
+
 def _rename_partition(rows: DataFrame, column: str | None, old: str, new: str) -> DataFrame:
     if (column, "string") not in rows.dtypes:
         return rows
     return rows.replace(old, new, subset=[column])
 
 
-def store(rows: DataFrame, folder: str) -> DataFrame:
+def read_load(spark: SparkSession, folder: str, facts: str) -> dict[str, DataFrame]:
+    """Open the current ``facts`` of a folder and the versions that go with them, by table name."""
+    table = Table(spark, f"{folder}/{facts}")
+    version = table.current()
+    tables = {facts: table.read(version)}
+    for name, number in version.goes_with.items():
+        companion = Table(spark, f"{folder}/{name}")
+        tables[name] = companion.read(companion.version(number))
+    return tables
+
+
+def store(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
     """Replace the table in ``folder`` by ``rows`` and return them as stored."""
-    table = Table(rows.sparkSession, folder)
+    table = Table(rows.sparkSession, folder, file_format=file_format)
     table.replace(rows)
     return table.read()
 
 
-def store_issues(issues: DataFrame, folder: str, any_found: bool | None = None) -> DataFrame:
+def store_issues(
+    issues: DataFrame, folder: str, any_found: bool | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """Like ``store``, but create no table if there is nothing to report.
 
     A table from an earlier run is emptied, so that it does not show issues that are gone.
@@ -236,5 +310,5 @@ def store_issues(issues: DataFrame, folder: str, any_found: bool | None = None)
     if any_found is None:
         any_found = not issues.isEmpty()
     if any_found or Table(issues.sparkSession, folder).exists():
-        return store(issues, folder)
+        return store(issues, folder, file_format)
     return issues

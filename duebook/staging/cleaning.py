@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions import dates
-from duebook.functions.sql import named, quoted
+from duebook.functions.sql import literal, named, quoted
 from duebook.functions.text import title_cased, trimmed, unless_placeholder
 from duebook.layout import AMOUNT_COLUMNS
 from duebook.staging import columns
+from duebook.staging.days import DayTasks
 
 # The columns that cleaning types as dates, types as numbers, and capitalises.
 CLEANED_DATES = (
@@ -33,50 +34,61 @@ POSITION_COLUMNS = ("row_id", "row_no")
 
 DERIVED_COLUMNS = ("age_at_policy_start", "days_delay", "row_hash")
 
+# In a table of many files, lists those of ``HASHED`` that a row's own file lacks, with commas.
+ABSENT_COLUMN = "absent_columns"
 
-def clean(combined: DataFrame, date_formats: Sequence[str] = dates.FEED_DATE_FORMATS) -> DataFrame:
-    """Clean a combined feed, working on whichever of the known columns it has.
+# No feed's column can have this name, because normalized names hold no spaces.
+_TASK = quoted("dealt to")
+
+
+def clean(
+    combined: DataFrame,
+    date_formats: Sequence[str] = dates.FEED_DATE_FORMATS,
+    tasks: DayTasks | None = None,
+) -> DataFrame:
+    """Clean a combined feed, working on whichever of the known columns each file has.
 
     Dropping the repeats is the only shuffle; the derived columns are added after it.
+    ``source_file`` is compared like any other column, so equal rows of different files all stay.
     """
     return (
-        tidy_distinct(combined, date_formats)
+        drop_repeats(tidy(combined, date_formats), tasks)
         .transform(add_age_at_policy_start)
         .transform(add_days_delay)
         .transform(add_row_hash)
     )
 
 
-def tidy_distinct(
-    combined: DataFrame, date_formats: Sequence[str] = dates.FEED_DATE_FORMATS
-) -> DataFrame:
-    """Type and tidy the values of a combined feed, and drop the rows that then repeat.
-
-    ``source_file`` is compared like any other column, so equal rows of different files all stay.
-    """
+def tidy(combined: DataFrame, date_formats: Sequence[str] = dates.FEED_DATE_FORMATS) -> DataFrame:
+    """Type and tidy the values of a combined feed, and drop those that cleaning derives anew."""
     merged = columns.merge_duplicate_columns(columns.normalize_headers(combined))
-    recomputed = ["age_at_policy_start", "row_hash"]
-    if "next_premium_dt" in merged.columns:
-        recomputed.append("days_delay")
-    as_sent = [name for name, kind in merged.dtypes if kind == "array<string>"]
+    if "next_premium_dt" in merged.columns and ABSENT_COLUMN not in merged.columns:
+        merged = merged.drop("days_delay")
+    elif {"next_premium_dt", "days_delay"} <= set(merged.columns):
+        sent_delay = f"IF({_file_has(merged, 'next_premium_dt')}, NULL, days_delay)"
+        merged = merged.withColumn("days_delay", F.expr(sent_delay))
     plain_text = set(merged.columns) - {*CLEANED_DATES, *CLEANED_NUMBERS, *CAPITALISED}
     return (
-        merged.drop(*recomputed, *as_sent)
+        merged.drop("age_at_policy_start", "row_hash")
         .transform(columns.parse_dates, CLEANED_DATES, date_formats)
         .transform(columns.parse_amounts, CLEANED_NUMBERS)
         .transform(columns.rewrite_text, CAPITALISED, trimmed, unless_placeholder, title_cased)
         .transform(columns.nullify, plain_text)
-        .transform(drop_repeats)
     )
 
 
-def drop_repeats(rows: DataFrame) -> DataFrame:
-    """Keep the first of the rows that are equal in all but their position; nulls are equal."""
+def drop_repeats(rows: DataFrame, tasks: DayTasks | None = None) -> DataFrame:
+    """Keep the first of the rows that are equal in all but their position; nulls are equal.
+
+    With ``tasks``, the shuffle that brings equal rows together also keeps each day together.
+    """
     first = {name: f"min({name})" for name in POSITION_COLUMNS if name in rows.columns}
-    if not first:
-        return rows.distinct()
-    content = [quoted(name) for name in rows.columns if name not in first]
-    return rows.groupBy(*content).agg(*named(**first)).selectExpr(*map(quoted, rows.columns))
+    keys, dealt = [quoted(name) for name in rows.columns if name not in first], rows
+    if tasks:
+        dealt = rows.selectExpr("*", f"{tasks.task_of(keys)} AS {_TASK}")
+        keys, dealt = [*keys, _TASK], dealt.repartitionById(tasks.count, F.col(_TASK))
+    distinct = dealt.groupBy(*keys).agg(*named(**first)) if first else dealt.distinct()
+    return distinct.selectExpr(*map(quoted, rows.columns))
 
 
 def add_age_at_policy_start(rows: DataFrame) -> DataFrame:
@@ -89,14 +101,16 @@ def add_age_at_policy_start(rows: DataFrame) -> DataFrame:
 def add_days_delay(rows: DataFrame) -> DataFrame:
     """Add the signed days from due date to payment.
 
-    A table without a paid-date column uses ``payment_date``. One without a due date keeps the
-    delay that it was sent with, if any.
+    A file without a paid-date column uses ``payment_date``. One without a due date keeps the delay
+    that it was sent with, if any.
     """
-    paid = [name for name in ("actual_premium_paid_dt", "payment_date") if name in rows.columns]
+    delay = "days_delay" if "days_delay" in rows.columns else "NULL"
     if "next_premium_dt" in rows.columns:
-        delay = dates.days_delay(paid=paid[0]) if paid else "NULL"
-    else:
-        delay = "days_delay" if "days_delay" in rows.columns else "NULL"
+        paid = "NULL"
+        for name in ("payment_date", "actual_premium_paid_dt"):
+            if name in rows.columns:
+                paid = f"IF({_file_has(rows, name)}, {name}, {paid})"
+        delay = f"IF({_file_has(rows, 'next_premium_dt')}, {dates.days_delay(paid=paid)}, {delay})"
     return rows.withColumn("days_delay", F.expr(f"try_cast({delay} AS INT)"))
 
 
@@ -107,6 +121,16 @@ def hash_columns(names: Sequence[str]) -> list[str]:
 
 
 def add_row_hash(rows: DataFrame) -> DataFrame:
-    """Add the MD5 of the ``hash_columns`` joined by ``||``, with nulls as empty text."""
-    parts = (f"coalesce(CAST({quoted(name)} AS STRING), '')" for name in hash_columns(rows.columns))
+    """Add the MD5 of the ``hash_columns`` of the row's file, joined by ``||``, nulls empty."""
+    parts = (
+        f"IF({_file_has(rows, name)}, coalesce(CAST({quoted(name)} AS STRING), ''), NULL)"
+        for name in hash_columns(rows.columns)
+    )
     return rows.withColumn("row_hash", F.expr(f"md5(concat_ws('||', {', '.join(parts)}))"))
+
+
+def _file_has(rows: DataFrame, name: str) -> str:
+    """Test whether a row's own file has a column of the table."""
+    if ABSENT_COLUMN not in rows.columns:
+        return "true"
+    return f"find_in_set({literal(name)}, coalesce({ABSENT_COLUMN}, '')) = 0"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from duebook.functions import text
 from duebook.functions.amounts import parsed_amount
 from duebook.functions.dates import FEED_DATE_FORMATS, parsed_date
-from duebook.functions.headers import normalize_column_name, twin_of, unique_column_names
+from duebook.functions.headers import staged_names, twin_of
 from duebook.functions.sql import first_of, quoted
 
 # No feed's column can have this name, because normalized names hold no spaces.
@@ -41,7 +41,7 @@ def rewrite_text(
 
 def normalize_headers(rows: DataFrame) -> DataFrame:
     """Normalize the column names, and keep those that then collide apart as ``_1``, ``_2``."""
-    names = unique_column_names([normalize_column_name(name) for name in rows.columns])
+    names = staged_names(rows.columns, twins=rows.columns)
     return rows if names == rows.columns else rows.toDF(*names)
 
 

@@ -1,154 +1,203 @@
 """Working out from the values alone which feed columns hold dates, and how they are written.
 
-Every cell is read in each order of day, month and year that makes a real date of it. ``25/3/2024``
-has one reading, ``3/7/2024`` has two. Cells with one reading are evidence, and a cell with several
-takes the notation with the most evidence: first in its own column of its own file, then anywhere in
-that file, then in all files. If that leaves a tie, the cell is reported and not guessed. A
-two-digit year goes to the century that puts it nearest to the four-digit years of its column.
-A time of day is ignored.
+A date that starts with a four-digit year or names its month says itself how it is to be read, and
+so does ``25/3/2024``. Only one like ``3/7/2024`` leaves the order of day and month open. It follows
+the majority of the numeric dates that fit one order only, whatever their separators or years: first
+those of its own column, then those of its whole file. Without a majority it is read month first.
+No file has a say in another's dates. A time of day is ignored.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from duebook.functions import headers
-from duebook.functions.sql import literals, named
-from duebook.functions.text import PLACEHOLDERS, trimmed
+from duebook.functions.dates import CENTURY_START, parsed_date
+from duebook.functions.sql import literals, named, with_steps
+from duebook.functions.text import present
+from duebook.layout import ALIASES, DATE_COLUMNS
 from duebook.operators.joins import lookup_small
 from duebook.runtime import checkpointed
-from duebook.staging.files import explode_rows
-
-# In a column without any four-digit year, years are taken to lie in the hundred from this one.
-CENTURY_START = 1950
+from duebook.sources.landing import Pieces
+from duebook.staging.files import explode_rows, readable_bodies
+from duebook.staging.ingest import read_bodies
 
-# A column holds dates if more than this share of its values, over all files, can be read as one.
-MIN_DATE_SHARE = 0.5
+# The normalized names from which a canonical date can be filled.
+DATE_NAMES = tuple(name for own in DATE_COLUMNS for name in (own, *ALIASES.get(own, ())))
 
 _MONTHS = (
     "january", "february", "march", "april", "may", "june",
     "july", "august", "september", "october", "november", "december",
 )
-_FIELD_ORDERS = ("Mdy", "dMy", "yMd")
-_PART = "(?:[0-9]{1,4}|[A-Za-z]{3,9})"
-_SEPARATOR = "(?:[-/. ]|, )"
+_WORD, _DAY, _YEAR = "[A-Za-z]{3,9}", "[0-9]{1,2}", "(?:[0-9]{4}|[0-9]{2})"
+_DATE_SHAPES = (
+    rf"(?:{_DAY}|{_WORD})([-/. ])(?:{_DAY}|{_WORD})(?:\2|, ){_YEAR}",
+    rf"[0-9]{{4}}([-/. ])(?:{_DAY}|{_WORD})\3{_DAY}",
+    "(?:19|2[01])[0-9]{6}",
+)
 _TIME_OF_DAY = "(?:[ T][0-9]{1,2}:[0-9]{2}[0-9:.]*(?: ?[AP]M|Z)?)"
-_DATE_SHAPE = rf"^({_PART}{_SEPARATOR}{_PART}{_SEPARATOR}[0-9]{{1,4}}){_TIME_OF_DAY}?\z"
+_DATE_SHAPE = rf"^({'|'.join(_DATE_SHAPES)}){_TIME_OF_DAY}?\z"
+
+_NAMES = headers.normalized_names("header")
+_IS_DATE_NAME = f"transform({_NAMES}, name -> name IN ({literals(DATE_NAMES)}))"
 
-_FILE_COLUMN = ["source_file", "column_name"]
+# The reading that counts, of the ``readings`` of a cell in a column with this ``habit``.
+_CHOSEN = "try_element_at(readings, IF(habit.day_first, -1, 1))"
 
 
 def _reading(order: str) -> str:
     """Return the notation and the date that ``parts`` give in one field order; null if none."""
     part = {field: f"parts[{order.index(field)}]" for field in order}
     number = {field: f"numbers[{order.index(field)}]" for field in order}
-    year = f"""CASE length({part["y"]})
-        WHEN 4 THEN {number["y"]}
-        WHEN 2 THEN {CENTURY_START} + pmod({number["y"]} - {CENTURY_START}, 100) END"""
     spellings = literals(spelling for name in _MONTHS for spelling in (name[:3], name))
     by_name = f"(array_position(array({spellings}), lower({part['M']})) + 1) DIV 2"
-    month = f"IF(length({part['M']}) < 3, {number['M']}, int({by_name}))"
-    is_real = f"""{month} BETWEEN 1 AND 12 AND {year} > 0 AND length({part["d"]}) < 3
-        AND {number["d"]} BETWEEN 1 AND day(last_day(make_date({year}, {month}, 1)))"""
-
     letters = {
         "y": f"repeat('y', length({part['y']}))",
         "M": f"repeat('M', IF(length({part['M']}) < 3, 1, least(length({part['M']}), 4)))",
         "d": "'d'",
     }
     first, second, third = (letters[field] for field in order)
-    notation = f"concat({first}, separators[0], {second}, separators[1], {third})"
-    date = f"make_date({year}, {month}, {number['d']})"
-    return f"IF({is_real}, struct({notation} AS notation, {date} AS parsed_date), NULL)"
+    separated = f"concat({first}, get(marks, 0), {second}, get(marks, 1), {third})"
+    is_real = f"""mm BETWEEN 1 AND 12 AND yy > 0
+        AND {number["d"]} BETWEEN 1 AND day(last_day(make_date(yy, mm, 1)))"""
+    reading = f"""struct(
+        coalesce({separated}, 'yyyyMMdd') AS notation,
+        make_date(yy, mm, {number["d"]}) AS parsed_date,
+        IF(length({part["M"]}) < 3, '{order}', NULL) AS numeric_order)"""
+    in_century = f"{CENTURY_START} + pmod({number['y']} - {CENTURY_START}, 100)"
+    return with_steps(
+        f"IF({is_real}, {reading}, NULL)",
+        yy=f"IF(length({part['y']}) = 4, {number['y']}, {in_century})",
+        mm=f"coalesce({number['M']}, int({by_name}))",
+    )
 
 
-def _cell_readings(bodies: DataFrame) -> DataFrame:
-    """Return each filled cell with its ``readings`` as a date, of which most cells have none."""
-    in_each_order = ", ".join(map(_reading, _FIELD_ORDERS))
-    readings = f"IF(parts IS NULL, array(), array_compact(array({in_each_order})))"
-    return (
-        bodies.selectExpr("*", f"{headers.normalized_names('header')} AS names")
-        .selectExpr("* EXCEPT (names)", f"{headers.unique_names('names')} AS names")
-        .transform(explode_rows)
-        .selectExpr(
-            "source_file", "row_no", "inline(arrays_zip(names, cells)) AS (column_name, raw_value)"
-        )
-        .selectExpr("*", f"{trimmed('raw_value')} AS value")
-        .where(f"value NOT IN ({literals(PLACEHOLDERS)})")
-        .selectExpr("*", f"nullif(regexp_extract(value, r'{_DATE_SHAPE}', 1), '') AS shaped")
-        .selectExpr(
-            "*",
-            f"split(shaped, '{_SEPARATOR}') AS parts",
-            f"regexp_extract_all(shaped, '{_SEPARATOR}', 0) AS separators",
-        )
-        .selectExpr("*", "transform(parts, part -> IF(part < 'A', int(part), NULL)) AS numbers")
-        .selectExpr(*_FILE_COLUMN, "row_no", "raw_value", f"{readings} AS readings")
+def _readings(value: str) -> str:
+    """Return the real dates that a trimmed value can stand for, month first before day first."""
+    year_first, year_last = _reading("yMd"), f"{_reading('Mdy')}, {_reading('dMy')}"
+    compact = "array(left(shaped, 4), substr(shaped, 5, 2), right(shaped, 2))"
+    found = with_steps(
+        f"array_compact(IF(parts[0] RLIKE '[0-9]{{4}}', array({year_first}), array({year_last})))",
+        marks="regexp_extract_all(shaped, ', |[-/. ]', 0)",
+        parts=f"IF(size(marks) = 0, {compact}, split(shaped, ', |[-/. ]'))",
+        numbers="transform(parts, part -> IF(part < 'A', int(part), NULL))",
     )
+    shaped = f"regexp_extract({value}, r'{_DATE_SHAPE}', 1)"
+    return with_steps(f"IF(shaped != '', {found}, array())", shaped=shaped)
 
 
-def _evidence(cells: DataFrame) -> DataFrame:
-    """Return each file's date columns with their usual year and the evidence for each notation."""
-    has_century = "contains(get(readings, 0).notation, 'yyyy')"
-    full_year = f"IF({has_century}, year(readings[0].parsed_date), NULL)"
-    tallies = checkpointed(
-        cells.groupBy(*_FILE_COLUMN, *named(notations="readings.notation")).agg(
-            *named(cells="count(*)", years=f"count({full_year})", year_sum=f"sum({full_year})")
-        )
-    )
-    per_name = named(
-        share="sum(IF(size(notations) > 0, cells, 0)) / sum(cells)",
-        usual_year="try_divide(sum(year_sum), sum(years))",
-    )
-    date_columns = tallies.groupBy("column_name").agg(*per_name).where(f"share > {MIN_DATE_SHARE}")
-    in_column = (
-        lookup_small(tallies, date_columns, ["column_name"], ["source_file"], "inner")
-        .selectExpr("*", "explode_outer(notations) AS notation")
-        .groupBy(*_FILE_COLUMN, "usual_year", "notation")
-        .agg(*named(in_column="sum(IF(size(notations) = 1, cells, 0))"))
+def date_habits(bodies: DataFrame) -> DataFrame:
+    """Return each file's ``habits``: by place, one for every column with a date or a date's name.
+
+    A habit says whether the column is ``day_first``, what that was ``decided_by``, and whether it
+    ``holds_dates``: by its name, or because more than half of its values are dates.
+    """
+    telling = "IF(size(readings) = 1, readings[0].numeric_order, NULL)"
+    tallies = named(
+        lead=f"count_if({telling} = 'dMy') - count_if({telling} = 'Mdy')",
+        dates="count_if(size(readings) > 0)",
+        filled="count(*)",
     )
-    # Three field orders and five separators allow a few hundred notations at most.
-    in_all = F.broadcast(in_column.groupBy("notation").agg(*named(in_all="sum(in_column)")))
-    entry = "IF(notation IS NULL, NULL, struct(notation, struct(in_column, in_file, in_all)))"
-    in_file = "sum(in_column) OVER (PARTITION BY source_file, notation)"
+    habit = """struct(
+        coalesce(nullif(each.lead, 0), lead) > 0 AS day_first,
+        CASE WHEN each.lead != 0 THEN 'column' WHEN lead != 0 THEN 'file' ELSE 'default' END
+            AS decided_by,
+        each.is_date_name OR 2 * each.dates > each.filled AS holds_dates)"""
     return (
-        in_column.selectExpr("*", f"{in_file} AS in_file")
-        .join(in_all, "notation", "left")
-        .groupBy(*_FILE_COLUMN, "usual_year")
-        .agg(*named(evidence=f"map_from_entries(collect_list({entry}))"))
+        bodies.selectExpr("*", f"{_IS_DATE_NAME} AS date_names")
+        .transform(explode_rows)
+        .selectExpr("source_file", "date_names", "posexplode(cells) AS (place, cell)")
+        .selectExpr("*", "date_names[place] AS is_date_name", f"{present('cell')} AS value")
+        .where("value IS NOT NULL")
+        .selectExpr("*", f"{_readings('value')} AS readings")
+        .groupBy("source_file", "place", "is_date_name")
+        .agg(*tallies)
+        .where("is_date_name OR dates > 0")
+        .groupBy("source_file")
+        .agg(
+            *named(
+                lead="coalesce(sum(lead) FILTER (WHERE is_date_name OR 2 * dates > filled), 0)",
+                tallies="collect_list(struct(place, is_date_name, lead, dates, filled))",
+            )
+        )
+        .selectExpr(
+            "source_file",
+            f"map_from_entries(transform(tallies, each -> struct(each.place, {habit}))) AS habits",
+        )
     )
 
 
-def infer_dates(bodies: DataFrame) -> DataFrame:
+def infer_dates(whole_files: DataFrame) -> DataFrame:
     """Return each filled cell of the date columns with its ``notation`` and ``parsed_date``.
 
-    ``decided_by`` is ``value``, ``column``, ``file`` or ``all_files``. If it is ``ambiguous`` or
-    ``unreadable``, the other two are null.
+    ``decided_by`` is ``value``, ``column``, ``file`` or ``default``. If it is ``unreadable``, the
+    other two are null. So they are for ``not_a_date_column``, which lists what looks like a date in
+    a column that was left out. The second pass reads only the columns that the first one found.
     """
-    cells = _cell_readings(bodies)
-    voted = "transform(readings, reading -> struct(evidence[reading.notation] AS votes, reading))"
+    habits = checkpointed(date_habits(readable_bodies(whole_files)))
+    known = lookup_small(whole_files, habits, ["source_file"], ["piece"], "inner", hot={})
     decided_by = """CASE
-        WHEN size(ranked) = 0 THEN 'unreadable'
-        WHEN size(ranked) = 1 THEN 'value'
-        WHEN ranked[0].votes.in_column > ranked[1].votes.in_column THEN 'column'
-        WHEN ranked[0].votes.in_file > ranked[1].votes.in_file THEN 'file'
-        WHEN ranked[0].votes.in_all > ranked[1].votes.in_all THEN 'all_files'
-        WHEN size(array_distinct(ranked.reading.parsed_date)) = 1 THEN 'value'
-        ELSE 'ambiguous' END"""
-    centuries_off = """IF(
-        contains(best.notation, 'yyyy') OR usual_year IS NULL,
-        0,
-        CAST(round((usual_year - year(best.parsed_date)) / 100) AS INT))"""
+        WHEN NOT habit.holds_dates THEN IF(size(readings) > 0, 'not_a_date_column', NULL)
+        WHEN size(readings) = 0 THEN 'unreadable'
+        WHEN size(array_distinct(readings.parsed_date)) = 1 THEN 'value'
+        ELSE habit.decided_by END"""
+    verdict = with_steps(
+        f"struct(IF(habit.holds_dates, {_CHOSEN}, NULL) AS best, {decided_by} AS decided_by)",
+        readings=_readings("value"),
+    )
     return (
-        lookup_small(cells, checkpointed(_evidence(cells)), _FILE_COLUMN, ["row_no"], "inner")
-        .selectExpr("*", f"sort_array({voted}, false) AS ranked")
-        .selectExpr("*", f"{decided_by} AS decided_by")
-        .selectExpr("*", "IF(decided_by = 'ambiguous', NULL, get(ranked, 0).reading) AS best")
-        .selectExpr(
+        readable_bodies(known, keep=["habits"])
+        .selectExpr("*", f"{_NAMES} AS names")
+        .selectExpr("* EXCEPT (names)", f"{headers.unique_names('names')} AS names")
+        .transform(explode_rows)
+        .selectExpr("*", "explode(habits) AS (place, habit)")
+        .selectExpr("*", "names[place] AS column_name", "cells[place] AS raw_value")
+        .selectExpr("*", f"{present('raw_value')} AS value")
+        .where("value IS NOT NULL")
+        .selectExpr("*", f"inline(filter(array({verdict}), each -> each.decided_by IS NOT NULL))")
+        .select(
             "source_file",
             "row_no",
             "column_name",
             "raw_value",
             "best.notation",
-            f"add_months(best.parsed_date, 1200 * {centuries_off}) AS parsed_date",
+            "best.parsed_date",
             "decided_by",
         )
     )
+
+
+@dataclass(frozen=True)
+class DateReader:
+    """Rewrites the columns with one of the ``DATE_NAMES`` as ISO dates while feeds are combined.
+
+    It tries the given ``formats`` in turn. Without any, it infers each file's notation.
+    """
+
+    formats: Sequence[str] = ()
+
+    def study(self, inspected: Pieces) -> Pieces:
+        """Add to the unread pieces what reading their dates takes, so that no text is shuffled."""
+        rows = inspected.rows.selectExpr("*", f"{_IS_DATE_NAME} AS is_date")
+        if not self.formats:
+            rows = rows.join(date_habits(read_bodies(inspected)), "source_file", "left")
+        return inspected.with_rows(checkpointed(rows))
+
+    def iso_cells(self) -> str:
+        """Return the cells of a studied row; a missing or unreadable date is null."""
+        rewritten = f"IF(is_date[place], string({self._date()}), cell)"
+        return f"transform(cells, (cell, place) -> {rewritten})"
+
+    def unreadable_cells(self, studied: Pieces) -> DataFrame:
+        """List the filled cells that ``iso_cells`` turns into null."""
+        is_lost = f"is_date[place] AND {present('cell')} IS NOT NULL AND {self._date()} IS NULL"
+        issue = f"IF({is_lost}, struct(header[place] AS column_name, cell AS raw_value), NULL)"
+        issues = f"inline(array_compact(transform(cells, (cell, place) -> {issue})))"
+        return explode_rows(read_bodies(studied)).selectExpr("source_file", "row_no", issues)
+
+    def _date(self) -> str:
+        if self.formats:
+            return with_steps(parsed_date("value", self.formats), value=present("cell"))
+        readings = _readings(present("cell"))
+        return with_steps(f"{_CHOSEN}.parsed_date", habit="habits[place]", readings=readings)

@@ -4,6 +4,8 @@ The input is always *pieces* with their content, from a landing folder or its ar
 skipped whole if any part of it is faulty.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from duebook.functions import csv_text, lineage
@@ -119,11 +121,12 @@ def failed_files(report: DataFrame) -> DataFrame:
 def ingest_summary(inspected: DataFrame) -> DataFrame:
     """Reduce ``inspect_pieces`` to one row: files, rows, the united columns and the failed paths.
 
-    Columns keep their exact names and are listed as they first appear, going by path.
+    Columns keep their exact names and are listed as they first appear, going by path. Each name is
+    reduced to its first place before the names meet, however many layouts hold it.
     """
-    names_by_layout = f"""transform(
-        sort_array(collect_list(IF(layout IS NULL, NULL, struct(first_file, layout)))),
-        seen -> concat(seen.layout, array({literals(LINEAGE_COLUMNS)})))"""
+    names = f"posexplode_outer(concat(layout, array({literals(LINEAGE_COLUMNS)})))"
+    once_per_layout = "FILTER (WHERE coalesce(place, 0) = 0)"
+    in_order = "sort_array(collect_list(struct(first_place, name)) FILTER (WHERE name IS NOT NULL))"
     return (
         inspected.where("piece = 0")
         .groupBy(*named(layout=f"IF(status = '{READABLE}', header, NULL)"))
@@ -135,10 +138,20 @@ def ingest_summary(inspected: DataFrame) -> DataFrame:
                 failed=f"collect_list(IF(status = '{READABLE}', NULL, source_file))",
             )
         )
+        .selectExpr("* EXCEPT (layout)", f"{names} AS (place, name)")
+        .groupBy("name")
+        .agg(
+            *named(
+                files=f"sum(files) {once_per_layout}",
+                data_rows=f"sum(data_rows) {once_per_layout}",
+                first_place="min(struct(first_file, place))",
+                failed=f"first(failed) {once_per_layout}",
+            )
+        )
         .selectExpr(
             "coalesce(sum(files), 0) AS total_raw_files_scanned",
             "coalesce(sum(data_rows), 0) AS total_rows",
-            f"array_distinct(flatten({names_by_layout})) AS columns",
+            f"{in_order}.name AS columns",
             "sort_array(flatten(collect_list(failed))) AS failed_files",
         )
     )
@@ -154,7 +167,7 @@ def tag_lineage(rows: DataFrame, region_pattern: str = lineage.REGION_PATTERN) -
     )
 
 
-def readable_bodies(whole_files: DataFrame) -> DataFrame:
+def readable_bodies(whole_files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Prepare files that are one piece each for ``explode_rows``, in one pass and no shuffle.
 
     A faulty file loses its body. A filter would do the same, but Spark would push it below the
@@ -168,6 +181,7 @@ def readable_bodies(whole_files: DataFrame) -> DataFrame:
             "header",
             f"IF({_STATUS} = '{READABLE}', body, NULL) AS body",
             "0L AS rows_before",
+            *keep,
         )
         .transform(tag_lineage)
     )

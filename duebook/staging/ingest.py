@@ -10,16 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions import headers, lineage
-from duebook.functions.sql import literals, named
+from duebook.functions.sql import literals
 from duebook.operators.numbering import total_before
 from duebook.runtime import checkpointed, concurrently
 from duebook.sources.landing import Pieces
-from duebook.staging.files import READABLE, inspect_pieces, split_records, tag_lineage
-from duebook.staging.layouts import KNOWN_NAMES, unite_columns
-
-# A file sent without its header adds a junk name per field. Beyond this many names, the rarest
-# share one overflow column, so such files cannot widen the table without end.
-MAX_COLUMNS = 300
+from duebook.staging.files import (
+    READABLE,
+    explode_rows,
+    inspect_pieces,
+    split_records,
+    tag_lineage,
+)
+from duebook.staging.layouts import RULED_NAMES, unite_columns
 
 ROW_ID = "ids_before + row_no - rows_before AS row_id"
 
@@ -38,21 +40,30 @@ def inspect_feeds(pieces: Pieces) -> Pieces:
 
 def combine_feeds(inspected: Pieces) -> DataFrame:
     """Unite the rows of the readable files of ``inspect_feeds`` by normalized column name."""
-    bodies = _bodies(_readable(inspected).read())
-    return _united_rows(bodies, _column_names(inspected.rows), keep=[])
+    return unite_columns(tag_lineage(read_bodies(inspected)), _column_names(inspected.rows))
 
 
-def combine_in_load_order(inspected: Pieces, keep_cells: bool = False) -> DataFrame:
+def combine_in_load_order(inspected: Pieces, cells: str = "cells") -> DataFrame:
     """Like ``combine_feeds``, with a ``row_id`` that counts the rows in load order.
 
-    With ``keep_cells`` each row also keeps its file's ``header`` and its ``cells`` as sent.
+    ``cells`` may rewrite each row's cells before columns are merged.
     """
     bodies, names = concurrently(
         inspected.rows.sparkSession,
         partial(bodies_in_load_order, inspected),
         partial(_column_names, inspected.rows),
     )
-    return _united_rows(bodies, names, [ROW_ID, "header", "cells"] if keep_cells else [ROW_ID])
+    return unite_columns(tag_lineage(bodies), names, [ROW_ID], cells)
+
+
+def rows_as_sent(inspected: Pieces) -> DataFrame:
+    """Return the rows of the readable files with their origin, ``header`` and ``cells``."""
+    return explode_rows(tag_lineage(read_bodies(inspected)))
+
+
+def read_bodies(inspected: Pieces) -> DataFrame:
+    """Read the readable pieces in any order, ready for ``explode_rows``."""
+    return _bodies(_readable(inspected).read())
 
 
 def bodies_in_load_order(inspected: Pieces) -> DataFrame:
@@ -81,21 +92,9 @@ def _bodies(contents: DataFrame) -> DataFrame:
     return split_records(contents).selectExpr("* EXCEPT (body)", f"{_UNCHANGED_BODY} AS body")
 
 
-def _united_rows(bodies: DataFrame, names: list[str], keep: list[str]) -> DataFrame:
-    own_columns = list(dict.fromkeys([*names[:MAX_COLUMNS], "region"]))
-    return unite_columns(tag_lineage(bodies), own_columns, keep, overflow=len(names) > MAX_COLUMNS)
-
-
 def _column_names(inspected: DataFrame) -> list[str]:
-    """Return the normalized names of the readable files: the known ones, then the most used."""
-    known_place = f"nullif(array_position(array({literals(KNOWN_NAMES)}), name), 0)"
-    ranked = (
-        inspected.where(f"status = '{READABLE}'")
-        .groupBy("header")
-        .count()
-        .selectExpr(f"explode({headers.normalized_names('header')}) AS name", "count")
-        .groupBy("name")
-        .agg(*named(uses="sum(count)"))
-        .orderBy(F.expr(known_place).asc_nulls_last(), F.desc("uses"), "name")
-    )
-    return [row["name"] for row in ranked.take(MAX_COLUMNS + 1)]
+    """Return the ``RULED_NAMES`` that a readable file has; each has its folder's region."""
+    ruled = f"array_intersect({headers.normalized_names('header')}, array({literals(RULED_NAMES)}))"
+    used = inspected.where(f"status = '{READABLE}' AND piece = 0").selectExpr(f"explode({ruled})")
+    names = {"region", *(name for (name,) in used.distinct().collect())}
+    return [name for name in RULED_NAMES if name in names]

@@ -4,16 +4,15 @@ A file's header is data here, not schema. Where each column stands is worked out
 applied to its rows by position, so one plan reads any number of layouts in a single scan.
 """
 
-from collections.abc import Collection, Sequence
-from itertools import count
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from duebook.functions import headers
-from duebook.functions.sql import literals, quoted
+from duebook.functions.sql import literals
 from duebook.functions.text import usable
 from duebook.layout import ALIASES, CANONICAL_COLUMNS, LINEAGE_COLUMNS
-from duebook.sources.tables import LOAD_COLUMN
+from duebook.staging.cleaning import ABSENT_COLUMN, DERIVED_COLUMNS, HASHED
 from duebook.staging.files import explode_rows
 
 # Every normalized name that a canonical column can be filled from.
@@ -21,16 +20,15 @@ KNOWN_NAMES = tuple(
     dict.fromkeys(name for own in CANONICAL_COLUMNS for name in (own, *ALIASES.get(own, ())))
 )
 
+# Every name that any rule reads. Only these become columns of a combined table.
+RULED_NAMES = (*KNOWN_NAMES, "customer_middle_name", "payment_date", *DERIVED_COLUMNS)
+
 # The columns that say where a combined row came from.
 ORIGIN_COLUMNS = (
     "source_file", "row_no", "feed_region", "detected_day", "batch_date", "received_at",
 )
 
-OVERFLOW_COLUMN = "other_columns"
-
-_RESERVED_NAMES = {
-    "", "row_id", "record_id", "header", "cells", *ORIGIN_COLUMNS, OVERFLOW_COLUMN, LOAD_COLUMN,
-}
+OTHERS_COLUMN = "other_columns"
 
 # A file's columns are those of its header and then the lineage, so its own values come first.
 _NAMES = f"concat({headers.normalized_names('header')}, array({literals(LINEAGE_COLUMNS)}))"
@@ -82,42 +80,40 @@ def column_collisions(bodies: DataFrame) -> DataFrame:
 
 
 def unite_columns(
-    bodies: DataFrame, names: Sequence[str], keep: Sequence[str] = (), overflow: bool = False
+    bodies: DataFrame, names: Sequence[str], keep: Sequence[str] = (), cells: str = "cells"
 ) -> DataFrame:
-    """Return one row per data row, with ``keep``, its origin and a column per normalized name.
+    """Return one row per data row, with ``keep``, its origin and a column for each of ``names``.
 
     A name that a file lacks is null. Where several of a file's columns share a name, the leftmost
-    usable cell counts, so a file's own region beats its folder's. With ``overflow``, the columns
-    that ``names`` leaves out are kept too, as one JSON object.
+    usable cell counts, so a file's own region beats its folder's. ``cells`` may rewrite a row's
+    cells before that.
+
+    All of a file's other columns are merged alike, and kept by name in one JSON object. The values
+    that cleaning makes null in such columns are null here already, so the objects of two rows are
+    equal exactly if their cleaned values are. ``absent_columns`` tells cleaning which of the
+    columns that its derived values depend on the row's own file lacks.
     """
     wanted = f"array({literals(names)})"
-    others = f"array_except(slice(names, 1, size(header)), {wanted})" if overflow else "array()"
     places = f"transform(concat({wanted}, others), name -> {headers.places_of('name', 'names')})"
+    absent = f"nullif(array_join(array_except(array({literals(HASHED)}), names), ','), '')"
     merged = f"""transform(places_by_name, places -> CASE size(places)
         WHEN 0 THEN NULL
         WHEN 1 THEN all_cells[places[0]]
         ELSE get({_usable_cells("places")}, 0) END)"""
-
-    columns = [
-        f"merged[{place}] AS {quoted(_column_name(name, names))}"
-        for place, name in enumerate(names)
-    ]
-    if overflow:
-        rest = f"map_from_arrays(others, slice(merged, {len(names) + 1}, size(others)))"
-        columns.append(f"IF(size(others) > 0, to_json({rest}), NULL) AS {OVERFLOW_COLUMN}")
+    rest = f"map_from_arrays(others, slice(merged, {len(names) + 1}, size(others)))"
     return (
         bodies.selectExpr("*", f"{_NAMES} AS names")
-        .selectExpr("*", f"{others} AS others")
-        .selectExpr("*", f"{places} AS places_by_name")
+        .selectExpr("*", f"array_except(slice(names, 1, size(header)), {wanted}) AS others")
+        .selectExpr("*", f"{places} AS places_by_name", f"{absent} AS {ABSENT_COLUMN}")
         .transform(explode_rows)
+        .selectExpr("* EXCEPT (cells)", f"{cells} AS cells")
         .selectExpr("*", f"{_ALL_CELLS} AS all_cells")
         .selectExpr("*", f"{merged} AS merged")
-        .selectExpr(*keep, *ORIGIN_COLUMNS, *columns)
+        .selectExpr(
+            *keep,
+            *ORIGIN_COLUMNS,
+            *(f"merged[{place}] AS {name}" for place, name in enumerate(names)),
+            f"IF(size(others) > 0, to_json({rest}), NULL) AS {OTHERS_COLUMN}",
+            ABSENT_COLUMN,
+        )
     )
-
-
-def _column_name(name: str, names: Collection[str]) -> str:
-    """Add ``_`` to a feed's name if it is the library's own or looks like a collision suffix."""
-    if name not in _RESERVED_NAMES and headers.twin_of(name, {*names, *_RESERVED_NAMES}) == name:
-        return name
-    return next(free for free in (name + "_" * extra for extra in count(1)) if free not in names)

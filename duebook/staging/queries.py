@@ -59,7 +59,7 @@ def conform_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every date cell of the feeds, parsed by the notation that the values themselves suggest."""
-    return infer_dates(files.readable_bodies(_pieces(spark, data_dir)))
+    return infer_dates(_pieces(spark, data_dir))
 
 
 def compose_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,20 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.errors import MissingInputError
-from duebook.functions.headers import normalize_column_name, unique_column_names
+from duebook.functions.headers import staged_names
 from duebook.functions.sql import quoted
-from duebook.runtime import shuffle_partitions
 from duebook.sources import storage
 from duebook.sources.inputs import spread
 from duebook.sources.landing import pieces_at
 from duebook.sources.tables import Table
+from duebook.staging.days import DAY_COLUMN
 from duebook.staging.files import explode_rows
 from duebook.staging.ingest import ROW_ID, bodies_in_load_order, inspect_feeds
+from duebook.staging.layouts import RULED_NAMES
 
-DAY_COLUMN = "detected_day"
-
-# Shuffled rows are written as they lie if that gives no more than this many files per day.
-_MAX_FILES_PER_DAY = 32
+# The names under which staged CSV holds a second column of a name that the rules read.
+_KNOWN_TWINS = frozenset(f"{name}_1" for name in RULED_NAMES)
 
 
 def write_stage(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
@@ -28,17 +27,6 @@ def write_stage(rows: DataFrame, folder: str, file_format: str = "parquet") -> D
     return table.read()
 
 
-def regroup_days(shuffled: DataFrame) -> DataFrame:
-    """Bring each day's rows together again after a wide shuffle, to write no tiny files.
-
-    Spark splits a day that is too large for one task.
-    """
-    is_wide = shuffle_partitions(shuffled.sparkSession) > _MAX_FILES_PER_DAY
-    if is_wide and DAY_COLUMN in shuffled.columns:
-        return shuffled.hint("rebalance", DAY_COLUMN)
-    return shuffled
-
-
 def read_stage(spark: SparkSession, *paths: str, spread_out: bool = False) -> DataFrame:
     """Read the first of ``paths`` that is there; fail if none is.
 
@@ -67,7 +55,7 @@ def read_text_table(spark: SparkSession, path: str) -> DataFrame:
     if len(layouts) != 1 or layouts[0]["error"]:
         faults = [each["error"] for each in layouts if each["error"]] or ["it needs one header"]
         raise MissingInputError(f"{path} is no table: {faults[0]}")
-    names = unique_column_names([normalize_column_name(name) for name in layouts[0]["header"]])
+    names = staged_names(layouts[0]["header"], _KNOWN_TWINS)
 
     cells = {name: f"cells[{place}]" for place, name in enumerate(names)}
     own_ids = {"row_id", "row_no", "record_id"}.intersection(names)

@@ -1,8 +1,11 @@
-"""One-row summaries of what cleaning and standardizing did to a table."""
+"""Summaries of what the stages did to a table."""
 
 from pyspark.sql import DataFrame
 
-from duebook.functions.sql import literals, named
+from duebook.functions.amounts import total
+from duebook.functions.dates import days_delay
+from duebook.functions.sql import literal, literals, named
+from duebook.layout import CANONICAL_TYPES
 from duebook.staging.canonical import MISSING_KEY_COUNTS
 from duebook.staging.cleaning import CLEANED_DATES, hash_columns
 
@@ -31,3 +34,27 @@ def summarize_standardizing(staged: DataFrame, standardized: DataFrame) -> DataF
     """Count the rows before and after standardizing, and those that lack each key."""
     counts = standardized.select(*named(rows_out="count(*)", **MISSING_KEY_COUNTS))
     return _with_row_count(counts, "rows_in", staged)
+
+
+def measure_output(stage: str, rows: DataFrame, by_day: bool, canonical: bool) -> DataFrame:
+    """Return the figures by which a stage's table can be told to have arrived intact.
+
+    There is a row for ``all`` days and, if ``by_day``, one for each. Only a ``canonical`` table
+    has more figures than its ``row_count``.
+    """
+    texts = [name for name, kind in CANONICAL_TYPES.items() if kind == "string"]
+    nulls = " + ".join(f"int({name} IS NULL)" for name in CANONICAL_TYPES)
+    lengths = " + ".join(f"coalesce(length({name}), 0)" for name in texts)
+    figures = {
+        "null_cells": f"coalesce(sum({nulls}), 0)",
+        "text_length": f"coalesce(sum({lengths}), 0)",
+        "premium_total": total("premium_amt"),
+        "delay_total": f"sum({days_delay()})",
+    }
+    if not canonical:
+        figures = dict.fromkeys(figures, "NULL")
+    measures = named(row_count="count(*)", **figures)
+    measured = rows.select(*named(detected_day="'all'"), *measures)
+    if by_day:
+        measured = measured.union(rows.groupBy("detected_day").agg(*measures))
+    return measured.selectExpr(f"{literal(stage)} AS stage", "*")

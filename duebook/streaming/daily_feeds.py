@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.runtime import concurrently
 from duebook.sources import storage
-from duebook.sources.landing import LandingFolder
+from duebook.sources.landing import LandingFolder, Pieces
 from duebook.sources.listing import FILE_SCHEMA
 from duebook.sources.tables import Batch, Table
 from duebook.staging.canonical import standardize
-from duebook.staging.cleaning import tidy_distinct
-from duebook.staging.files import file_report
+from duebook.staging.cleaning import drop_repeats, tidy
+from duebook.staging.days import DAY_COLUMN, DayTasks
+from duebook.staging.files import READABLE, file_report, tag_lineage
 from duebook.staging.ingest import combine_feeds, inspect_feeds
 from duebook.staging.layouts import ORIGIN_COLUMNS
-from duebook.staging.stage_tables import DAY_COLUMN, regroup_days
 from duebook.streaming.runner import drain, read_inbox
 
 
@@ -42,7 +42,7 @@ def load_landed_files(spark: SparkSession, raw_folder: str, output_folder: str)
         feeds = inspect_feeds(landing.pieces(files))
         concurrently(
             spark,
-            lambda: master.append(_master_rows(combine_feeds(feeds)), batch),
+            lambda: master.append(_master_rows(feeds), batch),
             partial(seen.append, file_report(feeds.rows), batch),
         )
 
@@ -60,5 +60,6 @@ def _announce_new_files(landing: LandingFolder, arrivals: str) -> None:
     files.write.parquet(f"{arrivals}/{uuid.uuid4().hex}")
 
 
-def _master_rows(combined: DataFrame) -> DataFrame:
-    return regroup_days(standardize(tidy_distinct(combined), keep=ORIGIN_COLUMNS))
+def _master_rows(feeds: Pieces) -> DataFrame:
+    tasks = DayTasks(tag_lineage(feeds.rows.where(f"status = '{READABLE}'")), "piece_rows")
+    return standardize(drop_repeats(tidy(combine_feeds(feeds)), tasks), keep=ORIGIN_COLUMNS)

@@ -5,11 +5,13 @@ from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from duebook.incremental import upsert
 from duebook.operators import joins
 from duebook.sources.tables import Table
 from tests.support.awkward import write_awkward_tables
+from tests.support.plans import unfit_steps
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +36,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """A data folder of realistic tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the data folder sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -68,6 +72,36 @@ def as_on_large_data(spark, monkeypatch):
         spark.conf.unset(name)
 
 
+@pytest.fixture(autouse=True)
+def only_plans_fit_for_scale(monkeypatch):
+    """Check the plan of whatever any test stores in a table, checkpoints or fetches."""
+
+    def guard(owner, name, rows_at):
+        method = getattr(owner, name)
+
+        def checked(*arguments, **options):
+            plan = arguments[rows_at]._jdf.queryExecution().sparkPlan().toString()
+            assert not unfit_steps(plan), plan
+            return method(*arguments, **options)
+
+        monkeypatch.setattr(owner, name, checked)
+
+    guard(Table, "_write", rows_at=1)
+    guard(DataFrame, "checkpoint", rows_at=0)
+    guard(DataFrame, "toArrow", rows_at=0)
+
+
+@pytest.fixture
+def plan_of(capsys):
+    """Return a function that gives a DataFrame's plan as text."""
+
+    def explained(rows, mode="formatted"):
+        rows.explain(mode)
+        return capsys.readouterr().out
+
+    return explained
+
+
 @pytest.fixture
 def crash_before_publishing(monkeypatch):
     """Return a context in which a job must die after writing, but before publishing, a table."""

@@ -6,9 +6,14 @@ import hashlib
 import re
 from itertools import groupby
 
-from duebook.functions.csv_text import MISSING_MARKERS
-from duebook.layout import ALIASES, AMOUNT_COLUMNS, CANONICAL_TYPES, DATE_COLUMNS
-from duebook.staging.cleaning import CAPITALISED, HASHED
+from tests.support.feed_terms import (
+    ALIASES,
+    AMOUNT_COLUMNS,
+    CAPITALISED,
+    DATE_COLUMNS,
+    HASHED,
+    MISSING_MARKERS,
+)
 
 
 def split_csv(text):
@@ -206,7 +211,7 @@ def standardized(row, suffixes=("",)):
     """Return the canonical columns of one row."""
 
     def value(name):
-        aliases = (name, *ALIASES.get(name, ()))
+        aliases = (name, *ALIASES[name])
         sources = [alias + suffix for alias in aliases for suffix in suffixes]
         found = [present(row.get(source)) for source in sources]
         first = next((each for each in found if each is not None), None)
@@ -214,7 +219,7 @@ def standardized(row, suffixes=("",)):
             return as_date(first)
         return as_amount(first) if name in AMOUNT_COLUMNS else first
 
-    return {name: value(name) for name in CANONICAL_TYPES}
+    return {name: value(name) for name in ALIASES}
 
 
 def standardized_feed(staged):
@@ -226,10 +231,10 @@ def standardized_feed(staged):
     ]
 
 
-def loaded_master(archive):
-    """Ingest, clean and standardize each file of an archive."""
+def loaded_master(archive, rewrite=list):
+    """Ingest each file of an archive, ``rewrite`` its rows, then clean and standardize them."""
     firsts = {}
-    for row in ingested_rows(archive):
+    for row in rewrite(ingested_rows(archive)):
         content = cleaned(merged(cells_by_name(row)))
         origin = {name: row[name] for name in ("source_file", "row_no", "detected_day")}
         firsts.setdefault((row["source_file"], *content.values()), origin | standardized(content))

@@ -3,12 +3,13 @@
 import datetime
 
 from duebook.layout import ALIASES, DATE_COLUMNS
+from duebook.plans.queries import load_mixed_date_feeds
 from duebook.sources.archive import archived_pieces
 from duebook.staging.date_notation import infer_dates
-from duebook.staging.files import readable_bodies
 from duebook.staging.queries import infer_date_formats
 from tests.support import plain_rules as plain
 from tests.support.awkward import TABLE_TYPES
+from tests.support.plain_dates import with_iso_dates
 from tests.support.rows import arrow_table, dicts, read_rows, tuples
 
 MARCH_7, JULY_3 = datetime.date(2024, 3, 7), datetime.date(2024, 7, 3)
@@ -17,7 +18,7 @@ MARCH_7, JULY_3 = datetime.date(2024, 3, 7), datetime.date(2024, 7, 3)
 def infer(spark, **texts):
     rows = [{"source_file": f"{name}.csv", "content": text} for name, text in texts.items()]
     archive = spark.createDataFrame(arrow_table(rows, TABLE_TYPES["feed_files"]))
-    return infer_dates(readable_bodies(archived_pieces(archive)))
+    return infer_dates(archived_pieces(archive))
 
 
 def test_an_ambiguous_date_follows_the_nearest_evidence(spark):
@@ -34,17 +35,19 @@ def test_an_ambiguous_date_follows_the_nearest_evidence(spark):
         ("a.csv", "due", MARCH_7, "column"),
         ("a.csv", "paid", JULY_3, "column"),
         ("b.csv", "due", JULY_3, "file"),
-        ("c.csv", "due", MARCH_7, "all_files"),
+        ("c.csv", "due", MARCH_7, "default"),
     ]
 
 
 def test_notations_are_named_and_nothing_is_guessed(spark):
     expected = {
-        "07.03.24": (None, None, "ambiguous"),
+        "07.03.24": ("d.M.yy", MARCH_7, "column"),
         "2/30/2024": (None, None, "unreadable"),
         "2024-03-07": ("yyyy-M-d", MARCH_7, "value"),
         "2024-03-07 10:30:00": ("yyyy-M-d", MARCH_7, "value"),
+        "20240307": ("yyyyMMdd", MARCH_7, "value"),
         "25-12-58": ("d-M-yy", datetime.date(2058, 12, 25), "value"),
+        "3/7-2024": (None, None, "unreadable"),
         "7 March 2024": ("d MMMM yyyy", MARCH_7, "value"),
         "Mar 7, 2024": ("MMM d, yyyy", MARCH_7, "value"),
         "TBD": (None, None, "unreadable"),
@@ -53,18 +56,28 @@ def test_notations_are_named_and_nothing_is_guessed(spark):
 
     cells = infer(spark, feed=f"when,code\n{lines}")
 
+    expected["1-2-2024"] = (None, None, "not_a_date_column")
     assert tuples(cells, "raw_value", "notation", "parsed_date", "decided_by") == [
-        (value, *outcome) for value, outcome in expected.items()
+        (value, *outcome) for value, outcome in sorted(expected.items())
     ]
 
 
-def test_a_two_digit_year_takes_the_century_of_its_column(spark):
-    cells = infer(spark, feed="born,ends,other\n25.1.46,25.1.54,25.1.54\n25.1.1970,25.1.2040,\n")
+def test_a_two_digit_year_stands_for_1969_to_2068(spark):
+    cells = infer(spark, feed="born\n25.1.68\n25.1.69\n")
 
-    found = cells.where("row_no = 1")
+    assert tuples(cells, "row_no", "year(parsed_date)") == [(1, 2068), (2, 1969)]
 
-    assert tuples(found, "column_name", "year(parsed_date)") == [
-        ("born", 1946), ("ends", 2054), ("other", 1954),
+
+def test_no_other_file_changes_or_hides_the_dates_of_a_file(spark):
+    cells = infer(
+        spark,
+        own="seen\n3/7/24\n25/3/2024\n26/3/2024\n27/3/2024\n",
+        other="seen\n3/25/24\n" + "junk\n" * 50,
+    )
+
+    assert tuples(cells.where("row_no = 1"), "source_file", "parsed_date", "decided_by") == [
+        ("other.csv", None, "not_a_date_column"),
+        ("own.csv", JULY_3, "column"),
     ]
 
 
@@ -84,4 +97,27 @@ def test_inference_finds_every_date_that_the_configured_formats_read(spark, samp
 
     assert {place: inferred[place]["parsed_date"] for place in known} == known
     for place in inferred.keys() - known.keys():
-        assert f"{inferred[place]['parsed_date']:%d.%m.%y}" == inferred[place]["raw_value"].strip()
+        date, as_sent = inferred[place]["parsed_date"], inferred[place]["raw_value"].strip()
+        dotted = {"d.M.yy": "%d.%m.%y", "M.d.yy": "%m.%d.%y"}[inferred[place]["notation"]]
+        assert as_sent == date.strftime(dotted)
+
+
+def test_mixed_notations_reach_the_warehouse(spark, sample_dir):
+    def key(date):
+        return date and date.year * 10000 + date.month * 100 + date.day
+
+    master = plain.loaded_master(read_rows(sample_dir, "broker_files"), with_iso_dates)
+    master.sort(key=lambda row: (row["detected_day"], row["source_file"], row["row_no"]))
+    births = {row["customer_id"]: row["dob"] for row in master[::-1] if row["customer_id"]}
+
+    facts = load_mixed_date_feeds(spark, sample_dir)
+
+    assert tuples(facts, *facts.columns[:12]) == sorted(
+        (
+            *(row[name] for name in ("source_file", "row_no", "customer_id", "policy_id")),
+            key(births.get(row["customer_id"])),
+            *(key(row[name]) for name in DATE_COLUMNS[1:]),
+            row["premium_amt"],
+        )
+        for row in master
+    )

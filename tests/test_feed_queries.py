@@ -10,11 +10,11 @@ from duebook.layout import DATE_COLUMNS, HOLDING_KEY, LINEAGE_COLUMNS
 from duebook.plans import queries as jobs
 from duebook.quality.queries import header_drift
 from duebook.staging import queries as staging
-from duebook.staging.cleaning import HASHED
 from duebook.streaming.queries import load_daily_feeds
 from duebook.warehouse.reports import REPORT_NAMES
 from tests.support import plain_rules as plain
 from tests.support.awkward import write_tables
+from tests.support.feed_terms import ALIASES, HASHED
 from tests.support.rows import assert_same_rows, database, dicts, read_rows, sql_rows
 
 
@@ -137,6 +137,38 @@ def test_load_daily_feeds_equals_one_load_of_all_files(spark, data_dir):
     assert_same_rows(load_daily_feeds(spark, data_dir), plain.loaded_master(archive(data_dir)))
 
 
+def test_csv_between_the_stages_changes_no_value(spark, data_dir):
+    def measured(stage, day, rows):
+        cells = [row.get(name) for row in rows for name in ALIASES]
+        premiums = [row["premium_amt"] for row in rows if row.get("premium_amt") is not None]
+        dates = [(row.get("next_premium_dt"), row.get("actual_premium_paid_dt")) for row in rows]
+        delays = [(paid - due).days for due, paid in dates if due and paid]
+        figures = {
+            "null_cells": cells.count(None),
+            "text_length": sum(len(cell) for cell in cells if isinstance(cell, str)),
+            "premium_total": sum(premiums) if premiums else None,
+            "delay_total": sum(delays) if delays else None,
+        }
+        figures = dict.fromkeys(figures) if stage in ("combined", "cleaned") else figures
+        return {"stage": stage, "detected_day": day, "row_count": len(rows), **figures}
+
+    master = plain.loaded_master(archive(data_dir))
+    stages = {
+        "combined": plain.ingested_rows(archive(data_dir)),
+        "cleaned": master,
+        "standardized": master,
+        "fixed": [row | {"country": "United States"} for row in master],
+        "issues": [row for row in master for key in HOLDING_KEY if row[key] is None],
+    }
+    expected = [measured(stage, "all", rows) for stage, rows in stages.items()] + [
+        measured(stage, day, [row for row in stages[stage] if row["detected_day"] == day])
+        for stage in list(stages)[:3]
+        for day in {row["detected_day"] for row in master}
+    ]
+
+    assert_same_rows(jobs.write_csv_stages(spark, data_dir), expected)
+
+
 def test_clean_feed(spark, data_dir):
     assert_same_rows(jobs.clean_feed(spark, data_dir), plain.cleaned_feed(combined(data_dir)))
 

@@ -67,7 +67,7 @@ def test_dates_can_be_read_in_other_formats(spark):
 
 def test_a_date_format_with_unknown_fields_is_refused():
     with pytest.raises(ValueError, match="may only hold"):
-        dates.parsed_date("value", ["d MMM yy"])
+        dates.parsed_date("value", ["EEE d MMM yy"])
 
 
 def test_utc_date_ignores_the_session_time_zone(spark):

@@ -1,5 +1,6 @@
 """Every incremental update can be repeated, survives a crash, and does without broadcasts."""
 
+import re
 from functools import partial
 
 import pytest
@@ -17,6 +18,7 @@ from duebook.incremental.master import Master
 from duebook.incremental.regional_premiums import refresh_regional_premiums
 from duebook.incremental.upsert import KeyedTable
 from duebook.operators.picks import last_per_key
+from duebook.sources import tables
 from duebook.sources.tables import Batch, Table
 from tests.support.rows import assert_same_rows, database, records, sql_rows, tuples
 
@@ -110,6 +112,46 @@ def test_a_large_table_is_rewritten_only_when_its_changes_add_up(
     assert editions() == {1: 70_000, 4: 29_999, 5: 1}
 
 
+@pytest.mark.usefixtures("as_on_large_data")
+def test_reading_a_large_table_with_its_changes_does_not_shuffle_it(spark, tmp_path, plan_of):
+    newest = partial(last_per_key, keys=["id"], order="is_incoming")
+    table = KeyedTable(spark, f"{tmp_path}/keyed", ["id"], newest)
+    for count, edition in [(100_000, 1), (20, 2)]:
+        table.upsert(spark.range(count, numPartitions=1).selectExpr("id", f"{edition} AS edition"))
+
+    lines = plan_of(table.read(), "simple").splitlines()
+
+    scans = [place for place, line in enumerate(lines) if "Bucketed: true" in line]
+    assert len(scans) == 2
+    for place in scans:
+        above = (line for line in reversed(lines[:place]) if "Join" in line or "Exchange" in line)
+        assert "Join" in next(above)
+    assert not spark.catalog.listTables(pattern="duebook*")
+
+
+@pytest.mark.usefixtures("as_on_large_data")
+def test_merging_reads_only_the_digests_of_the_master(spark, tmp_path, plan_of, monkeypatch):
+    master, plans = Master(spark, str(tmp_path)), []
+    master.load(records(spark, JANUARY))
+    monkeypatch.setattr(master.table, "append", lambda rows: plans.append(plan_of(rows)))
+
+    master.merge(records(spark, MARCH))
+
+    assert re.findall("ReadSchema: (.*)", plans[0]) == ["struct<content_digest:binary>"]
+
+
+def test_many_appends_leave_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LOADS", 3)
+    table = Table(spark, str(tmp_path), partition_by="parity")
+
+    for number in range(9):
+        row = spark.sql(f"SELECT {number} AS id, {number % 2} AS parity")
+        table.append(row, Batch("stream", number))
+        assert len(table.paths()) <= 3
+
+    assert tuples(table.read()) == [(number, number % 2) for number in range(9)]
+
+
 def test_a_replayed_batch_is_not_counted_twice(spark, tmp_path, crash_before_publishing):
     folder = str(tmp_path)
     batch = records(spark, {"region": "West"}, {"customer_id": "2", "region": "West"})

@@ -9,9 +9,15 @@ import pytest
 from duebook.sources import listing
 from duebook.sources.archive import unpack_archive
 from duebook.sources.landing import PIECE_BYTES, LandingFolder
-from duebook.staging import files, ingest
+from duebook.staging import files
 from duebook.staging.cleaning import clean
-from duebook.staging.ingest import combine_feeds, combine_in_load_order, inspect_feeds
+from duebook.staging.export import deep_clean
+from duebook.staging.ingest import (
+    combine_feeds,
+    combine_in_load_order,
+    inspect_feeds,
+    rows_as_sent,
+)
 from tests.support import plain_rules as plain
 from tests.support.rows import assert_same_rows, dicts, read_rows, tuples, write_files
 
@@ -31,7 +37,8 @@ def test_files_cut_into_pieces_give_the_same_rows(spark, awkward_dir, tmp_path,
     assert tuples(files.file_report(feeds.rows), "source_file", "status") == [
         (file["source_file"], file["status"]) for file in plain.csv_files(archive)
     ]
-    rows = combine_in_load_order(feeds, keep_cells=True)
+    ids = combine_in_load_order(feeds).select("source_file", "row_no", "row_id")
+    rows = rows_as_sent(feeds).join(ids, ["source_file", "row_no"])
     columns = ["source_file", "row_no", "header", "cells"]
     assert_same_rows(
         rows.orderBy("source_file", "row_id").select(columns),
@@ -57,10 +64,11 @@ def test_a_very_long_quoted_field_is_read_whole(spark, tmp_path):
     note = 'a "made-up" note,\n' * 50_000
     quoted = note.replace('"', '""')
     folder = write_files(tmp_path, {"a.csv": f'id,note\n1,"{quoted}"\n2,short\n'})
+    note_column = "get_json_object(other_columns, '$.note')"
 
     for piece_bytes in (100_000, 10_000_000):
         rows = combine_feeds(inspected(spark, folder, piece_bytes))
-        assert tuples(rows, "id", "note") == [("1", note), ("2", "short")]
+        assert tuples(rows, "id", note_column) == [("1", note), ("2", "short")]
 
 
 def test_a_large_file_with_an_open_quote_is_rejected_without_being_held_whole(spark, tmp_path):
@@ -115,8 +123,27 @@ def test_a_file_with_most_of_the_rows_is_shared_by_the_tasks(spark, tmp_path):
     assert sizes == pytest.approx([2000] * 4, abs=100)
 
 
-def test_rare_columns_overflow_but_still_tell_rows_apart(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(ingest, "MAX_COLUMNS", 1)
+def test_a_file_is_cleaned_alike_beside_any_neighbour(spark, tmp_path):
+    header = "Customer First Name,Customer Middle Name,Next Premium Dt,Payment Date\n"
+    own = {"a.csv": f"{header}Ann,Marie,1/1/2024,1/11/2024\nAnn,Marie,1/1/2024,2024-01-11\n"}
+    neighbours = {
+        "junk.csv": ",".join(f"a{number}" for number in range(1000)) + "\n1\n",
+        "paid.csv": "Customer ID,Actual Premium Paid Dt,Days Delay\n1,1/1/2024,5\n",
+    }
+
+    alone, beside = (
+        combine_in_load_order(inspected(spark, write_files(tmp_path / str(len(texts)), texts)))
+        for texts in (own, own | neighbours)
+    )
+
+    assert len(beside.columns) < 20
+    beside, derived = beside.where("source_file = 'a.csv'"), ["row_no", "days_delay", "row_hash"]
+    assert tuples(clean(beside), *derived) == tuples(clean(alone), *derived)
+    assert tuples(clean(beside), "days_delay") == [(10,)]
+    assert tuples(deep_clean(beside), "customer_name") == [("Ann Marie",)]
+
+
+def test_columns_that_no_rule_reads_still_tell_rows_apart(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": "Customer ID,Note,Other\n1,a,\n1,b,\n1,b,\n"})
 
     cleaned = dicts(clean(combine_feeds(inspected(spark, folder))).orderBy("row_no"))

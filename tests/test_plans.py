@@ -12,6 +12,7 @@ from duebook.staging.ingest import combine_in_load_order, inspect_feeds
 from duebook.warehouse.reports import REPORT_NAMES
 from tests.support.awkward import write_tables
 from tests.support.feeds import RAW_FILES
+from tests.support.plans import unfit_steps
 from tests.support.rows import write_files
 
 # The JVM interprets a method of more bytes than this, and never compiles it.
@@ -24,15 +25,6 @@ READING_QUERIES = {
 }
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explained(rows, mode="formatted"):
-        rows.explain(mode)
-        return capsys.readouterr().out
-
-    return explained
-
-
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
@@ -45,7 +37,8 @@ def empty_dir(tmp_path_factory):
 def test_a_query_joins_by_keys_stays_in_the_jvm_and_needs_no_rows(spark, empty_dir, plan_of, name):
     result = READING_QUERIES[name](spark, empty_dir)
 
-    assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    plan = plan_of(result)
+    assert not unfit_steps(plan) and "EvalPython" not in plan
     assert result.toArrow().column_names == result.columns
 
 
@@ -57,6 +50,15 @@ def test_a_report_scans_the_master_once(spark, awkward_dir, plan_of, name):
     assert "Join" not in plan
 
 
+def test_a_window_over_all_rows_is_noticed(spark, plan_of):
+    numbered = spark.range(9).selectExpr("row_number() OVER (ORDER BY id DESC)")
+    totalled = spark.range(9).selectExpr("sum(id) OVER ()")
+    by_key = spark.range(9).selectExpr("rank() OVER (PARTITION BY id ORDER BY id)")
+
+    assert unfit_steps(plan_of(numbered)) and unfit_steps(plan_of(totalled))
+    assert not unfit_steps(plan_of(by_key))
+
+
 def test_a_report_reads_only_the_columns_that_it_needs(spark, awkward_dir, plan_of):
     plan = plan_of(READING_QUERIES["top_customers"](spark, awkward_dir))
 

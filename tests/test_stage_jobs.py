@@ -5,12 +5,16 @@ import json
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from duebook.errors import IntegrityError, MissingInputError
 from duebook.plans import stage_jobs
 from duebook.plans.pipeline import run_pipeline
 from duebook.sources.tables import Table
 from duebook.staging import stage_tables
+from duebook.staging.cleaning import clean
+from duebook.staging.days import DayTasks
+from duebook.streaming.daily_feeds import load_landed_files
 from tests.support.feeds import RAW_FILES
 from tests.support.rows import tuples, write_files
 
@@ -161,10 +165,52 @@ def test_staged_csv_must_be_one_readable_table(spark, tmp_path, files, message):
         stage_tables.read_stage(spark, f"{write_files(tmp_path, files)}/combined")
 
 
-def test_days_are_brought_together_after_a_wide_shuffle(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stage_tables, "_MAX_FILES_PER_DAY", 2)
-    shuffled = spark.range(100).selectExpr("id", "string(id % 3) AS detected_day").repartition(8)
+@pytest.mark.parametrize("second", ["Phone 2", "Phone 1", "phone_1"])
+def test_a_numbered_column_is_no_collision(spark, tmp_path, second):
+    text = f"Customer ID,Phone,{second},region,region_1\n1,111,222,,east\n1,111,333,,east\n"
 
-    stored = stage_tables.write_stage(stage_tables.regroup_days(shuffled), str(tmp_path))
+    cleaned = stage_jobs.clean(spark, write_files(tmp_path, {"combined.csv": text}), str(tmp_path))
 
-    assert (stored.count(), len(stored.inputFiles())) == (100, 3)
+    assert tuples(cleaned, *cleaned.columns[1:4]) == [
+        ("111", "222", "East"), ("111", "333", "East"),
+    ]
+
+
+def test_reconciling_fails_if_cleaning_lost_distinct_rows(spark, tmp_path):
+    staging = write_files(tmp_path, {"combined.csv": "id,detected_day\n1,0\n2,0\n3,0\n"})
+    Table(spark, f"{staging}/cleaned").replace(stage_jobs.clean(spark, staging, staging).limit(1))
+    stage_jobs.standardize(spark, staging, staging)
+
+    with pytest.raises(IntegrityError, match="came 1 times, and cleaning kept 0"):
+        stage_jobs.reconcile(spark, staging, staging)
+
+
+@pytest.mark.parametrize("batches", [["ab"], ["a", "b"], ["b", "a"]])
+def test_files_of_mixed_layouts_give_one_master_in_any_batching(spark, tmp_path, batches):
+    texts = {
+        "a": "Customer ID,Policy ID,Premium Amt,Days Delay\n1,P,100,5\n1,P,100,40\n",
+        "b": "Customer ID,Next Premium Dt,Days Delay\n2,1/1/2024,5\n2,1/1/2024,40\n",
+    }
+
+    for batch in batches:
+        raw = write_files(tmp_path / "raw", {f"{name}.csv": texts[name] for name in batch})
+        master = load_landed_files(spark, raw, f"{tmp_path}/out")
+
+    assert tuples(master, "source_file", "row_no") == [("a.csv", 1), ("a.csv", 2), ("b.csv", 1)]
+
+
+def test_one_shuffle_drops_repeats_keeps_days_together_and_splits_a_large_file(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    day = "string(IF(id < 400000, 0, id DIV 2 % 10))"
+    combined = session.range(1_200_000).selectExpr(
+        "id AS row_id", f"{day} AS detected_day", f"{day} AS source_file", "string(id DIV 2) AS id"
+    )
+
+    cleaned = clean(combined, tasks=DayTasks(combined))
+
+    assert plan_of(cleaned, "simple").count("Exchange") == 1
+    files = tuples(cleaned.groupBy(F.spark_partition_id().alias("task"), "detected_day").count())
+    assert sum(size for *_, size in files) == 600_000
+    assert 200 <= len(files) < 200 + 10
+    assert max(size for *_, size in files) < 1.1 * 600_000 / 200

@@ -9,6 +9,7 @@ import pytest
 from duebook.catalog import plain_sql
 from duebook.errors import IntegrityError, MissingInputError
 from duebook.layout import ADDRESS_COLUMNS, AMOUNT_COLUMNS
+from duebook.operators import joins
 from duebook.plans import warehouse_jobs
 from duebook.plans.publishing import publish
 from duebook.plans.queries import load_surrogate_star
@@ -195,9 +196,10 @@ def test_a_table_that_a_retried_task_doubled_is_sent_again(
     assert ("dim_policy", 2) in tuples(receipt, "table_name", "row_count")
 
 
-def test_publishing_fails_if_rows_were_inserted_twice(
+def test_a_publish_that_fails_keeps_the_live_tables(
     spark, small_warehouse, in_memory_database, monkeypatch
 ):
+    publish(spark, small_warehouse, in_memory_database)
     replace = Database.replace
     monkeypatch.setattr(
         Database, "replace", lambda target, name, rows: replace(target, name, rows.union(rows))
@@ -205,3 +207,27 @@ def test_publishing_fails_if_rows_were_inserted_twice(
 
     with pytest.raises(IntegrityError, match="the database holds"):
         publish(spark, small_warehouse, in_memory_database)
+    assert in_memory_database.read(spark, "dim_policy").count() == 2
+
+
+def test_loads_make_no_pass_just_for_hot_keys(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.delattr(joins, "frequent_values")
+    source, folder = f"{awkward_dir}/policy_records.parquet", str(tmp_path)
+
+    warehouse_jobs.load_warehouse(spark, folder, folder, source)
+    load_surrogate_star(spark, awkward_dir)
+    MasterReports(spark.read.parquet(source)).policies_ending_soon()
+
+
+def test_a_filter_on_the_due_date_skips_stored_facts(spark, tmp_path):
+    many = records(spark, {}).drop("record_id", "next_premium_dt").coalesce(1)
+    many = many.selectExpr("*", "explode(sequence(1, 200000)) AS record_id")
+    due = "date_add(DATE'2022-01-01', record_id % 1000) AS next_premium_dt"
+    store(many.selectExpr("*", due), f"{tmp_path}/standardized")
+    facts = warehouse_jobs.load_warehouse(spark, str(tmp_path), str(tmp_path)).fact_policy_payments
+
+    one_day = facts.where("next_premium_date_id = 20230301")
+
+    assert len(one_day.collect()) == 200
+    scan = one_day._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 40_000
