@@ -1,7 +1,7 @@
 """Cutting texts into segments by content, so that equal windows of bytes share a key.
 
-A window's anchor is its gram of least hash, as in Roberts et al., "Reducing Storage Requirements for
-Biological Sequence Comparison" (2004). It depends on the window's bytes alone, and neighbouring
+A window's anchor is its gram of least hash, as in Roberts et al., "Reducing Storage Requirements
+for Biological Sequence Comparison" (2004). It depends on the window's bytes alone, and neighbouring
 windows mostly share it. A segment is a run of windows with one anchor.
 """
 
@@ -57,7 +57,7 @@ def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
 
 
 def _leftmost_least(hashes: np.ndarray, span: int) -> np.ndarray:
-    """Return for every ``span`` consecutive hashes where the least stands, by their upper halves."""
+    """Return where the least of every ``span`` consecutive hashes stands, by upper halves."""
     keys, covered = (hashes >> 32 << 32) | np.arange(len(hashes), dtype=np.uint64), 1
     while step := min(covered, span - covered):
         keys = np.minimum(keys[:-step], keys[step:])

@@ -1,8 +1,8 @@
 """Counting exactly which texts of a candidate group are similar, without listing their pairs.
 
 A group that fits a block is compared in one go. A larger one is dealt into blocks, and each pair of
-blocks is a tile of its own, so no task holds more than two blocks. Of a large group, the texts close
-to its centre are similar to each other by the triangle inequality, and are not compared among
+blocks is a tile of its own, so no task holds more than two blocks. Of a large group, the texts
+close to its centre are similar to each other by the triangle inequality, and are not compared among
 themselves. A vast group of near copies thus costs in proportion to its size.
 """
 
@@ -36,7 +36,7 @@ class Comparison:
     block_bytes: int = 2 * 1024 * 1024
 
     def blocks_for(self, condition: str) -> str:
-        """Return the aggregate that counts the blocks needed for the texts that meet a condition."""
+        """Return the aggregate that counts the blocks for the texts that meet a condition."""
         share = f"greatest(octet_length(text) / {self.block_bytes}, 1 / {self.block_texts})"
         return f"CAST(ceil(sum(IF({condition}, least({share}, 1), 0))) AS INT)"
 
@@ -141,7 +141,8 @@ def _compare_tiles(table: pa.Table, threshold: float, width: int) -> Iterator[pa
             sides = nodes[first:end] if low[first] == high[first] else block[first:end]
             similar &= sides[:, None] != sides
             links[first:end] = similar @ copies[first:end]
-            others[first:end] = nodes[first + merge_classes(np.arange(end - first), *similar.nonzero())]
+            roots = merge_classes(np.arange(end - first), *similar.nonzero())
+            others[first:end] = nodes[first + roots]
     yield pa.record_batch({"node": nodes, "other": others, "links": links}).filter(links > 0)
 
 

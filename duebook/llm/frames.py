@@ -10,6 +10,9 @@ from duebook.functions.sql import quoted
 from duebook.llm.arrays import run_bounds
 from duebook.runtime import checkpointed
 
+# What a join can spread a hot key by, even if its rows are equal in every column.
+BY_TASK = ("spark_partition_id()",)
+
 
 def text_of(column: str = "text") -> Column:
     """Return a text column with the empty text in place of null."""

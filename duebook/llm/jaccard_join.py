@@ -2,7 +2,8 @@
 
 One pass sketches every whole text. Copies are then collapsed, ``chosen_path`` finds the groups of
 candidates from the sketches, and ``exact_links`` compares the texts within them. So every link is
-verified, and only texts that have a candidate are fetched a second time.
+verified, and only texts that have a candidate are fetched a second time. Shingles, and the sets of
+them that copies share, are told apart by 64-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ from duebook.functions.sql import named
 from duebook.llm.arrays import binaries, slices
 from duebook.llm.chosen_path import ChosenPath, candidate_groups
 from duebook.llm.exact_links import Comparison, count_links
-from duebook.llm.frames import row_key, settled, text_of, whole_row
+from duebook.llm.frames import BY_TASK, row_key, settled, text_of, whole_row
 from duebook.llm.shingles import sketches
 from duebook.operators.components import connected_components
 from duebook.operators.joins import lookup_small, with_group_minimum
@@ -51,7 +52,7 @@ def drop_near_duplicates(
         .distinct()
     )
     keyed = docs.select(whole_row(docs), row_key())
-    judged = lookup_small(keyed, settled(verdicts), ["row_key"], ["row_key"])
+    judged = lookup_small(keyed, settled(verdicts), ["row_key"], BY_TASK)
     leaders = judged.where("leads").dropDuplicates(["root"])
     return judged.where("root IS NULL").union(leaders).select("row.*")
 
@@ -66,12 +67,12 @@ def _linked_rows(docs: DataFrame, method: ChosenPath, comparison: Comparison) ->
             *named(copies="count(*)", first_id="min(doc_id)", row_key="min(row_key)")
         )
     )
-    candidates = candidate_groups(sets, method).join(sets.select("node", "copies", "row_key"), "node")
-    members = lookup_small(texts, settled(candidates), ["row_key"], ["doc_id"], "inner")
+    candidates = candidate_groups(sets, method).join(sets.drop("sketch", "first_id"), "node")
+    members = lookup_small(texts, settled(candidates), ["row_key"], BY_TASK, "inner")
     members = members.select("node", "group", "copies", "text").distinct()
     links = settled(count_links(members, method.threshold, comparison))
-
-    return lookup_small(rows.drop("sketch"), _classes(sets, links), ["node"], ["row_key"]).selectExpr(
+    classes = _classes(sets, links)
+    return lookup_small(rows.drop("sketch"), classes, ["node"], BY_TASK).selectExpr(
         "doc_id",
         "row_key",
         "root",

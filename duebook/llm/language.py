@@ -2,8 +2,9 @@
 
 The method is that of Jauhiainen et al., "HeLI, a Word-Based Backoff Method for Language
 Identification" (VarDial 2016). A word that any language knows scores its log frequency in each
-language, with a fixed floor where a language lacks it. Any other word scores the mean of its longest
-n-grams that some language knows. A text's language is the one with the best sum over all its words.
+language, with a fixed floor where a language lacks it. Any other word scores the mean of its
+longest n-grams that some language knows. A text's language is the one with the best sum over all
+its words.
 
 Spark counts the features. The model that it leaves has a fixed greatest size, and is broadcast, so
 scoring is one pass without a shuffle.
@@ -67,11 +68,12 @@ def fit_language_model(
     document it knows no language.
     """
     labelled = docs.where("lang IS NOT NULL").select("doc_id", "lang", text_of().alias("text"))
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
+    by_size = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    sizes = by_size.take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise DuebookError(f"lang has more than {MAX_LANGUAGES} values")
     languages = [language for language, _ in sizes]
-    owner = (F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1).cast("int")
+    owner = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")).cast("int") - 1
     population = F.get(F.lit([count for _, count in sizes]).cast("array<bigint>"), owner)
     sample = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), population) < sample_documents)
 
@@ -101,7 +103,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     # Marked so that Spark does not score the texts a second time for a filter on the verdict.
     verdict = predict.asNondeterministic()(text_of()).alias("verdict")
-    return docs.select(whole_row(docs, ["lang_pred", "score"]), verdict).select("row.*", "verdict.*")
+    judged = docs.select(whole_row(docs, ["lang_pred", "score"]), verdict)
+    return judged.select("row.*", "verdict.*")
 
 
 def keep_languages(
@@ -144,7 +147,8 @@ class _Words:
         self.numbers, self.hashes = pd.factorize(~self._hash(starts, ends).view(np.int64))
         example = np.empty(len(self.hashes), np.int64)
         example[self.numbers] = np.arange(len(starts))
-        self._padded_starts, self._padded_lengths = starts[example] - 1, (ends - starts)[example] + 2
+        self._padded_starts = starts[example] - 1
+        self._padded_lengths = (ends - starts)[example] + 2
 
     def grams(self, words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Return the n-grams of distinct words with a space at both ends, and whose each one is."""

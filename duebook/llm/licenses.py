@@ -34,7 +34,7 @@ _COMMENT_BREAK = r"\n(?![ \t]*(#|//|\*|--|;|%))"
 # Years and holders say nothing about the terms.
 _COPYRIGHT_STATEMENT = r"(copyright *(\(c\)|©|(?=\d{4}))|©).*?(?=all rights|\. |\n|$)"
 
-# Of two matches, one that grants something beats a bare reservation of rights, which often leads it.
+# Of two matches, a grant beats a bare reservation of rights, which often stands before one.
 _STRENGTH = f"license != '{ALL_RIGHTS_RESERVED}' AND license != '{UNKNOWN}', similarity, license"
 
 
@@ -70,7 +70,8 @@ def scan_licenses(
     judged = lookup_small(scanned.drop("notices"), settled(own), ["file"], ["path"]).withColumn(
         "license", F.expr(f"coalesce(license, IF(is_license_file, '{UNKNOWN}', NULL))")
     )
-    stated = "struct(license, similarity, IF(is_license_file, 'license file', 'header') AS basis, path)"
+    basis = "IF(is_license_file, 'license file', 'header')"
+    stated = f"struct(license, similarity, {basis} AS basis, path)"
     verdict = F.expr(f"IF(license IS NULL, inherited, {stated})").alias("verdict")
     return (
         lookup_small(judged, settled(_folder_licenses(judged)), ["folder"], ["file"])
@@ -89,7 +90,7 @@ def _scan(files: DataFrame) -> DataFrame:
     """Reduce each file to its ``folder``, as a list of names, and its possible ``notices``."""
     text = text_of()
     names = F.filter(F.split("path", "/"), lambda name: ~name.isin("", "."))
-    is_license_file = F.coalesce(F.try_element_at(names, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False))
+    is_license_file = F.try_element_at(names, F.lit(-1)).rlike(_LICENSE_FILE).eqNullSafe(True)
     passages = F.concat(*(F.split(text, mark) for mark in ("\n", _PARAGRAPH_BREAK, _COMMENT_BREAK)))
     cued = F.when(text.rlike(_CUES), F.filter(passages, lambda passage: passage.rlike(_CUES)))
     notices = F.array_append(F.coalesce(cued, F.array()), F.when(is_license_file, text))
@@ -138,10 +139,11 @@ def _best_templates(notices: DataFrame, templates: DataFrame) -> DataFrame:
     usage = terms.groupBy("term").agg(F.count_distinct("license").alias("users"))
     weighted = terms.join(usage, "term").withColumn("weight", F.col("tf") * idf)
     norms = weighted.groupBy("id").agg(*named(norm="sqrt(sum(weight * weight))"))
+    posting = "struct(id AS template, license, weight / norm AS unit)"
     index = settled(
         weighted.join(norms, "id")
         .groupBy("term", "users")
-        .agg(*named(postings="collect_list(struct(id AS template, license, weight / norm AS unit))"))
+        .agg(*named(postings=f"collect_list({posting})"))
     )
 
     vectors = (
@@ -157,12 +159,14 @@ def _best_templates(notices: DataFrame, templates: DataFrame) -> DataFrame:
         .groupBy("id")
         .agg(*named(best="max(struct(product, license))"))
         .join(lengths, "id")
-        .selectExpr("id AS notice_id", "best.license", "round(best.product / length, 6) AS similarity")
+        .selectExpr(
+            "id AS notice_id", "best.license", "round(best.product / length, 6) AS similarity"
+        )
     )
 
 
 def _folder_licenses(judged: DataFrame) -> DataFrame:
-    """Return what each ``folder`` has ``inherited`` from the nearest licence file at or above it."""
+    """Return what each ``folder`` has ``inherited`` from the nearest licence file up the tree."""
     granted = (
         judged.where("is_license_file")
         .groupBy(F.col("folder").alias("ancestor"))

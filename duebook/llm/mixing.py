@@ -92,7 +92,8 @@ def plan_mix(docs: DataFrame, mixture: Mixture, size: Column | None = None) -> D
 
 def emit_copies(planned: DataFrame) -> DataFrame:
     """Repeat each row of ``plan_mix`` as its ``copies`` say, with a ``copy`` number from 0."""
-    return planned.where("copies > 0").withColumn("copy", F.expr("explode(sequence(0, copies - 1))"))
+    numbers = F.expr("explode(sequence(0, copies - 1))")
+    return planned.where("copies > 0").withColumn("copy", numbers)
 
 
 def source_rates(sized: DataFrame, mixture: Mixture) -> DataFrame:

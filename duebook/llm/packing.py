@@ -77,7 +77,9 @@ class Harmonic:
             return length
         return self.capacity // (size_class + 1)
 
-    def fill(self, documents: Iterable[tuple[int, np.ndarray]]) -> Iterator[tuple[int, list[Piece]]]:
+    def fill(
+        self, documents: Iterable[tuple[int, np.ndarray]]
+    ) -> Iterator[tuple[int, list[Piece]]]:
         """Yield the class and the pieces of each sequence as soon as it is full."""
         unfinished = {size_class: [] for size_class in range(1, self.classes + 1)}
         last_class_room = self.capacity

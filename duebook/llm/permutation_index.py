@@ -6,8 +6,8 @@ and posted under each of them with that pivot's position. A query reads the list
 pivots, ranks the vectors by Spearman's footrule distance, and reranks the best exactly.
 
 Each shard of the index has inverted files of its own, so no list grows with the corpus or with a
-crowd of equal vectors. An order of pivots tells a direction but no length, so the vectors of a shard
-are of about one length. Queries visit the shards in blocks.
+crowd of equal vectors. An order of pivots tells a direction but no length, so the vectors of a
+shard are of about one length. Queries visit the shards in blocks.
 """
 
 import math
@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.llm.arrays import lists, owners_of, ranges
+from duebook.llm.arrays import lists, offsets_of, owners_of, ranges
 from duebook.llm.frames import settled
 
 _SHARD_SCHEMA = (
@@ -183,11 +183,11 @@ def _search_shard(
     vectors = shard["vectors"][0].values.to_numpy().reshape(len(ids), -1)
     files = shard["members"][0].values
     members, lengths = files.flatten().to_numpy(), pc.list_value_length(files).to_numpy()
-    positions, starts = shard["positions"][0].values.flatten().to_numpy(), lengths.cumsum() - lengths
+    positions, starts = shard["positions"][0].values.flatten().to_numpy(), offsets_of(lengths)
     reranked = max(shape.rerank_factor * k + 1, int(shape.rerank_share * len(ids)))
 
-    queries = _matrix(block["vector"], vectors.shape[1])
-    for query_id, query, order in zip(block["vec_id"].to_numpy(), queries, block["pivots"].to_numpy()):
+    query_ids, queries = block["vec_id"].to_numpy(), _matrix(block["vector"], vectors.shape[1])
+    for query_id, query, order in zip(query_ids, queries, block["pivots"].to_numpy()):
         # A pivot missing from a prefix counts as standing just behind it. Each pivot in both
         # prefixes then shortens the distance by twice what the later of its places lacks of that.
         read = ranges(starts[order], lengths[order])
@@ -199,4 +199,5 @@ def _search_shard(
         best = best[ids[best] != query_id]
         scores = (vectors[best] * query).sum(axis=1)
         top = np.lexsort((best, -scores))[:k]
-        yield {"query_id": np.full(len(top), query_id), "vec_id": ids[best[top]], "score": scores[top]}
+        asker = np.full(len(top), query_id)
+        yield {"query_id": asker, "vec_id": ids[best[top]], "score": scores[top]}

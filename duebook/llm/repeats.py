@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from duebook.functions.sql import named
 from duebook.llm.anchors import SEGMENTS_TYPE, segments_of
 from duebook.llm.arrays import flat_bytes, portions, ranges, run_bounds, slices, true_runs
-from duebook.llm.frames import map_groups, row_key, settled, text_of, whole_row
+from duebook.llm.frames import BY_TASK, map_groups, row_key, settled, text_of, whole_row
 from duebook.llm.suffix_array import permuted_lcp, suffix_array
 from duebook.operators.joins import hot_among, lookup, lookup_small
 
@@ -66,8 +66,8 @@ def cut_repeats(
     ``whole_characters``, what they leave of a character is dropped as well.
 
     A null or empty text has no spans and keeps no bytes, and a very long one is searched whole.
-    Repeated rows repeat each other; ``doc_id`` may be null or shared. Every row is returned with all
-    its columns but those of the two added names, and no rows give no rows.
+    Repeated rows repeat each other; ``doc_id`` may be null or shared. Every row is returned with
+    all its columns but those of the two added names, and no rows give no rows.
     """
 
     @F.arrow_udf("binary")
@@ -81,7 +81,7 @@ def cut_repeats(
     spans = _repeated_spans(docs.select(row_key(), data), search)
     keyed = docs.select(whole_row(docs, ["spans", "kept"]), row_key())
     return (
-        lookup_small(keyed, spans, ["row_key"], ["row_key"])
+        lookup_small(keyed, spans, ["row_key"], BY_TASK)
         .selectExpr("row.*", f"coalesce(spans, CAST(array() AS {_SPANS_TYPE})) AS spans")
         .withColumn("kept", without.asNondeterministic()(data, "spans"))
     )
@@ -112,7 +112,7 @@ def _repeated_spans(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     places = segments.select("row_key", *_CONTENT, F.col("start").alias("shift"))
     hot = hot_among(distinct, _CONTENT, "copies")
     return settled(
-        lookup(places, found, _CONTENT, ["row_key", "shift"], "inner", hot)
+        lookup(places, found, _CONTENT, BY_TASK, "inner", hot)
         .selectExpr("row_key", "shift", "inline(spans)")
         .groupBy("row_key")
         .agg(*named(spans="collect_set(struct(shift + start AS start, shift + end AS end))"))
@@ -133,24 +133,25 @@ def _candidate_segments(texts: DataFrame, width: int) -> DataFrame:
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [segments_of(part["data"], width) for part in slices([batch], "data", _SLICE_BYTES)]
-            yield pa.record_batch({"row_key": batch["row_key"], "segments": pa.concat_arrays(parts)})
+            parts = slices([batch], "data", _SLICE_BYTES)
+            segments = pa.concat_arrays([segments_of(part["data"], width) for part in parts])
+            yield pa.record_batch({"row_key": batch["row_key"], "segments": segments})
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "data", 16 * _SLICE_BYTES):
             whole, owners = batch["data"].to_pylist(), pc.list_parent_indices(batch["segments"])
             anchors, starts, windows = batch["segments"].flatten().flatten()
             places = zip(*(column.to_numpy().tolist() for column in (owners, starts, windows)))
-            data = [whole[owner][start : start + count + width - 1] for owner, start, count in places]
-            keys = batch["row_key"].take(owners)
-            yield pa.record_batch({"row_key": keys, "anchor": anchors, "start": starts, "data": data})
+            data = [whole[owner][at : at + count + width - 1] for owner, at, count in places]
+            columns = [batch["row_key"].take(owners), anchors, starts, pa.array(data)]
+            yield pa.record_batch(columns, ["row_key", "anchor", "start", "data"])
 
     located = settled(texts.mapInArrow(locate, f"row_key bigint, segments {SEGMENTS_TYPE}"))
     segments = located.selectExpr("row_key", "inline(segments)")
     shared = settled(segments.groupBy("anchor").agg(F.sum("uses").alias("uses")).where("uses > 1"))
     hot = hot_among(shared, ["anchor"], "uses")
     wanted = settled(
-        lookup(segments.drop("uses"), shared.drop("uses"), ["anchor"], ["row_key"], "inner", hot)
+        lookup(segments.drop("uses"), shared.drop("uses"), ["anchor"], BY_TASK, "inner", hot)
         .groupBy("row_key")
         .agg(F.collect_set(F.struct("anchor", "start", "windows")).alias("segments"))
     )
@@ -200,7 +201,8 @@ def _search_shards(segments: pa.Table, search: RepeatSearch) -> Iterator[pa.Reco
         shard = segments[bounds[first] : bounds[end]]
         data, offsets = flat_bytes(shard["data"])
         windows = np.diff(offsets) - search.width + 1
-        data, places = np.insert(data, offsets[1:], _SEPARATOR), offsets[:-1] + np.arange(len(shard))
+        data = np.insert(data, offsets[1:], _SEPARATOR)
+        places = offsets[:-1] + np.arange(len(shard))
         uses = np.zeros(len(data), np.int8)
         uses[ranges(places, windows)] = np.minimum(shard["copies"].to_numpy(), 2).repeat(windows)
 

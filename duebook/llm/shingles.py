@@ -25,7 +25,8 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     bounds = np.searchsorted(starts, offsets)
     counts = np.maximum(np.diff(bounds) - width + 1, 1)
     firsts = ranges(bounds[:-1], counts)
-    return StretchHasher(words)(firsts, np.minimum(firsts + width, bounds[1:].repeat(counts))), counts
+    lasts = np.minimum(firsts + width, bounds[1:].repeat(counts))
+    return StretchHasher(words)(firsts, lasts), counts
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:

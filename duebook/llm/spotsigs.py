@@ -1,9 +1,9 @@
 """SpotSigs fingerprints, and the near duplicates that they reveal.
 
-The method is that of Theobald, Siddharth and Paepcke, "SpotSigs: Robust and Efficient Near Duplicate
-Detection in Large Web Collections" (SIGIR 2008). A signature is an anchor, a very common word of
-running prose, with the chain of content words that follows it. Menus and advertisements have few
-anchors, so a fingerprint describes the article on a page and not its frame.
+The method is that of Theobald, Siddharth and Paepcke, "SpotSigs: Robust and Efficient Near
+Duplicate Detection in Large Web Collections" (SIGIR 2008). A signature is an anchor, a very common
+word of running prose, with the chain of content words that follows it. Menus and advertisements
+have few anchors, so a fingerprint describes the article on a page and not its frame.
 
 Everything here is a built-in Spark function.
 """
@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.sql import literals, named, quoted
-from duebook.llm.frames import settled
+from duebook.functions.sql import literals, named, quoted, with_steps
+from duebook.llm.frames import BY_TASK, settled
 from duebook.operators.components import connected_components, link_to_lowest
 from duebook.operators.joins import hot_among, lookup, lookup_small, with_group_minimum
 
@@ -62,18 +62,21 @@ class SpotSigs:
 
         def signature(anchor: str, passed: str) -> str:
             steps = (self.distance * link - 1 for link in range(1, self.chain + 1))
-            return f"xxhash64({anchor}, {', '.join(f'get(content, {passed} + {s})' for s in steps)})"
+            links = ", ".join(f"get(content, {passed} + {step})" for step in steps)
+            return f"xxhash64({anchor}, {links})"
 
         # Before the n-th common word, which stands at `at`, come `at - n` content words.
         spot = f"IF(n = 0 OR words[at] IN ({anchors}), {signature('words[at]', 'at - n')}, NULL)"
-        everywhere = f"transform(concat(content, array('')), (word, i) -> {signature('words[0]', 'i')})"
-        return _let(
+        unanchored = signature("''", "at")
+        everywhere = f"transform(sequence(0, size(content)), at -> {unanchored})"
+        signatures = with_steps(
             f"sort_array(array_distinct(IF(size(spots) > 1, spots, {everywhere})))",
             words=rf"concat(array(''), regexp_extract_all({text}, r'[\p{{L}}\p{{M}}\p{{N}}]+', 0))",
             marks=f"transform(words, (word, at) -> IF(word IN ({common}), at, NULL))",
             content="filter(words, (word, at) -> marks[at] IS NULL)",
             spots=f"array_compact(transform(array_compact(marks), (at, n) -> {spot}))",
         )
+        return F.expr(signatures)
 
 
 def fingerprint(signatures: Column | str) -> Column:
@@ -114,14 +117,8 @@ def near_duplicate_classes(
     ids = rows.groupBy("node").agg(F.min("doc_id").alias("first_id"))
     rooted = ids.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = settled(with_group_minimum(rooted, "root", "first_id", "class_id"))
-    return lookup(rows.drop("signatures"), classes, ["node"], ["doc_id"]).select("doc_id", "class_id")
-
-
-def _let(result: str, **steps: str) -> Column:
-    """Compute each step once per row. Spark would repeat it for every element of a later one."""
-    for name, step in reversed(steps.items()):
-        result = f"transform(array({step}), {name} -> {result})[0]"
-    return F.expr(result)
+    classed = lookup(rows.drop("signatures"), classes, ["node"], BY_TASK)
+    return classed.select("doc_id", "class_id")
 
 
 def _postings(sets: DataFrame, threshold: float) -> DataFrame:
@@ -134,12 +131,13 @@ def _postings(sets: DataFrame, threshold: float) -> DataFrame:
     shared = settled(held.groupBy("signature").count().where("count > 1"))
     hot = hot_among(shared, ["signature"], "count")
     needed = f"CAST(ceil({threshold - _TOLERANCE}D * length) AS INT)"
+    prefix = f"slice(rarest, 1, greatest(size(rarest) - {needed} + 1, 0))"
     partition = f"floor(ln(length) / {_TOLERANCE - math.log(threshold)}D)"
     return (
         lookup(held, shared, ["signature"], ["node"], "inner", hot)
         .groupBy("node", "length")
         .agg(*named(rarest="sort_array(collect_list(struct(count, signature))).signature"))
-        .selectExpr("*", f"explode(slice(rarest, 1, greatest(size(rarest) - {needed} + 1, 0))) AS key")
+        .selectExpr("*", f"explode({prefix}) AS key")
         .selectExpr(
             "node",
             "length",

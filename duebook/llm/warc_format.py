@@ -32,7 +32,7 @@ _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nCont
 
 
 def page_record(page: Mapping, date: str) -> bytes:
-    """Return a page as a response, or as a revisit if it names the ``first_id`` with its payload."""
+    """Return a page as a response, or as a revisit if it names an earlier ``first_id``."""
     revisits = page["first_id"] is not None
     fields = {
         "WARC-Type": "revisit" if revisits else "response",
