@@ -93,7 +93,7 @@ def running_total_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def premium_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The installments whose amount a later feed corrected, and by how much."""
+    """Each change that a later feed made to the amount of an installment."""
     return ledger_checks.corrected_premiums(policy_records(spark, data_dir))
 
 
