@@ -10,13 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from duebook.functions.codes import reportable_region
-from duebook.functions.sql import named
+from duebook.functions.sql import named, struct_of
 from duebook.layout import CANONICAL_COLUMNS, HOLDING_KEY, INSTALLMENT_KEY
 from duebook.operators.picks import first_per_key, last_per_key
 
 # The latest record is that of the highest feed day, however late an older day's record lands.
 RECENCY = ("feed_day", "record_id")
 
+# Equal for exactly those records that are equal in all canonical columns.
+CONTENT_DIGEST = f"unhex(sha2(to_json({struct_of(CANONICAL_COLUMNS)}), 256)) AS content_digest"
+
 # The window over the installments of one holding.
 BY_DUE_DATE = "OVER (PARTITION BY customer_id, policy_id ORDER BY next_premium_dt)"
 

@@ -8,8 +8,9 @@ from pyspark.sql.types import StructType
 from duebook.fees.pricing import late_records
 from duebook.fees.rule_book import RuleBook
 from duebook.functions.fees import rule_fee
-from duebook.functions.sql import named
+from duebook.functions.sql import named, struct_of
 from duebook.layout import CANONICAL_COLUMNS, INSTALLMENT_KEY
+from duebook.records import CONTENT_DIGEST
 from duebook.runtime import concurrently
 from duebook.sources.tables import Batch, Table
 from duebook.staging.canonical import missing_key_issues, standardize
@@ -19,10 +20,21 @@ _PAYMENT = (*INSTALLMENT_KEY, "actual_premium_paid_dt", "premium_amt")
 
 
 def append_distinct_records(spark: SparkSession, inbox: str, output_folder: str) -> DataFrame:
-    """Append each record to ``records`` once, however often and however late it comes again."""
+    """Append each record to ``records`` once, however often and however late it comes again.
+
+    The state holds only digests. Each batch carries its records beside the digests that are new.
+    """
     table = Table(spark, f"{output_folder}/records")
-    new = first_arrivals(read_inbox(spark, inbox), CANONICAL_COLUMNS, record_id="min(record_id)")
-    drain(new, output_folder, table.append)
+    record = f"{struct_of(['record_id', *CANONICAL_COLUMNS])} AS record"
+    arriving = read_inbox(spark, inbox).selectExpr(CONTENT_DIGEST, record)
+    new = first_arrivals(arriving, ["content_digest"]).selectExpr("*", "true AS is_new")
+
+    def append_new(rows: DataFrame, batch: Batch) -> None:
+        picks = named(record="min_by(record, record.record_id)", is_new="bool_or(is_new)")
+        picked = rows.groupBy("content_digest").agg(*picks)
+        table.append(picked.where("is_new").select("record.*"), batch)
+
+    drain(arriving.unionByName(new, allowMissingColumns=True), output_folder, append_new)
     return table.read()
 
 
