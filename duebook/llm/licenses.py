@@ -9,10 +9,10 @@ Everything here is a built-in Spark function.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.sql import literals, named
+from duebook.functions.sql import literals, named, with_steps
 from duebook.llm.frames import settled, text_of, whole_row
 from duebook.llm.license_templates import ALL_RIGHTS_RESERVED, built_in_templates
 from duebook.operators.joins import fits_broadcast, lookup_small
@@ -58,9 +58,10 @@ def scan_licenses(
     notices = scanned.selectExpr("file", "explode(notices) AS notice")
     notices = notices.withColumn("notice_id", F.xxhash64("notice"))
     matches = _best_templates(
-        notices.selectExpr("notice_id AS id", "notice AS text").distinct(),
+        settled(notices.selectExpr("notice_id AS id", "notice AS text").distinct()),
         _template_table(files.sparkSession, templates or built_in_templates()),
-    ).where(F.col("similarity") >= min_similarity)
+        min_similarity,
+    )
     own = (
         lookup_small(notices.drop("notice"), settled(matches), ["notice_id"], ["file"], "inner")
         .groupBy("file")
@@ -111,31 +112,29 @@ def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
 
 def _term_frequencies(texts: DataFrame) -> DataFrame:
     """Return the damped frequency ``tf`` of each word and word pair, hashed as ``term``."""
-    plain = F.regexp_replace(F.lower("text"), _COPYRIGHT_STATEMENT, " ")
-    plain = F.replace(plain, F.lit("licenc"), F.lit("licens"))
-    words = F.regexp_extract_all(plain, F.lit(r"\p{L}+|\d+(\.\d+)?"), 0)
-    return (
-        texts.select("id", F.explode(F.transform(F.array(words), _terms)[0]).alias("term"))
-        .groupBy("id", "term")
-        .agg((1 + F.log(F.count("*"))).alias("tf"))
+    terms_only = f"regexp_replace(lower(text), r'{_COPYRIGHT_STATEMENT}', ' ')"
+    plain = f"replace({terms_only}, 'licenc', 'licens')"
+    pairs = "transform(slice(words, 2, size(words)), (word, at) -> xxhash64(words[at], word))"
+    repeats = "coalesce(get(firsts, n + 1), size(terms)) - at"
+    counted = with_steps(
+        f"transform(firsts, (at, n) -> struct(terms[at] AS term, 1 + ln({repeats}) AS tf))",
+        words=rf"regexp_extract_all({plain}, r'\p{{L}}+|\d+(\.\d+)?', 0)",
+        terms=f"sort_array(concat(transform(words, word -> xxhash64(word)), {pairs}))",
+        firsts="array_compact(transform(terms, (t, at) -> IF(t <=> get(terms, at - 1), NULL, at)))",
     )
+    return texts.selectExpr("* EXCEPT (text)", f"inline({counted})")
 
 
-def _terms(words: Column) -> Column:
-    later = F.slice(words, 2, F.size(words))
-    pairs = F.transform(later, lambda word, place: F.xxhash64(words[place], word))
-    return F.concat(F.transform(words, lambda word: F.xxhash64(word)), pairs)
-
-
-def _best_templates(notices: DataFrame, templates: DataFrame) -> DataFrame:
-    """Return each notice's nearest template's ``license``, and its cosine ``similarity``.
+def _best_templates(notices: DataFrame, templates: DataFrame, least: float) -> DataFrame:
+    """Return the ``license`` of each notice's nearest template, from a ``similarity`` of ``least``.
 
     A term weighs by how few licences use it, so one file never changes the verdict on another. A
-    term of no template weighs most, and only lengthens the notice's vector.
+    term of no template weighs most, and only lengthens the notice's vector. No cosine exceeds the
+    share of that length which the other terms make up, so most prose meets no template at all.
     """
     licenses = templates.select("license").distinct().count()
     idf = F.log((1 + licenses) / (1 + F.coalesce("users", F.lit(0)))) + 1
-    terms = _term_frequencies(templates).join(templates.drop("text"), "id")
+    terms = _term_frequencies(templates)
     usage = terms.groupBy("term").agg(F.count_distinct("license").alias("users"))
     weighted = terms.join(usage, "term").withColumn("weight", F.col("tf") * idf)
     norms = weighted.groupBy("id").agg(*named(norm="sqrt(sum(weight * weight))"))
@@ -145,23 +144,25 @@ def _best_templates(notices: DataFrame, templates: DataFrame) -> DataFrame:
         .groupBy("term", "users")
         .agg(*named(postings=f"collect_list({posting})"))
     )
+    index = F.broadcast(index) if fits_broadcast(index) else index
 
-    vectors = (
-        _term_frequencies(notices)
-        .join(F.broadcast(index) if fits_broadcast(index) else index, "term", "left")
-        .withColumn("weight", F.col("tf") * idf)
-    )
-    lengths = vectors.groupBy("id").agg(*named(length="sqrt(sum(weight * weight))"))
+    def vectors(texts: DataFrame) -> DataFrame:
+        known = _term_frequencies(texts).join(index, "term", "left")
+        return known.withColumn("weight", F.col("tf") * idf)
+
+    squares = "sum(weight * weight)"
+    lengths = named(length=f"sqrt({squares})", known=f"sqrt({squares} FILTER (WHERE users > 0))")
+    measured = vectors(notices).groupBy("id").agg(*lengths)
+    promising = notices.join(measured.where(f"round(known / length, 6) >= {least}D"), "id")
     return (
-        vectors.selectExpr("id", "weight", "inline(postings)")
-        .groupBy("id", "template", "license")
-        .agg(*named(product="round(sum(weight * unit), 9)"))
-        .groupBy("id")
-        .agg(*named(best="max(struct(product, license))"))
-        .join(lengths, "id")
-        .selectExpr(
-            "id AS notice_id", "best.license", "round(best.product / length, 6) AS similarity"
-        )
+        vectors(promising)
+        .selectExpr("id AS notice_id", "weight / length AS weight", "inline(postings)")
+        .groupBy("notice_id", "template", "license")
+        .agg(*named(similarity="round(sum(weight * unit), 6)"))
+        .where(F.col("similarity") >= least)
+        .groupBy("notice_id")
+        .agg(*named(best="max(struct(similarity, license))"))
+        .select("notice_id", "best.*")
     )
 
 
