@@ -74,12 +74,9 @@ def frequent_values(
 
 def hot_among(counts: DataFrame, keys: Sequence[str], count: str) -> HotKeys:
     """Like ``hot_keys``, from a table that already holds the ``count`` of each key's rows."""
-    leaders = counts.orderBy(F.desc(count)).selectExpr(_key_hash(keys), count)
-    (row_count,), frequent = concurrently(
-        counts.sparkSession,
-        counts.selectExpr(f"coalesce(sum({count}), 0)").first,
-        partial(leaders.take, _MAX_HOT_KEYS),
-    )
+    leaders = counts.where(f"{count} > {MIN_SLICE_ROWS}").orderBy(F.desc(count))
+    frequent = leaders.selectExpr(_key_hash(keys), count).take(_MAX_HOT_KEYS)
+    row_count = counts.selectExpr(f"sum({count})").first()[0] if frequent else 0
     return _slices(frequent, row_count, counts.sparkSession)
 
 
