@@ -104,10 +104,11 @@ def date_habits(bodies: DataFrame) -> DataFrame:
         CASE WHEN each.lead != 0 THEN 'column' WHEN lead != 0 THEN 'file' ELSE 'default' END
             AS decided_by,
         each.is_date_name OR 2 * each.dates > each.filled AS holds_dates)"""
+    # For a plain explode Spark adds a filter on the cells, which splits each line once per column.
     return (
         bodies.selectExpr("*", f"{_IS_DATE_NAME} AS date_names")
         .transform(explode_rows)
-        .selectExpr("source_file", "date_names", "posexplode(cells) AS (place, cell)")
+        .selectExpr("source_file", "date_names", "posexplode_outer(cells) AS (place, cell)")
         .selectExpr("*", "date_names[place] AS is_date_name", f"{present('cell')} AS value")
         .where("value IS NOT NULL")
         .selectExpr("*", f"{_readings('value')} AS readings")

@@ -290,9 +290,56 @@ CASES = {
         "region total_premium added_premium",
         [("South", 200, 100), ("West", 100, 100)],
     ),
+    "fix_country": ([{"country": "Peru"}, {"country": None}], "country", [("United States",)] * 2),
+    "build_warehouse": (
+        [due(JAN, FEB, city=None), {}, {"customer_id": None}],
+        "table_name row_count rows_without_address",
+        [("dim_address", 2, 0), ("dim_customer", 2, 1), ("dim_date", 2, 0), ("dim_policy", 1, 0),
+         ("fact_policy_payments", 3, 1)],
+    ),
+    "stream_late_fees": (
+        [due(JAN, MAR), due(JAN, MAR), due(FEB, "2024-02-02"), due(MAR, MAR)],
+        "late_days rule_id late_fee_amount",
+        [(1, None, 0), (60, 1, 12)],
+    ),
+    "stream_late_payment_totals": (
+        [due(JAN, "2024-01-31"), due(JAN, MAR, region="West"), due(JAN, FEB, customer_id=None)],
+        "region late_rows avg_delay_days",
+        [(None, 1, 31), ("East", 2, 45)],
+    ),
+    "stream_latest_holdings": (
+        [on_day(9), on_day(2, received_at="2024-06-01T00:00Z"), on_day(None)],
+        "record_id feed_day",
+        [(1, 9)],
+    ),
+    "stream_quality_gate": (
+        [],
+        "rows_loaded missing_customer_id missing_policy_id flagged_rows alert",
+        [(3, 1, 2, 2, True)],
+    ),
+    "stream_settlement_matching": (
+        [due(JAN), due(JAN, JAN, received_at="2024-01-31T12:00Z"),
+         due(FEB), due(FEB, FEB, received_at="2024-01-31T12:01Z"),
+         due(MAR), due(APR, received_at="2024-01-20T00:00Z")],
+        "next_premium_dt status",
+        [(JAN, "settled"), (FEB, "settled_late"), (MAR, "overdue"), (APR, "open")],
+    ),
+    "stream_weekly_feed_totals": (
+        [{"batch_date": day} for day in ("2023-12-17", "2023-12-18", "2023-12-24")],
+        "week_start accepted_rows too_late_rows premium",
+        [(date(2023, 12, 11), 0, 1, None), (date(2023, 12, 18), 2, 0, 200)],
+    ),
 }
 
-# The tables that all cases share. The second incoming record is delivered twice.
+FEED_CELLS = [
+    {"cust_id": "1", "policy_id": "P", "country": "U.S.A.", "dob": "2/30/2024",
+     "customer_first_name": "Ann", "customer_middle_name": "Marie", "customer_last_name_1": " Lee"},
+    {"customer_id": "2", "country": " usa", "premium_amt": "(120)", "customer_name": "Bo Ray"},
+    {"policy_id": "None", "country": "United Kingdom", "dob": " nan", "premium_amt": "$1,200"},
+]
+
+# The tables that all cases share; a stream gets its case's records as the incoming ones too. The
+# second incoming record is delivered twice.
 OTHER_TABLES = {
     "incoming_records": record_dicts(
         [due(JAN, JAN), *[SECOND | {"region": "West", "record_id": 2}] * 2]
@@ -303,10 +350,8 @@ OTHER_TABLES = {
         {"rule_id": 3, "region": "West", "priority": 0},
     ],
     "combined_feed": [
-        {"row_id": 1, "country": "U.S.A.", "dob": "2/30/2024", "customer_first_name": "Ann",
-         "customer_middle_name": "Marie", "customer_last_name_1": " Lee"},
-        {"row_id": 2, "country": " usa", "premium_amt": "(120)", "customer_name": "Bo Ray"},
-        {"row_id": 3, "country": "United Kingdom", "dob": " nan", "premium_amt": "$1,200"},
+        {"row_id": row_id, "source_file": "day1.csv", **cells}
+        for row_id, cells in enumerate(FEED_CELLS, 1)
     ],
 }
 
@@ -314,6 +359,15 @@ OTHER_TABLES = {
 @pytest.mark.parametrize("name", CASES)
 def test_query_gives_the_result_worked_out_by_hand(spark, tmp_path, name):
     changes, columns, expected = CASES[name]
-    write_tables(tmp_path, OTHER_TABLES | {"policy_records": record_dicts(changes)})
+    own_tables = ["policy_records", *["incoming_records"] * name.startswith("stream_")]
+    write_tables(tmp_path, OTHER_TABLES | dict.fromkeys(own_tables, record_dicts(changes)))
 
     assert tuples(all_queries()[name](spark, str(tmp_path)), *columns.split()) == expected
+
+
+def test_the_profile_of_a_column(spark, tmp_path):
+    write_tables(tmp_path, OTHER_TABLES)
+
+    profile = all_queries()["profile_feed_columns"](spark, str(tmp_path))
+
+    assert ("country", 0, 3, 1, 3, 14, "U.S.A.", 1) in tuples(profile)
