@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.sql import literals, named, quoted, with_steps
 from duebook.llm.frames import BY_TASK, settled
-from duebook.operators.components import connected_components, link_to_lowest
+from duebook.operators.components import connected_components
 from duebook.operators.joins import hot_among, lookup, lookup_small, with_group_minimum
 
 # The articles, demonstratives and auxiliary verbs of English, German, French and Spanish.
@@ -95,9 +95,9 @@ def near_duplicate_classes(
     """Return each row's ``doc_id`` with its ``class_id``, the lowest id that it is connected to.
 
     Documents are connected if the ``likeness`` of their signatures is ``threshold`` or more, and no
-    such pair is missed. Each list of an inverted index is first compared with one of its members,
-    which connects a crowd of near copies at linear cost. Only members that are still in different
-    classes are then paired.
+    such pair is missed. Each list of an inverted index is first compared with its most typical
+    member, which connects a crowd of near copies at linear cost. Only members that are still in
+    different classes, and have enough signatures left to be similar, are then paired.
 
     Equal texts, repeated rows and texts without words are copies. A row with a null id takes part,
     but cannot name its class. Other columns are ignored, and no rows give no rows.
@@ -109,8 +109,7 @@ def near_duplicate_classes(
     sets = settled(rows.select("node", "signatures").distinct())
     postings = settled(_postings(sets, threshold))
 
-    to_leaders = link_to_lowest(postings, "list", "node").selectExpr("node", "lowest AS other")
-    first_roots = connected_components(_alike(to_leaders, sets, threshold))
+    first_roots = connected_components(_alike(_pairs_with_leaders(postings), sets, threshold))
     remaining = _alike(_pairs_across_classes(postings, first_roots, threshold), sets, threshold)
     roots = connected_components(first_roots.union(remaining))
 
@@ -125,7 +124,8 @@ def _postings(sets: DataFrame, threshold: float) -> DataFrame:
     """Post each set under its rarest signatures, in its partition by length and the next one.
 
     Two similar sets share one of those signatures, and lie at most one partition apart. Signatures
-    that no other set has are the rarest of all, and need no list.
+    that no other set has are the rarest of all, and need no list. ``remaining`` counts the set's
+    signatures from the posted one on.
     """
     held = sets.selectExpr("node", "size(signatures) AS length", "explode(signatures) AS signature")
     shared = settled(held.groupBy("signature").count().where("count > 1"))
@@ -137,17 +137,31 @@ def _postings(sets: DataFrame, threshold: float) -> DataFrame:
         lookup(held, shared, ["signature"], ["node"], "inner", hot)
         .groupBy("node", "length")
         .agg(*named(rarest="sort_array(collect_list(struct(count, signature))).signature"))
-        .selectExpr("*", f"explode({prefix}) AS key")
+        .selectExpr("*", f"posexplode({prefix}) AS (place, key)")
         .selectExpr(
             "node",
             "length",
+            "size(rarest) - place AS remaining",
             f"explode(array(xxhash64(key, {partition}), xxhash64(key, {partition} + 1))) AS list",
         )
     )
 
 
+def _pairs_with_leaders(postings: DataFrame) -> DataFrame:
+    """Pair each member of a list with the one that has the smallest share of rarer signatures."""
+    picks = named(other="max_by(node, remaining / length)", members="count(*)")
+    leaders = settled(postings.groupBy("list").agg(*picks).where("members > 1"))
+    hot = hot_among(leaders, ["list"], "members")
+    led = lookup(postings, leaders, ["list"], ["node"], "inner", hot)
+    return led.where("node != other").select("node", "other")
+
+
 def _pairs_across_classes(postings: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
-    """Pair the members of a list outside its largest class with those of any other class."""
+    """Pair the members of a list outside its largest class with those of any other class.
+
+    In the list of the rarest signature that two sets share, their overlap is at most what either
+    has remaining. That prunes by length as well.
+    """
     rooted = postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = (
         rooted.groupBy("list", "root")
@@ -158,9 +172,12 @@ def _pairs_across_classes(postings: DataFrame, roots: DataFrame, threshold: floa
     )
     members = settled(lookup_small(rooted, settled(mixed), ["list"], ["node"], "inner"))
     outsiders = members.where("root != largest").selectExpr(
-        "list", "node AS other", "root AS other_root", "length AS other_length"
+        "list",
+        "node AS other",
+        *(f"{name} AS other_{name}" for name in ("root", "length", "remaining")),
     )
-    fitting = f"least(length, other_length) / greatest(length, other_length) >= {threshold}D"
+    overlap = "least(remaining, other_remaining)"
+    fitting = f"{overlap} / (length + other_length - {overlap}) >= {threshold - _TOLERANCE}D"
     return (
         lookup(members, outsiders, ["list"], ["node"], "inner")
         .where(f"(root = largest OR root < other_root) AND {fitting}")
