@@ -82,14 +82,18 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the mix takes from each document, beside the target of its source."""
+    """How many words the mix takes from each document, beside the target of its source.
+
+    Rows that repeat or lack an id are each reported on their own, by a number stored with them.
+    """
     docs = _table(spark, data_dir, "documents")
-    sized = settled(docs.select("doc_id", "source", mixing.word_count().alias("size")))
+    number = F.monotonically_increasing_id().alias("number")
+    sized = settled(docs.select(number, "doc_id", "source", mixing.word_count().alias("size")))
     planned = mixing.plan_mix(sized, recipe.MIXTURE, F.col("size"))
     emitted = mixing.emit_copies(planned).withColumn("taken", F.col("size"))
     return (
         emitted.unionByName(planned.withColumn("taken", F.lit(0)), allowMissingColumns=True)
-        .groupBy("doc_id", "size", "source_size", "target", "source")
+        .groupBy("number", "doc_id", "size", "source_size", "target", "source")
         .agg(F.sum("taken").alias("taken"))
         .select("doc_id", "size", "source_size", "target", "taken", "source")
     )

@@ -70,5 +70,15 @@ def test_odd_rows_are_mixed_like_any_others(spark):
     assert_clashes_kept(mixed)
 
 
+def test_repeated_rows_are_each_reported_within_the_ceiling(spark, tmp_path):
+    rows = [(1, "a b c", None, "few")] * 3 + [(None, "d", None, "few"), (None, "e", None, "few")]
+    docs = documents(spark, [*rows, (2, "w " * 100, None, "many")])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+
+    found = queries.mixed_words(spark, str(tmp_path)).where("source = 'few'")
+
+    assert tuples(found, "doc_id", "size", "taken") == [(None, 1, 2)] * 2 + [(1, 3, 6)] * 3
+
+
 def test_no_documents_give_no_mix(spark):
     assert dicts(mix_sources(documents(spark, []), MIXTURE)) == []
