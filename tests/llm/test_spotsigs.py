@@ -1,5 +1,6 @@
 """SpotSigs agrees with walking each text, and its matcher with comparing all pairs."""
 
+import random
 import re
 from collections import Counter
 
@@ -70,5 +71,19 @@ def test_classes_agree_with_all_pairs(spark):
     assert Counter(tuples(found)) == Counter(row[:2] for row in wanted)
 
 
+@pytest.mark.parametrize("threshold, variety", [(0.5, 38), (0.8, 14)])
+def test_pruning_loses_no_pair_around_the_threshold(spark, threshold, variety):
+    draw = random.Random(threshold)
+    chains = [f"the left{number} right{number}" for number in range(variety)]
+    picks = (draw.sample(chains, draw.randint(3, 9)) for _ in range(250))
+    texts = [" ".join(["same opening", *picked]) for picked in picks]
+
+    found = near_duplicate_classes(documents(spark, enumerate(texts)), threshold)
+
+    wanted = classes_and_links(range(len(texts)), [*map(plain_signatures, texts)], threshold)
+    assert 20 < len({class_id for _, class_id, _ in wanted}) < len(texts) - 20
+    assert tuples(found) == [row[:2] for row in wanted]
+
+
 def test_no_documents_give_no_classes(spark):
     assert dicts(near_duplicate_classes(documents(spark, []))) == []
