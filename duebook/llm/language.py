@@ -6,6 +6,9 @@ language, with a fixed floor where a language lacks it. Any other word scores th
 longest n-grams that some language knows. A text's language is the one with the best sum over all
 its words.
 
+Some language wins even if the text is in none of them. So a verdict also says how familiar the text
+is: how many of its words the model knows, whole or by their n-grams.
+
 Spark counts the features. The model that it leaves has a fixed greatest size, and is broadcast, so
 scoring is one pass without a shuffle.
 """
@@ -35,6 +38,12 @@ _FLOOR_FREQUENCY = 1e-7
 # The order under which whole words are counted; n-grams have their length as theirs.
 _WORD = 0
 
+# Familiarity is judged by a language's longest n-grams of which this share recurs in its sample.
+# Those are long in an alphabet, and short in a script of thousands of characters.
+_RECURRING_SHARE = 0.8
+
+_VERDICT = ("lang_pred", "score", "familiarity")
+
 # The bytes of text that a task works on at a time, and the most scores that it keeps of them.
 _SLICE_BYTES = 1024 * 1024
 _SLICE_SCORES = 32 * 1024 * 1024
@@ -45,10 +54,12 @@ class LanguageModel:
     """The ``languages``, most documents first, and one entry per feature that a language has.
 
     Entries are sorted by the feature's hash. ``gains`` are log frequencies above the floor.
+    ``familiar_lengths`` has, per language, the length of the n-grams that tell familiarity.
     """
 
     languages: Sequence[str]
     longest_gram: int
+    familiar_lengths: np.ndarray
     features: np.ndarray
     owners: np.ndarray
     gains: np.ndarray
@@ -81,21 +92,25 @@ def fit_language_model(
     share = max_entries // (max(len(languages), 1) * (longest_gram + 1))
     entries = _most_frequent(settled(counts), share).toArrow().sort_by("feature")
     columns = (entries[name].to_numpy() for name in ("feature", "owner", "gain"))
-    return LanguageModel(languages, longest_gram, *columns)
+    lengths = _familiar_lengths(entries, len(languages), longest_gram)
+    return LanguageModel(languages, longest_gram, lengths, *columns)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and its ``score`` from 0 to 1, judged by nothing but the whole ``text``.
+    """Add ``lang_pred``, ``score`` and ``familiarity``, judged by nothing but the whole ``text``.
 
     The score is the winner's share of the likelihood, tempered by the root of the number of words.
+    Familiarity is the share of known words, an unseen word counting by its share of known n-grams.
+    One known word is added to every text, because a word or two are too few to call it foreign.
+
     A null text, one without a letter, and any text under a model without languages get ``und`` and
-    0. A tie goes to the language with more documents. Every row is kept, repeated or not, with all
-    its columns but those of the two added names.
+    two zeros. A tie goes to the language with more documents. Every row is kept, repeated or not,
+    with all its columns but those of the three added names.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
     slice_bytes = min(_SLICE_BYTES, _SLICE_SCORES // max(len(model.languages), 1))
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, familiarity double")
     def predict(texts: pa.Array) -> pa.Array:
         own_model = LanguageModel(**shared.value)
         parts = slices([pa.record_batch({"text": texts})], "text", slice_bytes)
@@ -103,7 +118,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     # Marked so that Spark does not score the texts a second time for a filter on the verdict.
     verdict = predict.asNondeterministic()(text_of()).alias("verdict")
-    judged = docs.select(whole_row(docs, ["lang_pred", "score"]), verdict)
+    judged = docs.select(whole_row(docs, _VERDICT), verdict)
     return judged.select("row.*", "verdict.*")
 
 
@@ -112,13 +127,16 @@ def keep_languages(
     model: LanguageModel,
     min_score: float = 0.5,
     wanted: Sequence[str] | None = None,
+    min_familiarity: float = 0.25,
 ) -> DataFrame:
     """Keep the documents identified with ``min_score`` or more, and set their ``lang``.
 
-    Undetermined documents go, as do those outside the ``wanted`` languages if any are named.
+    Undetermined documents go, as do those outside the ``wanted`` languages if any are named. So do
+    those below ``min_familiarity``, such as random letters or a script that the model never saw.
     """
     judged = identify_languages(docs.select(whole_row(docs), "text"), model)
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
+    accepted &= F.col("familiarity") >= min_familiarity
     if wanted is not None:
         accepted &= F.col("lang_pred").isin(list(wanted))
     relabelled = F.col("row").withField("lang", F.col("lang_pred")).alias("row")
@@ -203,6 +221,7 @@ def _tally(owner: int, order: int, features: np.ndarray, uses: np.ndarray) -> pa
 def _most_frequent(counts: DataFrame, share: int) -> DataFrame:
     """Keep at most ``share`` features per language and order, with their ``gain``.
 
+    ``recurring`` is a feature's frequency if it was seen twice or more, and otherwise 0.
     The least count to keep is read from a histogram of the counts, so no task sorts a vocabulary.
     """
     table = Window.partitionBy("owner", "order")
@@ -216,15 +235,25 @@ def _most_frequent(counts: DataFrame, share: int) -> DataFrame:
         .agg(F.min("uses").alias("least"))
     )
     gain = F.greatest(F.log(F.col("uses") / F.col("total") / _FLOOR_FREQUENCY), F.lit(0.0))
+    recurring = F.expr("IF(uses > 1, uses / total, 0D) AS recurring")
     return (
         counts.join(F.broadcast(cutoffs), ["owner", "order"])
         .where("uses >= least")
-        .select("feature", "owner", gain.cast("float").alias("gain"))
+        .select("feature", "owner", "order", gain.cast("float").alias("gain"), recurring)
     )
 
 
+def _familiar_lengths(entries: pa.Table, language_count: int, longest_gram: int) -> np.ndarray:
+    """Return the length of each language's longest n-grams that mostly recur; 1 if none do."""
+    owners, orders, shares = (entries[name].to_numpy() for name in ("owner", "order", "recurring"))
+    recurring = np.zeros((language_count, longest_gram + 1))
+    np.add.at(recurring, (owners, orders), shares)
+    return ((recurring >= _RECURRING_SHARE) * np.arange(longest_gram + 1)).max(axis=1, initial=1)
+
+
 def _predict(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
-    labels, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+    labels = np.full(len(texts), UNDETERMINED, object)
+    scores, familiarity = np.zeros((2, len(texts)))
     if model.languages:
         words = _Words(texts)
         gains = _word_gains(words, model)
@@ -233,7 +262,28 @@ def _predict(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
         evidence = sums[:, judged] / np.sqrt(np.bincount(words.texts, minlength=len(texts))[judged])
         labels[judged] = np.array(model.languages, object)[evidence.argmax(axis=0)]
         scores[judged] = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
-    return pa.StructArray.from_arrays([labels, scores], ["lang_pred", "score"])
+        lengths = model.familiar_lengths[sums.argmax(axis=0)]
+        for length in np.unique(lengths[judged]):
+            chosen = judged & (lengths == length)
+            familiarity[chosen] = _familiarity(words, model, length)[chosen]
+    return pa.StructArray.from_arrays([labels, scores, familiarity], _VERDICT)
+
+
+def _familiarity(words: _Words, model: LanguageModel, length: int) -> np.ndarray:
+    """Return how familiar each text is, judging unseen words by their n-grams of ``length``."""
+    shares = (_entries_of(model, words.hashes)[1] > 0).astype(float)
+    unseen = np.flatnonzero(shares == 0)
+    grams, whose = words.grams(unseen, length)
+    known = np.bincount(whose, _entries_of(model, grams)[1] > 0, len(unseen))
+    shares[unseen] = known / np.maximum(np.bincount(whose, minlength=len(unseen)), 1)
+    sums = np.bincount(words.texts, shares[words.numbers], len(words.has_letter))
+    return (sums + 1) / (np.bincount(words.texts, minlength=len(sums)) + 1)
+
+
+def _entries_of(model: LanguageModel, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return where each feature's entries start in the model, and how many there are."""
+    first = np.searchsorted(model.features, features)
+    return first, np.searchsorted(model.features, features, side="right") - first
 
 
 def _word_gains(words: _Words, model: LanguageModel) -> np.ndarray:
@@ -253,8 +303,7 @@ def _mean_gains(
     """Return the mean gain of each word's known features by language, and whether it has any."""
     order = np.argsort(features)
     features, whose = features[order], whose[order]
-    first = np.searchsorted(model.features, features)
-    matches = np.searchsorted(model.features, features, side="right") - first
+    first, matches = _entries_of(model, features)
     entries = ranges(first, matches)
     cells = model.owners[entries].astype(np.int64) * word_count + np.repeat(whose, matches)
     sums = np.bincount(cells, model.gains[entries], len(model.languages) * word_count)

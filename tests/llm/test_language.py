@@ -1,7 +1,9 @@
 """Language identification is accurate on documents that it has not seen."""
 
 import math
+import random
 import re
+import string
 import zlib
 from collections import Counter
 
@@ -89,6 +91,40 @@ def test_odd_rows_have_a_verdict_and_a_long_text_is_read_to_its_end(spark, model
     assert_clashes_kept(kept)
 
 
+def random_words(letters, count, length, seed=0):
+    """Return words of letters drawn at random, made up for the tests."""
+    draw = random.Random(seed)
+    return " ".join("".join(draw.choices(letters, k=length)) for _ in range(count))
+
+
+def test_texts_in_none_of_the_languages_are_rejected_however_long(spark, model):
+    clean = [prose(70, words, lang) for lang in LANGUAGES for words in (1, 2, 30, 3000)]
+    foreign = [
+        random_words(letters, words, 6)
+        for letters in (string.ascii_lowercase, "αβγδεζηθικλμ")
+        for words in (20, 20_000)
+    ]
+    docs = documents(spark, enumerate(clean + foreign))
+
+    kept = tuples(keep_languages(docs, model), "doc_id")
+
+    assert kept == [(doc_id,) for doc_id in range(len(clean))]
+    assert keep_languages(docs, model, min_familiarity=0).count() > len(clean)
+
+
+def test_a_script_of_many_characters_is_familiar_by_its_characters(spark):
+    ideographs = [chr(0x4E00 + number) for number in range(500)]
+    training = [(seed, random_words(ideographs, 20, 12, seed), "zh") for seed in range(20)]
+    wider = fit_language_model(documents(spark, TRAINING + training))
+    docs = documents(spark, [(1, random_words(ideographs, 50, 12, seed=99)), (2, "the ωω ωω ωω")])
+
+    found = identify_languages(docs, wider)
+
+    assert tuples(found, "doc_id", "lang_pred", "round(familiarity, 1)") == [
+        (1, "zh", 1.0), (2, "en", 0.4),
+    ]
+
+
 def test_a_tie_goes_to_the_language_with_more_documents(spark):
     docs = documents(spark, [(1, "same", "aa"), (2, "same", "zz"), (3, "same", "zz")])
 
