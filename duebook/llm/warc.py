@@ -1,7 +1,8 @@
 """Writing web pages as dictionary-compressed WARC archives, and reading those back.
 
 Spark's own writer and reader move the bytes, so archives go to any store that the session reaches,
-and the files of a failed or repeated task never show. Each task writes one archive.
+and the files of a failed or repeated task never show. An archive is read in one piece, so a task
+starts a new one, with the dictionary again, before the last grows too large for that.
 """
 
 import base64
@@ -58,12 +59,14 @@ class Compression:
 
     The dictionary is trained on at most ``sample_records`` records, chosen by hash, with at most
     ``sample_bytes`` of each payload. Those bounds affect the size of the archives and nothing else.
+    An archive takes the pages of at most about ``archive_bytes`` of payload; no page is ever cut.
     """
 
     level: int = 6
     dictionary_bytes: int = 110 * 1024
     sample_records: int = 2000
     sample_bytes: int = 16 * 1024
+    archive_bytes: int = 256 * 1024 * 1024
 
 
 def write_archives(
@@ -89,12 +92,14 @@ def write_archives(
         text_of("html").cast("binary").alias("payload"),
     ).withColumn("sha1", F.unhex(F.sha1("payload")))
     dictionary, level = _train_dictionary(captures, date, compression), compression.level
+    batch_bytes = min(_BATCH_BYTES, compression.archive_bytes)
+    batches_per_archive = compression.archive_bytes // batch_bytes
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = zstandard.ZstdCompressionDict(dictionary)
         compressor = zstandard.ZstdCompressor(level, shared, write_checksum=True)
-        for number, batch in enumerate(slices(batches, "payload", _BATCH_BYTES)):
-            frames = [] if number else [dictionary_frame(dictionary)]
+        for number, batch in enumerate(slices(batches, "payload", batch_bytes)):
+            frames = [] if number % batches_per_archive else [dictionary_frame(dictionary)]
             frames += [compressor.compress(page_record(page, date)) for page in batch.to_pylist()]
             yield pa.record_batch({"frames": [b"".join(frames)]})
 
@@ -103,7 +108,7 @@ def write_archives(
         _with_first_capture(captures, min_revisit_bytes)
         .mapInArrow(compress, "frames binary")
         .select(F.col("frames").cast("string"))
-        .write.option("maxRecordsPerFile", 0)
+        .write.option("maxRecordsPerFile", batches_per_archive)
         .text(folder, compression="none", lineSep=EMPTY_FRAME.decode("ascii"))
     )
     for name in storage.list_names(spark, folder):

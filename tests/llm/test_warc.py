@@ -10,7 +10,7 @@ import pytest
 import zstandard
 
 from duebook.llm import queries
-from duebook.llm.warc import index_records, read_archives, write_archives
+from duebook.llm.warc import Compression, index_records, read_archives, write_archives
 from tests.llm.corpus import prose, table, with_clashes
 from tests.support.rows import dicts, read_rows, tuples
 
@@ -84,6 +84,20 @@ def test_any_record_can_be_read_alone_with_the_leading_dictionary(spark, tmp_pat
         read_archives(spark, str(tmp_path)).count()
 
 
+@pytest.mark.parametrize("archive_bytes, page_bytes", [(10_000, 1000), (8 * 2**20, 2**19)])
+def test_a_task_with_much_to_write_starts_new_archives(spark, tmp_path, archive_bytes, page_bytes):
+    pages = [(number, f"page {number}".ljust(page_bytes)) for number in range(40)]
+    folder = f"{tmp_path}/archives"
+    in_one_task = table(spark, pages, PAGE_TYPES).coalesce(1)
+
+    write_archives(in_one_task, folder, compression=Compression(archive_bytes=archive_bytes))
+
+    records = read_archives(spark, folder)
+    sizes = Counter(tuples(records, "archive")).values()
+    assert len(sizes) >= 3 and max(sizes) * page_bytes <= archive_bytes
+    assert tuples(records, "page_id", "string(payload)") == pages
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_archives(table(spark, [], PAGE_TYPES), f"{tmp_path}/archives")
 
