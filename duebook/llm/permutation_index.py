@@ -12,7 +12,7 @@ shard are of about one length. Queries visit the shards in blocks.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -140,6 +140,21 @@ def search(index: PermutationIndex, queries: DataFrame, k: int) -> DataFrame:
     )
 
 
+def measure_recall(index: PermutationIndex, queries: DataFrame, k: int) -> float:
+    """Return the share of the true ``k`` nearest that ``search`` finds; 1 if there are none.
+
+    The truth comes from scoring every vector, so a few thousand queries are the way to choose a
+    ``rerank_share`` for a large index.
+    """
+    exhaustive = replace(index, shape=replace(index.shape, rerank_share=1.0))
+    found, true = (
+        search(each, queries, k).select("query_id", "vec_id").distinct()
+        for each in (index, exhaustive)
+    )
+    marked = true.join(found.withColumn("hit", F.lit(1)), true.columns, "left")
+    return marked.selectExpr("coalesce(try_divide(count(hit), count(*)), 1D)").first()[0]
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Lay vectors out as rows of ``width`` numbers, cut or padded with zeros."""
     lengths = pc.list_value_length(vectors).to_numpy()

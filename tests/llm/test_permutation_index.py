@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from duebook.llm import queries
-from duebook.llm.permutation_index import build_index, search
+from duebook.llm.permutation_index import Permutations, build_index, measure_recall, search
 from tests.llm.corpus import table, with_clashes
 from tests.support.rows import dicts, read_rows, tuples
 
@@ -50,6 +50,18 @@ def test_recall_over_several_shards_without_clusters(spark, spread_of_lengths):
     assert recall(found, vectors, range(60)) >= 0.95
 
 
+def test_a_coarse_index_measures_what_it_misses(spark):
+    vectors = np.random.default_rng(2).normal(size=(2000, 32))
+    rows = table(spark, enumerate(vectors), VECTOR_TYPES)
+    asked = rows.where("vec_id < 40")
+    index = build_index(rows, Permutations(pivots=32, prefix=4, rerank_share=0, rerank_factor=1))
+
+    measured = measure_recall(index, asked, k=20)
+
+    assert measured == pytest.approx(recall(tuples(search(index, asked, 20)), vectors, range(40)))
+    assert measured < 0.9
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("-inf"), 1]]
     rows = [(0, [1, 0]), (3, [2, 5]), (2, [2, -5]), (2, [2, -5]), (4, [-1]), (None, [9, 9])]
@@ -74,3 +86,4 @@ def test_an_empty_index_finds_nothing(spark):
     index = build_index(empty)
 
     assert dicts(search(index, one, k=5)) == dicts(search(index, empty, k=5)) == []
+    assert measure_recall(index, one, k=5) == 1
