@@ -7,12 +7,13 @@ texts are read once and never shuffled, and a notice that a million files share
 Everything here is a built-in Spark function.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.sql import literals, named, with_steps
+from duebook.functions.sql import first_of, literals, named, with_steps
 from duebook.llm.frames import settled, text_of, whole_row
 from duebook.llm.license_templates import ALL_RIGHTS_RESERVED, built_in_templates
 from duebook.operators.joins import fits_broadcast, lookup_small
@@ -24,9 +25,6 @@ ADDED_COLUMNS = ("license", "similarity", "basis", "license_path")
 
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w-]+)?(\.(txt|md|rst|lesser))?$"
 
-# Words without which a passage is not taken for a notice.
-_CUES = r"(?i)licen[cs]|rights reserved|public domain|permission|redistribut|ed under|gpl|cc[ -]by"
-
 # A line break before a line without words, and one before a line that continues no comment.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
 _COMMENT_BREAK = r"\n(?![ \t]*(#|//|\*|--|;|%))"
@@ -34,6 +32,16 @@ _COMMENT_BREAK = r"\n(?![ \t]*(#|//|\*|--|;|%))"
 # Years and holders say nothing about the terms.
 _COPYRIGHT_STATEMENT = r"(copyright *(\(c\)|©|(?=\d{4}))|©).*?(?=all rights|\. |\n|$)"
 
+_WORD = r"\p{L}+|\d+(\.\d+)?"
+
+# The hashes of the ``words``, and of each word with the next.
+_TERMS = """concat(
+    transform(words, word -> xxhash64(word)),
+    transform(slice(words, 2, size(words)), (word, at) -> xxhash64(words[at], word)))"""
+
+# Similarities are rounded to six places, which lifts none by as much as this.
+_ROUNDING = 1e-6
+
 # Of two matches, a grant beats a bare reservation of rights, which often stands before one.
 _STRENGTH = f"license != '{ALL_RIGHTS_RESERVED}' AND license != '{UNKNOWN}', similarity, license"
 
@@ -51,15 +59,19 @@ def scan_licenses(
     that said so; all added columns are null without any of those. A licence file that matches no
     template gives ``NOASSERTION`` to its folder. Ties go to the last licence and path by name.
 
+    Outside a licence file, a lone word stands for a longer template only if it has a template's
+    capitals: ``MIT`` names a licence, and the German ``Mit`` does not.
+
     A null or empty text has no notice. A file with a null path inherits nothing. Every row is
     returned, repeated or not, with all columns but the text and those named like the added ones.
     """
-    scanned = settled(_scan(files))
+    patterns = _template_table(files.sparkSession, templates or built_in_templates())
+    scanned = settled(_scan(files, patterns, min_similarity))
     notices = scanned.selectExpr("file", "explode(notices) AS notice")
     notices = notices.withColumn("notice_id", F.xxhash64("notice"))
     matches = _best_templates(
-        settled(notices.selectExpr("notice_id AS id", "notice AS text").distinct()),
-        _template_table(files.sparkSession, templates or built_in_templates()),
+        settled(notices.selectExpr("notice_id AS id", "notice.*").distinct()),
+        patterns,
         min_similarity,
     )
     own = (
@@ -87,41 +99,98 @@ def scan_licenses(
     )
 
 
-def _scan(files: DataFrame) -> DataFrame:
-    """Reduce each file to its ``folder``, as a list of names, and its possible ``notices``."""
+def _scan(files: DataFrame, templates: DataFrame, least: float) -> DataFrame:
+    """Reduce each file to its ``folder``, as a list of names, and its possible ``notices``.
+
+    A notice with a ``room`` can only stand for templates of so many words at most.
+    """
     text = text_of()
     names = F.filter(F.split("path", "/"), lambda name: ~name.isin("", "."))
     is_license_file = F.try_element_at(names, F.lit(-1)).rlike(_LICENSE_FILE).eqNullSafe(True)
     passages = F.concat(*(F.split(text, mark) for mark in ("\n", _PARAGRAPH_BREAK, _COMMENT_BREAK)))
-    cued = F.when(text.rlike(_CUES), F.filter(passages, lambda passage: passage.rlike(_CUES)))
-    notices = F.array_append(F.coalesce(cued, F.array()), F.when(is_license_file, text))
-    return files.select(
+    passages = F.array_append(passages, F.when(is_license_file, text))
+    spellings = _listed(templates, f"regexp_extract_all(text, r'{_WORD}', 0)")
+    cited = f"exists(regexp_extract_all(passage, r'{_WORD}', 0), word -> word IN ({spellings}))"
+    room = f"IF(is_license_file OR size({_words('passage')}) > 1 OR {cited}, NULL, 1)"
+    promising = f"filter(passages, passage -> {_may_match(templates, least)})"
+    notices = F.expr(f"transform({promising}, passage -> struct(passage AS text, {room} AS room))")
+    scanned = files.select(
         whole_row(files, ["text", *ADDED_COLUMNS]),
         F.xxhash64("path", text).alias("file"),
         "path",
         F.slice(names, 1, F.greatest(F.size(names) - 1, F.lit(0))).alias("folder"),
         is_license_file.alias("is_license_file"),
-        F.array_distinct(F.array_compact(notices)).alias("notices"),
+        F.array_distinct(F.array_compact(passages)).alias("passages"),
     )
+    return scanned.withColumn("notices", notices).drop("passages")
+
+
+def _distinct(templates: DataFrame, array: str) -> list:
+    """Return the values that an array expression takes over all the templates."""
+    return sorted(each for (each,) in templates.selectExpr(f"explode({array})").distinct().collect())
+
+
+def _listed(templates: DataFrame, words: str) -> str:
+    """Return the templates' ``words`` for ``IN (...)``, which takes no empty list."""
+    return literals(_distinct(templates, words)) or "NULL"
+
+
+def _may_match(templates: DataFrame, least: float) -> str:
+    """Return a condition that every ``passage`` meets whose similarity can reach ``least``.
+
+    No cosine exceeds the share of a vector's length that the templates' terms make up. The other
+    terms are counted once each here, which can only raise that share.
+    """
+    licenses = templates.select("license").distinct().count()
+    by_term = _term_frequencies(templates).groupBy("term")
+    usage = by_term.agg(F.count_distinct("license").alias("users"))
+    by_users = sorted(usage.groupBy("users").agg(F.collect_list("term")).collect())
+    vocabulary = [term for _, terms in by_users for term in terms]
+
+    def idf(users: int) -> str:
+        return f"{math.log((1 + licenses) / (1 + users)) + 1}D"
+
+    choices = (f"IF({_among('own.term', terms)}, {idf(users)}, NULL)" for users, terms in by_users)
+    weight = f"own.tf * {first_of([*choices, idf(0)])}"
+    return with_steps(
+        f"known > 0 AND sqrt(known) >= {least - _ROUNDING}D * sqrt(known + others)",
+        words=_words("passage"),
+        hashes=_TERMS,
+        shared=_counted(f"filter(hashes, term -> {_among('term', vocabulary)})"),
+        known=f"aggregate(shared, 0D, (total, own) -> total + pow({weight}, 2))",
+        others=f"(size(array_distinct(hashes)) - size(shared)) * pow({idf(0)}, 2)",
+    )
+
+
+def _among(term: str, hashes: Sequence[int]) -> str:
+    return f"{term} IN ({', '.join(f'{each}L' for each in hashes)})" if hashes else "false"
 
 
 def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     rows = ", ".join(f"({number}L, {literals(pair)})" for number, pair in enumerate(templates))
-    return spark.sql(f"VALUES {rows}").toDF("id", "license", "text")
+    table = spark.sql(f"VALUES {rows}").toDF("id", "license", "text")
+    return table.withColumn("word_count", F.expr(f"size({_words('text')})"))
 
 
-def _term_frequencies(texts: DataFrame) -> DataFrame:
-    """Return the damped frequency ``tf`` of each word and word pair, hashed as ``term``."""
-    terms_only = f"regexp_replace(lower(text), r'{_COPYRIGHT_STATEMENT}', ' ')"
+def _words(text: str) -> str:
+    terms_only = f"regexp_replace(lower({text}), r'{_COPYRIGHT_STATEMENT}', ' ')"
     plain = f"replace({terms_only}, 'licenc', 'licens')"
-    pairs = "transform(slice(words, 2, size(words)), (word, at) -> xxhash64(words[at], word))"
+    return rf"regexp_extract_all({plain}, r'\p{{L}}+|\d+(\.\d+)?', 0)"
+
+
+def _counted(terms: str) -> str:
+    """Return each distinct ``term`` of an array with its damped frequency ``tf``."""
     repeats = "coalesce(get(firsts, n + 1), size(terms)) - at"
-    counted = with_steps(
+    return with_steps(
         f"transform(firsts, (at, n) -> struct(terms[at] AS term, 1 + ln({repeats}) AS tf))",
-        words=rf"regexp_extract_all({plain}, r'\p{{L}}+|\d+(\.\d+)?', 0)",
-        terms=f"sort_array(concat(transform(words, word -> xxhash64(word)), {pairs}))",
+        terms=f"sort_array({terms})",
         firsts="array_compact(transform(terms, (t, at) -> IF(t <=> get(terms, at - 1), NULL, at)))",
     )
+
+
+def _term_frequencies(texts: DataFrame) -> DataFrame:
+    """Return the damped frequency ``tf`` of each word and word pair, hashed as ``term``."""
+    counted = with_steps(_counted(_TERMS), words=_words("text"))
     return texts.selectExpr("* EXCEPT (text)", f"inline({counted})")
 
 
@@ -138,7 +207,7 @@ def _best_templates(notices: DataFrame, templates: DataFrame, least: float) -> D
     usage = terms.groupBy("term").agg(F.count_distinct("license").alias("users"))
     weighted = terms.join(usage, "term").withColumn("weight", F.col("tf") * idf)
     norms = weighted.groupBy("id").agg(*named(norm="sqrt(sum(weight * weight))"))
-    posting = "struct(id AS template, license, weight / norm AS unit)"
+    posting = "struct(id AS template, license, word_count, weight / norm AS unit)"
     index = settled(
         weighted.join(norms, "id")
         .groupBy("term", "users")
@@ -156,7 +225,8 @@ def _best_templates(notices: DataFrame, templates: DataFrame, least: float) -> D
     promising = notices.join(measured.where(f"round(known / length, 6) >= {least}D"), "id")
     return (
         vectors(promising)
-        .selectExpr("id AS notice_id", "weight / length AS weight", "inline(postings)")
+        .selectExpr("id AS notice_id", "room", "weight / length AS weight", "inline(postings)")
+        .where("room IS NULL OR word_count <= room")
         .groupBy("notice_id", "template", "license")
         .agg(*named(similarity="round(sum(weight * unit), 6)"))
         .where(F.col("similarity") >= least)

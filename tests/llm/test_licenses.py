@@ -1,6 +1,7 @@
 """Licences are told from notices and inherited down a tree. The files and holders are made up."""
 
 import math
+import random
 import re
 from collections import Counter
 from itertools import pairwise
@@ -89,5 +90,42 @@ def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     assert tuples(found, "license", "similarity") == [("B", pytest.approx(cosine, abs=1e-6))]
 
 
+def licenses_under_isc(spark, texts, templates=None):
+    """Return the licence of each text, as a file in a folder under the ISC licence."""
+    files = [(f"{number}.txt", text) for number, text in enumerate(texts)]
+    tree = table(spark, [("LICENSE", "ISC License"), *files], FILE_TYPES)
+    found = dict(tuples(scan_licenses(tree, templates), "path", "license"))
+    return {text: found[path] for path, text in files}
+
+
+def test_a_header_needs_no_particular_word(spark):
+    wanted = {
+        "Creative Commons Attribution-NonCommercial 4.0 International": "CC-BY-NC-4.0",
+        "// BSD 3-Clause\nint x;": "BSD-3-Clause",
+        "# Apache 2.0\nimport os": "Apache-2.0",
+        "CC0 1.0 Universal": "CC0-1.0",
+        "MPL 2.0": "MPL-2.0",
+        "# MIT": "MIT",
+        "Mit oder ohne Zucker?\nMit.": "ISC",
+    }
+
+    assert licenses_under_isc(spark, wanted) == wanted
+
+
+def test_pruning_loses_no_match_to_a_callers_templates(spark):
+    templates = [("A", "nur für den internen Gebrauch"), ("B", "frei für jeden Gebrauch")]
+    draw, words = random.Random(1), "nur für den internen Gebrauch frei jeden Tag Hund".split()
+    texts = [" ".join(draw.choices(words, k=draw.randint(1, 7))) for _ in range(300)]
+    files = table(spark, [(str(number), text) for number, text in enumerate(texts)], FILE_TYPES)
+
+    def matches(least):
+        found = scan_licenses(files, templates, least).where("license IS NOT NULL")
+        return tuples(found, "similarity", "path", "license")
+
+    unpruned = matches(0)
+    least = sorted(unpruned)[len(unpruned) * 3 // 4][0]
+    assert matches(least) == [match for match in unpruned if match[0] >= least]
+
+
 def test_no_files_give_no_rows(spark):
     assert dicts(scan_licenses(table(spark, [], FILE_TYPES))) == []
