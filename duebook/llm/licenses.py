@@ -8,14 +8,18 @@ Everything here is a built-in Spark function.
 """
 
 import math
+import re
+from collections import Counter, defaultdict
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.sql import first_of, literals, named, with_steps
+from duebook.functions.sql import first_of, literal, literals, named, with_steps
 from duebook.llm.frames import settled, text_of, whole_row
 from duebook.llm.license_templates import ALL_RIGHTS_RESERVED, built_in_templates
+from duebook.llm.spotsigs import ANCHORS, STOP_WORDS
 from duebook.operators.joins import fits_broadcast, lookup_small
 
 # SPDX's word for a licence that could not be told.
@@ -29,8 +33,14 @@ _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w-]+)?(\.(txt|md|rst|less
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
 _COMMENT_BREAK = r"\n(?![ \t]*(#|//|\*|--|;|%))"
 
-# Years and holders say nothing about the terms.
-_COPYRIGHT_STATEMENT = r"(copyright *(\(c\)|©|(?=\d{4}))|©).*?(?=all rights|\. |\n|$)"
+# The "v." before a version number ends no sentence.
+_SENTENCE_BREAK = r"[.!?](?<!\bv\.)\s+|[。！？]"
+
+# Years and holders say nothing about the terms. They end with their sentence, or where terms begin.
+_COPYRIGHT_MARK = r"(copyright *(\(c\)|©|(?=\d{4}))|©)"
+
+# Where the terms begin after a copyright mark in a template. In a file, the templates' words tell.
+_NEXT_CLAUSE = r"all rights|[,;] +\p{L}"
 
 _WORD = r"\p{L}+|\d+(\.\d+)?"
 
@@ -39,11 +49,17 @@ _TERMS = """concat(
     transform(words, word -> xxhash64(word)),
     transform(slice(words, 2, size(words)), (word, at) -> xxhash64(words[at], word)))"""
 
+_PAIRS = "transform(slice(words, 2, size(words)), (w, at) -> struct(words[at] AS word, w AS next))"
+_ONLY_WORD = "IF(size(words) = 1, words, NULL)"
+
 # Similarities are rounded to six places, which lifts none by as much as this.
 _ROUNDING = 1e-6
 
 # Of two matches, a grant beats a bare reservation of rights, which often stands before one.
-_STRENGTH = f"license != '{ALL_RIGHTS_RESERVED}' AND license != '{UNKNOWN}', similarity, license"
+_IS_GRANT = f"license != '{ALL_RIGHTS_RESERVED}' AND license != '{UNKNOWN}'"
+
+# Then a whole passage beats words within one, which may only mention a licence.
+_STRENGTH = f"{_IS_GRANT}, is_whole, similarity, license"
 
 
 def scan_licenses(
@@ -54,31 +70,37 @@ def scan_licenses(
     """Return the ``files``, which have a ``path`` and a ``text``, with their licence for the text.
 
     ``templates`` are pairs of a licence and a text, and default to the built-in ones. Every line,
-    paragraph and comment block of a whole text can be its notice, and so can all of a licence file.
+    sentence, paragraph and comment block of a whole text can be its notice, and so can all of a
+    licence file. Failing those, so can a stretch of the templates' wording amid other words, if it
+    is as long as the template that it matches.
+
     ``basis`` is ``license file``, ``header`` or ``inherited``, and ``license_path`` names the file
     that said so; all added columns are null without any of those. A licence file that matches no
     template gives ``NOASSERTION`` to its folder. Ties go to the last licence and path by name.
 
-    Outside a licence file, a lone word stands for a longer template only if it has a template's
-    capitals: ``MIT`` names a licence, and the German ``Mit`` does not.
+    Outside a licence file, a lone word stands for a longer template only on a line of its own and
+    with a template's capitals: ``MIT`` names a licence, and the German ``Mit`` does not.
 
     A null or empty text has no notice. A file with a null path inherits nothing. Every row is
     returned, repeated or not, with all columns but the text and those named like the added ones.
     """
     patterns = _template_table(files.sparkSession, templates or built_in_templates())
-    scanned = settled(_scan(files, patterns, min_similarity))
+    wording = _wording(patterns)
+    scanned = settled(_scan(files, patterns, wording, min_similarity))
     notices = scanned.selectExpr("file", "explode(notices) AS notice")
-    notices = notices.withColumn("notice_id", F.xxhash64("notice"))
+    keys = named(notice_id="xxhash64(notice)", is_whole="notice.room IS NULL")
+    notices = notices.select("*", *keys)
     matches = _best_templates(
         settled(notices.selectExpr("notice_id AS id", "notice.*").distinct()),
         patterns,
+        wording,
         min_similarity,
     )
     own = (
         lookup_small(notices.drop("notice"), settled(matches), ["notice_id"], ["file"], "inner")
         .groupBy("file")
         .agg(*named(best=f"max(struct({_STRENGTH}))"))
-        .select("file", "best.license", "best.similarity")
+        .select("file", "best.license", "best.similarity", "best.is_whole")
     )
     judged = lookup_small(scanned.drop("notices"), settled(own), ["file"], ["path"]).withColumn(
         "license", F.expr(f"coalesce(license, IF(is_license_file, '{UNKNOWN}', NULL))")
@@ -99,7 +121,7 @@ def scan_licenses(
     )
 
 
-def _scan(files: DataFrame, templates: DataFrame, least: float) -> DataFrame:
+def _scan(files: DataFrame, templates: DataFrame, wording: str, least: float) -> DataFrame:
     """Reduce each file to its ``folder``, as a list of names, and its possible ``notices``.
 
     A notice with a ``room`` can only stand for templates of so many words at most.
@@ -107,27 +129,82 @@ def _scan(files: DataFrame, templates: DataFrame, least: float) -> DataFrame:
     text = text_of()
     names = F.filter(F.split("path", "/"), lambda name: ~name.isin("", "."))
     is_license_file = F.try_element_at(names, F.lit(-1)).rlike(_LICENSE_FILE).eqNullSafe(True)
-    passages = F.concat(*(F.split(text, mark) for mark in ("\n", _PARAGRAPH_BREAK, _COMMENT_BREAK)))
-    passages = F.array_append(passages, F.when(is_license_file, text))
-    spellings = _listed(templates, f"regexp_extract_all(text, r'{_WORD}', 0)")
-    cited = f"exists(regexp_extract_all(passage, r'{_WORD}', 0), word -> word IN ({spellings}))"
-    room = f"IF(is_license_file OR size({_words('passage')}) > 1 OR {cited}, NULL, 1)"
-    promising = f"filter(passages, passage -> {_may_match(templates, least)})"
-    notices = F.expr(f"transform({promising}, passage -> struct(passage AS text, {room} AS room))")
     scanned = files.select(
         whole_row(files, ["text", *ADDED_COLUMNS]),
         F.xxhash64("path", text).alias("file"),
         "path",
         F.slice(names, 1, F.greatest(F.size(names) - 1, F.lit(0))).alias("folder"),
         is_license_file.alias("is_license_file"),
-        F.array_distinct(F.array_compact(passages)).alias("passages"),
+        text.alias("text"),
     )
-    return scanned.withColumn("notices", notices).drop("passages")
+    notices = F.expr(_notices(templates, wording, least))
+    return scanned.withColumn("notices", notices).drop("text")
+
+
+def _notices(templates: DataFrame, wording: str, least: float) -> str:
+    """Return the passages and sentences of a file's ``text`` that may match, and its stretches."""
+
+    def split_at(*marks: str) -> str:
+        return f"concat({', '.join(f'split(text, {literal(mark)})' for mark in marks)})"
+
+    blocks = split_at(r"\n", _PARAGRAPH_BREAK, _COMMENT_BREAK)
+    blocks = f"array_union({blocks}, IF(is_license_file, array(text), array()))"
+    ends = (f"{_SENTENCE_BREAK}|{mark}" for mark in (r"\n", _PARAGRAPH_BREAK))
+    sentences = f"array_distinct({split_at(*ends)})"
+    needed = literals(_needed_words(templates, least)) or "NULL"
+    has_needed = f"exists(words, word -> word IN ({needed}))"
+    bounds = f"{has_needed} AND {_known_enough(templates, least)}"
+    may_match = with_steps(bounds, words=_words("passage", wording))
+    spellings = _listed(templates, f"regexp_extract_all(text, r'{_WORD}', 0)")
+    cited = f"exists(regexp_extract_all(passage, r'{_WORD}', 0), word -> word IN ({spellings}))"
+    size = f"size({_words('passage', wording)})"
+    telling = f"is_license_file OR {size} > 1"
+    rooms = {
+        f"filter({blocks}, passage -> {may_match})": f"IF({telling} OR {cited}, NULL, 1)",
+        f"filter({sentences}, passage -> {may_match})": f"IF({telling}, NULL, 1)",
+        _stretches(templates): size,
+    }
+    parts = (
+        f"transform({passages}, passage -> struct(passage AS text, {room} AS room))"
+        for passages, room in rooms.items()
+    )
+    # A passage has no word that its text lacks, unless cutting a copyright statement splits one.
+    possible = f"{has_needed} OR contains(plain, 'copyright') OR contains(plain, '©')"
+    return with_steps(
+        f"IF({possible}, array_distinct(concat({', '.join(parts)})), array())",
+        plain=_plain("text"),
+        words=f"regexp_extract_all(plain, r'{_WORD}', 0)",
+    )
+
+
+def _stretches(templates: DataFrame) -> str:
+    """Return the runs of ``words`` in which all neighbours are neighbours in a template."""
+    pairs = _distinct(templates, f"transform({_PAIRS}, pair -> xxhash64(pair.word, pair.next))")
+    alone = _listed(templates, _ONLY_WORD)
+    kept = f"joined[at] OR get(joined, at + 1) OR word IN ({alone})"
+    piece = r"concat(IF(joined[at], ' ', '\n'), word)"
+    follows = _among("xxhash64(get(words, at - 1), word)", pairs)
+    return with_steps(
+        r"array_remove(array_distinct(split(array_join(pieces, ''), '\n')), '')",
+        joined=f"transform(words, (word, at) -> {follows})",
+        pieces=f"transform(words, (word, at) -> IF({kept}, {piece}, NULL))",
+    )
+
+
+def _wording(templates: DataFrame) -> str:
+    """Return a pattern for any two neighbouring words of a template, or for its only word."""
+    followers = defaultdict(list)
+    for word, following in _distinct(templates, _PAIRS):
+        followers[re.escape(word)].append(re.escape(following))
+    pairs = (rf"{word}[^\p{{L}}\d]*(?:{'|'.join(after)})" for word, after in followers.items())
+    choices = ["all rights", *pairs, *map(re.escape, _distinct(templates, _ONLY_WORD))]
+    return rf"(?<![\p{{L}}\d])(?:{'|'.join(choices)})(?!\p{{L}})"
 
 
 def _distinct(templates: DataFrame, array: str) -> list:
-    """Return the values that an array expression takes over all the templates."""
-    return sorted(each for (each,) in templates.selectExpr(f"explode({array})").distinct().collect())
+    """Return the values of an array over all templates, whose ``text`` and ``words`` it may use."""
+    values = templates.selectExpr(f"explode({with_steps(array, words=_words('text'))})")
+    return sorted(each for (each,) in values.distinct().collect())
 
 
 def _listed(templates: DataFrame, words: str) -> str:
@@ -135,8 +212,37 @@ def _listed(templates: DataFrame, words: str) -> str:
     return literals(_distinct(templates, words)) or "NULL"
 
 
-def _may_match(templates: DataFrame, least: float) -> str:
-    """Return a condition that every ``passage`` meets whose similarity can reach ``least``.
+def _needed_words(templates: DataFrame, least: float) -> list[str]:
+    """Return words of which a passage must have one, if its similarity is to reach ``least``.
+
+    No cosine exceeds the share of a template's length that the terms in common make up. So each
+    template gives up words until the terms that are left fall short: first those that are needed
+    anyway, then those that prose seldom has. The order changes the cost, and no result.
+    """
+    rows = templates.selectExpr("license", _words("text")).collect()
+    counted = [(name, Counter([*zip(words), *pairwise(words)])) for name, words in rows]
+    uses = {(name, term) for name, counts in counted for term in counts}
+    users, licenses = Counter(term for _, term in uses), len({name for name, _ in rows})
+    needed, common = set(), {*ANCHORS, *STOP_WORDS}
+    for counts in sorted((counts for _, counts in counted), key=len):
+        left = {term: (1 + math.log(n)) * _idf(users[term], licenses) for term, n in counts.items()}
+        enough = (least - _ROUNDING) * math.hypot(*left.values())
+        worth = {term[0]: len(term[0]) * left[term] for term in left if len(term) == 1}
+        ranked = [(word in needed, word not in common, worth[word], word) for word in worth]
+        for *_, word in sorted(ranked, reverse=True):
+            if math.hypot(*left.values()) < enough:
+                break
+            needed.add(word)
+            left = {term: weight for term, weight in left.items() if word not in term}
+    return sorted(needed)
+
+
+def _idf(users: int, licenses: int) -> float:
+    return math.log((1 + licenses) / (1 + users)) + 1
+
+
+def _known_enough(templates: DataFrame, least: float) -> str:
+    """Return a condition that a passage's ``words`` meet if its similarity can reach ``least``.
 
     No cosine exceeds the share of a vector's length that the templates' terms make up. The other
     terms are counted once each here, which can only raise that share.
@@ -148,13 +254,12 @@ def _may_match(templates: DataFrame, least: float) -> str:
     vocabulary = [term for _, terms in by_users for term in terms]
 
     def idf(users: int) -> str:
-        return f"{math.log((1 + licenses) / (1 + users)) + 1}D"
+        return f"{_idf(users, licenses)}D"
 
     choices = (f"IF({_among('own.term', terms)}, {idf(users)}, NULL)" for users, terms in by_users)
     weight = f"own.tf * {first_of([*choices, idf(0)])}"
     return with_steps(
         f"known > 0 AND sqrt(known) >= {least - _ROUNDING}D * sqrt(known + others)",
-        words=_words("passage"),
         hashes=_TERMS,
         shared=_counted(f"filter(hashes, term -> {_among('term', vocabulary)})"),
         known=f"aggregate(shared, 0D, (total, own) -> total + pow({weight}, 2))",
@@ -172,10 +277,14 @@ def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     return table.withColumn("word_count", F.expr(f"size({_words('text')})"))
 
 
-def _words(text: str) -> str:
-    terms_only = f"regexp_replace(lower({text}), r'{_COPYRIGHT_STATEMENT}', ' ')"
-    plain = f"replace({terms_only}, 'licenc', 'licens')"
-    return rf"regexp_extract_all({plain}, r'\p{{L}}+|\d+(\.\d+)?', 0)"
+def _plain(text: str) -> str:
+    return f"replace(lower({text}), 'licenc', 'licens')"
+
+
+def _words(text: str, wording: str = _NEXT_CLAUSE) -> str:
+    """Return the words of a text, but none between a copyright mark and the next ``wording``."""
+    statement = rf"{_COPYRIGHT_MARK}.*?(?={wording}|\. |\n|$)"
+    return f"regexp_extract_all(regexp_replace({_plain(text)}, r'{statement}', ' '), r'{_WORD}', 0)"
 
 
 def _counted(terms: str) -> str:
@@ -188,13 +297,15 @@ def _counted(terms: str) -> str:
     )
 
 
-def _term_frequencies(texts: DataFrame) -> DataFrame:
+def _term_frequencies(texts: DataFrame, wording: str = _NEXT_CLAUSE) -> DataFrame:
     """Return the damped frequency ``tf`` of each word and word pair, hashed as ``term``."""
-    counted = with_steps(_counted(_TERMS), words=_words("text"))
+    counted = with_steps(_counted(_TERMS), words=_words("text", wording))
     return texts.selectExpr("* EXCEPT (text)", f"inline({counted})")
 
 
-def _best_templates(notices: DataFrame, templates: DataFrame, least: float) -> DataFrame:
+def _best_templates(
+    notices: DataFrame, templates: DataFrame, wording: str, least: float
+) -> DataFrame:
     """Return the ``license`` of each notice's nearest template, from a ``similarity`` of ``least``.
 
     A term weighs by how few licences use it, so one file never changes the verdict on another. A
@@ -216,7 +327,7 @@ def _best_templates(notices: DataFrame, templates: DataFrame, least: float) -> D
     index = F.broadcast(index) if fits_broadcast(index) else index
 
     def vectors(texts: DataFrame) -> DataFrame:
-        known = _term_frequencies(texts).join(index, "term", "left")
+        known = _term_frequencies(texts, wording).join(index, "term", "left")
         return known.withColumn("weight", F.col("tf") * idf)
 
     squares = "sum(weight * weight)"

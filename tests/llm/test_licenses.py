@@ -112,6 +112,30 @@ def test_a_header_needs_no_particular_word(spark):
     assert licenses_under_isc(spark, wanted) == wanted
 
 
+def test_a_notice_may_share_its_line_with_other_text(spark):
+    before, after = prose(1, 200), prose(2, 200)
+    wanted = {
+        "Small helper that parses dates quickly. Released under the MIT License.": "MIT",
+        "Holiday photos Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        f"{before} Licensed under the Apache License, Version 2.0 {after}": "Apache-2.0",
+        f"{before}. CC0 1.0\nUniversal. {after}": "CC0-1.0",
+        "Copyright (c) 2020 Jane Doe, released under the MIT License.": "MIT",
+        "© 2020 Jane Doe BSD 3-Clause": "BSD-3-Clause",
+        f"{LESSER_HEADER}\n{before} unlike the MIT License {after}": "LGPL-2.1",
+        "Komm bald! MIT! Oder ohne.": "ISC",
+        f"{before} she studied at the MIT and knew all rights {after}": "ISC",
+    }
+
+    assert licenses_under_isc(spark, wanted) == wanted
+
+
+def test_a_copyright_statement_ends_before_a_callers_wording(spark):
+    templates = [("ISC", "ISC License"), ("A", "nur für den internen Gebrauch bestimmt")]
+    wanted = {"© 2020 Beispiel GmbH nur für den internen Gebrauch": "A", "© 2020 Beispiel": "ISC"}
+
+    assert licenses_under_isc(spark, wanted, templates) == wanted
+
+
 def test_pruning_loses_no_match_to_a_callers_templates(spark):
     templates = [("A", "nur für den internen Gebrauch"), ("B", "frei für jeden Gebrauch")]
     draw, words = random.Random(1), "nur für den internen Gebrauch frei jeden Tag Hund".split()
