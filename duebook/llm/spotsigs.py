@@ -48,14 +48,15 @@ class SpotSigs:
     stop_words: Sequence[str] = STOP_WORDS
     distance: int = 1
     chain: int = 2
+    long_stretch: int = 20
 
     def signatures(self, column: str = "text") -> Column:
         """Return the sorted set of 64-bit signatures of a whole text, whatever its length.
 
         Words are lower-cased runs of letters and digits. The start of the text is an anchor too, so
-        the set is never empty; null and all texts without a word have the same one. In a text
-        without any anchor word, a chain starts at every content word instead. A chain that meets
-        the end of the text is shorter.
+        the set is never empty; null and all texts without a word have the same one. A chain also
+        starts at every content word where ``long_stretch`` or more of them pass without an anchor,
+        and in a text without any anchor word. A chain that meets the end of the text is shorter.
         """
         common, anchors = literals(["", *self.anchors, *self.stop_words]), literals(self.anchors)
         text = f"lower(coalesce({quoted(column)}, ''))"
@@ -66,11 +67,19 @@ class SpotSigs:
             return f"xxhash64({anchor}, {links})"
 
         # Before the n-th common word, which stands at `at`, come `at - n` content words.
-        spot = f"IF(n = 0 OR words[at] IN ({anchors}), {signature('words[at]', 'at - n')}, NULL)"
+        start = "struct(words[at] AS anchor, at - n AS passed)"
+        spot = f"IF(n = 0 OR words[at] IN ({anchors}), {start}, NULL)"
+        anchored = f"transform(spots, spot -> {signature('spot.anchor', 'spot.passed')})"
+
+        following = "get(spots, n + 1).passed"
+        length = f"coalesce({following}, size(content)) - spot.passed"
+        places = f"sequence(spot.passed, coalesce({following} - 1, size(content)))"
         unanchored = signature("''", "at")
-        everywhere = f"transform(sequence(0, size(content)), at -> {unanchored})"
+        everywhere = f"transform({places}, at -> {unanchored})"
+        stretch = f"IF(size(spots) = 1 OR {length} >= {self.long_stretch}, {everywhere}, NULL)"
+        stretches = f"flatten(array_compact(transform(spots, (spot, n) -> {stretch})))"
         signatures = with_steps(
-            f"sort_array(array_distinct(IF(size(spots) > 1, spots, {everywhere})))",
+            f"sort_array(array_distinct(concat({anchored}, {stretches})))",
             words=rf"concat(array(''), regexp_extract_all({text}, r'[\p{{L}}\p{{M}}\p{{N}}]+', 0))",
             marks=f"transform(words, (word, at) -> IF(word IN ({common}), at, NULL))",
             content="filter(words, (word, at) -> marks[at] IS NULL)",

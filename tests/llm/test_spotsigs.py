@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,8 +23,12 @@ def plain_signatures(text, spotsigs=SpotSigs()):
             starts.append((word, len(content)))
         if word not in common:
             content.append(word)
-    if len(starts) == 1:
-        starts = [("", at) for at in range(len(content) + 1)]
+    places = [at for _, at in starts]
+    for begin, end in pairwise(places):
+        if end - begin >= spotsigs.long_stretch:
+            starts += [("", at) for at in range(begin, end)]
+    if len(places) == 1 or len(content) - places[-1] >= spotsigs.long_stretch:
+        starts += [("", at) for at in range(places[-1], len(content) + 1)]
     step, reach = spotsigs.distance, spotsigs.distance * spotsigs.chain
     return {(anchor, *content[at + step - 1 : at + reach : step]) for anchor, at in starts}
 
@@ -57,6 +62,21 @@ def test_likeness_agrees_with_plain_sets(spark, spotsigs):
     ]
 
 
+def test_a_few_anchors_do_not_hide_a_long_stretch_without_any(spark):
+    text, other = (" ".join(f"{stem}{number}" for number in range(200)) for stem in "xy")
+    pairs = [
+        (text, f"{text} the end"),
+        (text, f"the {text}"),
+        (f"same opening {text} the same ending", f"same opening {other} the same ending"),
+    ]
+    docs = documents(spark, [(number, *pair) for number, pair in enumerate(pairs)])
+    near = likeness(SpotSigs().signatures("text"), SpotSigs().signatures("lang"))
+
+    found = dict(tuples(docs.select("doc_id", near)))
+
+    assert found[0] > 0.9 and found[1] > 0.9 and found[2] < 0.1
+
+
 @pytest.mark.usefixtures("as_on_large_data")
 def test_classes_agree_with_all_pairs(spark):
     crowd = [edited(prose("crowd", 200), 1 + seed % 25, seed) for seed in range(100)]
