@@ -16,7 +16,8 @@ def link_to_lowest(rows: DataFrame, key: str, node: str, vouches: str = "true")
     """Return the rows whose ``node`` shares a ``key`` with a lower one, and add the ``lowest``.
 
     That connects the same nodes as all pairs within each key would, with at most one link per row.
-    A link needs one end that meets the condition ``vouches``. ``rows`` are read twice.
+    With a condition ``vouches`` it can connect fewer: a link needs one end that meets it, and no
+    partner but the lowest node is tried. ``rows`` are read twice.
     """
     measures = named(
         lowest=f"min({node})",
