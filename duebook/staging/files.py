ingest_feeds: place cells by position instead of looping in every row

Symptom: ingest_feeds took 2883 CPU seconds per input GB on the large input (JVM 2560, Python 235, GC 80).
Evidence: The stage that writes the combined table took 22 of 38 JVM seconds. For every row, interpreted array functions walked the header and then every column name of the table, although few names need merging.
Fix: Work out each column's place once per file and read it by index. Merge only the names that a file really shares, null the markers as a line is split, and pad only rows of another width.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 739 -> 567 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 310 -> 310 MB; at 6 GB of input CPU 3151 -> 1920 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 53 -> 24 s, peak JVM execution memory of a task 587 -> 587 MB; with hot keys, at 1 GB of input CPU 728 -> 522 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 310 -> 310 MB.

@@ -193,13 +193,15 @@ def explode_rows(bodies: DataFrame) -> DataFrame:
     Cells follow the header: markers for a missing value are null, and short rows are padded.
     """
     lines = "posexplode(coalesce(body, array()))"
-    cell = csv_text.unless_marker("get(fields, place)")
+    fields = f"transform({csv_text.fields('line')}, field -> {csv_text.unless_marker('field')})"
+    padded = "slice(concat(fields, array_repeat(string(NULL), size(header))), 1, size(header))"
+    cells = f"IF(size(fields) = size(header), fields, {padded})"
     return (
         bodies.selectExpr("* EXCEPT (body)", f"{lines} AS (line_no, line)")
         .selectExpr(
             "* EXCEPT (line_no, line)",
             "rows_before + line_no + 1 AS row_no",
-            f"{csv_text.fields('line')} AS fields",
+            f"{fields} AS fields",
         )
-        .selectExpr("* EXCEPT (fields)", f"transform(header, (name, place) -> {cell}) AS cells")
+        .selectExpr("* EXCEPT (fields)", f"{cells} AS cells")
     )

@@ -36,7 +36,8 @@ _ALL_CELLS = "concat(cells, array(source_file, feed_region, detected_day, batch_
 
 
 def _usable_cells(places: str) -> str:
-    return f"array_compact(transform({places}, place -> {usable('all_cells[place]')}))"
+    cells = f"transform({places}, place -> all_cells[place])"
+    return f"array_compact(transform({cells}, cell -> {usable('cell')}))"
 
 
 def header_fields(files: DataFrame) -> DataFrame:
@@ -94,25 +95,37 @@ def unite_columns(
     columns that its derived values depend on the row's own file lacks.
     """
     wanted = f"array({literals(names)})"
-    places = f"transform(concat({wanted}, others), name -> {headers.places_of('name', 'names')})"
+    others = f"array_except(slice(names, 1, size(header)), {wanted})"
     absent = f"nullif(array_join(array_except(array({literals(HASHED)}), names), ','), '')"
-    merged = f"""transform(places_by_name, places -> CASE size(places)
-        WHEN 0 THEN NULL
-        WHEN 1 THEN all_cells[places[0]]
-        ELSE get({_usable_cells("places")}, 0) END)"""
-    rest = f"map_from_arrays(others, slice(merged, {len(names) + 1}, size(others)))"
+
+    # Spark interprets functions over arrays, so only the shared names pass through one in each row.
+    # Their merged values go before the row's cells, and every column is then read from one place.
+    # Normalized names hold no commas, so they can be looked up in a list with commas.
+    shared = "array_distinct(filter(names, (name, place) -> find_in_set(name, listed) <= place))"
+    shared_places = f"transform(shared, name -> {headers.places_of('name', 'names')})"
+    merged = f"transform(shared_places, places -> get({_usable_cells('places')}, 0))"
+    first_place = "name -> find_in_set(name, value_names) - 1"
+    rest = "map_from_arrays(others, transform(other_places, place -> row_values[place]))"
     return (
         bodies.selectExpr("*", f"{_NAMES} AS names")
-        .selectExpr("*", f"array_except(slice(names, 1, size(header)), {wanted}) AS others")
-        .selectExpr("*", f"{places} AS places_by_name", f"{absent} AS {ABSENT_COLUMN}")
+        .selectExpr("*", "concat_ws(',', names) AS listed")
+        .selectExpr("*", f"{others} AS others", f"{shared} AS shared")
+        .selectExpr("*", "concat_ws(',', shared, listed) AS value_names")
+        .selectExpr(
+            "*",
+            f"{shared_places} AS shared_places",
+            f"transform({wanted}, {first_place}) AS wanted_places",
+            f"transform(others, {first_place}) AS other_places",
+            f"{absent} AS {ABSENT_COLUMN}",
+        )
         .transform(explode_rows)
         .selectExpr("* EXCEPT (cells)", f"{cells} AS cells")
         .selectExpr("*", f"{_ALL_CELLS} AS all_cells")
-        .selectExpr("*", f"{merged} AS merged")
+        .selectExpr("*", f"concat({merged}, all_cells) AS row_values")
         .selectExpr(
             *keep,
             *ORIGIN_COLUMNS,
-            *(f"merged[{place}] AS {name}" for place, name in enumerate(names)),
+            *(f"get(row_values, wanted_places[{at}]) AS {name}" for at, name in enumerate(names)),
             f"IF(size(others) > 0, to_json({rest}), NULL) AS {OTHERS_COLUMN}",
             ABSENT_COLUMN,
         )

@@ -154,6 +154,26 @@ def test_columns_that_no_rule_reads_still_tell_rows_apart(spark, tmp_path):
     ]
 
 
+def test_blank_and_repeated_names_are_united_in_short_and_repeated_rows(spark, tmp_path):
+    # These untidy files are made up for the test.
+    header = 'Cust ID,,"No,te",REGION,?,Note,cust_id,Region ,Batch Date,City\n'
+    texts = {
+        "north/a.csv": header + ' 1 ,x,"a,b",NONE,y,c,2,west,d, e\n' + "NA,,,,y,c,2\n" * 2 + ",\n",
+        "north/b.csv": "City\n",
+        "north/c.csv": "City,\nnull,z\n",
+    }
+
+    rows = combine_feeds(inspected(spark, write_files(tmp_path, texts)))
+
+    assert tuples(rows, "source_file", "row_no", "cust_id", "region", "city", "other_columns") == [
+        ("north/a.csv", 1, "1", "west", " e", '{"":"x","note":"a,b","batch_date":"d"}'),
+        ("north/a.csv", 2, "2", "north", None, '{"":"y","note":"c","batch_date":null}'),
+        ("north/a.csv", 3, "2", "north", None, '{"":"y","note":"c","batch_date":null}'),
+        ("north/a.csv", 4, None, "north", None, '{"":null,"note":null,"batch_date":null}'),
+        ("north/c.csv", 1, None, "north", None, '{"":"z"}'),
+    ]
+
+
 def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):
     archive = spark.createDataFrame(pa.table({"source_file": ["../escaped.csv"], "content": ["x"]}))
 

@@ -80,6 +80,14 @@ def test_ingest_shuffles_no_text(spark, tmp_path, plan_of):
     assert "Exchange" not in after_reading
 
 
+def test_ingest_merges_only_the_shared_names_in_each_row(spark, tmp_path, plan_of):
+    feeds = inspect_feeds(LandingFolder(spark, write_files(tmp_path, RAW_FILES)).pieces())
+
+    per_row, _ = plan_of(combine_in_load_order(feeds), "simple").split("Generate")
+
+    assert set(re.findall(r"transform\((\w+)#", per_row)) - {"other_places"} == {"shared_places"}
+
+
 @pytest.mark.parametrize(("stage", "shuffles"), [(clean, 1), (standardize, 0)])
 def test_a_wide_stage_generates_code_that_the_jvm_compiles(
     spark, awkward_dir, plan_of, stage, shuffles
