@@ -52,19 +52,24 @@ def refresh_warehouse(
     """
     before = read_load(spark, warehouse_folder, star.FACT_TABLE)
     batch = as_records(read_stage(spark, batch_path))
+    by_file = before[MASTER].groupBy("source_file", MONTH_COLUMN)
+    stored_files, resent = concurrently(
+        spark,
+        partial(checkpointed, by_file.agg(*named(last_id="max(record_id)"))),
+        partial(checkpointed, batch.select("source_file").distinct()),
+    )
     (touched, kept), last_id = concurrently(
         spark,
-        partial(without_files, before[MASTER], batch),
-        partial(_last_kept_id, before[MASTER], batch),
+        partial(without_files, before[MASTER], resent, stored_files),
+        partial(_last_kept_id, stored_files, resent),
     )
     delivered_once = batch.distinct().withColumnRenamed("record_id", "sent_id")
     new = _as_stored(number_rows(delivered_once, ["sent_id"], "record_id", last_id + 1), origin)
     return _store(new.unionByName(kept), touched, before["dim_address"], warehouse_folder, as_of)
 
 
-def _last_kept_id(master: DataFrame, batch: DataFrame) -> int:
-    files = master.groupBy("source_file").agg(*named(last_id="max(record_id)"))
-    kept = files.join(batch.select("source_file").distinct(), "source_file", "left_anti")
+def _last_kept_id(stored_files: DataFrame, resent: DataFrame) -> int:
+    kept = stored_files.join(resent, "source_file", "left_anti")
     return kept.selectExpr("coalesce(max(last_id), 0)").first()[0]
 
 

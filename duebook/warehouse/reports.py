@@ -39,6 +39,25 @@ _ORDERS = {
 
 REPORT_NAMES = tuple(_ORDERS)
 
+_IS_LATE = "days_delay > 0"
+_ENDING_MONTHS = 12
+
+# What the reports sum over the payments of a customer or a product.
+_PREMIUMS = {"premium": "sum(premium_amt)", "cover": "sum(total_policy_amt)"}
+_PAID = {"paid": "sum(premium_amt_paid_tilldate)"}
+_USE_COUNT = {USES: "count(*)"}
+_LATENESS = {
+    "late": "count(*)",
+    "days": "sum(days_delay)",
+    "premium_days": "sum(premium_amt * days_delay)",
+}
+_PUNCTUALITY = {
+    "days": "sum(days_delay)",
+    "dated": "count(days_delay)",
+    "punctual": "count_if(days_delay <= 0)",
+    "payments": "count(*)",
+}
+
 
 def order_of(report: str) -> list[Column]:
     """Return the sort order of a report."""
@@ -87,7 +106,7 @@ class Reports(ABC):
     def premium_by_region(self) -> DataFrame:
         """Sum the premiums and policy amounts of each region, paid or not."""
         return (
-            self._customers(premium="sum(premium_amt)", cover="sum(total_policy_amt)")
+            self._customers(**_PREMIUMS)
             .where("region IS NOT NULL")
             .groupBy("region")
             .agg(*named(total_premium=total("premium"), total_policy_amount=total("cover")))
@@ -96,12 +115,7 @@ class Reports(ABC):
 
     def late_payments_by_region(self, fee: ProratedFee = STANDARD_FEE) -> DataFrame:
         """Give the mean delay and the estimated fees of each region's late payments."""
-        customers = self._customers(
-            only="days_delay > 0",
-            late="count(*)",
-            days="sum(days_delay)",
-            premium_days="sum(premium_amt * days_delay)",
-        )
+        customers = self._customers(_IS_LATE, **_LATENESS)
         per_region = named(
             avg_delay_days="sum(days) / sum(late)",
             estimated_late_fees=fee.estimate("sum(premium_days)"),
@@ -114,17 +128,17 @@ class Reports(ABC):
         )
 
     def policies_ending_soon(
-        self, as_of: datetime.date | None = None, months: int = 12
+        self, as_of: datetime.date | None = None, months: int = _ENDING_MONTHS
     ) -> DataFrame:
         """List the records whose policy ends within ``months`` of ``as_of``, by default today.
 
         ``record_id`` breaks ties, which lets the sort split a product that ends on a single date.
         """
         as_of = as_of or datetime.datetime.now(datetime.UTC).date()
-        is_ending = within_months("policy_end_date", literal(as_of), months)
+        is_ending = _is_ending(as_of, months)
         ending = self._payments.where(is_ending)
         keys = ending.select("record_id", "customer_id", "policy_id", "policy_end_date")
-        uses, is_used = {USES: "count(*)"}, f"{USES} > 0"
+        uses, is_used = _USE_COUNT, f"{USES} > 0"
         customers = self._customers(is_ending, **uses).where(f"region IS NOT NULL AND {is_used}")
         products = self._products(is_ending, **uses).where(is_used)
         stored = concurrently(
@@ -147,7 +161,7 @@ class Reports(ABC):
         these two habits, see ``duebook.analytics.customers.best_payers_by_region``.
         """
         return (
-            self._customers(paid="sum(premium_amt_paid_tilldate)")
+            self._customers(**_PAID)
             .where("paid IS NOT NULL")
             .groupBy("customer_name")
             .agg(*named(paid_to_date=total("paid")))
@@ -157,12 +171,7 @@ class Reports(ABC):
 
     def punctuality_by_type(self) -> DataFrame:
         """Give each real policy type's mean signed delay and how many payments were punctual."""
-        products = self._products(
-            days="sum(days_delay)",
-            dated="count(days_delay)",
-            punctual="count_if(days_delay <= 0)",
-            payments="count(*)",
-        )
+        products = self._products(**_PUNCTUALITY)
         per_type = named(
             avg_delay_days="try_divide(sum(days), sum(dated))",
             on_time_or_early="sum(punctual)",
@@ -191,6 +200,23 @@ class WarehouseReports(Reports):
             "customer_key AS customer_id", "customer_name", "region"
         )
 
+    def by_name(self, as_of: datetime.date) -> dict[str, Callable[[], DataFrame]]:
+        """Sum the facts now, once per customer and once per product, for all reports to share."""
+
+        def summed(dimension: DataFrame, key: str, sums: list[Column]) -> DataFrame:
+            return checkpointed(dimension.join(self._payments.groupBy(key).agg(*sums), key, "left"))
+
+        ending = _filtered(_USE_COUNT, _is_ending(as_of, _ENDING_MONTHS))
+        per_customer = [*named(**_PREMIUMS, **_PAID), *_filtered(_LATENESS, _IS_LATE), *ending]
+        per_product = [*named(**_PUNCTUALITY), *ending]
+        dim_policy = self._dim_policy.select("policy_id", "policy_name", "policy_type")
+        customers, products = concurrently(
+            dim_policy.sparkSession,
+            partial(summed, self._dim_customer, "customer_id", per_customer),
+            partial(summed, dim_policy, "policy_id", per_product),
+        )
+        return _SummedReports(self._payments, customers, products).by_name(as_of)
+
     def _customers(self, only: str = "true", **sums: str) -> DataFrame:
         return self._with_sums(self._dim_customer, "customer_id", only, sums)
 
@@ -203,6 +229,21 @@ class WarehouseReports(Reports):
         return self._payments.where(only).groupBy(key).agg(*named(**sums)).join(dimension, key)
 
 
+class _SummedReports(Reports):
+    """Reports on dimensions that carry all the sums already; null where a key has no payments."""
+
+    def __init__(self, payments: DataFrame, customers: DataFrame, products: DataFrame) -> None:
+        super().__init__(payments)
+        self._customer_sums = customers
+        self._product_sums = products
+
+    def _customers(self, only: str = "true", **sums: str) -> DataFrame:
+        return self._customer_sums.dropna(subset=USES) if sums else self._customer_sums
+
+    def _products(self, only: str = "true", **sums: str) -> DataFrame:
+        return self._product_sums.dropna(subset=USES) if sums else self._product_sums
+
+
 class MasterReports(Reports):
     """The same reports straight on the master, with no keys to generate.
 
@@ -225,6 +266,10 @@ class MasterReports(Reports):
         return by_product.agg(*_first_values("policy_name", "policy_type"), *_filtered(sums, only))
 
 
+def _is_ending(as_of: datetime.date, months: int) -> str:
+    return within_months("policy_end_date", literal(as_of), months)
+
+
 def _filtered(sums: dict[str, str], only: str) -> list[Column]:
     return named(**{name: f"{value} FILTER (WHERE {only})" for name, value in sums.items()})
 

@@ -1,6 +1,7 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+import re
 from contextlib import contextmanager
 
 import pytest
@@ -91,6 +92,27 @@ def only_plans_fit_for_scale(monkeypatch):
     guard(DataFrame, "toArrow", rows_at=0)
 
 
+@pytest.fixture
+def scans(monkeypatch):
+    """A list that gains the columns and format of each file scan behind a stored or fetched row."""
+    found = []
+
+    def watch(owner, name, rows_at):
+        method = getattr(owner, name)
+
+        def noted(*arguments, **options):
+            plan = arguments[rows_at]._jdf.queryExecution().optimizedPlan().toString()
+            found.extend(re.findall(r"\bRelation (\[.*)", plan))
+            return method(*arguments, **options)
+
+        monkeypatch.setattr(owner, name, noted)
+
+    watch(Table, "_write", rows_at=1)
+    watch(DataFrame, "checkpoint", rows_at=0)
+    watch(DataFrame, "collect", rows_at=0)
+    return found
+
+
 @pytest.fixture
 def plan_of(capsys):
     """Return a function that gives a DataFrame's plan as text."""

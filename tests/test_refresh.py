@@ -3,10 +3,14 @@
 import datetime
 
 import pyarrow.parquet as pq
+import pytest
 
 from duebook.catalog import plain_sql
 from duebook.plans import fee_jobs, queries, refresh_jobs
 from duebook.plans.warehouse_jobs import open_to_sql
+from duebook.runtime import checkpointed
+from duebook.warehouse import star
+from duebook.warehouse.reports import Reports, WarehouseReports
 from tests.support.rows import assert_same_rows, database, records, sql_rows, tuples, write_files
 
 NEW_YEAR = datetime.date(2025, 1, 1)
@@ -56,6 +60,52 @@ def test_a_delivery_shows_whole_and_only_once(spark, tmp_path, crash_before_publ
     assert contents(spark, folder) == after
 
 
+def test_a_refresh_shares_its_file_lists_and_its_sums(spark, tmp_path, scans):
+    ending = {"policy_end_dt": "2025-06-30"}
+    records(spark, ending, {"source_file": "other.csv"}).write.parquet(f"{tmp_path}/master.parquet")
+    records(spark, ending, ending | {"record_id": 1}).write.parquet(f"{tmp_path}/delivery.parquet")
+    folder = f"{tmp_path}/warehouse"
+    refresh_jobs.start_warehouse(spark, f"{tmp_path}/master", folder, NEW_YEAR)
+    scans.clear()
+
+    tables = refresh_jobs.refresh_warehouse(spark, f"{tmp_path}/delivery", folder, NEW_YEAR)
+
+    assert tuples(tables["master"], "record_id", "origin") == [(2, "master"), (3, "incoming")]
+    of_facts = [scan for scan in scans if "late_fee_est" in scan]
+    of_delivery = [scan for scan in scans if "source_file" in scan and "origin" not in scan]
+    assert (len(of_facts), len(of_delivery)) == (5, 2)
+
+
+@pytest.mark.parametrize("paid", ["record_id != 7", "false"])
+def test_reports_that_share_their_sums_equal_those_built_alone(spark, paid):
+    usual = {"policy_type": "Life", "policy_end_dt": "2025-06-30", "premium_amt_paid_tilldate": "5"}
+    late = usual | {"record_id": 1, "actual_premium_paid_dt": "2024-02-01"}
+    master = records(
+        spark,
+        late,
+        late,
+        usual | {"customer_id": None, "actual_premium_paid_dt": "2024-01-09"},
+        usual | {"customer_id": "2", "policy_id": None, "region": " ", "premium_amt": None},
+        usual | {"customer_id": "3", "region": "West", "actual_premium_paid_dt": "2023-12-01"},
+        {"customer_id": "", "city": None, "policy_end_dt": "2026-01-01"},
+        usual | {"customer_id": "4", "region": "South", "policy_id": "Q", "policy_type": "Motor"},
+    )
+    addresses = star.dim_address(master)
+    tables = (
+        star.dim_date(master),
+        addresses,
+        star.dim_customer(master, addresses, {}),
+        star.dim_policy(master),
+        star.fact_policy_payments(master.where(paid), addresses, {}),
+    )
+    reports = WarehouseReports(star.Warehouse(*map(checkpointed, tables)))
+
+    shared, alone = reports.by_name(NEW_YEAR), Reports.by_name(reports, NEW_YEAR)
+
+    for name, report in alone.items():
+        assert shared[name]().collect() == report().collect(), name
+
+
 def test_the_fee_report_totals_the_priced_payments(spark, data_dir, tmp_path):
     rules = queries.load_fee_rules(spark, data_dir).where("status = 'loaded'")
     pq.write_table(rules.drop("sheet_row", "status").toArrow(), tmp_path / "late_fee_rules.parquet")
