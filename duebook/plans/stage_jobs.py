write_csv_stages: reuse row counts instead of parsing CSV again

Symptom: write_csv_stages read 5,063,518 rows on the large input for 344,189 feed rows.
Evidence: It ran 18 file scans, five each of the combined, cleaned and standardized CSV. Six of them only counted or totalled what another step had counted already.
Fix: Reuse those counts. Cleaning takes its rows per day from ingest, standardizing takes its input count from cleaning, and the figures for all days are added up from the days. A stage that runs alone still counts its own input.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1468 -> 1376 s, shuffle 0.94 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 26.32 -> 16.23 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 310 -> 310 MB; at 6 GB of input CPU 6377 -> 5527 s, shuffle 5.69 -> 5.69 GB, spill 0.00 -> 0.00 GB, read 159.15 -> 98.13 GB, longest task 49 -> 41 s, peak JVM execution memory of a task 587 -> 587 MB; with hot keys, at 1 GB of input CPU 1721 -> 1399 s, shuffle 0.94 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 26.32 -> 16.23 GB, longest task 35 -> 24 s, peak JVM execution memory of a task 310 -> 310 MB.

@@ -2,7 +2,7 @@
 
 After ingest, each reads the table of the job before it from the staging folder, or from ``source``
 if that is given, and returns its own table as stored. Staged tables have one folder per
-``detected_day``. Summaries count stored rows, so a task that ran twice cannot inflate them.
+``detected_day``. Summaries count the rows in files, so a task that ran twice cannot inflate them.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from duebook.functions.dates import FEED_DATE_FORMATS
 from duebook.quality.reconciliation import require_balance, require_survivors, stage_counts
 from duebook.runtime import concurrently
 from duebook.sources.landing import LandingFolder, Pieces
-from duebook.sources.storage import write_json
+from duebook.sources.storage import read_json, write_json
 from duebook.sources.tables import Table, store, store_issues
 from duebook.staging import canonical, cleaning, files
 from duebook.staging.date_notation import DateReader
@@ -36,6 +36,8 @@ UNREADABLE_DATES = "unreadable_dates"
 # The issue table of a report folder.
 MISSING_KEYS = "missing_keys"
 
+_CLEANING_SUMMARY = "cleaning_summary.json"
+
 
 def ingest(
     spark: SparkSession,
@@ -78,15 +80,21 @@ def clean(
     source: str | None = None,
     file_format: str = "parquet",
     date_formats: Sequence[str] = FEED_DATE_FORMATS,
+    tasks: DayTasks | None = None,
 ) -> DataFrame:
-    """Type and tidy the combined table, and drop the rows that a file repeats."""
+    """Type and tidy the combined table, and drop the rows that a file repeats.
+
+    Pass ``tasks`` if the table's rows per day are known; otherwise it is read once more for them.
+    """
     combined = read_stage(spark, source or f"{staging_folder}/{COMBINED}", spread_out=True)
     target = f"{staging_folder}/{CLEANED}"
-    tasks = DayTasks(combined) if DAY_COLUMN in combined.columns else None
+    if tasks is None and DAY_COLUMN in combined.columns:
+        tasks = DayTasks(combined)
     cleaned = write_stage(cleaning.clean(combined, date_formats, tasks), target, file_format)
 
-    summary = summarize_cleaning(combined, cleaned).first().asDict()
-    write_json(spark, f"{report_folder}/cleaning_summary.json", summary | {"cleaned_file": target})
+    input_rows = tasks.row_count if tasks else None
+    summary = summarize_cleaning(combined, cleaned, input_rows).first().asDict()
+    write_json(spark, f"{report_folder}/{_CLEANING_SUMMARY}", summary | {"cleaned_file": target})
     return cleaned
 
 
@@ -97,14 +105,18 @@ def standardize(
     source: str | None = None,
     file_format: str = "parquet",
     date_formats: Sequence[str] = FEED_DATE_FORMATS,
+    rows_in: int | None = None,
 ) -> DataFrame:
-    """Bring the cleaned table into the canonical layout, and report rows that lack a key."""
+    """Bring the cleaned table into the canonical layout, and report rows that lack a key.
+
+    Pass ``rows_in`` if the table's row count is known; otherwise it is read once more for that.
+    """
     staged = read_stage(spark, source or f"{staging_folder}/{CLEANED}", spread_out=True)
     target, issue_folder = f"{staging_folder}/{STANDARDIZED}", f"{report_folder}/{MISSING_KEYS}"
     rows = canonical.standardize(staged, date_formats=date_formats)
     standardized = write_stage(rows, target, file_format)
 
-    summary = summarize_standardizing(staged, standardized).first().asDict()
+    summary = summarize_standardizing(staged, standardized, rows_in).first().asDict()
     has_issues = any(summary[name] for name in canonical.MISSING_KEY_COUNTS)
     store_issues(canonical.missing_key_issues(standardized), issue_folder, has_issues, file_format)
     paths = {"standardized_file": target, "issues_file": issue_folder if has_issues else None}
@@ -132,10 +144,16 @@ def run_stages(
     file_format: str = "parquet",
     dates: DateReader | None = None,
 ) -> None:
-    """Ingest, clean, standardize and fix the country, each stage from the files of the last."""
-    ingest(spark, raw_folder, staging_folder, file_format, dates)
-    clean(spark, staging_folder, report_folder, file_format=file_format)
-    standardize(spark, staging_folder, report_folder, file_format=file_format)
+    """Ingest, clean, standardize and fix the country, each stage from the files of the last.
+
+    Counting CSV means parsing all of it, so a stage is told what the one before it has counted.
+    """
+    feeds = ingest(spark, raw_folder, staging_folder, file_format, dates)
+    loaded = files.tag_lineage(feeds.rows.where(f"status = '{files.READABLE}'"))
+    tasks = DayTasks(loaded, "piece_rows")
+    clean(spark, staging_folder, report_folder, file_format=file_format, tasks=tasks)
+    cleaned_rows = read_json(spark, f"{report_folder}/{_CLEANING_SUMMARY}")["cleaned_rows"]
+    standardize(spark, staging_folder, report_folder, file_format=file_format, rows_in=cleaned_rows)
     fix_country(spark, staging_folder, file_format=file_format)
 
 

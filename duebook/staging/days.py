@@ -25,12 +25,14 @@ class DayTasks:
     A large day thus gets many tasks and small days share one, so rows that were shuffled this way
     can be written by day without another shuffle or a flood of small files. Within its day a row
     is placed by its content, which splits a large file and keeps equal rows together.
+    ``row_count`` is the number of rows that the ``count`` tasks share.
     """
 
     def __init__(self, rows: DataFrame, weight: str = "1") -> None:
         counted = rows.groupBy(*named(day_group=_DAY_GROUP)).agg(*named(size=f"sum({weight})"))
         self._sizes = dict(sorted(counted.collect()))
-        self._total = max(sum(self._sizes.values()), 1)
+        self.row_count = sum(self._sizes.values())
+        self._total = max(self.row_count, 1)
         most_tasks = shuffle_partitions(rows.sparkSession)
         self.count = min(most_tasks, math.ceil(self._total / _MIN_TASK_ROWS))
 

@@ -10,7 +10,9 @@ from duebook.staging.canonical import MISSING_KEY_COUNTS
 from duebook.staging.cleaning import CLEANED_DATES, hash_columns
 
 
-def _with_row_count(summary: DataFrame, name: str, rows: DataFrame) -> DataFrame:
+def _with_row_count(summary: DataFrame, name: str, rows: DataFrame, known: int | None) -> DataFrame:
+    if known is not None:
+        return summary.selectExpr(f"{known:d}L AS {name}", "*")
     return summary.select(rows.selectExpr("count(*)").scalar().alias(name), "*")
 
 
@@ -18,11 +20,16 @@ def _names(names: list[str]) -> str:
     return f"CAST(array({literals(names)}) AS ARRAY<STRING>)"
 
 
-def summarize_cleaning(combined: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Count the rows before and after cleaning, and name the columns that it parsed and hashed."""
+def summarize_cleaning(
+    combined: DataFrame, cleaned: DataFrame, input_rows: int | None = None
+) -> DataFrame:
+    """Count the rows before and after cleaning, and name the columns that it parsed and hashed.
+
+    Pass ``input_rows`` if ``combined`` has been counted already, and it is not read again.
+    """
     dates = [name for name in CLEANED_DATES if name in cleaned.columns]
-    counts = _with_row_count(cleaned.selectExpr("count(*) AS cleaned_rows"), "input_rows", combined)
-    return counts.selectExpr(
+    counts = cleaned.selectExpr("count(*) AS cleaned_rows")
+    return _with_row_count(counts, "input_rows", combined, input_rows).selectExpr(
         "*",
         "input_rows - cleaned_rows AS duplicates_dropped",
         f"{_names(dates)} AS parsed_date_columns",
@@ -30,17 +37,22 @@ def summarize_cleaning(combined: DataFrame, cleaned: DataFrame) -> DataFrame:
     )
 
 
-def summarize_standardizing(staged: DataFrame, standardized: DataFrame) -> DataFrame:
-    """Count the rows before and after standardizing, and those that lack each key."""
+def summarize_standardizing(
+    staged: DataFrame, standardized: DataFrame, rows_in: int | None = None
+) -> DataFrame:
+    """Count the rows before and after standardizing, and those that lack each key.
+
+    Pass ``rows_in`` if ``staged`` has been counted already, and it is not read again.
+    """
     counts = standardized.select(*named(rows_out="count(*)", **MISSING_KEY_COUNTS))
-    return _with_row_count(counts, "rows_in", staged)
+    return _with_row_count(counts, "rows_in", staged, rows_in)
 
 
 def measure_output(stage: str, rows: DataFrame, by_day: bool, canonical: bool) -> DataFrame:
     """Return the figures by which a stage's table can be told to have arrived intact.
 
     There is a row for ``all`` days and, if ``by_day``, one for each. Only a ``canonical`` table
-    has more figures than its ``row_count``.
+    has more figures than its ``row_count``. The days add up to ``all``, so one scan gives both.
     """
     texts = [name for name, kind in CANONICAL_TYPES.items() if kind == "string"]
     nulls = " + ".join(f"int({name} IS NULL)" for name in CANONICAL_TYPES)
@@ -51,10 +63,19 @@ def measure_output(stage: str, rows: DataFrame, by_day: bool, canonical: bool) -
         "premium_total": total("premium_amt"),
         "delay_total": f"sum({days_delay()})",
     }
+    totals = {
+        "null_cells": "coalesce(sum(null_cells), 0)",
+        "text_length": "coalesce(sum(text_length), 0)",
+        "premium_total": total("premium_total"),
+        "delay_total": "sum(delay_total)",
+    }
     if not canonical:
-        figures = dict.fromkeys(figures, "NULL")
+        figures = totals = dict.fromkeys(figures, "NULL")
     measures = named(row_count="count(*)", **figures)
-    measured = rows.select(*named(detected_day="'all'"), *measures)
     if by_day:
-        measured = measured.union(rows.groupBy("detected_day").agg(*measures))
+        days = rows.groupBy("detected_day").agg(*measures)
+        all_days = named(detected_day="'all'", row_count="coalesce(sum(row_count), 0)", **totals)
+        measured = days.select(*all_days).union(days)
+    else:
+        measured = rows.select(*named(detected_day="'all'"), *measures)
     return measured.selectExpr(f"{literal(stage)} AS stage", "*")

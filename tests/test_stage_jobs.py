@@ -14,9 +14,10 @@ from duebook.sources.tables import Table
 from duebook.staging import stage_tables
 from duebook.staging.cleaning import clean
 from duebook.staging.days import DayTasks
+from duebook.staging.summaries import measure_output
 from duebook.streaming.daily_feeds import load_landed_files
 from tests.support.feeds import RAW_FILES
-from tests.support.rows import tuples, write_files
+from tests.support.rows import records, tuples, write_files
 
 NEW_YEAR = datetime.date(2025, 1, 1)
 
@@ -132,6 +133,44 @@ def test_stages_can_work_on_csv_from_other_tools(spark, tmp_path):
     assert not (tmp_path / "reports/missing_keys").exists()
 
 
+@pytest.mark.parametrize(
+    ("files", "rows_sent", "rows_kept", "csv_scans"),
+    [(RAW_FILES, 5, 4, 6), ({"day1.csv": "Cust ID\n"}, 0, 0, 5)],
+)
+def test_stages_in_one_run_count_no_table_twice(
+    spark, tmp_path, scans, files, rows_sent, rows_kept, csv_scans
+):
+    raw = write_files(tmp_path / "raw", files)
+
+    stage_jobs.run_stages(spark, raw, f"{tmp_path}/staging", f"{tmp_path}/reports", "csv")
+
+    cleaning = json.loads((tmp_path / "reports/cleaning_summary.json").read_text())
+    standardizing = json.loads((tmp_path / "reports/standardize_summary.json").read_text())
+    assert (cleaning["input_rows"], cleaning["cleaned_rows"]) == (rows_sent, rows_kept)
+    assert (standardizing["rows_in"], standardizing["rows_out"]) == (rows_kept, rows_kept)
+    assert len(scans) == csv_scans
+
+
+def test_one_scan_measures_each_day_and_all_days(spark, tmp_path, plan_of):
+    late = {"record_id": 1, "actual_premium_paid_dt": "2024-01-04"}
+    blank = {"feed_day": None, "customer_id": None, "premium_amt": None}
+    rows = records(spark, late, late, blank).selectExpr("*", "string(feed_day) AS detected_day")
+    stored = stage_tables.write_stage(rows, f"{tmp_path}/stage", "csv")
+
+    measured = measure_output("any", stored, by_day=True, canonical=True)
+
+    figures = {row["detected_day"]: row for row in measured.collect()}
+    assert figures["all"] == measure_output("any", stored, by_day=False, canonical=True).first()
+    assert {day: (row.row_count, *row[-2:]) for day, row in figures.items()} == {
+        "all": (3, 200, 6), "1": (2, 200, 6), None: (1, None, None),
+    }
+    assert tuples(measure_output("any", stored.limit(0), by_day=True, canonical=True)) == [
+        ("any", "all", 0, 0, 0, None, None)
+    ]
+    as_run, _ = plan_of(measured, "simple").split("== Initial Plan ==")
+    assert as_run.count("FileScan") == 1
+
+
 def test_a_feed_without_a_due_date_keeps_its_own_delay(spark, tmp_path):
     staging = write_files(tmp_path, {"combined.csv": 'Days Delay,Note\n"1,200",a\n'})
 
